@@ -56,3 +56,12 @@ def approx_top_sold_securities(trades: DataFrame, k: int = 20) -> DataFrame:
         F.coalesce(F.sum(F.col("qty").cast("long")), F.lit(0)).cast("long").alias("sold_qty")
     )
     return totals.orderBy(F.desc("sold_qty"), F.asc("security")).limit(k)
+
+
+# DuckDB statement of the exact top 20, over the trade book as a view.
+
+APPROX_TOP_SOLD_SECURITIES_SQL = """
+SELECT upper(trim(security)) AS security, CAST(coalesce(sum(qty), 0) AS BIGINT) AS sold_qty
+FROM trade_book WHERE upper(trim(buy_sell)) = 'S' AND security IS NOT NULL
+GROUP BY 1 ORDER BY sold_qty DESC, security ASC LIMIT 20
+"""

@@ -275,3 +275,158 @@ def replay_scope(lots: DataFrame, unmatched: DataFrame, manual: DataFrame, cutof
         .groupBy("client_id", "quarter_start")
         .agg(F.array_sort(F.collect_set("source")).alias("sources"))
     )
+
+
+# DuckDB statements of what the audits return, over the tables as views
+# under their own names. Tests compare the operators with them.
+
+_KIND = "CASE upper(trim(term)) WHEN 'SHORT TERM' THEN 'ST' WHEN 'LONG TERM' THEN 'LT' END"
+
+CLIENT_QUARTER_GAINS_SQL = f"""
+SELECT client_id, CAST(date_trunc('quarter', sale_date) AS DATE) AS quarter_start,
+       CAST(coalesce(sum(CASE WHEN {_KIND} = 'ST' THEN profit END), 0) AS DECIMAL(18,2)) AS st_profit,
+       CAST(coalesce(sum(CASE WHEN {_KIND} = 'LT' THEN profit END), 0) AS DECIMAL(18,2)) AS lt_profit,
+       count(*) AS lots, count(DISTINCT sale_date) AS sale_days
+FROM profit_lots WHERE client_id IS NOT NULL AND sale_date IS NOT NULL
+GROUP BY 1, 2
+"""
+
+LOT_PROFIT_AUDIT_SQL = """
+SELECT trans_id, profit, CAST(sale_value - buy_value - buy_expense - sell_expense AS DECIMAL(18,2)) AS expected,
+       CAST(profit - (sale_value - buy_value - buy_expense - sell_expense) AS DECIMAL(18,2)) AS difference
+FROM profit_lots
+WHERE profit IS NOT NULL AND sale_value IS NOT NULL AND buy_value IS NOT NULL AND buy_expense IS NOT NULL
+  AND sell_expense IS NOT NULL AND profit <> sale_value - buy_value - buy_expense - sell_expense
+"""
+
+EXPENSE_COMPONENT_CHECK_SQL = """
+SELECT * FROM (
+  SELECT trans_id,
+    CAST(buy_expense - (coalesce(purchase_brokerage, 0) + coalesce(purchase_service_tax, 0)
+         + coalesce(purchase_exchange_levy, 0) + coalesce(purchase_stamp_duty, 0)) AS DECIMAL(18,2)) AS buy_gap,
+    CAST(sell_expense - (coalesce(sale_brokerage, 0) + coalesce(sale_service_tax, 0)
+         + coalesce(sale_exchange_levy, 0) + coalesce(sale_stamp_duty, 0)) AS DECIMAL(18,2)) AS sell_gap
+  FROM profit_lots)
+WHERE coalesce(buy_gap, 0) <> 0 OR coalesce(sell_gap, 0) <> 0
+"""
+
+SECURITY_ISIN_CONFLICTS_SQL = """
+WITH p AS (
+  SELECT upper(trim(security)) AS s, trim(isin) AS i FROM profit_lots
+  UNION ALL SELECT upper(trim(security)), trim(isin) FROM unmatched_sales
+  UNION ALL SELECT upper(trim(security)), trim(isin) FROM manual_purchases
+  UNION ALL SELECT upper(trim(security)), trim(isin) FROM trade_book)
+SELECT s AS security, list_sort(list(DISTINCT i)) AS isins, count(*) AS row_count
+FROM p WHERE s IS NOT NULL AND s <> '' AND i IS NOT NULL AND i <> ''
+GROUP BY s HAVING count(DISTINCT i) >= 2
+"""
+
+HOLDING_PERIOD_PROFILE_SQL = f"""
+SELECT CASE {_KIND} WHEN 'ST' THEN 'Short Term' WHEN 'LT' THEN 'Long Term' ELSE 'other' END AS term,
+       CASE WHEN holding_days IS NULL OR holding_days < 0 THEN 'unknown' WHEN holding_days <= 30 THEN '0-30'
+            WHEN holding_days <= 90 THEN '31-90' WHEN holding_days <= 365 THEN '91-365'
+            WHEN holding_days <= 730 THEN '366-730' ELSE '731+' END AS band,
+       count(*) AS lots, CAST(coalesce(sum(profit), 0) AS DECIMAL(18,2)) AS profit
+FROM profit_lots GROUP BY 1, 2
+"""
+
+INACTIVE_LOTS_IN_GAINS_SQL = """
+SELECT client_id, sale_date, count(*) AS inactive_lots, CAST(coalesce(sum(profit), 0) AS DECIMAL(18,2)) AS inactive_profit
+FROM profit_lots WHERE active = 0 AND client_id IS NOT NULL AND sale_date IS NOT NULL GROUP BY 1, 2
+"""
+
+REPEATED_UNMATCHED_UPLOADS_SQL = """
+SELECT min(trans_id) AS first_id, count(*) AS copies, list_sort(list(trans_id)) AS ids
+FROM unmatched_sales
+GROUP BY client_id, sale_date, upper(trim(security)), isin, qty, sell_value, profit, other_charges
+HAVING count(*) >= 2
+"""
+
+LEDGER_DUPLICATE_DAYS_SQL = """
+WITH c AS (SELECT client_id, sale_date, count(*) AS copies FROM daily_tax_summary GROUP BY 1, 2),
+v AS (SELECT client_id, sale_date, count(*) AS distinct_versions
+      FROM (SELECT DISTINCT * FROM daily_tax_summary) GROUP BY 1, 2)
+SELECT c.client_id, c.sale_date, c.copies, v.distinct_versions, v.distinct_versions > 1 AS conflicting
+FROM c JOIN v ON c.client_id IS NOT DISTINCT FROM v.client_id AND c.sale_date IS NOT DISTINCT FROM v.sale_date
+WHERE c.copies >= 2
+"""
+
+LEDGER_CONTINUITY_BREAKS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM daily_tax_summary WHERE sale_date IS NOT NULL),
+n AS (SELECT *, count(*) OVER (PARTITION BY client_id, sale_date) AS versions FROM d),
+p AS (
+  SELECT client_id, sale_date, opening_st, opening_lt,
+         lag(sale_date) OVER w AS prev_date, lag(closing_st) OVER w AS pc_st, lag(closing_lt) OVER w AS pc_lt
+  FROM n WHERE versions = 1 WINDOW w AS (PARTITION BY client_id ORDER BY sale_date))
+SELECT client_id, sale_date, prev_date,
+       opening_st IS DISTINCT FROM pc_st AS break_st, opening_lt IS DISTINCT FROM pc_lt AS break_lt
+FROM p
+WHERE prev_date IS NOT NULL AND date_trunc('month', prev_date) = date_trunc('month', sale_date)
+  AND (opening_st IS DISTINCT FROM pc_st OR opening_lt IS DISTINCT FROM pc_lt)
+"""
+
+JOURNAL_LEDGER_RECONCILIATION_SQL = """
+WITH j AS (
+  SELECT CAST(trim(client) AS BIGINT) AS client_id, CAST(trans_sale_date AS DATE) AS sale_date,
+         CAST(coalesce(sum(total_tax), 0) AS DECIMAL(18,2)) AS journal_total
+  FROM journal_book WHERE regexp_matches(trim(client), '^[+-]?[0-9]+$') GROUP BY 1, 2),
+l AS (
+  SELECT client_id, sale_date, CAST(sum(coalesce(st_tax, 0) + coalesce(lt_tax, 0)) AS DECIMAL(18,2)) AS ledger_total
+  FROM (SELECT DISTINCT * FROM daily_tax_summary) GROUP BY 1, 2),
+b AS (
+  SELECT coalesce(j.client_id, l.client_id) AS client_id, coalesce(j.sale_date, l.sale_date) AS sale_date,
+         coalesce(j.journal_total, 0) AS journal_total, coalesce(l.ledger_total, 0) AS ledger_total
+  FROM j FULL OUTER JOIN l ON j.client_id IS NOT DISTINCT FROM l.client_id AND j.sale_date IS NOT DISTINCT FROM l.sale_date)
+SELECT client_id, sale_date, CAST(journal_total AS DECIMAL(18,2)) AS journal_total,
+       CAST(ledger_total AS DECIMAL(18,2)) AS ledger_total,
+       CAST(journal_total - ledger_total AS DECIMAL(18,2)) AS difference
+FROM b WHERE journal_total <> ledger_total
+"""
+
+REPEATED_JOURNAL_POSTINGS_SQL = """
+SELECT trim(client) AS client, CAST(trans_sale_date AS DATE) AS sale_date, total_tax, description,
+       count(*) AS copies, count(*) FILTER (WHERE lock = 1) AS locked
+FROM journal_book GROUP BY 1, 2, 3, 4 HAVING count(*) >= 2
+"""
+
+JOURNAL_REFUNDS_BY_MONTH_SQL = """
+SELECT CAST(date_trunc('month', trans_sale_date) AS DATE) AS month, count(*) AS refunds,
+       CAST(sum(total_tax) AS DECIMAL(18,2)) AS refund_total, count(DISTINCT trim(client)) AS clients
+FROM journal_book WHERE total_tax < 0 GROUP BY 1
+"""
+
+UNMATCHED_ONLY_DAYS_SQL = """
+SELECT client_id, sale_date, count(*) AS sales, CAST(coalesce(sum(sell_value), 0) AS BIGINT) AS sell_value
+FROM unmatched_sales u
+WHERE client_id IS NOT NULL AND sale_date IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM profit_lots l WHERE l.client_id = u.client_id AND l.sale_date = u.sale_date)
+GROUP BY 1, 2
+"""
+
+BRANCH_UNMATCHED_SUMMARY_SQL = """
+SELECT upper(trim(c.location)) AS branch, u.sale_date, count(*) AS sales,
+       CAST(coalesce(sum(u.sell_value), 0) AS BIGINT) AS sell_value, count(DISTINCT u.client_id) AS clients
+FROM unmatched_sales u LEFT JOIN client_master c ON c.client_id = u.client_id
+GROUP BY 1, 2
+"""
+
+LOCKED_ROWS_AT_RISK_SQL = """
+SELECT trans_id, client, trans_sale_date, total_tax, description FROM journal_book
+WHERE lock = 1 AND trans_sale_date = CAST(CAST((SELECT max(trans_sale_date) FROM journal_book) AS DATE) AS TIMESTAMP)
+"""
+
+REPLAY_SCOPE_SQL = """
+WITH t AS (SELECT CAST(date_trunc('quarter', max(sale_date)) AS TIMESTAMP) AS cutoff FROM profit_lots),
+m AS (
+  SELECT client_id, CAST(date_trunc('quarter', sale_date) AS DATE) AS q, 'lots' AS src FROM profit_lots, t
+  WHERE created_date > t.cutoff OR last_updated_on > t.cutoff
+  UNION ALL
+  SELECT client_id, CAST(date_trunc('quarter', sale_date) AS DATE), 'unmatched' FROM unmatched_sales, t
+  WHERE last_updated_on > t.cutoff
+  UNION ALL
+  SELECT CASE WHEN regexp_matches(trim(client_id), '^[+-]?[0-9]+$') THEN CAST(trim(client_id) AS BIGINT) END,
+         CAST(date_trunc('quarter', entered_at) AS DATE), 'manual' FROM manual_purchases, t
+  WHERE entered_at > t.cutoff)
+SELECT client_id, q AS quarter_start, list_sort(list(DISTINCT src)) AS sources
+FROM m WHERE client_id IS NOT NULL AND q IS NOT NULL GROUP BY 1, 2
+"""

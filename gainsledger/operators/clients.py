@@ -148,3 +148,63 @@ def client_master_quality(clients: DataFrame, branches: DataFrame) -> DataFrame:
         F.col("_known").isNull().alias("no_branch"),
     )
     return out.filter("no_email OR no_pan OR no_dob OR no_branch")
+
+
+# DuckDB statements of what the client queries return, over the tables as
+# views under their own names; the day is the trade book's last day, or the
+# unmatched sales' last day for the notice.
+
+_DAY = "d AS (SELECT CAST(max(trade_date) AS DATE) AS day FROM trade_book)"
+_WITHHELD = "SELECT client_id FROM client_master WHERE upper(trim(client_type)) = 'NROCM'"
+_SELLS = ("SELECT t.* FROM trade_book t, d WHERE upper(trim(t.buy_sell)) = 'S' AND t.client_id IS NOT NULL "
+          "AND CAST(t.trade_date AS DATE) = d.day")
+
+SELLING_CLIENTS_SQL = f"""
+WITH {_DAY}, s AS ({_SELLS})
+SELECT client_id FROM ({_WITHHELD}) c WHERE client_id IN (SELECT client_id FROM s)
+"""
+
+SOLD_SECURITIES_SQL = f"""
+WITH {_DAY}, s AS ({_SELLS})
+SELECT DISTINCT client_id, upper(trim(security)) AS security FROM s WHERE client_id IN ({_WITHHELD})
+"""
+
+CLIENT_CONTACTS_SQL = """
+SELECT c.client_id, coalesce(c.email, '') AS client_email, c.location, c.client_type, b.email AS branch_email,
+       c.name AS client_name, rtrim(c.location) || rtrim(c.trade_code) AS client_code,
+       CASE WHEN upper(trim(c.client_type)) IN ('CL', 'NRO', 'NROCM', 'NRE')
+            THEN substr(c.pan, 1, 4) || coalesce(strftime(c.dob, '%d%m'), '0101') ELSE c.pan END AS statement_password
+FROM client_master c JOIN branches b ON upper(trim(b.location)) = upper(trim(c.location))
+"""
+
+STATEMENT_DISPATCH_LIST_SQL = f"""
+WITH {_DAY}, s AS ({_SELLS}), k AS ({CLIENT_CONTACTS_SQL})
+SELECT client_id, client_email, branch_email, client_name, client_code, statement_password FROM k
+WHERE client_id IN (SELECT client_id FROM s) AND client_id IN ({_WITHHELD})
+"""
+
+UNMATCHED_SALES_NOTICE_SQL = """
+WITH d AS (SELECT max(sale_date) AS day FROM unmatched_sales)
+SELECT u.*, b.location AS location, b.email AS branch_email, c.trade_code,
+       rtrim(c.location) || rtrim(c.trade_code) AS client_code
+FROM unmatched_sales u JOIN client_master c ON c.client_id = u.client_id
+JOIN branches b ON upper(trim(b.location)) = upper(trim(c.location)), d
+WHERE u.sale_date = d.day
+"""
+
+MISSING_POSTINGS_SQL = f"""
+WITH {_DAY}, s AS (SELECT client_id, count(*) AS sell_trades FROM ({_SELLS}) GROUP BY 1)
+SELECT s.client_id, s.sell_trades FROM s
+WHERE s.client_id IN ({_WITHHELD})
+  AND NOT EXISTS (SELECT 1 FROM daily_tax_summary l, d WHERE l.client_id = s.client_id AND l.sale_date = d.day)
+"""
+
+CLIENT_MASTER_QUALITY_SQL = """
+SELECT * FROM (
+  SELECT client_id, email IS NULL OR trim(email) = '' AS no_email, pan IS NULL OR trim(pan) = '' AS no_pan,
+         dob IS NULL AS no_dob,
+         location IS NULL OR NOT EXISTS (SELECT 1 FROM branches b WHERE upper(trim(b.location)) = upper(trim(c.location)))
+           AS no_branch
+  FROM client_master c)
+WHERE no_email OR no_pan OR no_dob OR no_branch
+"""

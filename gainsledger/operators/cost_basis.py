@@ -132,7 +132,7 @@ def earliest_purchase(sales: DataFrame, manual: DataFrame, period_locks: DataFra
         F.lit(True).alias("_found"),
     )
     joined = s.join(w, ["client_id", "_security", "window_start", "window_end"], "left")
-    paired = _pairable(joined) & F.coalesce(F.col("_found"), F.lit(False))
+    paired = F.coalesce(_pairable(joined) & F.col("_found"), F.lit(False))
     pcols = ["purchase_id", "purchase_date", "purchase_qty", "purchase_value", "purchase_expense"]
     return joined.select(
         *[c for c in s.columns],
@@ -299,3 +299,140 @@ def unpaired_sales_aging(paired: DataFrame, clients: DataFrame) -> DataFrame:
     )
     loc = clients.select("client_id", codes.code("location").alias("location"))
     return agg.join(loc, "client_id", "left").select("client_id", "location", "sales", "sell_value", "oldest")
+
+
+# DuckDB statements of what the cost-recovery steps return, over the tables
+# as views under their own names. Tests compare the operators with them.
+
+
+def _rounded_ratio_sql(scaled_numerator: str, denominator: str, places: int) -> str:
+    """Exact numerator / denominator rounded half away from zero, where the
+    numerator is already multiplied by 10**places and whole."""
+    n, d = f"CAST({scaled_numerator} AS HUGEINT)", f"CAST({denominator} AS HUGEINT)"
+    mag = f"((abs({n}) * 2 + abs({d})) // (2 * abs({d})))"
+    signed = f"(CASE WHEN ({n} < 0) <> ({d} < 0) THEN -{mag} ELSE {mag} END)"
+    unit = "0." + "0" * (places - 1) + "1"
+    return f"(CASE WHEN {d} <> 0 THEN CAST(CAST({signed} AS DECIMAL(38,0)) * {unit} AS DECIMAL(38,{places})) END)"
+
+
+PAIRED_SALES_SQL = """
+WITH locks AS (
+  SELECT DISTINCT year, month FROM period_locks WHERE active = 1 AND year IS NOT NULL AND month IS NOT NULL),
+windowed AS (
+  SELECT u.*, l.year IS NOT NULL AS locked,
+    CAST(CASE WHEN l.year IS NOT NULL THEN date_trunc('month', u.sale_date)
+              ELSE date_trunc('quarter', u.sale_date) END AS DATE) AS wstart,
+    CASE WHEN l.year IS NOT NULL THEN last_day(u.sale_date)
+         ELSE CAST(date_trunc('quarter', u.sale_date) + INTERVAL 3 MONTH - INTERVAL 1 DAY AS DATE) END AS wend
+  FROM unmatched_sales u LEFT JOIN locks l ON l.year = year(u.sale_date) AND l.month = month(u.sale_date)
+  WHERE u.sale_date IS NOT NULL),
+sales AS (
+  SELECT * EXCLUDE (wstart, wend), CAST(wstart AS TIMESTAMP) AS window_start, CAST(wend AS TIMESTAMP) AS window_end
+  FROM windowed),
+cands AS (
+  SELECT trans_id AS pid,
+         CASE WHEN regexp_matches(trim(client_id), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(client_id) AS BIGINT) END AS cid,
+         upper(trim(security)) AS sec, entered_at, purchase_date AS pdate, qty AS pq, value AS pv, buy_expense AS px
+  FROM manual_purchases WHERE qty > 0),
+ranked AS (
+  SELECT s.trans_id AS sid, c.*,
+         row_number() OVER (PARTITION BY s.trans_id ORDER BY c.pdate ASC NULLS FIRST, c.pid) AS rn
+  FROM sales s JOIN cands c ON c.cid = s.client_id AND c.sec = upper(trim(s.security))
+   AND c.entered_at BETWEEN s.window_start AND s.window_end
+  WHERE s.sell_value > 0 AND s.qty > 0),
+paired AS (
+  SELECT s.*, r.pid IS NOT NULL AS paired, r.pid AS purchase_id, r.pdate AS purchase_date, r.pq AS purchase_qty,
+         r.pv AS purchase_value, r.px AS purchase_expense
+  FROM sales s LEFT JOIN (SELECT * FROM ranked WHERE rn = 1) r ON r.sid = s.trans_id
+  WHERE s.client_id IS NOT NULL)
+"""
+
+PURCHASE_WINDOW_SQL = PAIRED_SALES_SQL + """
+SELECT trans_id, client_id, sale_date, locked, window_start, window_end FROM sales
+"""
+
+EARLIEST_PURCHASE_SQL = PAIRED_SALES_SQL + """
+SELECT trans_id, purchase_id, purchase_date, purchase_qty, purchase_value FROM paired
+"""
+
+_PROCEEDS3 = ("CASE WHEN qty <= purchase_qty THEN CAST(sell_value AS DECIMAL(38,3)) ELSE "
+              + _rounded_ratio_sql("CAST(purchase_qty AS HUGEINT) * sell_value * 1000", "qty", 3) + " END")
+_SALE_EXPENSE = ("CASE WHEN qty <= purchase_qty THEN CAST(other_charges AS DECIMAL(38,3)) ELSE "
+                 + _rounded_ratio_sql("purchase_qty * other_charges * 1000", "qty", 3) + " END")
+_BUY_EXPENSE = _rounded_ratio_sql("least(qty, purchase_qty) * purchase_expense * 1000", "purchase_qty", 3)
+_COST = "CAST(least(qty, purchase_qty) * (purchase_value // purchase_qty) AS DECIMAL(38,2))"
+
+MATCHED_PORTION_SQL = PAIRED_SALES_SQL + f"""
+, m AS (
+  SELECT trans_id, least(qty, purchase_qty) AS m_qty, {_PROCEEDS3} AS p3, {_COST} AS cost,
+         {_SALE_EXPENSE} AS sx, {_BUY_EXPENSE} AS bx
+  FROM paired WHERE paired)
+SELECT trans_id, CAST(m_qty AS INTEGER) AS qty, CAST(round(p3, 2) AS DECIMAL(18,2)) AS proceeds,
+       CAST(cost AS DECIMAL(18,2)) AS cost, CAST(sx AS DECIMAL(18,3)) AS sale_expense,
+       CAST(bx AS DECIMAL(18,3)) AS buy_expense, CAST(round(p3 - cost - sx - bx, 3) AS DECIMAL(18,3)) AS profit
+FROM m
+"""
+
+_RESIDUAL_SALE_EXPENSE = _rounded_ratio_sql("(qty - purchase_qty) * other_charges * 1000", "qty", 3)
+
+RESIDUAL_QUANTITY_SQL = PAIRED_SALES_SQL + f"""
+, r AS (
+  SELECT trans_id, qty - purchase_qty AS r_qty,
+         CAST((qty - purchase_qty) * (sell_value // qty) AS DECIMAL(38,2)) AS proceeds,
+         {_RESIDUAL_SALE_EXPENSE} AS sx
+  FROM paired WHERE paired AND qty > purchase_qty)
+SELECT trans_id, CAST(r_qty AS INTEGER) AS qty, CAST(proceeds AS DECIMAL(18,2)) AS proceeds,
+       CAST(sx AS DECIMAL(18,3)) AS sale_expense, CAST(proceeds - sx AS DECIMAL(18,3)) AS profit
+FROM r
+"""
+
+SALES_WITHOUT_PURCHASE_SQL = PAIRED_SALES_SQL + """
+SELECT trans_id, client_id, sale_date, qty, CAST(sell_value AS DECIMAL(18,2)) AS proceeds,
+       CAST(other_charges AS DECIMAL(18,3)) AS sale_expense, CAST(profit AS DECIMAL(18,3)) AS profit
+FROM paired WHERE NOT paired
+"""
+
+CLASSIFY_TERM_SQL = PAIRED_SALES_SQL + """
+SELECT trans_id, CAST(date_diff('day', purchase_date, sale_date) AS INTEGER) AS holding_days,
+       CASE WHEN date_diff('day', purchase_date, sale_date) > 0 THEN 'LT' ELSE 'ST' END AS term
+FROM paired WHERE paired
+"""
+
+RESOLVE_UNMATCHED_SQL = PAIRED_SALES_SQL + f"""
+SELECT trans_id, 'matched' AS row_kind, client_id, sale_date, upper(trim(security)) AS security,
+       CAST(least(qty, purchase_qty) AS INTEGER) AS qty, CAST(least(qty, purchase_qty) AS INTEGER) AS buy_qty,
+       CAST(round({_PROCEEDS3}, 2) AS DECIMAL(18,2)) AS proceeds, CAST({_COST} AS DECIMAL(18,2)) AS cost,
+       CAST({_SALE_EXPENSE} AS DECIMAL(18,3)) AS sale_expense, CAST({_BUY_EXPENSE} AS DECIMAL(18,3)) AS buy_expense,
+       CAST(round({_PROCEEDS3} - {_COST} - {_SALE_EXPENSE} - {_BUY_EXPENSE}, 3) AS DECIMAL(18,3)) AS profit,
+       purchase_id, purchase_date, CAST(date_diff('day', purchase_date, sale_date) AS INTEGER) AS holding_days,
+       CASE WHEN date_diff('day', purchase_date, sale_date) > 0 THEN 'LT' ELSE 'ST' END AS term
+FROM paired WHERE paired
+UNION ALL
+SELECT trans_id, 'residual', client_id, sale_date, upper(trim(security)), CAST(qty - purchase_qty AS INTEGER), 0,
+       CAST((qty - purchase_qty) * (sell_value // qty) AS DECIMAL(18,2)), CAST(0 AS DECIMAL(18,2)),
+       CAST({_RESIDUAL_SALE_EXPENSE} AS DECIMAL(18,3)), CAST(0 AS DECIMAL(18,3)),
+       CAST((qty - purchase_qty) * (sell_value // qty) - {_RESIDUAL_SALE_EXPENSE} AS DECIMAL(18,3)),
+       NULL, NULL, 0, 'ST'
+FROM paired WHERE paired AND qty > purchase_qty
+UNION ALL
+SELECT trans_id, 'unpaired', client_id, sale_date, upper(trim(security)), qty, 0,
+       CAST(sell_value AS DECIMAL(18,2)), CAST(0 AS DECIMAL(18,2)), CAST(other_charges AS DECIMAL(18,3)),
+       CAST(0 AS DECIMAL(18,3)), CAST(profit AS DECIMAL(18,3)), NULL, NULL, 0, 'ST'
+FROM paired WHERE NOT paired
+"""
+
+MANUAL_PURCHASE_COVERAGE_SQL = PAIRED_SALES_SQL + """
+SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month, count(*) AS sales,
+       count(*) FILTER (WHERE paired AND qty <= purchase_qty) AS fully_paired,
+       count(*) FILTER (WHERE paired AND qty > purchase_qty) AS partly_paired,
+       count(*) FILTER (WHERE NOT paired) AS unpaired,
+       CAST(count(*) FILTER (WHERE paired) AS DOUBLE) / count(*) AS coverage
+FROM paired GROUP BY 1
+"""
+
+UNPAIRED_SALES_AGING_SQL = PAIRED_SALES_SQL + """
+SELECT p.client_id, upper(trim(c.location)) AS location, count(*) AS sales,
+       CAST(coalesce(sum(p.sell_value), 0) AS BIGINT) AS sell_value, min(p.sale_date) AS oldest
+FROM paired p LEFT JOIN client_master c ON c.client_id = p.client_id
+WHERE NOT p.paired GROUP BY 1, 2
+"""

@@ -62,3 +62,32 @@ def journal_entries(ledger: DataFrame, clients: DataFrame, day, single_posting:
     ledger rows count once."""
     rows = ledger.filter(F.col("sale_date") == dates.as_date(day)).distinct()
     return postings(rows, clients, single_posting)
+
+
+# DuckDB statement of the day's postings, over the tables as views under
+# their own names; the day is the stored ledger's last day.
+
+JOURNAL_ENTRIES_SQL = """
+WITH d AS (SELECT max(sale_date) AS day FROM daily_tax_summary),
+r AS (SELECT DISTINCT t.* FROM daily_tax_summary t, d WHERE t.sale_date = d.day),
+j AS (
+  SELECT r.*, rtrim(c.location) || rtrim(c.trade_code) AS client_code,
+         CAST(CAST(trunc(st_tax_pct) AS BIGINT) > 0 AS BOOLEAN) AS st_on,
+         CAST(CAST(trunc(lt_tax_pct) AS BIGINT) > 0 AS BOOLEAN) AS lt_on
+  FROM r JOIN client_master c ON c.client_id = r.client_id)
+SELECT client_id, client_code, sale_date, 'combined' AS kind, CAST(st_tax + lt_tax AS DECIMAL(18,2)) AS total_tax,
+       CASE WHEN st_on AND lt_on THEN 'on Long term capital gain tax ' || CAST(lt_tax_pct AS VARCHAR)
+                 || ' and on Short term capital gain tax ' || CAST(st_tax_pct AS VARCHAR)
+            WHEN lt_on THEN 'on Long term capital gain tax ' || CAST(lt_tax_pct AS VARCHAR)
+            WHEN st_on THEN 'on Short term capital gain tax ' || CAST(st_tax_pct AS VARCHAR) END AS description,
+       CAST(NULL AS INTEGER) AS lock
+FROM j WHERE st_tax > 0 AND lt_tax > 0
+UNION ALL
+SELECT client_id, client_code, sale_date, 'st', CAST(st_tax AS DECIMAL(18,2)),
+       'on Short term capital gain tax ' || CAST(st_tax_pct AS VARCHAR), CAST(NULL AS INTEGER)
+FROM j WHERE st_tax <> 0
+UNION ALL
+SELECT client_id, client_code, sale_date, 'lt', CAST(lt_tax AS DECIMAL(18,2)),
+       'on Long term capital gain tax ' || CAST(lt_tax_pct AS VARCHAR), CAST(NULL AS INTEGER)
+FROM j WHERE lt_tax <> 0
+"""

@@ -280,16 +280,28 @@ def require_unique_rates(card: DataFrame, fiscal_year: str = DEFAULT_FISCAL_YEAR
         raise DuplicateRates(f"fiscal year {fiscal_year} repeats a rate key")
 
 
-def with_rates(df: DataFrame, rates: DataFrame, fiscal_year: str = DEFAULT_FISCAL_YEAR) -> DataFrame:
-    """Attaches the year's four rates to every row.
+def fiscal_year_of(d: Column) -> Column:
+    """The fiscal year (April to March) holding a date, as '2023-2024'."""
+    y = F.when(F.month(d) >= 4, F.year(d)).otherwise(F.year(d) - 1)
+    return F.concat(y.cast("string"), F.lit("-"), (y + 1).cast("string"))
 
-    The card for one year is a single row, so it is broadcast; a year without
+
+def with_rates(df: DataFrame, rates: DataFrame, fiscal_year: str | None = DEFAULT_FISCAL_YEAR,
+               date_column: str = "sale_date") -> DataFrame:
+    """Attaches a fiscal year's four rates to every row.
+
+    With `fiscal_year=None` each row takes the rates of the fiscal year of its
+    own `date_column`. The card holds one row per fiscal year, a size bounded
+    by the calendar rather than the data, so it is broadcast; a year without
     rates leaves them null.
     """
-    card = rate_card(rates).filter(F.col("fiscal_year") == fiscal_year).drop("duplicate")
-    return df.withColumn("fiscal_year", F.lit(fiscal_year)).join(F.broadcast(card), "fiscal_year", "left").drop(
-        "fiscal_year"
-    )
+    card = rate_card(rates).drop("duplicate").withColumnRenamed("fiscal_year", "_fy")
+    if fiscal_year is None:
+        key = fiscal_year_of(F.col(date_column))
+    else:
+        card = card.filter(F.col("_fy") == fiscal_year)
+        key = F.lit(fiscal_year)
+    return df.withColumn("_fy", key).join(F.broadcast(card), "_fy", "left").drop("_fy")
 
 
 def _st(g: Column) -> Column:
@@ -340,7 +352,7 @@ def reverse_tax(ledger: DataFrame, rates: DataFrame, fiscal_year: str = DEFAULT_
     return r.select("client_id", "sale_date", st.alias("st_tax"), t["lt_tax"].alias("lt_tax"))
 
 
-def ledger_taxes(balances: DataFrame, rates: DataFrame, fiscal_year: str = DEFAULT_FISCAL_YEAR) -> DataFrame:
+def ledger_taxes(balances: DataFrame, rates: DataFrame, fiscal_year: str | None = DEFAULT_FISCAL_YEAR) -> DataFrame:
     """The 18-column ledger from carried balances: taxes, rates and reversals."""
     r = with_rates(balances, rates, fiscal_year)
     t = taxes(F.col("adjusted_st"), F.col("adjusted_lt"))
@@ -367,7 +379,7 @@ def tax_ledger(
     period_locks: DataFrame,
     rates: DataFrame,
     to_date,
-    fiscal_year: str = DEFAULT_FISCAL_YEAR,
+    fiscal_year: str | None = DEFAULT_FISCAL_YEAR,
     client_id=None,
     start=None,
 ) -> DataFrame:
@@ -389,3 +401,110 @@ def tax_ledger(
     gains = add_unmatched_gains(daily, resolved).drop("recovered_st", "recovered_lt")
     balances = carry_forward(same_day_setoff(gains))
     return ledger_taxes(balances, rates, fiscal_year)
+
+
+# DuckDB statements of what the ledger steps return, over the tables as
+# views under their own names. Tests compare the operators with them.
+
+_KIND = "CASE upper(trim(term)) WHEN 'SHORT TERM' THEN 'ST' WHEN 'LONG TERM' THEN 'LT' END"
+
+DAILY_GAINS_SQL = f"""
+SELECT client_id, sale_date,
+       CAST(coalesce(sum(CASE WHEN {_KIND} = 'ST' THEN profit END), 0) AS DECIMAL(18,2)) AS st_profit,
+       CAST(coalesce(sum(CASE WHEN {_KIND} = 'LT' THEN profit END), 0) AS DECIMAL(18,2)) AS lt_profit
+FROM profit_lots WHERE client_id IS NOT NULL AND sale_date IS NOT NULL GROUP BY 1, 2
+"""
+
+SAME_DAY_SETOFF_SQL = f"""
+WITH g AS ({DAILY_GAINS_SQL})
+SELECT client_id, sale_date, st_profit, lt_profit,
+       CAST(CASE WHEN st_profit < 0 AND lt_profit > 0 THEN least(st_profit + lt_profit, 0) ELSE st_profit END
+            AS DECIMAL(18,2)) AS setoff_st,
+       CAST(CASE WHEN st_profit < 0 AND lt_profit > 0 THEN greatest(st_profit + lt_profit, 0) ELSE lt_profit END
+            AS DECIMAL(18,2)) AS setoff_lt,
+       CAST(st_profit + lt_profit AS DECIMAL(18,2)) AS profit
+FROM g
+"""
+
+
+def _add_unmatched_gains_sql() -> str:
+    from gainsledger.operators.cost_basis import RESOLVE_UNMATCHED_SQL
+
+    resolved = RESOLVE_UNMATCHED_SQL.strip()
+    return f"""
+WITH g AS ({DAILY_GAINS_SQL}),
+r AS ({resolved}),
+t AS (
+  SELECT client_id, sale_date, round(sum(CASE WHEN term = 'ST' THEN profit END), 2) AS st,
+         round(sum(CASE WHEN term = 'LT' THEN profit END), 2) AS lt
+  FROM r GROUP BY 1, 2)
+SELECT g.client_id, g.sale_date,
+       CAST(g.st_profit + CASE WHEN t.st > 0 THEN t.st ELSE 0 END AS DECIMAL(18,2)) AS st_profit,
+       CAST(g.lt_profit + CASE WHEN t.lt > 0 THEN t.lt ELSE 0 END AS DECIMAL(18,2)) AS lt_profit,
+       CAST(CASE WHEN t.st > 0 THEN t.st ELSE 0 END AS DECIMAL(18,2)) AS recovered_st,
+       CAST(CASE WHEN t.lt > 0 THEN t.lt ELSE 0 END AS DECIMAL(18,2)) AS recovered_lt
+FROM g LEFT JOIN t ON t.client_id = g.client_id AND t.sale_date = g.sale_date
+"""
+
+
+ADD_UNMATCHED_GAINS_SQL = _add_unmatched_gains_sql()
+
+
+def _rate(term: str, band: str, value: str = "total_tax_rate") -> str:
+    hit = f"upper(trim(term)) = '{term}' AND upper(trim(band)) = '{band}'"
+    return f"CASE WHEN count(*) FILTER (WHERE {hit}) = 1 THEN max({value}) FILTER (WHERE {hit}) END"
+
+
+def _rate_count(term: str, band: str) -> str:
+    return f"count(*) FILTER (WHERE upper(trim(term)) = '{term}' AND upper(trim(band)) = '{band}')"
+
+
+RATE_CARD_SQL = f"""
+SELECT trim(fiscal_year) AS fiscal_year,
+       CAST({_rate('SHORT TERM', '<= 50,00,000')} AS DECIMAL(5,2)) AS st_low,
+       CAST({_rate('SHORT TERM', '> 50,00,000')} AS DECIMAL(5,2)) AS st_high,
+       CAST({_rate('LONG TERM', '<= 50,00,000')} AS DECIMAL(5,2)) AS lt_low,
+       CAST({_rate('LONG TERM', '> 50,00,000')} AS DECIMAL(5,2)) AS lt_high,
+       ({_rate_count('SHORT TERM', '<= 50,00,000')} > 1 OR {_rate_count('SHORT TERM', '> 50,00,000')} > 1
+        OR {_rate_count('LONG TERM', '<= 50,00,000')} > 1 OR {_rate_count('LONG TERM', '> 50,00,000')} > 1)
+         AS duplicate
+FROM tax_rates GROUP BY 1
+"""
+
+
+def _tax_sql(g: str, low: str, high: str) -> str:
+    rate = f"(CASE WHEN {g} > 5000000 THEN {high} ELSE {low} END)"
+    return f"CAST(CASE WHEN {g} > 0 THEN round({g} * {rate} * 0.01, 2) ELSE 0 END AS DECIMAL(18,2))"
+
+
+def _pct_sql(g: str, low: str, high: str) -> str:
+    return f"CAST(CASE WHEN {g} > 0 THEN (CASE WHEN {g} > 5000000 THEN {high} ELSE {low} END) ELSE 0 END AS DECIMAL(5,2))"
+
+
+_CARD_2023 = f"card AS (SELECT * FROM ({RATE_CARD_SQL}) WHERE fiscal_year = '2023-2024')"
+
+APPLY_RATES_SQL = f"""
+WITH {_CARD_2023}
+SELECT client_id, sale_date, CAST(adjusted_st AS DECIMAL(18,2)) AS adjusted_st,
+       CAST(adjusted_lt AS DECIMAL(18,2)) AS adjusted_lt,
+       {_tax_sql('adjusted_st', 'st_low', 'st_high')} AS st_tax, {_tax_sql('adjusted_lt', 'lt_low', 'lt_high')} AS lt_tax,
+       {_pct_sql('adjusted_st', 'st_low', 'st_high')} AS st_tax_pct, {_pct_sql('adjusted_lt', 'lt_low', 'lt_high')} AS lt_tax_pct
+FROM daily_tax_summary LEFT JOIN card ON true
+"""
+
+REVERSE_TAX_SQL = f"""
+WITH {_CARD_2023},
+t AS (
+  SELECT d.*, card.*, {_tax_sql('adjusted_st', 'st_low', 'st_high')} AS st0,
+         {_tax_sql('adjusted_lt', 'lt_low', 'lt_high')} AS lt0
+  FROM daily_tax_summary d LEFT JOIN card ON true),
+a AS (
+  SELECT *, CASE WHEN opening_lt > 0 AND setoff_lt < 0
+                 THEN -abs({_tax_sql('opening_lt', 'lt_low', 'lt_high')} - st0) ELSE st0 END AS st1
+  FROM t)
+SELECT client_id, sale_date,
+       CAST(CASE WHEN opening_st > 0 AND setoff_st < 0 THEN st1 - {_tax_sql('opening_st', 'st_low', 'st_high')}
+                 ELSE st1 END AS DECIMAL(18,2)) AS st_tax,
+       lt0 AS lt_tax
+FROM a
+"""

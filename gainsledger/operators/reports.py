@@ -41,7 +41,7 @@ def quarterly_statement(ledger: DataFrame, day, client_id=None) -> DataFrame:
     """
     d = dates.as_date(day)
     qs, qe = dates.quarter_start(d), dates.quarter_end(d)
-    rows = ledger.filter(F.col("sale_date").between(qs, qe))
+    rows = ledger.filter(F.col("sale_date").between(qs, qe) & F.col("client_id").isNotNull())
     if client_id is not None:
         rows = rows.filter(F.col("client_id") == F.lit(client_id))
     rows = rows.distinct()
@@ -112,7 +112,7 @@ def _split(tax: Column, setoff: Column, term: str) -> dict[str, Column]:
         return F.when(high, F.col(f"{term}_high_{p}")).otherwise(F.col(f"{term}_low_{p}"))
 
     total = part("total_tax_rate")
-    base = money.money(F.when(total != 0, money.r2(tax * part("tax_rate") / total)))
+    base = money.money(money.ratio(tax * (part("tax_rate") * 100), total * 100, 2))
     surcharge = money.money(money.r2(base * part("surcharge") / 100))
     cess = money.money(tax - base - surcharge)
     return {f"{term}_base": base, f"{term}_surcharge": surcharge, f"{term}_cess": cess}
@@ -120,8 +120,9 @@ def _split(tax: Column, setoff: Column, term: str) -> dict[str, Column]:
 
 def monthly_summary(ledger: DataFrame, rates: DataFrame, fiscal_year: str = DEFAULT_FISCAL_YEAR) -> DataFrame:
     """Monthly roll-up per client with each term's tax split into base,
-    surcharge and cess. The band is that of the month's summed set-off gain."""
-    rows = ledger.distinct()
+    surcharge and cess. The band is that of the month's summed set-off gain.
+    Rows without a sale date belong to no month and are left out."""
+    rows = ledger.filter(F.col("sale_date").isNotNull()).distinct()
     flows = ["st_profit", "lt_profit", "setoff_st", "setoff_lt"]
     g = rows.groupBy("client_id", dates.month_start("sale_date").alias("month")).agg(
         *[F.sum(c).alias(c) for c in flows],
@@ -290,3 +291,175 @@ def transaction_detail_report(lots: DataFrame, resolved: DataFrame, unmatched: D
         t["tax_pct"].alias("tax_pct"), t["tax_amount"].alias("tax_amount"),
     ).distinct()
     return out.orderBy(F.asc_nulls_first("sale_date"))
+
+
+# DuckDB statements of what the reports return, over the tables as views
+# under their own names, with the default parameters of the runs: the stored
+# ledger's last day, its whole span, fiscal year 2023-2024 and k = 10.
+
+def _rates_of_2023(value: str) -> str:
+    from gainsledger.operators.ledger import _rate
+
+    keys = {"st_low": ("SHORT TERM", "<= 50,00,000"), "st_high": ("SHORT TERM", "> 50,00,000"),
+            "lt_low": ("LONG TERM", "<= 50,00,000"), "lt_high": ("LONG TERM", "> 50,00,000")}
+    cols = ", ".join(f"CAST({_rate(t, b, value)} AS DECIMAL(5,2)) AS {k}_{value}" for k, (t, b) in keys.items())
+    return f"SELECT {cols} FROM tax_rates WHERE trim(fiscal_year) = '2023-2024'"
+
+
+QUARTERLY_STATEMENT_SQL = """
+WITH d AS (SELECT CAST(date_trunc('quarter', max(sale_date)) AS DATE) AS qs FROM daily_tax_summary),
+r AS (SELECT DISTINCT t.* FROM daily_tax_summary t, d
+      WHERE t.client_id IS NOT NULL AND t.sale_date >= d.qs AND t.sale_date < d.qs + INTERVAL 3 MONTH),
+b AS (SELECT client_id, CAST(date_trunc('month', sale_date) AS DATE) AS ms, min(sale_date) AS f, max(sale_date) AS l
+      FROM r GROUP BY 1, 2),
+a AS (
+  SELECT b.client_id, b.ms,
+         max(r.opening_st) FILTER (WHERE r.sale_date = b.f) AS opening_st,
+         max(r.closing_st) FILTER (WHERE r.sale_date = b.l) AS closing_st,
+         sum(r.setoff_st) AS gain_st, sum(r.st_tax) AS tax_st,
+         max(r.st_tax_pct) FILTER (WHERE r.sale_date = b.l) AS pct_st,
+         max(r.opening_lt) FILTER (WHERE r.sale_date = b.f) AS opening_lt,
+         max(r.closing_lt) FILTER (WHERE r.sale_date = b.l) AS closing_lt,
+         sum(r.setoff_lt) AS gain_lt, sum(r.lt_tax) AS tax_lt,
+         max(r.lt_tax_pct) FILTER (WHERE r.sale_date = b.l) AS pct_lt
+  FROM r JOIN b ON b.client_id = r.client_id AND b.ms = CAST(date_trunc('month', r.sale_date) AS DATE)
+  GROUP BY 1, 2),
+spine AS (SELECT DISTINCT r.client_id, CAST(d.qs + to_months(CAST(i.range AS INTEGER)) AS DATE) AS ms
+          FROM r, d, range(3) i)
+SELECT s.client_id, CAST(quarter(s.ms) AS INTEGER) AS quarter, CAST(month(s.ms) AS INTEGER) AS month,
+       strftime(s.ms, '%B') AS month_name,
+       CAST(coalesce(a.opening_st, 0) AS DECIMAL(18,2)) AS opening_st,
+       CAST(coalesce(a.closing_st, 0) AS DECIMAL(18,2)) AS closing_st,
+       CAST(coalesce(a.gain_st, 0) AS DECIMAL(18,2)) AS gain_st,
+       CAST(coalesce(a.tax_st, 0) AS DECIMAL(18,2)) AS tax_st,
+       CAST(coalesce(a.pct_st, 0) AS DECIMAL(18,2)) AS pct_st,
+       CAST(coalesce(a.opening_lt, 0) AS DECIMAL(18,2)) AS opening_lt,
+       CAST(coalesce(a.closing_lt, 0) AS DECIMAL(18,2)) AS closing_lt,
+       CAST(coalesce(a.gain_lt, 0) AS DECIMAL(18,2)) AS gain_lt,
+       CAST(coalesce(a.tax_lt, 0) AS DECIMAL(18,2)) AS tax_lt,
+       CAST(coalesce(a.pct_lt, 0) AS DECIMAL(18,2)) AS pct_lt
+FROM spine s LEFT JOIN a ON a.client_id = s.client_id AND a.ms = s.ms
+"""
+
+RETURNS_REPORT_SQL = """
+WITH r AS (SELECT *, CAST(date_trunc('month', sale_date) AS DATE) AS month FROM daily_tax_summary
+           WHERE sale_date BETWEEN (SELECT min(sale_date) FROM daily_tax_summary)
+                               AND (SELECT max(sale_date) FROM daily_tax_summary)),
+l AS (SELECT *, max(sale_date) OVER (PARTITION BY client_id, month) AS last FROM r)
+SELECT l.client_id, l.month, l.sale_date, c.pan, c.name,
+       CAST(l.adjusted_st AS DECIMAL(18,2)) AS adjusted_st, CAST(l.adjusted_lt AS DECIMAL(18,2)) AS adjusted_lt,
+       CAST(greatest(coalesce(l.adjusted_st, 0), 0) AS DECIMAL(18,2)) AS st_gain,
+       CAST(greatest(coalesce(l.adjusted_lt, 0), 0) AS DECIMAL(18,2)) AS lt_gain,
+       CAST(l.st_tax AS DECIMAL(18,2)) AS st_tax, CAST(l.lt_tax AS DECIMAL(18,2)) AS lt_tax
+FROM l JOIN client_master c ON c.client_id = l.client_id
+WHERE l.sale_date = l.last AND (l.adjusted_st > 0 OR l.adjusted_lt > 0)
+"""
+
+
+def _monthly_summary_sql() -> str:
+    from gainsledger.operators.cost_basis import _rounded_ratio_sql
+
+    def split(term: str, setoff: str) -> str:
+        def part(p: str) -> str:
+            return f"(CASE WHEN {setoff} > 5000000 THEN {term}_high_{p} ELSE {term}_low_{p} END)"
+
+        tax = f"{term}_tax"
+        base = _rounded_ratio_sql(f"CAST({tax} * 100 AS HUGEINT) * CAST({part('tax_rate')} * 100 AS HUGEINT)",
+                                  f"CAST({part('total_tax_rate')} * 100 AS HUGEINT)", 2)
+        base2 = f"CAST({base} AS DECIMAL(18,2))"
+        sur = f"CAST(round({base2} * {part('surcharge')} * 0.01, 2) AS DECIMAL(18,2))"
+        return (f"{base2} AS {term}_base, {sur} AS {term}_surcharge, "
+                f"CAST({tax} - {base2} - {sur} AS DECIMAL(18,2)) AS {term}_cess")
+
+    parts = ", ".join(f"({_rates_of_2023(v)}) AS p_{v}" for v in ("tax_rate", "surcharge", "total_tax_rate"))
+    return f"""
+WITH r AS (SELECT DISTINCT * FROM daily_tax_summary WHERE sale_date IS NOT NULL),
+b AS (SELECT client_id, CAST(date_trunc('month', sale_date) AS DATE) AS month, min(sale_date) AS f,
+             max(sale_date) AS l FROM r GROUP BY 1, 2),
+g AS (
+  SELECT b.client_id, b.month,
+         sum(st_profit) AS st_profit, sum(lt_profit) AS lt_profit, sum(setoff_st) AS setoff_st,
+         sum(setoff_lt) AS setoff_lt,
+         max(opening_st) FILTER (WHERE r.sale_date = b.f) AS opening_st,
+         max(opening_lt) FILTER (WHERE r.sale_date = b.f) AS opening_lt,
+         max(closing_st) FILTER (WHERE r.sale_date = b.l) AS closing_st,
+         max(closing_lt) FILTER (WHERE r.sale_date = b.l) AS closing_lt,
+         max(adjusted_st) FILTER (WHERE r.sale_date = b.l) AS adjusted_st,
+         max(adjusted_lt) FILTER (WHERE r.sale_date = b.l) AS adjusted_lt,
+         sum(st_tax) AS st_tax, sum(lt_tax) AS lt_tax
+  FROM r JOIN b ON b.client_id IS NOT DISTINCT FROM r.client_id
+   AND b.month IS NOT DISTINCT FROM CAST(date_trunc('month', r.sale_date) AS DATE)
+  GROUP BY 1, 2),
+rates AS (SELECT * FROM {parts}),
+j AS (SELECT * FROM g LEFT JOIN rates ON true)
+SELECT client_id, month,
+       CAST(st_profit AS DECIMAL(18,2)) AS st_profit, CAST(lt_profit AS DECIMAL(18,2)) AS lt_profit,
+       CAST(setoff_st AS DECIMAL(18,2)) AS setoff_st, CAST(setoff_lt AS DECIMAL(18,2)) AS setoff_lt,
+       CAST(opening_st AS DECIMAL(18,2)) AS opening_st, CAST(opening_lt AS DECIMAL(18,2)) AS opening_lt,
+       CAST(closing_st AS DECIMAL(18,2)) AS closing_st, CAST(closing_lt AS DECIMAL(18,2)) AS closing_lt,
+       CAST(adjusted_st AS DECIMAL(18,2)) AS adjusted_st, CAST(adjusted_lt AS DECIMAL(18,2)) AS adjusted_lt,
+       CAST(st_tax AS DECIMAL(18,2)) AS st_tax, CAST(lt_tax AS DECIMAL(18,2)) AS lt_tax,
+       {split('st', 'setoff_st')}, {split('lt', 'setoff_lt')}
+FROM j
+"""
+
+
+MONTHLY_SUMMARY_SQL = _monthly_summary_sql()
+
+LOT_ROW_TAX_SQL = f"""
+WITH c AS ({_rates_of_2023('total_tax_rate')})
+SELECT trans_id, client_id, sale_date, profit, pct AS tax_pct,
+       CAST(profit * pct * 0.01 AS DECIMAL(38,6)) AS tax_amount
+FROM (
+  SELECT l.*, CAST(CASE upper(trim(term))
+           WHEN 'SHORT TERM' THEN CASE WHEN profit <= 5000000 THEN st_low_total_tax_rate ELSE st_high_total_tax_rate END
+           WHEN 'LONG TERM' THEN CASE WHEN profit <= 5000000 THEN lt_low_total_tax_rate ELSE lt_high_total_tax_rate END
+         END AS DECIMAL(5,2)) AS pct
+  FROM profit_lots l LEFT JOIN c ON true)
+"""
+
+TOP_WITHHOLDING_CLIENTS_SQL = """
+WITH n AS (SELECT client_id, CAST(sum(coalesce(st_tax, 0) + coalesce(lt_tax, 0)) AS DECIMAL(18,2)) AS net_tax
+           FROM (SELECT DISTINCT * FROM daily_tax_summary) GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY net_tax DESC, client_id ASC NULLS FIRST) AS INTEGER) AS position,
+       client_id, net_tax
+FROM n ORDER BY position LIMIT 10
+"""
+
+QUARTER_END_BALANCES_SQL = """
+WITH r AS (SELECT * FROM daily_tax_summary WHERE sale_date IS NOT NULL),
+b AS (SELECT client_id, CAST(date_trunc('quarter', sale_date) AS DATE) AS qs, max(sale_date) AS last_day
+      FROM r GROUP BY 1, 2)
+SELECT b.client_id, b.qs AS quarter_start, b.last_day,
+       CAST(max(r.closing_st) AS DECIMAL(18,2)) AS closing_st, CAST(max(r.closing_lt) AS DECIMAL(18,2)) AS closing_lt
+FROM b JOIN r ON r.client_id IS NOT DISTINCT FROM b.client_id AND r.sale_date = b.last_day
+GROUP BY 1, 2, 3
+"""
+
+UPPER_BAND_DAYS_SQL = """
+SELECT client_id, sale_date, CAST(adjusted_st AS DECIMAL(18,2)) AS adjusted_st,
+       CAST(adjusted_lt AS DECIMAL(18,2)) AS adjusted_lt,
+       coalesce(adjusted_st > 5000000, false) AS high_st, coalesce(adjusted_lt > 5000000, false) AS high_lt
+FROM (SELECT DISTINCT * FROM daily_tax_summary) WHERE adjusted_st > 5000000 OR adjusted_lt > 5000000
+"""
+
+DAILY_TRANSACTIONS_REPORT_SQL = """
+WITH d AS (SELECT max(sale_date) AS day FROM profit_lots),
+rows AS (
+  SELECT client_id, buy_qty, buy_value, buy_date, sale_date, trans_id,
+         CASE WHEN upper(trim(term)) = 'LONG TERM' THEN 'LG' ELSE 'SG' END AS term_code,
+         sale_qty, sale_value, isin, security
+  FROM profit_lots, d WHERE sale_date = d.day
+  UNION ALL
+  SELECT client_id, 0, CAST(0 AS DECIMAL(15,2)), sale_date, sale_date, trans_id, 'SG', qty,
+         CAST(sell_value AS DECIMAL(15,2)), isin, security
+  FROM unmatched_sales, d WHERE sale_date = d.day),
+tr AS (SELECT client_id, upper(trim(security)) AS sec, trade_date, max(upper(trim(product))) AS product
+       FROM trade_book GROUP BY 1, 2, 3)
+SELECT DISTINCT c.name AS client_name, c.trade_code, rtrim(c.location) || rtrim(c.trade_code) AS client_code,
+       r.client_id, r.buy_qty, r.buy_value, r.buy_date, r.sale_date, r.trans_id, r.term_code, r.sale_qty,
+       r.sale_value, r.isin, r.security, tr.product
+FROM rows r JOIN client_master c ON c.client_id = r.client_id
+LEFT JOIN tr ON tr.client_id = r.client_id AND tr.sec = upper(trim(r.security))
+ AND tr.trade_date = CAST(r.sale_date AS TIMESTAMP)
+"""

@@ -89,3 +89,33 @@ def daily_client_activity(lots: DataFrame, unmatched: DataFrame, trades: DataFra
         .agg(F.sum("l").cast("long").alias("lots"), F.sum("u").cast("long").alias("unmatched"),
              F.sum("t").cast("long").alias("sell_trades"))
     )
+
+
+# DuckDB statements of what the trade queries return, over the tables as
+# views under their own names.
+
+LOT_TRADE_ATTRIBUTES_SQL = """
+WITH tr AS (SELECT client_id, upper(trim(security)) AS sec, trade_date, max(upper(trim(product))) AS product,
+                   max(upper(trim(series_code))) AS series_code
+            FROM trade_book GROUP BY 1, 2, 3)
+SELECT l.trans_id, l.client_id, l.sale_date, l.security, tr.product, tr.series_code
+FROM profit_lots l LEFT JOIN tr ON tr.client_id = l.client_id AND tr.sec = upper(trim(l.security))
+ AND tr.trade_date = CAST(l.sale_date AS TIMESTAMP)
+"""
+
+TRADE_LOT_RECONCILIATION_SQL = """
+SELECT trans_id, client_id, sale_date, security FROM profit_lots l
+WHERE client_id IS NOT NULL AND sale_date IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM trade_book t WHERE t.client_id = l.client_id AND upper(trim(t.security)) = upper(trim(l.security))
+   AND upper(trim(t.buy_sell)) = 'S' AND CAST(t.trade_date AS DATE) = l.sale_date)
+"""
+
+DAILY_CLIENT_ACTIVITY_SQL = """
+WITH s AS (
+  SELECT client_id, sale_date AS day, 1 AS l, 0 AS u, 0 AS t FROM profit_lots
+  UNION ALL SELECT client_id, sale_date, 0, 1, 0 FROM unmatched_sales
+  UNION ALL SELECT client_id, CAST(trade_date AS DATE), 0, 0, 1 FROM trade_book WHERE upper(trim(buy_sell)) = 'S')
+SELECT client_id, day, CAST(sum(l) AS BIGINT) AS lots, CAST(sum(u) AS BIGINT) AS unmatched,
+       CAST(sum(t) AS BIGINT) AS sell_trades
+FROM s WHERE client_id IS NOT NULL AND day IS NOT NULL GROUP BY 1, 2
+"""

@@ -126,3 +126,30 @@ def add_manual_purchases(manual: DataFrame, new_rows: DataFrame, entered_at) ->
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return manual.unionByName(new_rows.select(*cols))
+
+
+# DuckDB statements of the new lock table and of the rows a purge removes,
+# over the tables as views under their own names, with the default
+# parameters of the jobs: the month of the last unmatched sale, and every
+# client's rows of the stored ledger's last day with unmatched sales from
+# that day's quarter start.
+
+SET_PERIOD_LOCK_SQL = """
+WITH d AS (SELECT max(sale_date) AS day FROM unmatched_sales)
+SELECT lock_id, year, month, CAST(0 AS INTEGER) AS active FROM period_locks
+UNION ALL
+SELECT CAST(coalesce((SELECT max(lock_id) FROM period_locks), 0) + 1 AS BIGINT), CAST(year(d.day) AS INTEGER),
+       CAST(month(d.day) AS INTEGER), CAST(1 AS INTEGER) FROM d
+"""
+
+PURGE_FOR_RECOMPUTE_SQL = """
+WITH d AS (SELECT max(sale_date) AS e, CAST(date_trunc('quarter', max(sale_date)) AS DATE) AS s FROM daily_tax_summary)
+SELECT 'ledger' AS table_name, client_id, sale_date AS day, CAST(NULL AS BIGINT) AS trans_id
+FROM daily_tax_summary, d WHERE sale_date = d.e
+UNION ALL
+SELECT 'journal', CASE WHEN regexp_matches(trim(client), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(client) AS BIGINT) END,
+       CAST(trans_sale_date AS DATE), trans_id
+FROM journal_book, d WHERE trans_sale_date = CAST(d.e AS TIMESTAMP)
+UNION ALL
+SELECT 'unmatched', client_id, sale_date, trans_id FROM unmatched_sales, d WHERE sale_date BETWEEN d.s AND d.e
+"""

@@ -85,3 +85,39 @@ def write_intake(store: TableStore, name: str, checked: DataFrame, partition_col
     rejected = checked.filter(F.col("reject_reason").isNotNull())
     parts = {name: [partition_column]} if partition_column else {}
     return store.publish({name: accepted, f"quarantine_{name}": rejected}, partition_by=parts)
+
+
+# DuckDB statements of every intake row with its reject reason, over the
+# tables as views under their own names.
+
+LOTS_INTAKE_SQL = """
+SELECT trans_id, client_id,
+       CASE upper(trim(term)) WHEN 'SHORT TERM' THEN 'Short Term' WHEN 'LONG TERM' THEN 'Long Term' ELSE term END AS term,
+       sale_date, upper(trim(security)) AS security, profit,
+       CASE WHEN client_id IS NULL THEN 'no_client' WHEN sale_date IS NULL THEN 'no_sale_date'
+            WHEN term IS NULL OR upper(trim(term)) NOT IN ('SHORT TERM', 'LONG TERM') THEN 'bad_term' END AS reject_reason
+FROM profit_lots
+"""
+
+UNMATCHED_INTAKE_SQL = """
+SELECT trans_id, client_id, sale_date, upper(trim(security)) AS security, qty, sell_value, profit, other_charges,
+       CASE WHEN client_id IS NULL THEN 'no_client' WHEN sale_date IS NULL THEN 'no_sale_date' END AS reject_reason
+FROM unmatched_sales
+"""
+
+MANUAL_PURCHASE_INTAKE_SQL = """
+SELECT trans_id, cid AS client_id, entered_at, purchase_date, upper(trim(security)) AS security, isin, qty,
+       CAST(value AS BIGINT) AS value, buy_expense,
+       CASE WHEN cid IS NULL THEN 'bad_client' WHEN qty IS NULL OR qty <= 0 THEN 'bad_qty'
+            WHEN entered_at IS NULL THEN 'no_entry_time' END AS reject_reason
+FROM (SELECT *, CASE WHEN regexp_matches(trim(client_id), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(client_id) AS BIGINT) END
+             AS cid FROM manual_purchases)
+"""
+
+TRADE_BOOK_INTAKE_SQL = """
+SELECT trade_no, client_id, CAST(trade_date AS DATE) AS trade_day, upper(trim(security)) AS security,
+       upper(trim(buy_sell)) AS side, qty, rate, upper(trim(product)) AS product, series_code,
+       CASE WHEN client_id IS NULL THEN 'no_client'
+            WHEN buy_sell IS NULL OR upper(trim(buy_sell)) NOT IN ('S', 'B') THEN 'bad_side' END AS reject_reason
+FROM (SELECT DISTINCT * FROM trade_book)
+"""

@@ -1,99 +1,248 @@
 """A versioned table store that publishes several tables together.
 
 Parquet files cannot be updated in place, and overwriting a table that a
-reader is scanning is unsafe. Each write therefore goes to a fresh version
-folder ``<base>/<table>/v=<version>``; once every table of a change has been
-written, one manifest row naming the new versions is written under
-``<base>/_manifests``. Readers resolve a table through the newest manifest,
-so a change is seen whole or not at all: a failed run leaves orphan version
-folders that no manifest names, and the previous state stays current.
-
-Everything goes through Spark's writers and readers, so the same code runs
-on a local disk, HDFS or an object store.
+reader is scanning is unsafe. The store therefore never rewrites a file:
+every write goes to a fresh version folder, and a manifest names, for each
+table, the folder holding each of its partitions. Once every table of a
+change has been written, one new manifest is written; readers resolve tables
+through the newest manifest, so a change is seen whole or not at all. A run
+that stops half-way leaves orphan folders that no manifest names, and the
+previous state stays current.
+
+Tables are partitioned by the month of a date column. A change may replace
+a table whole or only the months it touches, so posting one day rewrites one
+month of the ledger, not the whole ledger. Manifests also carry marks, small
+notes such as "this quarter is finished", that jobs use to resume.
+
+Everything goes through Spark's readers and writers and the Hadoop file
+system of the session, so the same code runs on a local disk, HDFS or an
+object store.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import os
+import tempfile
 import uuid
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _MANIFEST = T.StructType([
     T.StructField("version", T.StringType()),
     T.StructField("tables", T.MapType(T.StringType(), T.StringType())),
+    T.StructField("marks", T.MapType(T.StringType(), T.StringType())),
 ])
 
+# Partition folders are named <PART>=<yyyy-MM>; rows whose date is null go to
+# Spark's default partition name.
+PART = "_part"
+NULL_PART = "__HIVE_DEFAULT_PARTITION__"
+WHOLE = "*"
+
 
 def new_version() -> str:
     """A version id that sorts by creation time and never repeats."""
     return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
 
 
+def month_key(d) -> str:
+    """The partition name of the month holding date `d`."""
+    d = _dt.date.fromisoformat(str(d)[:10])
+    return f"{d.year:04d}-{d.month:02d}"
+
+
+def month_keys(start, end) -> list[str]:
+    """Partition names of every month from `start` to `end`, inclusive."""
+    s = _dt.date.fromisoformat(str(start)[:10]).replace(day=1)
+    e = _dt.date.fromisoformat(str(end)[:10])
+    out = []
+    while s <= e:
+        out.append(f"{s.year:04d}-{s.month:02d}")
+        s = (s.replace(day=28) + _dt.timedelta(days=4)).replace(day=1)
+    return out
+
+
+def month_of(c: Column) -> Column:
+    return F.date_format(c, "yyyy-MM")
+
+
+@dataclass
+class Change:
+    """New contents for one table.
+
+    `rows` holds every row of the partitions it replaces. `month_column` names
+    the date column that partitions the table (None: one unpartitioned
+    folder). `months` lists the partitions replaced: None replaces the whole
+    table; a list replaces those months only, and a listed month without rows
+    becomes empty. `spread` names columns that, after the month, order the
+    rows into write tasks, so a large month is split over several tasks while
+    most tasks write a single month. `grain` is "month", or "day" for tables
+    read one day at a time.
+    """
+
+    rows: DataFrame
+    month_column: str | None = None
+    months: list[str] | None = None
+    marks: dict[str, str] = field(default_factory=dict)
+    spread: list[str] = field(default_factory=list)
+    grain: str = "month"
+
+
 class TableStore:
     """Tables under one base folder, published together through manifests."""
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
-        self.base = base
+        self.base = base.rstrip("/")
 
-    def _manifest_dir(self) -> str:
-        return os.path.join(self.base, "_manifests")
+    # --- file system ---------------------------------------------------------------------------
 
-    def current(self) -> dict[str, str]:
-        """Table name to version folder, as of the newest manifest."""
-        try:
-            m = self.spark.read.schema(_MANIFEST).json(self._manifest_dir())
-        except Exception:
-            return {}
-        rows = m.orderBy(F.desc("version")).limit(1).collect()
-        return dict(rows[0]["tables"]) if rows else {}
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
-    def read(self, name: str) -> DataFrame | None:
-        path = self.current().get(name)
-        return self.spark.read.parquet(path) if path else None
+    def _list_dirs(self, path: str) -> list[str]:
+        fs, p = self._fs(path)
+        if not fs.exists(p):
+            return []
+        return [s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory()]
 
-    def publish(self, tables: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None,
-                version: str | None = None) -> int:
-        """Writes every table, then one manifest naming all of them.
+    # --- manifests -----------------------------------------------------------------------------
 
-        Tables not in `tables` keep their current version. Returns 1 when
-        the change is published and 0 when any write failed, in which case
-        nothing of it is visible.
+    def _manifest_dir(self) -> str:
+        return f"{self.base}/_manifests"
+
+    def _manifest(self) -> tuple[dict[str, str], dict[str, str]]:
+        versions = sorted(d for d in self._list_dirs(self._manifest_dir()) if os.path.basename(d).startswith("v="))
+        for d in reversed(versions):
+            fs, p = self._fs(f"{d}/_SUCCESS")
+            if not fs.exists(p):
+                continue
+            row = self.spark.read.schema(_MANIFEST).json(d).first()
+            return dict(row["tables"] or {}), dict(row["marks"] or {})
+        return {}, {}
+
+    def current(self) -> dict[str, dict[str, str]]:
+        """Table name to {partition: folder}, as of the newest manifest."""
+        entries, _ = self._manifest()
+        out: dict[str, dict[str, str]] = {}
+        for key, folder in entries.items():
+            name, part = key.split("|", 1)
+            out.setdefault(name, {})[part] = folder
+        return out
+
+    def marks(self) -> dict[str, str]:
+        return self._manifest()[1]
+
+    def has(self, name: str) -> bool:
+        return name in self.current()
+
+    def read(self, name: str, months: list[str] | None = None, schema: T.StructType | None = None) -> DataFrame | None:
+        """The current rows of a table, or of some of its months only."""
+        parts = self.current().get(name)
+        if parts is None:
+            return None
+        folders = sorted(f for p, f in parts.items() if months is None or p in months or p == WHOLE)
+        if not folders:
+            if schema is None:
+                any_folder = next(iter(parts.values()), None)
+                if any_folder is None:
+                    return None
+                schema = self.spark.read.parquet(any_folder).schema
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(*folders)
+
+    # --- writes --------------------------------------------------------------------------------
+
+    def publish(self, changes: dict[str, Change], version: str | None = None, marks: dict[str, str] | None = None) -> int:
+        """Writes every change, then one manifest naming all current folders.
+
+        Returns 1 when the change is published and 0 when any write failed,
+        in which case nothing of it is visible.
         """
         version = version or new_version()
-        partition_by = partition_by or {}
-        names = dict(self.current())
+        entries, old_marks = self._manifest()
+        entries = dict(entries)
+        new_marks = {**old_marks, **(marks or {})}
         try:
-            for name, df in tables.items():
-                path = os.path.join(self.base, name, f"v={version}")
-                w = df.write.mode("errorifexists")
-                if partition_by.get(name):
-                    w = w.partitionBy(*partition_by[name])
-                w.parquet(path)
-                names[name] = path
-            manifest = self.spark.createDataFrame([(version, names)], _MANIFEST)
-            manifest.coalesce(1).write.mode("errorifexists").json(os.path.join(self._manifest_dir(), f"v={version}"))
+            for name, ch in changes.items():
+                root = f"{self.base}/{name}/v={version}"
+                new_marks.update(ch.marks)
+                if ch.months is None:
+                    entries = {k: v for k, v in entries.items() if not k.startswith(name + "|")}
+                else:
+                    for m in ch.months:
+                        entries.pop(f"{name}|{m}", None)
+                if ch.month_column is None:
+                    ch.rows.write.mode("errorifexists").parquet(root)
+                    entries[f"{name}|{WHOLE}"] = root
+                    continue
+                fmt = "yyyy-MM-dd" if ch.grain == "day" else "yyyy-MM"
+                rows = ch.rows.withColumn(PART, F.date_format(F.col(ch.month_column), fmt))
+                if ch.months is not None:
+                    rows = rows.filter(F.col(PART).isin(*ch.months))
+                rows = rows.repartitionByRange(F.col(PART), *[F.col(c) for c in ch.spread])
+                rows.write.mode("errorifexists").partitionBy(PART).parquet(root)
+                for d in self._list_dirs(root):
+                    part = os.path.basename(d).split("=", 1)[1]
+                    entries[f"{name}|{part}"] = d
+            manifest = self.spark.createDataFrame([(version, entries, new_marks)], _MANIFEST)
+            manifest.coalesce(1).write.mode("errorifexists").json(f"{self._manifest_dir()}/v={version}")
         except Exception:
             return 0
         return 1
 
+    def seed(self, name: str, rows: DataFrame, month_column: str | None, spread: list[str] | None = None) -> None:
+        """Loads a table into the store once, when it holds no version yet."""
+        if not self.has(name):
+            if self.publish({name: Change(rows, month_column, spread=list(spread or []))}) != 1:
+                raise RuntimeError(f"could not seed table {name}")
+
+
+def upsert(store: TableStore, name: str, new_rows: DataFrame, keys: list[str], month_column: str,
+           months: list[str], spread: list[str] | None = None) -> Change:
+    """The change that replaces stored rows sharing a key with `new_rows`.
+
+    Only the listed months are read and rewritten; `new_rows` must fall in
+    them. Stored rows of those months with another key stay as they are.
+    """
+    old = store.read(name, months)
+    kept = old.join(new_rows.select(*keys).distinct(), keys, "left_anti") if old is not None else None
+    merged = new_rows if kept is None else kept.unionByName(new_rows.select(*kept.columns))
+    return Change(merged, month_column, months, spread=list(spread or keys))
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder the cluster names for checkpoints and job state.
+
+    It is read from `spark.checkpoint.dir` (or the context's checkpoint
+    folder). A local session without one gets a fresh folder of its own, set
+    as the context's checkpoint folder; a cluster session without one is an
+    error, because state kept on one machine's disk would not survive losing
+    it.
+    """
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return str(root).rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their state")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="gainsledger-"))
+    return str(spark.sparkContext.getCheckpointDir()).rstrip("/")
+
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any."""
-    conf = spark.sparkContext.getCheckpointDir()
-    if conf:
-        return conf
-    return spark.conf.get("spark.checkpoint.dir", None)
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Makes DataFrame.checkpoint() write under the shared checkpoint folder."""
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the shared checkpoint folder for one run's
-    intermediate tables and stream checkpoints."""
-    root = checkpoint_root(spark)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their state")
-    return os.path.join(root, f"{purpose}-{new_version()}")
+    """A fresh folder under the shared checkpoint folder for one run."""
+    return f"{checkpoint_root(spark)}/{purpose}-{new_version()}"

@@ -66,3 +66,15 @@ class Tables:
         if name in SCHEMAS:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
+
+
+def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
+    """Reads one withholding table as a stream of its files, with its declared
+    columns. New files dropped into the table's folder arrive as new
+    micro-batches; each file is read once, tracked by the query's checkpoint."""
+    declared = SCHEMAS[name]
+    path = table_path(root, name)
+    found = spark.read.parquet(path).schema
+    check_schema(spark.createDataFrame([], found), declared, name)
+    df = spark.readStream.schema(found).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in declared.fields])
