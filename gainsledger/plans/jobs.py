@@ -55,10 +55,18 @@ def _store(spark: SparkSession, purpose: str, store_base: str | None) -> TableSt
     return TableStore(spark, store_base or scratch_folder(spark, purpose))
 
 
+_WIDENED = {"daily_tax_summary": schemas.STORED_LEDGER, "journal_book": schemas.STORED_JOURNAL}
+
+
 def _seed(store: TableStore, t: Tables, *names: str) -> None:
+    """Loads the input tables a job changes into its store, once. The ledger
+    and journal are stored with widened amounts."""
     for name in names:
         col, spread = LAYOUT.get(name, (None, []))
-        store.seed(name, getattr(t, name), col, spread)
+        rows = getattr(t, name)
+        if name in _WIDENED:
+            rows = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in _WIDENED[name].fields])
+        store.seed(name, rows, col, spread)
 
 
 def fiscal_year_of(d: dt.date) -> str:
@@ -81,21 +89,21 @@ def journal_book_rows(postings: DataFrame) -> DataFrame:
         F.col("client_id").cast("string").alias("client"),
         "client_code",
         dates.midnight("sale_date").alias("trans_sale_date"),
-        F.col("total_tax").cast(schemas.JOURNAL_BOOK["total_tax"].dataType).alias("total_tax"),
+        F.col("total_tax").cast(schemas.STORED_JOURNAL["total_tax"].dataType).alias("total_tax"),
         "description",
         F.col("lock").cast("int").alias("lock"),
     )
 
 
 def _as_stored_ledger(rows: DataFrame) -> DataFrame:
-    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.DAILY_TAX_SUMMARY.fields])
+    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.STORED_LEDGER.fields])
 
 
 def _post_journal(store: TableStore, postings: DataFrame, months: list[str]) -> Change:
     """Replaces the unlocked journal rows of the posted client-days with the
     new postings. A client-day that already holds a locked posting was
     processed and keeps its rows; no new posting is added to it."""
-    old = store.read(JOURNAL, months, schemas.JOURNAL_BOOK)
+    old = store.read(JOURNAL, months, schemas.STORED_JOURNAL)
     new = journal_book_rows(postings)
     keyed_old = old.withColumn("_cid", codes.id_from_text("client"))
     posted = new.select(codes.id_from_text("client").alias("_cid"), "trans_sale_date").distinct()
@@ -207,7 +215,7 @@ def historical_ledger_backfill(spark: SparkSession, root: str, start=None, end=N
             raise RuntimeError(f"backfill of the quarter from {q} failed; earlier quarters stay published")
     out = store.read(LEDGER)
     if out is None:
-        return spark.createDataFrame([], schemas.DAILY_TAX_SUMMARY)
+        return spark.createDataFrame([], schemas.STORED_LEDGER)
     return out
 
 
@@ -240,8 +248,8 @@ def purge_and_publish(spark: SparkSession, root: str, start=None, end=None, clie
 def _purge(store: TableStore, start, end, client_id, rules: Rules) -> tuple[int, DataFrame]:
     end_months = [month_key(end)]
     span_months = month_keys(start, end)
-    old_l = store.read(LEDGER, end_months, schemas.DAILY_TAX_SUMMARY)
-    old_j = store.read(JOURNAL, end_months, schemas.JOURNAL_BOOK)
+    old_l = store.read(LEDGER, end_months, schemas.STORED_LEDGER)
+    old_j = store.read(JOURNAL, end_months, schemas.STORED_JOURNAL)
     old_u = store.read(UNMATCHED, span_months, schemas.UNMATCHED_SALES)
     new_l, new_j, new_u, removed = upkeep.purge_for_recompute(
         old_l, old_j, old_u, start, end, client_id, all_clients=client_id is None,
@@ -295,8 +303,8 @@ def recompute_after_manual_entry(spark: SparkSession, root: str, client_id=None,
     changes[UNMATCHED] = Change(reloaded, col, span_months, spread=spread)
 
     rows = _day_ledger(spark, t, end, fiscal_year, client_id, unmatched=reloaded, manual=manual)
-    old_l = store.read(LEDGER, end_months, schemas.DAILY_TAX_SUMMARY)
-    old_j = store.read(JOURNAL, end_months, schemas.JOURNAL_BOOK)
+    old_l = store.read(LEDGER, end_months, schemas.STORED_LEDGER)
+    old_j = store.read(JOURNAL, end_months, schemas.STORED_JOURNAL)
     l_purged, j_purged, _, _ = upkeep.purge_for_recompute(
         old_l, old_j, stored_u.limit(0), start, end, client_id, all_clients=client_id is None,
         respect_locks=rules.respect_locks,
@@ -331,7 +339,7 @@ def journal_lock_run(spark: SparkSession, root: str, requests: DataFrame, store_
     req = req.checkpoint()
     # The months touched are bounded by the calendar, not by the data.
     months = [r[0] for r in req.select(month_of(F.col("day")).alias("m")).distinct().collect() if r[0] is not None]
-    old = store.read(JOURNAL, months, schemas.JOURNAL_BOOK)
+    old = store.read(JOURNAL, months, schemas.STORED_JOURNAL)
     new_journal, status = upkeep.lock_journal(old, req)
     status = status.checkpoint()
     col, spread = LAYOUT[JOURNAL]

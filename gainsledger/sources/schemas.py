@@ -94,3 +94,11 @@ SCHEMAS: dict[str, T.StructType] = {
     "daily_tax_summary": DAILY_TAX_SUMMARY,
     "journal_book": JOURNAL_BOOK,
 }
+
+# The ledger and journal as this engine stores them: amounts widened to
+# decimal(18,2) so that no day's gain overflows.
+_M = T.DecimalType(18, 2)
+STORED_LEDGER = _struct(("client_id", T.LongType()), ("sale_date", T.DateType()), *[(c, _M) for c in LEDGER_AMOUNTS])
+STORED_JOURNAL = T.StructType([
+    T.StructField(f.name, _M if f.name == "total_tax" else f.dataType, True) for f in JOURNAL_BOOK.fields
+])

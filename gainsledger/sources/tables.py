@@ -71,10 +71,19 @@ class Tables:
 def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
     """Reads one withholding table as a stream of its files, with its declared
     columns. New files dropped into the table's folder arrive as new
-    micro-batches; each file is read once, tracked by the query's checkpoint."""
+    micro-batches; each file is read once, tracked by the query's checkpoint.
+    A table stored as a single file is streamed from its parent folder with a
+    file-name filter."""
     declared = SCHEMAS[name]
     path = table_path(root, name)
     found = spark.read.parquet(path).schema
     check_schema(spark.createDataFrame([], found), declared, name)
-    df = spark.readStream.schema(found).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(found).option("maxFilesPerTrigger", files_per_batch)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isDirectory():
+        df = reader.parquet(path)
+    else:
+        df = reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in declared.fields])
