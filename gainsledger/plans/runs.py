@@ -105,10 +105,11 @@ def reverse_tax(spark: SparkSession, root: str, fiscal_year: str = DEFAULT_FISCA
     return ledger.reverse_tax(t.daily_tax_summary, t.tax_rates, fiscal_year)
 
 
-def tax_ledger(spark: SparkSession, root: str, to_date=None, fiscal_year: str = DEFAULT_FISCAL_YEAR,
+def tax_ledger(spark: SparkSession, root: str, to_date=None, fiscal_year: str | None = None,
                client_id=None, start=None) -> DataFrame:
     """The ledger of every client; by default over every quarter from the
-    first to the last sale day of the lots."""
+    first to the last sale day of the lots, each day taxed at the rates of
+    its own fiscal year (pass `fiscal_year` to use one year's rates)."""
     t = _t(spark, root)
     lots = t.profit_lots
     if to_date is None:

@@ -129,7 +129,7 @@ def test_tax_ledger_taxes_match_replay(spark, sf):
             return Z
         return _r2(g * (high if g > 5_000_000 else low) / 100)
 
-    for r in runs.tax_ledger(spark, sf).collect():
+    for r in runs.tax_ledger(spark, sf, fiscal_year="2023-2024").collect():
         st = tax(r["adjusted_st"], card["st_low"], card["st_high"])
         lt = tax(r["adjusted_lt"], card["lt_low"], card["lt_high"])
         if r["opening_lt"] > 0 and r["setoff_lt"] < 0:
