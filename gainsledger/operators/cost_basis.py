@@ -8,11 +8,11 @@ earliest purchase date wins; it is not used up, so one purchase may price many
 sales. The matched part of the sale is prorated, the uncovered remainder is
 carried at zero cost, and sales without a winner keep their stored profit.
 
-All steps run as joins and aggregates over every client at once. The winner
-search joins each distinct (client, security, window) once rather than each
-sale, and picks the earliest purchase with an aggregate that combines on the
-map side, so a client or security holding a large share of the rows never
-lands whole in one task.
+All steps run as joins and aggregates over every client at once. Purchases
+are first reduced to the earliest one per client, security and entry month;
+the winner search then joins each distinct (client, security, window) once
+rather than each sale, so a client or security holding a large share of the
+rows never lands whole in one task and no sale fans out over candidates.
 """
 
 from __future__ import annotations
@@ -87,6 +87,30 @@ def _pairable(sales: DataFrame) -> Column:
     return (F.col("sell_value") > 0) & (F.col("qty") > 0)
 
 
+def purchase_buckets(manual: DataFrame) -> DataFrame:
+    """The best candidate purchase per client, security and month of entry.
+
+    Windows are whole months or whole quarters that end at the midnight
+    starting their last day, so a purchase's fate depends only on its entry
+    month and on whether it was entered after that midnight (`_late`). The
+    earliest purchase of each such bucket is found with a `min` that combines
+    on the map side, so even a client and security holding a large share of
+    all purchases reduce to at most two rows per month before any join.
+    """
+    cands = candidate_purchases(manual)
+    order = F.struct(
+        F.col("purchase_date").isNotNull().alias("has_date"),
+        F.col("purchase_date").alias("d"),
+        F.col("purchase_id").alias("id"),
+        "purchase_qty", "purchase_value", "purchase_expense",
+    )
+    entry_day = dates.day_of("entered_at")
+    late = F.col("entered_at") > dates.midnight(F.last_day(entry_day))
+    return cands.groupBy(
+        "_client", "_security", "_quarter", dates.month_start(entry_day).alias("_month"), late.alias("_late")
+    ).agg(F.min(order).alias("_w"))
+
+
 def earliest_purchase(sales: DataFrame, manual: DataFrame, period_locks: DataFrame) -> DataFrame:
     """Each unmatched sale with the hand-entered purchase it is priced against.
 
@@ -96,6 +120,11 @@ def earliest_purchase(sales: DataFrame, manual: DataFrame, period_locks: DataFra
     `purchase_expense` (all null when unpaired). Only sales with a positive
     value and quantity are paired. The winner has the earliest purchase date,
     a null date first, ties going to the lowest purchase id.
+
+    Each distinct (client, security, window) meets the purchase buckets of
+    its quarter: a bucket lies in the window when its month does, except that
+    purchases entered after the last midnight of the window's last month fall
+    outside, as in the source.
     """
     s = purchase_window(sales.filter(F.col("client_id").isNotNull()), period_locks).withColumn(
         "_security", codes.code("security")
@@ -109,21 +138,16 @@ def earliest_purchase(sales: DataFrame, manual: DataFrame, period_locks: DataFra
         )
         .distinct()
     )
-    cands = candidate_purchases(manual)
-    # A window never crosses a quarter, so the quarter of the entry time is an
-    # equi-key; each purchase then meets at most one month and one quarter window.
-    hits = windows.join(cands, ["_client", "_security", "_quarter"]).filter(
-        F.col("entered_at").between(F.col("window_start"), F.col("window_end"))
-    )
-    order = F.struct(
-        F.col("purchase_date").isNotNull().alias("has_date"),
-        F.col("purchase_date").alias("d"),
-        F.col("purchase_id").alias("id"),
-        "purchase_qty", "purchase_value", "purchase_expense",
-    )
-    winners = hits.groupBy("_client", "_security", "_quarter", "window_start", "window_end").agg(
-        F.min(order).alias("_w")
+    buckets = purchase_buckets(manual)
+    # A window never crosses a quarter, so the quarter of the entry is an
+    # equi-key; each key holds at most six buckets.
+    first_month = dates.day_of("window_start")
+    last_month = dates.month_start(dates.day_of("window_end"))
+    hits = windows.join(buckets, ["_client", "_security", "_quarter"]).filter(
+        (F.col("_month") >= first_month) & (F.col("_month") <= last_month)
+        & ~(F.col("_late") & (F.col("_month") == last_month))
     )
+    winners = hits.groupBy("_client", "_security", "window_start", "window_end").agg(F.min("_w").alias("_w"))
     w = winners.select(
         F.col("_client").alias("client_id"), "_security", "window_start", "window_end",
         F.col("_w.id").alias("purchase_id"), F.col("_w.d").alias("purchase_date"),
