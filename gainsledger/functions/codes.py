@@ -1,6 +1,6 @@
-"""Normalisation of the text codes the source tables carry.
+"""Normalisation of the text codes the input tables carry.
 
-The source database compared codes ignoring case and surrounding spaces, so
+Codes are compared ignoring case and surrounding spaces, so
 every comparison here goes through :func:`code`.
 """
 

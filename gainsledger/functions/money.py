@@ -1,7 +1,7 @@
 """Exact decimal money arithmetic.
 
 Amounts never pass through doubles. Spark rounds decimals half away from
-zero, as the source database does, and integer division truncates toward zero.
+zero, and integer division truncates toward zero.
 """
 
 from __future__ import annotations

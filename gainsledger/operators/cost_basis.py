@@ -44,8 +44,8 @@ def purchase_window(sales: DataFrame, period_locks: DataFrame) -> DataFrame:
 
     The window is the sale's calendar month if that month holds an active
     lock, else its calendar quarter. Both ends are midnight timestamps and
-    inclusive, so an entry made later on the last day falls outside, as in
-    the source. Adds `locked`, `window_start` and `window_end`.
+    inclusive, so an entry made later on the last day falls outside, by
+    rule. Adds `locked`, `window_start` and `window_end`.
     """
     locks = F.broadcast(active_lock_months(period_locks))
     s = sales.filter(F.col("sale_date").isNotNull())
@@ -124,7 +124,7 @@ def earliest_purchase(sales: DataFrame, manual: DataFrame, period_locks: DataFra
     Each distinct (client, security, window) meets the purchase buckets of
     its quarter: a bucket lies in the window when its month does, except that
     purchases entered after the last midnight of the window's last month fall
-    outside, as in the source.
+    outside, by rule.
     """
     s = purchase_window(sales.filter(F.col("client_id").isNotNull()), period_locks).withColumn(
         "_security", codes.code("security")
@@ -183,7 +183,7 @@ def _matched_values(p: DataFrame) -> dict[str, Column]:
     Sale quantity Q, value V (whole rupees), charges X; winner quantity q,
     value v, expense x. Proceeds and sale expense are prorated by q / Q when
     the purchase does not cover the sale; the cost uses the whole-rupee unit
-    cost v div q as the source does.
+    cost v div q as the rules require.
     """
     Q, V, X = F.col("qty"), F.col("sell_value"), F.col("other_charges")
     q, v, x = F.col("purchase_qty"), F.col("purchase_value"), F.col("purchase_expense")

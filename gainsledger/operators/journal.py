@@ -33,7 +33,7 @@ def combined_description(st_pct: Column, lt_pct: Column) -> Column:
 def postings(ledger_rows: DataFrame, clients: DataFrame, single_posting: bool = False) -> DataFrame:
     """Combined, short-term and long-term postings of ledger rows.
 
-    The three tests are independent, as in the source: a day owing both taxes
+    The three tests are independent, by rule: a day owing both taxes
     posts a combined row and one row per term, which books the tax twice.
     `single_posting=True` keeps only the combined row on such days.
     """

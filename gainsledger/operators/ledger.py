@@ -66,7 +66,7 @@ def recovered_gains(resolved: DataFrame) -> DataFrame:
     """Per client and day, each term's recovered profit from priced unmatched sales.
 
     A term's total is rounded to paise and kept only when positive; recovered
-    losses are dropped, as in the source.
+    losses are dropped, by rule.
     """
     g = resolved.groupBy("client_id", "sale_date").agg(
         money.r2(F.sum(F.when(F.col("term") == "ST", F.col("profit")))).alias("_st"),
@@ -83,7 +83,7 @@ def add_unmatched_gains(daily: DataFrame, resolved: DataFrame) -> DataFrame:
     """Daily gains after adding recovered profit from unmatched sales.
 
     Only days that already have a lot keep a row: recovered gains on a day
-    with no lot never reach the ledger, as in the source.
+    with no lot never reach the ledger, by rule.
     """
     rec = recovered_gains(resolved)
     j = daily.join(rec, ["client_id", "sale_date"], "left")
@@ -139,7 +139,7 @@ def _carry_step(acc: Column, x: Column) -> Column:
     """One day of the carry-forward state machine.
 
     State: closing balances cS, cL, the previous day's adjusted long-term value
-    pL and the previous day's month. Steps follow the source in order:
+    pL and the previous day's month. Steps, in order:
     1 opening balances (a new month keeps only losses, but the closing balances
     themselves are not reset); 3 a long-term loss against a non-negative
     long-term opening, possibly netting the short-term side; 4 a long-term
@@ -326,7 +326,7 @@ def reversed_st_tax(st_tax: Column, opening_st: Column, opening_lt: Column, seto
     """Short-term tax after refunds for losses that follow a positive opening.
 
     A long-term loss after a positive long-term opening refunds that opening's
-    tax, and the refund is written to the short-term tax, as in the source.
+    tax, and the refund is written to the short-term tax, by rule.
     """
     after_lt = F.when((opening_lt > 0) & (setoff_lt < 0), -F.abs(_lt(opening_lt) - st_tax)).otherwise(st_tax)
     after_st = F.when((opening_st > 0) & (setoff_st < 0), after_lt - _st(opening_st)).otherwise(after_lt)

@@ -182,6 +182,23 @@ def top_withholding_clients(ledger: DataFrame, k: int = 10, start=None, end=None
     return top.select(F.row_number().over(w).alias("position"), "client_id", "net_tax")
 
 
+def quarterly_withholding_certificate(ledger: DataFrame, clients: DataFrame) -> DataFrame:
+    """Per client and calendar quarter, what a withholding certificate states:
+    the client's PAN and name, the quarter's set-off gains per term and the
+    tax withheld per term and in total. Exact repeated ledger rows count once;
+    quarters where the net tax withheld is zero issue no certificate."""
+    rows = ledger.filter(F.col("client_id").isNotNull() & F.col("sale_date").isNotNull()).distinct()
+    g = rows.groupBy("client_id", dates.quarter_start("sale_date").alias("quarter_start")).agg(
+        money.money(F.coalesce(F.sum("setoff_st"), F.lit(0))).alias("gain_st"),
+        money.money(F.coalesce(F.sum("setoff_lt"), F.lit(0))).alias("gain_lt"),
+        money.money(F.coalesce(F.sum("st_tax"), F.lit(0))).alias("tax_st"),
+        money.money(F.coalesce(F.sum("lt_tax"), F.lit(0))).alias("tax_lt"),
+    ).withColumn("tax_total", money.money(F.col("tax_st") + F.col("tax_lt"))).filter(F.col("tax_total") != 0)
+    return g.join(clients.select("client_id", "pan", "name"), "client_id").select(
+        "client_id", "quarter_start", "pan", "name", "gain_st", "gain_lt", "tax_st", "tax_lt", "tax_total"
+    )
+
+
 def quarter_end_balances(ledger: DataFrame) -> DataFrame:
     """Each client's closing balances on its last ledger day of each quarter."""
     g = ledger.filter(F.col("sale_date").isNotNull()).groupBy(
@@ -257,7 +274,7 @@ def transaction_detail_report(lots: DataFrame, resolved: DataFrame, unmatched: D
 
     `resolved` is the output of resolve_unmatched under the report threshold.
     Priced rows carry id 0 and the sale date when they have no purchase date,
-    so identical priced rows collapse into one, as in the source.
+    so identical priced rows collapse into one, by rule.
     """
     s, e = dates.as_date(start), dates.as_date(end)
     l = lots.filter(F.col("sale_date").between(s, e))
@@ -463,3 +480,18 @@ FROM rows r JOIN client_master c ON c.client_id = r.client_id
 LEFT JOIN tr ON tr.client_id = r.client_id AND tr.sec = upper(trim(r.security))
  AND tr.trade_date = CAST(r.sale_date AS TIMESTAMP)
 """
+
+QUARTERLY_WITHHOLDING_CERTIFICATE_SQL = """
+WITH g AS (
+  SELECT client_id, CAST(date_trunc('quarter', sale_date) AS DATE) AS quarter_start,
+         CAST(coalesce(sum(setoff_st), 0) AS DECIMAL(18,2)) AS gain_st,
+         CAST(coalesce(sum(setoff_lt), 0) AS DECIMAL(18,2)) AS gain_lt,
+         CAST(coalesce(sum(st_tax), 0) AS DECIMAL(18,2)) AS tax_st,
+         CAST(coalesce(sum(lt_tax), 0) AS DECIMAL(18,2)) AS tax_lt
+  FROM (SELECT DISTINCT * FROM daily_tax_summary WHERE client_id IS NOT NULL AND sale_date IS NOT NULL)
+  GROUP BY 1, 2)
+SELECT g.client_id, g.quarter_start, c.pan, c.name, g.gain_st, g.gain_lt, g.tax_st, g.tax_lt,
+       CAST(g.tax_st + g.tax_lt AS DECIMAL(18,2)) AS tax_total
+FROM g JOIN client_master c ON c.client_id = g.client_id
+WHERE g.tax_st + g.tax_lt <> 0
+"""

@@ -33,7 +33,7 @@ def trade_attributes(trades: DataFrame) -> DataFrame:
 def with_trade_attributes(rows: DataFrame, trades: DataFrame) -> DataFrame:
     """Adds `product` and `series_code` of the client's trades in the row's
     security stamped exactly at midnight of its sale day. A trade carrying a
-    time of day does not match, as in the source; both are null without a
+    time of day does not match, by rule; both are null without a
     match."""
     attrs = trade_attributes(trades)
     keyed = rows.withColumn("_security", codes.code("security")).withColumn(

@@ -234,6 +234,11 @@ def top_withholding_clients(spark: SparkSession, root: str, k: int = 10, start=N
     return reports.top_withholding_clients(_t(spark, root).daily_tax_summary, k, start, end)
 
 
+def quarterly_withholding_certificate(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return reports.quarterly_withholding_certificate(t.daily_tax_summary, t.client_master)
+
+
 def quarter_end_balances(spark: SparkSession, root: str) -> DataFrame:
     return reports.quarter_end_balances(_t(spark, root).daily_tax_summary)
 

@@ -1,7 +1,7 @@
 """Options that change how the engine reads the rules of the withholding ledger.
 
-The defaults reproduce the source system's arithmetic as it stands, including
-behaviour that looks unintended; each option documents what it changes.
+The defaults keep the withholding rules as they stand, including behaviour
+that looks unintended; each option documents what it changes.
 """
 
 from __future__ import annotations
@@ -22,11 +22,11 @@ class Rules:
 
     max_short_days: a priced unmatched sale held more calendar days than this is
         long-term. The ledger uses 0, the transaction detail report 1.
-    single_posting: when a day owes both taxes the source posts a combined
+    single_posting: when a day owes both taxes the default posts a combined
         journal row and also one row per term, which books the tax twice. True
         keeps only the combined row.
     respect_locks: when True, purging for recomputation keeps locked journal
-        postings; the source deletes them.
+        postings; by default they are deleted.
     """
 
     max_short_days: int = LEDGER_MAX_SHORT_DAYS

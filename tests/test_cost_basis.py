@@ -57,9 +57,9 @@ def test_partial_cover_prorates_and_leaves_a_residual(spark):
 def test_window_ends_at_midnight_and_locked_month_narrows_it(spark):
     sales = [sale(1, 7, D(2023, 5, 10), "X", 1, 10, 0), sale(2, 7, D(2023, 8, 10), "X", 1, 10, 0)]
     buys = [
-        buy(60, "7", T(2023, 6, 30, 0, 0), D(2023, 1, 1), "X", 1, 5, 0),   # last midnight of Q2: inside
+        buy(60, "7", T(2023, 6, 30, 0, 0), D(2023, 1, 1), "X", 1, 5, 0),   # last midnight of the second quarter: inside
         buy(61, "7", T(2023, 9, 30, 10, 0), D(2023, 1, 1), "X", 1, 5, 0),  # later on the last day: outside
-        buy(62, "7", T(2023, 7, 15), D(2023, 2, 1), "X", 1, 5, 0),         # Q3 but outside the locked August
+        buy(62, "7", T(2023, 7, 15), D(2023, 2, 1), "X", 1, 5, 0),         # third quarter, but outside the locked August
     ]
     p = {r["trans_id"]: r for r in priced(spark, sales, buys, locks=[(2023, 8, 1)]).collect()}
     assert p[1]["purchase_id"] == 60 and not p[1]["locked"]
