@@ -270,14 +270,15 @@ class DuplicateRates(ValueError):
     """A fiscal year holds more than one rate for a term and band."""
 
 
-def require_unique_rates(card: DataFrame, fiscal_year: str = DEFAULT_FISCAL_YEAR) -> None:
-    """Rejects a fiscal year whose rate keys repeat, before any tax is computed.
+def require_unique_rates(card: DataFrame, fiscal_years: str | list[str] = DEFAULT_FISCAL_YEAR) -> None:
+    """Rejects fiscal years whose rate keys repeat, before any tax is computed.
 
     The card holds one row per fiscal year, so the check reads at most one row.
     """
-    rows = card.filter(F.col("fiscal_year") == fiscal_year).select("duplicate").take(1)
-    if rows and rows[0]["duplicate"]:
-        raise DuplicateRates(f"fiscal year {fiscal_year} repeats a rate key")
+    years = [fiscal_years] if isinstance(fiscal_years, str) else list(fiscal_years)
+    rows = card.filter(F.col("fiscal_year").isin(*years) & F.col("duplicate")).select("fiscal_year").take(1)
+    if rows:
+        raise DuplicateRates(f"fiscal year {rows[0]['fiscal_year']} repeats a rate key")
 
 
 def fiscal_year_of(d: Column) -> Column:

@@ -200,6 +200,7 @@ def historical_ledger_backfill(spark: SparkSession, root: str, start=None, end=N
     last = dt.date.fromisoformat(str(end)) if end else defaults.latest(lots, "sale_date")
     store = _store(spark, "historical_ledger_backfill", store_base)
     col, spread = LAYOUT[LEDGER]
+    checked: set[str] = set()
     for q in quarters(first, last):
         mark = f"backfill:{q}"
         if store.marks().get(mark) == "done":
@@ -207,7 +208,9 @@ def historical_ledger_backfill(spark: SparkSession, root: str, start=None, end=N
         q_last = min(dt.date(q.year + (q.month + 3 > 12), (q.month + 2) % 12 + 1, 1) - dt.timedelta(days=1), last)
         q_first = max(q, first)
         fy = fiscal_year or fiscal_year_of(q)
-        _checked_rates(t, fy)
+        if fy not in checked:
+            _checked_rates(t, fy)
+            checked.add(fy)
         rows = ledger.tax_ledger(lots, t.unmatched_sales, t.manual_purchases, t.period_locks, t.tax_rates,
                                  q_last, fy, start=q).filter(F.col("sale_date") >= dates.as_date(q_first))
         change = Change(_as_stored_ledger(rows), col, month_keys(q_first, q_last), spread=spread)

@@ -98,6 +98,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base.rstrip("/")
+        self._seen: tuple[dict[str, str], dict[str, str]] | None = None
 
     # --- file system ---------------------------------------------------------------------------
 
@@ -118,6 +119,13 @@ class TableStore:
         return f"{self.base}/_manifests"
 
     def _manifest(self) -> tuple[dict[str, str], dict[str, str]]:
+        """The newest manifest, read once per store object and refreshed by
+        its own publications (one job writes a store at a time)."""
+        if self._seen is None:
+            self._seen = self._read_manifest()
+        return self._seen
+
+    def _read_manifest(self) -> tuple[dict[str, str], dict[str, str]]:
         versions = sorted(d for d in self._list_dirs(self._manifest_dir()) if os.path.basename(d).startswith("v="))
         for d in reversed(versions):
             fs, p = self._fs(f"{d}/_SUCCESS")
@@ -195,6 +203,7 @@ class TableStore:
             manifest.coalesce(1).write.mode("errorifexists").json(f"{self._manifest_dir()}/v={version}")
         except Exception:
             return 0
+        self._seen = (entries, new_marks)
         return 1
 
     def seed(self, name: str, rows: DataFrame, month_column: str | None, spread: list[str] | None = None) -> None:

@@ -149,3 +149,10 @@ def test_all_clients_equal_single_clients(spark, sf):
     for c in some:
         one = ledger.tax_ledger(*args, client_id=c).collect()
         assert sorted(map(tuple, one)) == sorted(map(tuple, whole.filter(F.col("client_id") == c).collect()))
+
+
+def test_year_with_repeated_rate_keys_is_rejected(spark, sf):
+    import pytest
+
+    with pytest.raises(ledger.DuplicateRates):
+        runs.tax_ledger(spark, sf, to_date="2022-03-31", fiscal_year="2021-2022")
