@@ -292,11 +292,15 @@ def with_rates(df: DataFrame, rates: DataFrame, fiscal_year: str | None = DEFAUL
     """Attaches a fiscal year's four rates to every row.
 
     With `fiscal_year=None` each row takes the rates of the fiscal year of its
-    own `date_column`. The card holds one row per fiscal year, a size bounded
-    by the calendar rather than the data, so it is broadcast; a year without
-    rates leaves them null.
+    own `date_column`, and a year whose rate keys repeat is rejected whole:
+    its four rates are null, so no tax is computed from it. The card holds one
+    row per fiscal year, a size bounded by the calendar rather than the data,
+    so it is broadcast; a year without rates leaves them null.
     """
-    card = rate_card(rates).drop("duplicate").withColumnRenamed("fiscal_year", "_fy")
+    card = rate_card(rates)
+    if fiscal_year is None:
+        card = card.select("fiscal_year", *[F.when(~F.col("duplicate"), F.col(k)).alias(k) for k in RATE_KEYS])
+    card = card.drop("duplicate").withColumnRenamed("fiscal_year", "_fy")
     if fiscal_year is None:
         key = fiscal_year_of(F.col(date_column))
     else:

@@ -307,7 +307,10 @@ def transaction_detail_report(lots: DataFrame, resolved: DataFrame, unmatched: D
         "series_code", "holding_days", "profit", "buy_expense", "sell_expense",
         t["tax_pct"].alias("tax_pct"), t["tax_amount"].alias("tax_amount"),
     ).distinct()
-    return out.orderBy(F.asc_nulls_first("sale_date"))
+    # Rows are ordered by sale date; the further keys only make the order
+    # repeatable and let the range partitioner split a day holding many rows.
+    return out.orderBy(F.asc_nulls_first("sale_date"), "client_id", "trans_id", "security", "buy_date",
+                       "term_code", "sale_qty", "profit")
 
 
 # DuckDB statements of what the reports return, over the tables as views

@@ -30,12 +30,3 @@ def span(df: DataFrame, column: str) -> tuple[dt.date | None, dt.date | None]:
     r = df.select(F.min(F.to_date(F.col(column))).alias("a"), F.max(F.to_date(F.col(column))).alias("b")).first()
     return r["a"], r["b"]
 
-
-def fiscal_years(first, last) -> list[str]:
-    """The fiscal years (April to March) from the one holding `first` to the
-    one holding `last`, as '2023-2024'."""
-    def year_of(d) -> int:
-        d = dt.date.fromisoformat(str(d)[:10])
-        return d.year if d.month >= 4 else d.year - 1
-
-    return [f"{y}-{y + 1}" for y in range(year_of(first), year_of(last) + 1)]

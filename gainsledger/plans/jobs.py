@@ -192,15 +192,18 @@ def historical_ledger_backfill(spark: SparkSession, root: str, start=None, end=N
     `end` (by default the whole span of the lots), one calendar quarter at a
     time. Each finished quarter is published with a mark, so a restarted run
     resumes after the last finished quarter. Each quarter uses the rates of
-    its own fiscal year unless `fiscal_year` is given. Returns the stored
-    ledger."""
+    its own fiscal year unless `fiscal_year` is given. A quarter whose
+    fiscal year repeats a rate key is not computed: it is marked rejected and
+    retried by the next run, after the rates are corrected. Returns the
+    stored ledger."""
     t = Tables(spark, root)
     lots = t.profit_lots
     first = dt.date.fromisoformat(str(start)) if start else defaults.earliest(lots, "sale_date")
     last = dt.date.fromisoformat(str(end)) if end else defaults.latest(lots, "sale_date")
     store = _store(spark, "historical_ledger_backfill", store_base)
     col, spread = LAYOUT[LEDGER]
-    checked: set[str] = set()
+    card = ledger.rate_card(t.tax_rates)
+    repeated = {r["fiscal_year"] for r in card.filter("duplicate").select("fiscal_year").collect()}
     for q in quarters(first, last):
         mark = f"backfill:{q}"
         if store.marks().get(mark) == "done":
@@ -208,9 +211,9 @@ def historical_ledger_backfill(spark: SparkSession, root: str, start=None, end=N
         q_last = min(dt.date(q.year + (q.month + 3 > 12), (q.month + 2) % 12 + 1, 1) - dt.timedelta(days=1), last)
         q_first = max(q, first)
         fy = fiscal_year or fiscal_year_of(q)
-        if fy not in checked:
-            _checked_rates(t, fy)
-            checked.add(fy)
+        if fy in repeated:
+            store.publish({}, marks={mark: f"rejected: fiscal year {fy} repeats a rate key"})
+            continue
         rows = ledger.tax_ledger(lots, t.unmatched_sales, t.manual_purchases, t.period_locks, t.tax_rates,
                                  q_last, fy, start=q).filter(F.col("sale_date") >= dates.as_date(q_first))
         change = Change(_as_stored_ledger(rows), col, month_keys(q_first, q_last), spread=spread)

@@ -111,15 +111,17 @@ def tax_ledger(spark: SparkSession, root: str, to_date=None, fiscal_year: str |
     first to the last sale day of the lots, each day taxed at the rates of
     its own fiscal year (pass `fiscal_year` to use one year's rates). A
     fiscal year whose rate keys repeat is rejected before any tax is
-    computed."""
+    computed: a given year raises `DuplicateRates`; in the default each
+    year's rows are taxed only if their year's keys are unique, and carry
+    null tax otherwise."""
     t = _t(spark, root)
     lots = t.profit_lots
     if to_date is None:
         first, to_date = defaults.span(lots, "sale_date")
         start = start or first
     rates = t.tax_rates
-    years = [fiscal_year] if fiscal_year else defaults.fiscal_years(start or to_date, to_date)
-    ledger.require_unique_rates(ledger.rate_card(rates), years)
+    if fiscal_year:
+        ledger.require_unique_rates(ledger.rate_card(rates), fiscal_year)
     return ledger.tax_ledger(lots, t.unmatched_sales, t.manual_purchases, t.period_locks, rates,
                              to_date, fiscal_year, client_id, start)
 

@@ -156,3 +156,16 @@ def test_year_with_repeated_rate_keys_is_rejected(spark, sf):
 
     with pytest.raises(ledger.DuplicateRates):
         runs.tax_ledger(spark, sf, to_date="2022-03-31", fiscal_year="2021-2022")
+
+
+def test_default_run_leaves_rejected_years_untaxed(spark, odd):
+    from gainsledger.plans import jobs
+
+    card = {r["fiscal_year"]: r["duplicate"] for r in runs.rate_card(spark, odd).collect()}
+    out = runs.tax_ledger(spark, odd).collect()
+    for r in out:
+        year = jobs.fiscal_year_of(r["sale_date"])
+        if card.get(year):
+            assert r["st_tax"] is None or r["adjusted_st"] <= 0
+        assert r["taxable_gain"] == r["adjusted_st"] + r["adjusted_lt"]
+    assert any(card.get(jobs.fiscal_year_of(r["sale_date"])) is False for r in out)
