@@ -292,9 +292,18 @@ def recompute_after_manual_entry(spark: SparkSession, root: str, client_id=None,
     changes: dict[str, Change] = {}
     manual = store.read(MANUAL)
     if new_purchases is not None:
-        manual = upkeep.add_manual_purchases(manual, new_purchases, entered_at)
+        # New entries are stamped, then checked: a purchase that cannot price
+        # a sale goes to quarantine with its reason instead of the table.
+        stamped = upkeep.add_manual_purchases(manual.limit(0), new_purchases, entered_at)
+        ensure_checkpoint_dir(spark)
+        stamped = stamped.withColumn("reject_reason", intake.manual_reject_reason()).checkpoint()
+        accepted = stamped.filter(F.col("reject_reason").isNull()).drop("reject_reason")
+        manual = manual.unionByName(accepted)
         col, spread = LAYOUT[MANUAL]
         changes[MANUAL] = Change(manual, col, [month_key(entered_at)], spread=spread)
+        rejected = stamped.filter(F.col("reject_reason").isNotNull())
+        old_q = store.read(f"quarantine_{MANUAL}")
+        changes[f"quarantine_{MANUAL}"] = Change(rejected if old_q is None else old_q.unionByName(rejected))
 
     s, e = dates.as_date(start), dates.as_date(end)
 

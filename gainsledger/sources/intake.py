@@ -7,7 +7,7 @@ the date filters the jobs apply, and rejected rows in a quarantine table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gainsledger.functions import codes, dates
@@ -42,18 +42,22 @@ def unmatched_intake(unmatched: DataFrame) -> DataFrame:
     return unmatched.withColumn("security", codes.code("security")).withColumn("reject_reason", reason)
 
 
-def manual_purchase_intake(manual: DataFrame) -> DataFrame:
-    """Hand-entered purchases with the client id read as a number.
-
-    Rejected: a client id that is not a whole number, a missing or
-    non-positive quantity, or no entry time.
-    """
-    cid = codes.id_from_text("client_id")
-    reason = (
-        F.when(cid.isNull(), F.lit("bad_client"))
+def manual_reject_reason() -> Column:
+    """Why a hand-entered purchase cannot price a sale, or null: a client id
+    that is not a whole number, a missing or non-positive quantity (pricing
+    divides by it), or no entry time."""
+    return (
+        F.when(codes.id_from_text("client_id").isNull(), F.lit("bad_client"))
         .when(F.col("qty").isNull() | (F.col("qty") <= 0), F.lit("bad_qty"))
         .when(F.col("entered_at").isNull(), F.lit("no_entry_time"))
     )
+
+
+def manual_purchase_intake(manual: DataFrame) -> DataFrame:
+    """Hand-entered purchases with the client id read as a number and a
+    reject reason (see `manual_reject_reason`)."""
+    cid = codes.id_from_text("client_id")
+    reason = manual_reject_reason()
     return manual.withColumn("client_id", cid).withColumn("security", codes.code("security")).withColumn(
         "value", F.col("value").cast("long")
     ).withColumn("reject_reason", reason)

@@ -62,3 +62,34 @@ def test_purge_then_recompute_restores_the_day(spark, sf, scratch):
     assert store.read("daily_tax_summary").filter(F.col("sale_date") == day).count() == out.count()
     again = jobs.recompute_after_manual_entry(spark, sf, store_base=scratch)
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, again.collect()))
+
+
+def test_recompute_prices_a_sale_with_a_new_purchase(spark, sf, scratch):
+    from decimal import Decimal
+
+    from gainsledger.operators import cost_basis
+    from gainsledger.sources.tables import Tables
+
+    t = Tables(spark, sf)
+    paired = cost_basis.earliest_purchase(t.unmatched_sales, t.manual_purchases, t.period_locks)
+    target = paired.filter(~F.col("paired") & (F.col("sell_value") > 0) & (F.col("qty") > 0)
+                           & F.col("security").isNotNull()).orderBy("sale_date", "trans_id").first()
+    day = target["sale_date"]
+    # Staff entries made up for the test: one usable purchase for that sale,
+    # one with no quantity, which must be quarantined.
+    new = spark.createDataFrame(
+        [(1_000_000_001, f" {target['client_id']} ", day, target["security"], target["qty"], 1000, Decimal("5.00")),
+         (1_000_000_002, str(target["client_id"]), day, target["security"], 0, 1000, Decimal("5.00"))],
+        "trans_id bigint, client_id string, purchase_date date, security string, qty int, value bigint, "
+        "buy_expense decimal(15,2)")
+    entered = dt.datetime.combine(day, dt.time(0, 0))
+    jobs.recompute_after_manual_entry(spark, sf, client_id=target["client_id"], start=day, end=day,
+                                      new_purchases=new, entered_at=entered, store_base=scratch)
+    store = TableStore(spark, scratch)
+    manual = store.read("manual_purchases")
+    assert manual.filter(F.col("trans_id") == 1_000_000_001).count() == 1
+    assert manual.filter(F.col("trans_id") == 1_000_000_002).count() == 0
+    q = store.read("quarantine_manual_purchases").collect()
+    assert [(r["trans_id"], r["reject_reason"]) for r in q] == [(1_000_000_002, "bad_qty")]
+    repaired = cost_basis.earliest_purchase(store.read("unmatched_sales"), manual, t.period_locks)
+    assert repaired.filter(F.col("trans_id") == target["trans_id"]).first()["purchase_id"] == 1_000_000_001
