@@ -263,12 +263,15 @@ def _row(values: dict[str, Column]) -> Column:
     return F.struct(*[values[n].cast(t).alias(n) for n, t in RESOLVED_FIELDS])
 
 
-def resolve_unmatched(paired: DataFrame, max_short_days: int = LEDGER_MAX_SHORT_DAYS) -> DataFrame:
+def resolve_unmatched(paired: DataFrame, max_short_days: int = LEDGER_MAX_SHORT_DAYS,
+                      carry: tuple[str, ...] = ()) -> DataFrame:
     """Every unmatched sale priced as one or two rows.
 
     A paired sale gives a 'matched' row and, when its purchase covers only part
     of it, a 'residual' row; an unpaired sale gives one 'unpaired' row carrying
     its stored profit. All three come from one pass over the paired sales.
+    `carry` names further sale columns to keep on every row, so reports need
+    not join back to the sales.
     """
     mv = _matched_values(paired)
     rv = _residual_values(paired)
@@ -296,9 +299,10 @@ def resolve_unmatched(paired: DataFrame, max_short_days: int = LEDGER_MAX_SHORT_
         F.when(~F.col("paired"), unpaired),
     )
     return paired.select(
-        "trans_id", "client_id", "sale_date", F.col("_security").alias("security"),
+        "trans_id", "client_id", "sale_date", F.col("_security").alias("security"), *carry,
         F.inline(F.filter(rows, lambda r: r.isNotNull())),
-    ).select("trans_id", "row_kind", "client_id", "sale_date", "security", *[n for n, _ in RESOLVED_FIELDS[1:]])
+    ).select("trans_id", "row_kind", "client_id", "sale_date", "security", *[n for n, _ in RESOLVED_FIELDS[1:]],
+             *carry)
 
 
 def manual_purchase_coverage(paired: DataFrame) -> DataFrame:

@@ -266,13 +266,14 @@ def daily_transactions_report(lots: DataFrame, unmatched: DataFrame, clients: Da
     return out.distinct()
 
 
-def transaction_detail_report(lots: DataFrame, resolved: DataFrame, unmatched: DataFrame, clients: DataFrame,
+def transaction_detail_report(lots: DataFrame, resolved: DataFrame, clients: DataFrame,
                               trades: DataFrame, rates: DataFrame, start, end, client_id=None,
-                              fiscal_year: str = DEFAULT_FISCAL_YEAR) -> DataFrame:
+                              fiscal_year: str | None = DEFAULT_FISCAL_YEAR) -> DataFrame:
     """Lots plus priced unmatched sales over a date range, each with client
     details, holding days, its own rate and unrounded tax, by sale date.
 
-    `resolved` is the output of resolve_unmatched under the report threshold.
+    `resolved` is the output of resolve_unmatched under the report threshold,
+    carrying the sales' `isin`.
     Priced rows carry id 0 and the sale date when they have no purchase date,
     so identical priced rows collapse into one, by rule.
     """
@@ -282,7 +283,6 @@ def transaction_detail_report(lots: DataFrame, resolved: DataFrame, unmatched: D
     if client_id is not None:
         l = l.filter(F.col("client_id") == F.lit(client_id))
         r = r.filter(F.col("client_id") == F.lit(client_id))
-    isin = unmatched.select("trans_id", "isin")
     lot_rows = l.select(
         "client_id", "buy_qty", "buy_value", "buy_date", "sale_date", "trans_id", codes.term_kind("term").alias("_kind"),
         term_code(F.col("term")).alias("term_code"), "sale_qty", "sale_value", "isin", "security",
@@ -290,7 +290,7 @@ def transaction_detail_report(lots: DataFrame, resolved: DataFrame, unmatched: D
         F.col("buy_expense").cast(money.MONEY3).alias("buy_expense"),
         F.col("sell_expense").cast(money.MONEY3).alias("sell_expense"),
     )
-    priced = r.join(isin, "trans_id", "left").select(
+    priced = r.select(
         "client_id", F.col("buy_qty"), F.col("cost").cast(T.DecimalType(15, 2)).alias("buy_value"),
         F.coalesce("purchase_date", "sale_date").alias("buy_date"), "sale_date", F.lit(0).cast("long").alias("trans_id"),
         F.col("term").alias("_kind"), F.when(F.col("term") == "LT", "LG").otherwise("SG").alias("term_code"),

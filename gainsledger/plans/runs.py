@@ -200,16 +200,19 @@ def daily_transactions_report(spark: SparkSession, root: str, day=None, client_i
 
 
 def transaction_detail_report(spark: SparkSession, root: str, start=None, end=None, client_id=None,
-                              fiscal_year: str = DEFAULT_FISCAL_YEAR) -> DataFrame:
-    """Lots and priced unmatched sales; by default over the whole span."""
+                              fiscal_year: str | None = None) -> DataFrame:
+    """Lots and priced unmatched sales; by default over the whole span, each
+    row at the rates of its own fiscal year."""
     t = _t(spark, root)
     lots = t.profit_lots
     start = start or defaults.earliest(lots, "sale_date")
     end = end or defaults.latest(lots, "sale_date")
+    sales = t.unmatched_sales.filter(F.col("sale_date").between(F.lit(str(start)).cast("date"),
+                                                                F.lit(str(end)).cast("date")))
     resolved = cost_basis.resolve_unmatched(
-        cost_basis.earliest_purchase(t.unmatched_sales, t.manual_purchases, t.period_locks), REPORT_MAX_SHORT_DAYS
+        cost_basis.earliest_purchase(sales, t.manual_purchases, t.period_locks), REPORT_MAX_SHORT_DAYS, ("isin",)
     )
-    return reports.transaction_detail_report(lots, resolved, t.unmatched_sales, t.client_master, t.trade_book,
+    return reports.transaction_detail_report(lots, resolved, t.client_master, t.trade_book,
                                              t.tax_rates, start, end, client_id, fiscal_year)
 
 
