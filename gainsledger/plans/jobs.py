@@ -152,7 +152,7 @@ def daily_withholding_run(spark: SparkSession, root: str, day=None, fiscal_year:
         postings = journal.postings(rows, t.client_master, rules.single_posting)
         if store.publish({LEDGER: ledger_change, JOURNAL: _post_journal(store, postings, months)},
                          marks={mark: "done"}) != 1:
-            raise RuntimeError(f"posting {day} failed; the stored tables are unchanged")
+            raise RuntimeError(f"posting {day} failed; the stored tables are unchanged") from store.last_error
     return store.read(LEDGER, [month_key(day)]).filter(F.col("sale_date") == dates.as_date(day))
 
 
@@ -170,7 +170,7 @@ def post_day_ledger(spark: SparkSession, root: str, day=None, fiscal_year: str |
     col, spread = LAYOUT[LEDGER]
     change = upsert(store, LEDGER, rows, ["client_id", "sale_date"], col, [month_key(day)], spread)
     if store.publish({LEDGER: change}) != 1:
-        raise RuntimeError(f"posting {day} failed; the stored ledger is unchanged")
+        raise RuntimeError(f"posting {day} failed; the stored ledger is unchanged") from store.last_error
     return store.read(LEDGER)
 
 
@@ -218,7 +218,8 @@ def historical_ledger_backfill(spark: SparkSession, root: str, start=None, end=N
                                  q_last, fy, start=q).filter(F.col("sale_date") >= dates.as_date(q_first))
         change = Change(_as_stored_ledger(rows), col, month_keys(q_first, q_last), spread=spread)
         if store.publish({LEDGER: change}, marks={mark: "done"}) != 1:
-            raise RuntimeError(f"backfill of the quarter from {q} failed; earlier quarters stay published")
+            raise RuntimeError(
+                f"backfill of the quarter from {q} failed; earlier quarters stay published") from store.last_error
     out = store.read(LEDGER)
     if out is None:
         return spark.createDataFrame([], schemas.STORED_LEDGER)
@@ -335,7 +336,7 @@ def recompute_after_manual_entry(spark: SparkSession, root: str, client_id=None,
     col, spread = LAYOUT[JOURNAL]
     changes[JOURNAL] = Change(j_purged.unionByName(fresh), col, end_months, spread=spread)
     if store.publish(changes) != 1:
-        raise RuntimeError("recomputation failed; the stored tables are unchanged")
+        raise RuntimeError("recomputation failed; the stored tables are unchanged") from store.last_error
     return store.read(LEDGER, end_months).filter((F.col("sale_date") == e) & scope(F.col("client_id")))
 
 
@@ -359,7 +360,7 @@ def journal_lock_run(spark: SparkSession, root: str, requests: DataFrame, store_
     status = status.checkpoint()
     col, spread = LAYOUT[JOURNAL]
     if store.publish({JOURNAL: Change(new_journal, col, months, spread=spread)}) != 1:
-        raise RuntimeError("locking failed; the journal is unchanged")
+        raise RuntimeError("locking failed; the journal is unchanged") from store.last_error
     return status
 
 
@@ -376,7 +377,7 @@ def set_period_lock(spark: SparkSession, root: str, year: int | None = None, mon
     _seed(store, t, LOCKS)
     new = upkeep.set_period_lock(store.read(LOCKS), year, month)
     if store.publish({LOCKS: Change(new)}) != 1:
-        raise RuntimeError("the lock table is unchanged")
+        raise RuntimeError("the lock table is unchanged") from store.last_error
     return store.read(LOCKS)
 
 
@@ -390,7 +391,7 @@ def _intake(spark: SparkSession, store: TableStore, name: str, checked: DataFram
     rejected = checked.filter(F.col("reject_reason").isNotNull())
     changes = {name: Change(accepted, col, spread=spread, grain=grain), f"quarantine_{name}": Change(rejected)}
     if store.publish(changes) != 1:
-        raise RuntimeError(f"intake of {name} failed; nothing was published")
+        raise RuntimeError(f"intake of {name} failed; nothing was published") from store.last_error
     back = store.read(name).withColumn("reject_reason", F.lit(None).cast("string"))
     return back.unionByName(store.read(f"quarantine_{name}")).select(*columns)
 

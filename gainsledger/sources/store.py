@@ -99,6 +99,7 @@ class TableStore:
         self.spark = spark
         self.base = base.rstrip("/")
         self._seen: tuple[dict[str, str], dict[str, str]] | None = None
+        self.last_error: Exception | None = None
 
     # --- file system ---------------------------------------------------------------------------
 
@@ -171,7 +172,8 @@ class TableStore:
         """Writes every change, then one manifest naming all current folders.
 
         Returns 1 when the change is published and 0 when any write failed,
-        in which case nothing of it is visible.
+        in which case nothing of it is visible and `last_error` holds the
+        cause.
         """
         version = version or new_version()
         entries, old_marks = self._manifest()
@@ -201,8 +203,10 @@ class TableStore:
                     entries[f"{name}|{part}"] = d
             manifest = self.spark.createDataFrame([(version, entries, new_marks)], _MANIFEST)
             manifest.coalesce(1).write.mode("errorifexists").json(f"{self._manifest_dir()}/v={version}")
-        except Exception:
+        except Exception as err:
+            self.last_error = err
             return 0
+        self.last_error = None
         self._seen = (entries, new_marks)
         return 1
 

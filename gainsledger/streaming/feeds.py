@@ -81,7 +81,7 @@ def streaming_daily_gains(spark: SparkSession, root: str, store_base: str | None
         ).unionByName(updated)
         if store.publish({GAINS: Change(merged, "sale_date", months, spread=["client_id"])},
                          marks={"batch": str(batch_id)}) != 1:
-            raise RuntimeError(f"micro-batch {batch_id} was not published")
+            raise RuntimeError(f"micro-batch {batch_id} was not published") from store.last_error
 
     _run(sums.writeStream.outputMode("update").option("checkpointLocation", f"{base}/checkpoint")
          .foreachBatch(upsert_batch))
@@ -174,7 +174,7 @@ def streaming_ledger_updates(spark: SparkSession, root: str, store_base: str | N
         col, spread = LAYOUT[LEDGER]
         if store.publish({LEDGER: Change(kept.unionByName(fresh), col, months, spread=spread)},
                          marks={"batch": str(batch_id)}) != 1:
-            raise RuntimeError(f"micro-batch {batch_id} was not published")
+            raise RuntimeError(f"micro-batch {batch_id} was not published") from store.last_error
 
     _run(touched.writeStream.option("checkpointLocation", f"{base}/checkpoint").foreachBatch(recompute))
     return store.read(LEDGER)
