@@ -426,29 +426,39 @@ SELECT trans_id, CAST(date_diff('day', purchase_date, sale_date) AS INTEGER) AS
 FROM paired WHERE paired
 """
 
-RESOLVE_UNMATCHED_SQL = PAIRED_SALES_SQL + f"""
-SELECT trans_id, 'matched' AS row_kind, client_id, sale_date, upper(trim(security)) AS security,
+def resolved_sales_sql(max_short_days: int = LEDGER_MAX_SHORT_DAYS, carry: str = "") -> str:
+    """DuckDB statement of resolve_unmatched under a holding-day threshold;
+    `carry` lists further sale columns, each followed by a comma."""
+    days = "date_diff('day', purchase_date, sale_date)"
+    if max_short_days >= REPORT_MAX_SHORT_DAYS:
+        days = f"(CASE WHEN {days} IS NOT NULL THEN greatest({days}, 1) END)"
+    zero_days = 1 if max_short_days >= REPORT_MAX_SHORT_DAYS else 0
+    return PAIRED_SALES_SQL + f"""
+SELECT {carry} trans_id, 'matched' AS row_kind, client_id, sale_date, upper(trim(security)) AS security,
        CAST(least(qty, purchase_qty) AS INTEGER) AS qty, CAST(least(qty, purchase_qty) AS INTEGER) AS buy_qty,
        CAST(round({_PROCEEDS3}, 2) AS DECIMAL(18,2)) AS proceeds, CAST({_COST} AS DECIMAL(18,2)) AS cost,
        CAST({_SALE_EXPENSE} AS DECIMAL(18,3)) AS sale_expense, CAST({_BUY_EXPENSE} AS DECIMAL(18,3)) AS buy_expense,
        CAST(round({_PROCEEDS3} - {_COST} - {_SALE_EXPENSE} - {_BUY_EXPENSE}, 3) AS DECIMAL(18,3)) AS profit,
-       purchase_id, purchase_date, CAST(date_diff('day', purchase_date, sale_date) AS INTEGER) AS holding_days,
-       CASE WHEN date_diff('day', purchase_date, sale_date) > 0 THEN 'LT' ELSE 'ST' END AS term
+       purchase_id, purchase_date, CAST({days} AS INTEGER) AS holding_days,
+       CASE WHEN {days} > {max_short_days} THEN 'LT' ELSE 'ST' END AS term
 FROM paired WHERE paired
 UNION ALL
-SELECT trans_id, 'residual', client_id, sale_date, upper(trim(security)), CAST(qty - purchase_qty AS INTEGER), 0,
+SELECT {carry} trans_id, 'residual', client_id, sale_date, upper(trim(security)), CAST(qty - purchase_qty AS INTEGER), 0,
        CAST((qty - purchase_qty) * (sell_value // qty) AS DECIMAL(18,2)), CAST(0 AS DECIMAL(18,2)),
        CAST({_RESIDUAL_SALE_EXPENSE} AS DECIMAL(18,3)), CAST(0 AS DECIMAL(18,3)),
        CAST((qty - purchase_qty) * (sell_value // qty) - {_RESIDUAL_SALE_EXPENSE} AS DECIMAL(18,3)),
-       NULL, NULL, 0, 'ST'
+       NULL, NULL, {zero_days}, 'ST'
 FROM paired WHERE paired AND qty > purchase_qty
 UNION ALL
-SELECT trans_id, 'unpaired', client_id, sale_date, upper(trim(security)), qty, 0,
+SELECT {carry} trans_id, 'unpaired', client_id, sale_date, upper(trim(security)), qty, 0,
        CAST(sell_value AS DECIMAL(18,2)), CAST(0 AS DECIMAL(18,2)), CAST(other_charges AS DECIMAL(18,3)),
-       CAST(0 AS DECIMAL(18,3)), CAST(profit AS DECIMAL(18,3)), NULL, NULL, 0, 'ST'
+       CAST(0 AS DECIMAL(18,3)), CAST(profit AS DECIMAL(18,3)), NULL, NULL, {zero_days}, 'ST'
 FROM paired WHERE NOT paired
 """
 
+
+RESOLVE_UNMATCHED_SQL = resolved_sales_sql()
+
 MANUAL_PURCHASE_COVERAGE_SQL = PAIRED_SALES_SQL + """
 SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month, count(*) AS sales,
        count(*) FILTER (WHERE paired AND qty <= purchase_qty) AS fully_paired,

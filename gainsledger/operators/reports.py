@@ -498,3 +498,53 @@ SELECT g.client_id, g.quarter_start, c.pan, c.name, g.gain_st, g.gain_lt, g.tax_
 FROM g JOIN client_master c ON c.client_id = g.client_id
 WHERE g.tax_st + g.tax_lt <> 0
 """
+
+
+def _transaction_detail_report_sql() -> str:
+    from gainsledger.operators.cost_basis import resolved_sales_sql
+    from gainsledger.operators.ledger import RATE_CARD_SQL
+    from gainsledger.rules import REPORT_MAX_SHORT_DAYS
+
+    resolved = resolved_sales_sql(REPORT_MAX_SHORT_DAYS, "isin,")
+    kept = ", ".join(f"CASE WHEN NOT duplicate THEN {k} END AS {k}" for k in ("st_low", "st_high", "lt_low", "lt_high"))
+    return f"""
+WITH span AS (SELECT min(sale_date) AS s, max(sale_date) AS e FROM profit_lots),
+r AS ({resolved}),
+card AS (SELECT fiscal_year AS fy, {kept} FROM ({RATE_CARD_SQL})),
+rows AS (
+  SELECT client_id, buy_qty, buy_value, buy_date, sale_date, trans_id,
+         CASE upper(trim(term)) WHEN 'SHORT TERM' THEN 'ST' WHEN 'LONG TERM' THEN 'LT' END AS kind,
+         CASE WHEN upper(trim(term)) = 'LONG TERM' THEN 'LG' ELSE 'SG' END AS term_code,
+         sale_qty, sale_value, isin, security, holding_days, CAST(profit AS DECIMAL(18,3)) AS profit,
+         CAST(buy_expense AS DECIMAL(18,3)) AS buy_expense, CAST(sell_expense AS DECIMAL(18,3)) AS sell_expense
+  FROM profit_lots, span WHERE sale_date BETWEEN span.s AND span.e
+  UNION ALL
+  SELECT client_id, buy_qty, CAST(cost AS DECIMAL(15,2)), coalesce(purchase_date, sale_date), sale_date,
+         CAST(0 AS BIGINT), term, CASE WHEN term = 'LT' THEN 'LG' ELSE 'SG' END, qty,
+         CAST(proceeds AS DECIMAL(15,2)), isin, security, holding_days, profit, buy_expense, sale_expense
+  FROM r, span WHERE sale_date BETWEEN span.s AND span.e),
+tr AS (SELECT client_id, upper(trim(security)) AS sec, trade_date, max(upper(trim(product))) AS product,
+              max(upper(trim(series_code))) AS series_code
+       FROM trade_book GROUP BY 1, 2, 3),
+j AS (
+  SELECT c.name AS client_name, c.trade_code, rtrim(c.location) || rtrim(c.trade_code) AS client_code, w.client_id,
+         c.pan, w.buy_qty, w.buy_value, w.buy_date, w.sale_date, w.trans_id, w.term_code, w.sale_qty, w.sale_value,
+         w.isin, w.security, tr.product, tr.series_code, w.holding_days, w.profit, w.buy_expense, w.sell_expense,
+         w.kind, CASE WHEN month(w.sale_date) >= 4 THEN year(w.sale_date) ELSE year(w.sale_date) - 1 END AS fy_start
+  FROM rows w JOIN client_master c ON c.client_id = w.client_id
+  LEFT JOIN tr ON tr.client_id = w.client_id AND tr.sec = upper(trim(w.security))
+   AND tr.trade_date = CAST(w.sale_date AS TIMESTAMP)),
+k AS (
+  SELECT j.*, CAST(CASE j.kind
+           WHEN 'ST' THEN CASE WHEN j.profit <= 5000000 THEN card.st_low ELSE card.st_high END
+           WHEN 'LT' THEN CASE WHEN j.profit <= 5000000 THEN card.lt_low ELSE card.lt_high END END
+         AS DECIMAL(5,2)) AS tax_pct
+  FROM j LEFT JOIN card ON card.fy = CAST(j.fy_start AS VARCHAR) || '-' || CAST(j.fy_start + 1 AS VARCHAR))
+SELECT DISTINCT client_name, trade_code, client_code, client_id, pan, buy_qty, buy_value, buy_date, sale_date,
+       trans_id, term_code, sale_qty, sale_value, isin, security, product, series_code, holding_days, profit,
+       buy_expense, sell_expense, tax_pct, CAST(profit * tax_pct * 0.01 AS DECIMAL(38,6)) AS tax_amount
+FROM k
+"""
+
+
+TRANSACTION_DETAIL_REPORT_SQL = _transaction_detail_report_sql()

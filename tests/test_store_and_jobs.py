@@ -93,3 +93,25 @@ def test_recompute_prices_a_sale_with_a_new_purchase(spark, sf, scratch):
     assert [(r["trans_id"], r["reject_reason"]) for r in q] == [(1_000_000_002, "bad_qty")]
     repaired = cost_basis.earliest_purchase(store.read("unmatched_sales"), manual, t.period_locks)
     assert repaired.filter(F.col("trans_id") == target["trans_id"]).first()["purchase_id"] == 1_000_000_001
+
+
+def test_backfill_equals_the_replayed_ledger(spark, sf, scratch):
+    out = jobs.historical_ledger_backfill(spark, sf, start="2024-01-01", end="2024-06-30", store_base=scratch)
+    want = runs.tax_ledger(spark, sf, to_date="2024-06-30", start="2024-01-01", fiscal_year=None)
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_post_day_replaces_by_client_and_day(spark, sf, scratch):
+    from gainsledger.sources.tables import Tables
+
+    day = dt.date(2024, 3, 28)
+    out = jobs.post_day_ledger(spark, sf, day=day, store_base=scratch)
+    computed = runs.tax_ledger(spark, sf, to_date=day, fiscal_year=jobs.fiscal_year_of(day)).filter(
+        F.col("sale_date") == day)
+    stored = Tables(spark, sf).daily_tax_summary
+    kept = stored.join(computed.select("client_id", "sale_date"), ["client_id", "sale_date"], "left_anti")
+    want = kept.select(*[F.col(c).cast("decimal(18,2)") if c not in ("client_id", "sale_date") else F.col(c)
+                         for c in stored.columns]).unionByName(computed)
+    assert sorted(map(tuple, out.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    again = jobs.post_day_ledger(spark, sf, day=day, store_base=scratch)
+    assert again.count() == out.count()
