@@ -199,6 +199,36 @@ def quarterly_withholding_certificate(ledger: DataFrame, clients: DataFrame) ->
     )
 
 
+def branch_withholding_summary(ledger: DataFrame, clients: DataFrame) -> DataFrame:
+    """Per branch and month, the tax withheld from the branch's clients, the
+    refunds among it and the number of clients taxed, for branch statements
+    and reconciliation. The branch is the client's location, trimmed and
+    upper-cased (null when the client is unknown). Exact repeated ledger rows
+    count once; a row's net tax is st_tax + lt_tax, a null term counting 0.
+
+    Ledger rows are summed per client and month first, so the join with the
+    client master and the branch aggregate see one row per client-month
+    however many days a client holds.
+    """
+    rows = ledger.filter(F.col("sale_date").isNotNull()).distinct()
+    net = F.coalesce(F.col("st_tax"), F.lit(0)) + F.coalesce(F.col("lt_tax"), F.lit(0))
+    per_client = rows.groupBy("client_id", dates.month_start("sale_date").alias("month")).agg(
+        F.sum(F.coalesce(F.col("st_tax"), F.lit(0))).alias("_st"),
+        F.sum(F.coalesce(F.col("lt_tax"), F.lit(0))).alias("_lt"),
+        F.sum(F.when(net < 0, net).otherwise(0)).alias("_refund"),
+        F.max(net != 0).alias("_taxed"),
+    )
+    loc = clients.select("client_id", codes.code("location").alias("branch"))
+    j = per_client.join(loc, "client_id", "left")
+    return j.groupBy("branch", "month").agg(
+        money.money(F.sum("_st")).alias("st_tax"),
+        money.money(F.sum("_lt")).alias("lt_tax"),
+        money.money(F.sum(F.col("_st") + F.col("_lt"))).alias("net_tax"),
+        money.money(F.sum("_refund")).alias("refunds"),
+        F.count(F.when(F.col("_taxed"), F.col("client_id"))).alias("clients_taxed"),
+    )
+
+
 def quarter_end_balances(ledger: DataFrame) -> DataFrame:
     """Each client's closing balances on its last ledger day of each quarter."""
     g = ledger.filter(F.col("sale_date").isNotNull()).groupBy(
@@ -548,3 +578,20 @@ FROM k
 
 
 TRANSACTION_DETAIL_REPORT_SQL = _transaction_detail_report_sql()
+
+BRANCH_WITHHOLDING_SUMMARY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM daily_tax_summary WHERE sale_date IS NOT NULL),
+p AS (
+  SELECT client_id, CAST(date_trunc('month', sale_date) AS DATE) AS month,
+         sum(coalesce(st_tax, 0)) AS st, sum(coalesce(lt_tax, 0)) AS lt,
+         sum(CASE WHEN coalesce(st_tax, 0) + coalesce(lt_tax, 0) < 0
+                  THEN coalesce(st_tax, 0) + coalesce(lt_tax, 0) ELSE 0 END) AS refund,
+         bool_or(coalesce(st_tax, 0) + coalesce(lt_tax, 0) <> 0) AS taxed
+  FROM r GROUP BY 1, 2)
+SELECT upper(trim(c.location)) AS branch, p.month, CAST(sum(p.st) AS DECIMAL(18,2)) AS st_tax,
+       CAST(sum(p.lt) AS DECIMAL(18,2)) AS lt_tax, CAST(sum(p.st + p.lt) AS DECIMAL(18,2)) AS net_tax,
+       CAST(sum(p.refund) AS DECIMAL(18,2)) AS refunds,
+       count(p.client_id) FILTER (WHERE p.taxed) AS clients_taxed
+FROM p LEFT JOIN client_master c ON c.client_id = p.client_id
+GROUP BY 1, 2
+"""

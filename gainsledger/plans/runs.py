@@ -249,6 +249,11 @@ def quarterly_withholding_certificate(spark: SparkSession, root: str) -> DataFra
     return reports.quarterly_withholding_certificate(t.daily_tax_summary, t.client_master)
 
 
+def branch_withholding_summary(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return reports.branch_withholding_summary(t.daily_tax_summary, t.client_master)
+
+
 def quarter_end_balances(spark: SparkSession, root: str) -> DataFrame:
     return reports.quarter_end_balances(_t(spark, root).daily_tax_summary)
 
