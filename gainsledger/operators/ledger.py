@@ -513,3 +513,108 @@ SELECT client_id, sale_date,
        lt0 AS lt_tax
 FROM a
 """
+
+
+def _carry_step_sql(src: str, cS: str, cL: str, pL: str, prev_month: str) -> str:
+    """One day of the carry-forward as nested selects over `src`, which holds
+    the day's set-off row; the state comes in as expressions."""
+    return f"""
+SELECT *, CASE WHEN oS3 >= 0 AND aS5 >= 0 AND setoff_st > 0 THEN oS3 + aS5 ELSE cS5 END AS cS7,
+       CASE WHEN oL >= 0 AND aL4 >= 0 AND setoff_lt > 0 THEN oL + aL4 ELSE cL4 END AS cL6
+FROM (
+  SELECT *, CASE WHEN c5 THEN aS3 + oS3 ELSE aS3 END AS aS5, CASE WHEN c5 THEN aS3 + oS3 ELSE cS END AS cS5
+  FROM (
+    SELECT *, aS3 < 0 OR (oS3 < 0 AND aS3 > 0) AS c5,
+           CASE WHEN oL < 0 AND aL3 <> 0 THEN aL3 + pL ELSE aL3 END AS aL4,
+           CASE WHEN oL < 0 AND aL3 <> 0 THEN aL3 + pL ELSE cL3 END AS cL4
+    FROM (
+      SELECT *,
+        CASE WHEN c3a2 THEN 0 ELSE oS END AS oS3,
+        CASE WHEN c3a1 THEN least(oL + setoff_lt + setoff_st + oS, 0) WHEN c3a2 THEN setoff_st + oS
+             ELSE setoff_st END AS aS3,
+        CASE WHEN c3a1 THEN greatest(oL + setoff_lt + setoff_st + oS, 0) WHEN c3a THEN 0
+             WHEN c3 THEN oL + setoff_lt ELSE setoff_lt END AS aL3,
+        CASE WHEN c3 AND oL + setoff_lt < 0 THEN oL + setoff_lt ELSE cL END AS cL3
+      FROM (
+        SELECT *, c3 AND oL + setoff_lt >= 0 AS c3a,
+               c3 AND oL + setoff_lt >= 0 AND setoff_st < 0 AND setoff_st + oS < 0 AS c3a1,
+               c3 AND oL + setoff_lt >= 0 AND setoff_st < 0 AND setoff_st + oS > 0 AS c3a2
+        FROM (
+          SELECT *, oL >= 0 AND setoff_lt < 0 AS c3
+          FROM (
+            SELECT d.*, {cS} AS cS, {cL} AS cL, {pL} AS pL,
+                   CASE WHEN {prev_month} IS NOT NULL AND {prev_month} <> month(d.sale_date)
+                        THEN least({cS}, 0) ELSE {cS} END AS oS,
+                   CASE WHEN {prev_month} IS NOT NULL AND {prev_month} <> month(d.sale_date)
+                        THEN least({cL}, 0) ELSE {cL} END AS oL
+            FROM {src}))))))
+"""
+
+
+_STEP_OUT = ("client_id, q, rn, sale_date, st_profit, lt_profit, setoff_st, setoff_lt, profit, "
+             "oS3, oL, aS5, aL4, cS7, cL6")
+
+
+def _carry_forward_sql() -> str:
+    setoff = f"""
+SELECT client_id, sale_date, st_profit, lt_profit,
+       CAST(CASE WHEN st_profit < 0 AND lt_profit > 0 THEN least(st_profit + lt_profit, 0) ELSE st_profit END
+            AS DECIMAL(18,2)) AS setoff_st,
+       CAST(CASE WHEN st_profit < 0 AND lt_profit > 0 THEN greatest(st_profit + lt_profit, 0) ELSE lt_profit END
+            AS DECIMAL(18,2)) AS setoff_lt,
+       CAST(st_profit + lt_profit AS DECIMAL(18,2)) AS profit
+FROM ({ADD_UNMATCHED_GAINS_SQL})"""
+    zero = "CAST(0 AS DECIMAL(18,2))"
+    base = _carry_step_sql("(SELECT * FROM days WHERE rn = 1) d", zero, zero, zero, "CAST(NULL AS BIGINT)")
+    step = _carry_step_sql(
+        "(SELECT s.*, w.cS7 AS w_cs, w.cL6 AS w_cl, w.aL4 AS w_pl, month(w.sale_date) AS w_m "
+        "FROM walk w JOIN days s ON s.client_id = w.client_id AND s.q = w.q AND s.rn = w.rn + 1) d",
+        "d.w_cs", "d.w_cl", "d.w_pl", "d.w_m")
+    return f"""
+WITH RECURSIVE days AS (
+  SELECT *, date_trunc('quarter', sale_date) AS q,
+         row_number() OVER (PARTITION BY client_id, date_trunc('quarter', sale_date) ORDER BY sale_date) AS rn
+  FROM ({setoff})),
+walk AS (
+  SELECT {_STEP_OUT} FROM ({base})
+  UNION ALL
+  SELECT {_STEP_OUT} FROM ({step}))
+SELECT client_id, sale_date, st_profit, lt_profit, setoff_st, setoff_lt, profit,
+       CAST(oS3 AS DECIMAL(18,2)) AS opening_st, CAST(oL AS DECIMAL(18,2)) AS opening_lt,
+       CAST(aS5 AS DECIMAL(18,2)) AS adjusted_st, CAST(aL4 AS DECIMAL(18,2)) AS adjusted_lt,
+       CAST(cS7 AS DECIMAL(18,2)) AS closing_st, CAST(cL6 AS DECIMAL(18,2)) AS closing_lt,
+       CAST(aS5 + aL4 AS DECIMAL(18,2)) AS taxable_gain
+FROM walk
+"""
+
+
+CARRY_FORWARD_SQL = _carry_forward_sql()
+
+
+def _tax_ledger_sql() -> str:
+    kept = ", ".join(f"CASE WHEN NOT duplicate THEN {k} END AS {k}" for k in RATE_KEYS)
+    fy = ("CAST(CASE WHEN month(sale_date) >= 4 THEN year(sale_date) ELSE year(sale_date) - 1 END AS VARCHAR) || '-' || "
+          "CAST(CASE WHEN month(sale_date) >= 4 THEN year(sale_date) + 1 ELSE year(sale_date) END AS VARCHAR)")
+    return f"""
+WITH c AS ({CARRY_FORWARD_SQL}),
+card AS (SELECT fiscal_year AS fy, {kept} FROM ({RATE_CARD_SQL})),
+j AS (SELECT c.*, card.st_low, card.st_high, card.lt_low, card.lt_high FROM c LEFT JOIN card ON card.fy = {fy}),
+t AS (
+  SELECT *, {_tax_sql('adjusted_st', 'st_low', 'st_high')} AS st0, {_tax_sql('adjusted_lt', 'lt_low', 'lt_high')} AS lt0
+  FROM j),
+a AS (
+  SELECT *, CASE WHEN opening_lt > 0 AND setoff_lt < 0
+                 THEN -abs({_tax_sql('opening_lt', 'lt_low', 'lt_high')} - st0) ELSE st0 END AS st1
+  FROM t)
+SELECT client_id, sale_date, st_profit, lt_profit, setoff_st, setoff_lt, profit, opening_st, opening_lt,
+       adjusted_st, adjusted_lt, closing_st, closing_lt, taxable_gain,
+       CAST(CASE WHEN opening_st > 0 AND setoff_st < 0 THEN st1 - {_tax_sql('opening_st', 'st_low', 'st_high')}
+                 ELSE st1 END AS DECIMAL(18,2)) AS st_tax,
+       lt0 AS lt_tax,
+       CAST({_pct_sql('adjusted_st', 'st_low', 'st_high')} AS DECIMAL(18,2)) AS st_tax_pct,
+       CAST({_pct_sql('adjusted_lt', 'lt_low', 'lt_high')} AS DECIMAL(18,2)) AS lt_tax_pct
+FROM a
+"""
+
+
+TAX_LEDGER_SQL = _tax_ledger_sql()
