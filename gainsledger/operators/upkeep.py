@@ -111,8 +111,11 @@ def add_manual_purchases(manual: DataFrame, new_rows: DataFrame, entered_at) ->
     """Appends purchases entered by staff, stamped with the entry time.
 
     Amounts are truncated to whole rupees, as the purchase table stores them;
-    columns absent from `new_rows` are null.
+    columns absent from `new_rows` are null. Each new row must carry its
+    `trans_id`, the id the entry system gave it.
     """
+    if "trans_id" not in new_rows.columns:
+        raise ValueError("new purchases need a trans_id column")
     stamp = F.lit(str(entered_at)).cast("timestamp_ntz")
     cols = []
     for f in manual.schema.fields:
