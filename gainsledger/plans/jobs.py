@@ -433,3 +433,52 @@ def trade_book_intake(spark: SparkSession, root: str, store_base: str | None = N
     return _intake(spark, _store(spark, "trade_book_intake", store_base), "trade_book", checked,
                    ["trade_no", "client_id", "trade_day", "security", "side", "qty", "rate", "product",
                     "series_code", "reject_reason"])
+
+
+# DuckDB statements of what the job runs return with their default
+# parameters, over the input tables as views under their own names.
+
+def _stored(alias: str = "") -> str:
+    p = f"{alias}." if alias else ""
+    cols = [f"CAST({p}{f.name} AS DECIMAL(18,2)) AS {f.name}" if f.name not in ("client_id", "sale_date")
+            else f"{p}{f.name}" for f in schemas.STORED_LEDGER.fields]
+    return ", ".join(cols)
+
+
+def _computed_on(day_sql: str) -> str:
+    from gainsledger.operators.ledger import TAX_LEDGER_SQL
+
+    return f"SELECT t.* FROM ({TAX_LEDGER_SQL}) t WHERE t.sale_date = ({day_sql})"
+
+
+_LAST_LOT_DAY = "SELECT max(sale_date) FROM profit_lots"
+
+POST_DAY_LEDGER_SQL = f"""
+WITH c AS ({_computed_on(_LAST_LOT_DAY)})
+SELECT {_stored('s')} FROM daily_tax_summary s
+WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.client_id = s.client_id AND c.sale_date = s.sale_date)
+UNION ALL
+SELECT {_stored()} FROM c
+"""
+
+DAILY_WITHHOLDING_RUN_SQL = f"""
+SELECT * FROM ({POST_DAY_LEDGER_SQL}) WHERE sale_date = ({_LAST_LOT_DAY})
+"""
+
+RECOMPUTE_AFTER_MANUAL_ENTRY_SQL = f"""
+SELECT {_stored()} FROM ({_computed_on("SELECT max(sale_date) FROM unmatched_sales")})
+"""
+
+
+def _backfill_sql() -> str:
+    from gainsledger.operators.ledger import RATE_CARD_SQL, TAX_LEDGER_SQL
+
+    fy = ("CAST(CASE WHEN month(sale_date) >= 4 THEN year(sale_date) ELSE year(sale_date) - 1 END AS VARCHAR) || '-' || "
+          "CAST(CASE WHEN month(sale_date) >= 4 THEN year(sale_date) + 1 ELSE year(sale_date) END AS VARCHAR)")
+    return f"""
+SELECT {_stored()} FROM ({TAX_LEDGER_SQL})
+WHERE {fy} NOT IN (SELECT fiscal_year FROM ({RATE_CARD_SQL}) WHERE duplicate)
+"""
+
+
+HISTORICAL_LEDGER_BACKFILL_SQL = _backfill_sql()

@@ -183,3 +183,43 @@ def streaming_ledger_updates(spark: SparkSession, root: str, store_base: str | N
 def _quarter_months(month: str) -> list[str]:
     y, m = int(month[:4]), int(month[5:7])
     return [f"{y:04d}-{m + i:02d}" for i in range(3)]
+
+
+# DuckDB statements of each stream's final result once every file present
+# has been read, over the tables as views under their own names.
+
+def _streaming_sql() -> dict[str, str]:
+    from gainsledger.operators.ledger import DAILY_GAINS_SQL, TAX_LEDGER_SQL
+    from gainsledger.plans.jobs import _stored
+
+    sellers = """
+SELECT DISTINCT CAST(t.trade_date AS DATE) AS trade_day, t.client_id FROM trade_book t
+WHERE upper(trim(t.buy_sell)) = 'S' AND t.client_id IS NOT NULL AND t.trade_date IS NOT NULL
+  AND t.client_id IN (SELECT client_id FROM client_master WHERE upper(trim(client_type)) = 'NROCM')
+"""
+    notices = """
+SELECT u.trans_id, u.client_id, u.sale_date, u.security, b.location AS location, b.email AS branch_email,
+       rtrim(c.location) || rtrim(c.trade_code) AS client_code
+FROM unmatched_sales u JOIN client_master c ON c.client_id = u.client_id
+JOIN branches b ON upper(trim(b.location)) = upper(trim(c.location))
+"""
+    ledger_updates = f"""
+WITH touched AS (
+  SELECT client_id, CAST(date_trunc('quarter', sale_date) AS DATE) AS q FROM profit_lots
+  UNION SELECT client_id, CAST(date_trunc('quarter', sale_date) AS DATE) FROM unmatched_sales
+  UNION SELECT CASE WHEN regexp_matches(trim(client_id), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(client_id) AS BIGINT) END,
+               CAST(date_trunc('quarter', entered_at) AS DATE) FROM manual_purchases)
+SELECT {_stored('s')} FROM daily_tax_summary s
+WHERE NOT EXISTS (SELECT 1 FROM touched k WHERE k.client_id = s.client_id
+                  AND k.q = CAST(date_trunc('quarter', s.sale_date) AS DATE))
+UNION ALL
+SELECT {_stored()} FROM ({TAX_LEDGER_SQL})
+"""
+    return {"gains": DAILY_GAINS_SQL, "sellers": sellers, "notices": notices, "ledger": ledger_updates}
+
+
+_SQL = _streaming_sql()
+STREAMING_DAILY_GAINS_SQL = _SQL["gains"]
+STREAMING_SELLING_CLIENTS_SQL = _SQL["sellers"]
+STREAMING_UNMATCHED_NOTICES_SQL = _SQL["notices"]
+STREAMING_LEDGER_UPDATES_SQL = _SQL["ledger"]
