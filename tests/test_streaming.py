@@ -4,7 +4,6 @@ checkpoint neither repeats nor loses rows."""
 from __future__ import annotations
 
 import os
-import shutil
 
 from pyspark.sql import functions as F
 
