@@ -4,9 +4,9 @@ Each job reads a table folder as a stream of files and keeps a result table
 current. Progress lives in the query's checkpoint under the store folder,
 so a restarted query neither skips nor repeats a file:
 
-* daily gains are a streaming aggregate whose updated rows are upserted,
-  with their absolute values, into a month-partitioned table; replaying a
-  micro-batch after a failure writes the same values again;
+* daily gains keep no stream state: each micro-batch's sums are added to
+  the months it touches of a month-partitioned table, published together
+  with the batch id, so a replayed batch is skipped;
 * notices and selling clients go to Spark's file sink, which commits each
   micro-batch once through its own log;
 * ledger updates recompute, in each micro-batch, every client-quarter that
@@ -14,8 +14,8 @@ so a restarted query neither skips nor repeats a file:
   client-quarters in the stored ledger.
 
 Late rows for any past day are accepted, so no watermark drops state; the
-state kept is one entry per client-day (gains) or per day and client
-(sellers), the size of the results themselves.
+only stream state kept is one entry per day and selling client, the size
+of that result itself.
 
 The registered runs process everything present and stop
 (`availableNow`); a service would use a processing-time trigger instead.
@@ -54,37 +54,43 @@ GAINS = "daily_gains"
 
 def streaming_daily_gains(spark: SparkSession, root: str, store_base: str | None = None) -> DataFrame:
     """Daily short- and long-term lot profit per client, kept current as lots
-    arrive, late ones included. Returns the result table."""
+    arrive, late ones included. Returns the result table.
+
+    The stream keeps no state: each micro-batch sums its own lots per client
+    and day and adds them to the stored sums of the months it touches. The
+    micro-batch id is published with the sums, in the same manifest, so a
+    batch replayed after a failure is recognised and not added twice.
+    """
     base = _base(spark, "streaming_daily_gains", store_base)
     store = TableStore(spark, f"{base}/tables")
     lots = stream_table(spark, root, "profit_lots")
     kind = codes.term_kind("term")
-    sums = (
-        lots.filter(F.col("client_id").isNotNull() & F.col("sale_date").isNotNull())
-        .groupBy("client_id", "sale_date")
-        .agg(F.sum(F.when(kind == "ST", F.col("profit"))).alias("_st"),
-             F.sum(F.when(kind == "LT", F.col("profit"))).alias("_lt"))
-        .select("client_id", "sale_date",
-                money.money(F.coalesce("_st", F.lit(0))).alias("st_profit"),
-                money.money(F.coalesce("_lt", F.lit(0))).alias("lt_profit"))
+    parts = lots.filter(F.col("client_id").isNotNull() & F.col("sale_date").isNotNull()).select(
+        "client_id", "sale_date",
+        F.when(kind == "ST", F.col("profit")).alias("_st"), F.when(kind == "LT", F.col("profit")).alias("_lt"),
     )
 
-    def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        ensure_checkpoint_dir(spark)
-        updated = batch.checkpoint()
-        months = _months_of(updated, "sale_date")
-        if not months:
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        if int(store.marks().get("batch", "-1")) >= batch_id:
             return
-        old = store.read(GAINS, months)
-        merged = updated if old is None else old.join(
-            updated.select("client_id", "sale_date"), ["client_id", "sale_date"], "left_anti"
-        ).unionByName(updated)
-        if store.publish({GAINS: Change(merged, "sale_date", months, spread=["client_id"])},
-                         marks={"batch": str(batch_id)}) != 1:
+        ensure_checkpoint_dir(spark)
+        delta = batch.groupBy("client_id", "sale_date").agg(
+            money.money(F.coalesce(F.sum("_st"), F.lit(0))).alias("st_profit"),
+            money.money(F.coalesce(F.sum("_lt"), F.lit(0))).alias("lt_profit"),
+        ).checkpoint()
+        months = _months_of(delta, "sale_date")
+        if months:
+            old = store.read(GAINS, months)
+            both = delta if old is None else old.unionByName(delta)
+            merged = both.groupBy("client_id", "sale_date").agg(
+                money.money(F.sum("st_profit")).alias("st_profit"), money.money(F.sum("lt_profit")).alias("lt_profit"))
+            changes = {GAINS: Change(merged, "sale_date", months, spread=["client_id"])}
+        else:
+            changes = {}
+        if store.publish(changes, marks={"batch": str(batch_id)}) != 1:
             raise RuntimeError(f"micro-batch {batch_id} was not published") from store.last_error
 
-    _run(sums.writeStream.outputMode("update").option("checkpointLocation", f"{base}/checkpoint")
-         .foreachBatch(upsert_batch))
+    _run(parts.writeStream.option("checkpointLocation", f"{base}/checkpoint").foreachBatch(add_batch))
     out = store.read(GAINS)
     if out is None:
         return spark.createDataFrame([], "client_id bigint, sale_date date, st_profit decimal(18,2), "

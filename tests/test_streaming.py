@@ -67,3 +67,13 @@ def test_ledger_updates_equal_the_replayed_ledger(spark, sf, scratch):
     got = rows(stored.join(keys, ["client_id", "sale_date"], "left_semi"))
     want = rows(runs.tax_ledger(spark, sf, fiscal_year=None))
     assert got == want
+
+
+def test_replayed_batch_is_not_added_twice(spark, sf, scratch):
+    first = rows(feeds.streaming_daily_gains(spark, sf, store_base=scratch))
+    # Forget that the last micro-batch committed, as after a stop between
+    # publishing and committing: the restart replays it.
+    commits = os.path.join(scratch, "checkpoint", "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    assert rows(feeds.streaming_daily_gains(spark, sf, store_base=scratch)) == first
