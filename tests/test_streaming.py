@@ -76,4 +76,7 @@ def test_replayed_batch_is_not_added_twice(spark, sf, scratch):
     commits = os.path.join(scratch, "checkpoint", "commits")
     last = max(int(n) for n in os.listdir(commits) if n.isdigit())
     os.remove(os.path.join(commits, str(last)))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
     assert rows(feeds.streaming_daily_gains(spark, sf, store_base=scratch)) == first
