@@ -299,7 +299,7 @@ def resolve_unmatched(paired: DataFrame, max_short_days: int = LEDGER_MAX_SHORT_
         F.when(~F.col("paired"), unpaired),
     )
     return paired.select(
-        "trans_id", "client_id", "sale_date", F.col("_security").alias("security"), *carry,
+        "trans_id", "client_id", "sale_date", "security", *carry,
         F.inline(F.filter(rows, lambda r: r.isNotNull())),
     ).select("trans_id", "row_kind", "client_id", "sale_date", "security", *[n for n, _ in RESOLVED_FIELDS[1:]],
              *carry)
@@ -434,7 +434,7 @@ def resolved_sales_sql(max_short_days: int = LEDGER_MAX_SHORT_DAYS, carry: str =
         days = f"(CASE WHEN {days} IS NOT NULL THEN greatest({days}, 1) END)"
     zero_days = 1 if max_short_days >= REPORT_MAX_SHORT_DAYS else 0
     return PAIRED_SALES_SQL + f"""
-SELECT {carry} trans_id, 'matched' AS row_kind, client_id, sale_date, upper(trim(security)) AS security,
+SELECT {carry} trans_id, 'matched' AS row_kind, client_id, sale_date, security,
        CAST(least(qty, purchase_qty) AS INTEGER) AS qty, CAST(least(qty, purchase_qty) AS INTEGER) AS buy_qty,
        CAST(round({_PROCEEDS3}, 2) AS DECIMAL(18,2)) AS proceeds, CAST({_COST} AS DECIMAL(18,2)) AS cost,
        CAST({_SALE_EXPENSE} AS DECIMAL(18,3)) AS sale_expense, CAST({_BUY_EXPENSE} AS DECIMAL(18,3)) AS buy_expense,
@@ -443,14 +443,14 @@ SELECT {carry} trans_id, 'matched' AS row_kind, client_id, sale_date, upper(trim
        CASE WHEN {days} > {max_short_days} THEN 'LT' ELSE 'ST' END AS term
 FROM paired WHERE paired
 UNION ALL
-SELECT {carry} trans_id, 'residual', client_id, sale_date, upper(trim(security)), CAST(qty - purchase_qty AS INTEGER), 0,
+SELECT {carry} trans_id, 'residual', client_id, sale_date, security, CAST(qty - purchase_qty AS INTEGER), 0,
        CAST((qty - purchase_qty) * (sell_value // qty) AS DECIMAL(18,2)), CAST(0 AS DECIMAL(18,2)),
        CAST({_RESIDUAL_SALE_EXPENSE} AS DECIMAL(18,3)), CAST(0 AS DECIMAL(18,3)),
        CAST((qty - purchase_qty) * (sell_value // qty) - {_RESIDUAL_SALE_EXPENSE} AS DECIMAL(18,3)),
        NULL, NULL, {zero_days}, 'ST'
 FROM paired WHERE paired AND qty > purchase_qty
 UNION ALL
-SELECT {carry} trans_id, 'unpaired', client_id, sale_date, upper(trim(security)), qty, 0,
+SELECT {carry} trans_id, 'unpaired', client_id, sale_date, security, qty, 0,
        CAST(sell_value AS DECIMAL(18,2)), CAST(0 AS DECIMAL(18,2)), CAST(other_charges AS DECIMAL(18,3)),
        CAST(0 AS DECIMAL(18,3)), CAST(profit AS DECIMAL(18,3)), NULL, NULL, {zero_days}, 'ST'
 FROM paired WHERE NOT paired
