@@ -177,7 +177,7 @@ def term_for(days: Column, max_short_days: int) -> Column:
     return F.when(days > max_short_days, F.lit("LT")).otherwise(F.lit("ST"))
 
 
-def _matched_values(p: DataFrame) -> dict[str, Column]:
+def _matched_values(p: DataFrame, exact_unit_price: bool = False) -> dict[str, Column]:
     """Prorated values of the matched part of a paired sale.
 
     Sale quantity Q, value V (whole rupees), charges X; winner quantity q,
@@ -191,7 +191,10 @@ def _matched_values(p: DataFrame) -> dict[str, Column]:
     full = Q <= q
     dec0 = T.DecimalType(38, 0)
     proceeds3 = F.when(full, V.cast(money.MONEY3)).otherwise(money.ratio(q.cast(dec0) * V, Q, 3))
-    cost = (m.cast(dec0) * money.int_div(v, q.cast("long"))).cast(money.MONEY)
+    if exact_unit_price:
+        cost = money.ratio(m.cast(dec0) * v, q, 2).cast(money.MONEY)
+    else:
+        cost = (m.cast(dec0) * money.int_div(v, q.cast("long"))).cast(money.MONEY)
     sale_expense = F.when(full, X).otherwise(money.ratio(q * X, Q, 3)).cast(money.MONEY3)
     buy_expense = money.ratio(m * x, q, 3).cast(money.MONEY3)
     profit = money.r3(proceeds3 - cost - sale_expense - buy_expense).cast(money.MONEY3)
@@ -205,11 +208,14 @@ def _matched_values(p: DataFrame) -> dict[str, Column]:
     }
 
 
-def _residual_values(p: DataFrame) -> dict[str, Column]:
+def _residual_values(p: DataFrame, exact_unit_price: bool = False) -> dict[str, Column]:
     """The uncovered remainder r = Q - q of a paired sale, at zero cost."""
     Q, V, X = F.col("qty"), F.col("sell_value"), F.col("other_charges")
     r = Q - F.col("purchase_qty")
-    proceeds = (r.cast("long") * money.int_div(V, Q.cast("long"))).cast(money.MONEY)
+    if exact_unit_price:
+        proceeds = money.ratio(r.cast(T.DecimalType(38, 0)) * V, Q, 2).cast(money.MONEY)
+    else:
+        proceeds = (r.cast("long") * money.int_div(V, Q.cast("long"))).cast(money.MONEY)
     sale_expense = money.ratio(r * X, Q, 3).cast(money.MONEY3)
     return {
         "qty": r.cast("int"),
@@ -219,17 +225,17 @@ def _residual_values(p: DataFrame) -> dict[str, Column]:
     }
 
 
-def matched_portion(paired: DataFrame) -> DataFrame:
+def matched_portion(paired: DataFrame, exact_unit_price: bool = False) -> DataFrame:
     """The priced, matched part of each paired sale."""
     p = paired.filter("paired")
-    v = _matched_values(p)
+    v = _matched_values(p, exact_unit_price)
     return p.select("trans_id", *[c.alias(n) for n, c in v.items()])
 
 
-def residual_quantity(paired: DataFrame) -> DataFrame:
+def residual_quantity(paired: DataFrame, exact_unit_price: bool = False) -> DataFrame:
     """Zero-cost row for the quantity a paired sale's purchase does not cover."""
     p = paired.filter(F.col("paired") & (F.col("qty") > F.col("purchase_qty")))
-    v = _residual_values(p)
+    v = _residual_values(p, exact_unit_price)
     return p.select("trans_id", *[c.alias(n) for n, c in v.items()])
 
 
@@ -264,7 +270,7 @@ def _row(values: dict[str, Column]) -> Column:
 
 
 def resolve_unmatched(paired: DataFrame, max_short_days: int = LEDGER_MAX_SHORT_DAYS,
-                      carry: tuple[str, ...] = ()) -> DataFrame:
+                      carry: tuple[str, ...] = (), exact_unit_price: bool = False) -> DataFrame:
     """Every unmatched sale priced as one or two rows.
 
     A paired sale gives a 'matched' row and, when its purchase covers only part
@@ -273,8 +279,8 @@ def resolve_unmatched(paired: DataFrame, max_short_days: int = LEDGER_MAX_SHORT_
     `carry` names further sale columns to keep on every row, so reports need
     not join back to the sales.
     """
-    mv = _matched_values(paired)
-    rv = _residual_values(paired)
+    mv = _matched_values(paired, exact_unit_price)
+    rv = _residual_values(paired, exact_unit_price)
     days = holding_days(F.col("sale_date"), F.col("purchase_date"), max_short_days)
     zero_days = F.lit(1 if max_short_days >= REPORT_MAX_SHORT_DAYS else 0)
     nul = {n: F.lit(None) for n in ("purchase_id", "purchase_date")}

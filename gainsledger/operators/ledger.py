@@ -387,6 +387,7 @@ def tax_ledger(
     fiscal_year: str | None = DEFAULT_FISCAL_YEAR,
     client_id=None,
     start=None,
+    exact_unit_price: bool = False,
 ) -> DataFrame:
     """The full withholding ledger from quarter start to `to_date`.
 
@@ -402,7 +403,8 @@ def tax_ledger(
     sales = unmatched.filter(_in_range(F.col("sale_date"), first, last))
     if client_id is not None:
         sales = sales.filter(F.col("client_id") == F.lit(client_id))
-    resolved = cost_basis.resolve_unmatched(cost_basis.earliest_purchase(sales, manual, period_locks))
+    resolved = cost_basis.resolve_unmatched(cost_basis.earliest_purchase(sales, manual, period_locks),
+                                            exact_unit_price=exact_unit_price)
     gains = add_unmatched_gains(daily, resolved).drop("recovered_st", "recovered_lt")
     balances = carry_forward(same_day_setoff(gains))
     return ledger_taxes(balances, rates, fiscal_year)

@@ -27,11 +27,16 @@ class Rules:
         keeps only the combined row.
     respect_locks: when True, purging for recomputation keeps locked journal
         postings; by default they are deleted.
+    exact_unit_price: the cost of a priced sale uses the whole-rupee unit
+        cost (purchase value integer-divided by quantity), and the uncovered
+        remainder the whole-rupee unit price. True prices both exactly,
+        rounded to paise.
     """
 
     max_short_days: int = LEDGER_MAX_SHORT_DAYS
     single_posting: bool = False
     respect_locks: bool = False
+    exact_unit_price: bool = False
 
 
 LEDGER_RULES = Rules()

@@ -157,3 +157,13 @@ def test_one_purchase_matches_two_copies_in_full(spark):
 def test_entry_time_against_the_window(spark, entered, locks, paired):
     got = _resolve(spark, [_sale(2, "ABC", 3, 450, "3.000")], entered, locks)
     assert ((2, "matched") in got) == paired
+
+
+def test_exact_unit_price_option(spark):
+    sales = frame(spark, schemas.UNMATCHED_SALES, [_sale(1, "ABC", 10, 1005, "10.000")])
+    p = cost_basis.earliest_purchase(sales, frame(spark, schemas.MANUAL_PURCHASES, [_purchase(T(2023, 7, 11))]),
+                                     frame(spark, schemas.PERIOD_LOCKS, []))
+    rows = {r["row_kind"]: r for r in cost_basis.resolve_unmatched(p, exact_unit_price=True).collect()}
+    # 4 of 302 for 4 shares costs 302.00; 6 of 1005 for 10 shares sell for 603.00
+    assert rows["matched"]["cost"] == Decimal("302.00") and rows["matched"]["profit"] == Decimal("94.000")
+    assert rows["residual"]["proceeds"] == Decimal("603.00") and rows["residual"]["profit"] == Decimal("597.000")
