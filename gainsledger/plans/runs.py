@@ -24,11 +24,13 @@ def _t(spark: SparkSession, root: str) -> Tables:
 # --- cost recovery -------------------------------------------------------------------------------
 
 def paired_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Every unmatched sale with its search window and winning purchase."""
     t = _t(spark, root)
     return cost_basis.earliest_purchase(t.unmatched_sales, t.manual_purchases, t.period_locks)
 
 
 def purchase_window(spark: SparkSession, root: str) -> DataFrame:
+    """Adds the entry-time window in which a sale's purchase is searched."""
     t = _t(spark, root)
     return cost_basis.purchase_window(t.unmatched_sales, t.period_locks).select(
         "trans_id", "client_id", "sale_date", "locked", "window_start", "window_end"
@@ -36,50 +38,62 @@ def purchase_window(spark: SparkSession, root: str) -> DataFrame:
 
 
 def earliest_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """Each unmatched sale with the hand-entered purchase it is priced against."""
     return paired_sales(spark, root).select(
         "trans_id", "purchase_id", "purchase_date", "purchase_qty", "purchase_value"
     )
 
 
 def matched_portion(spark: SparkSession, root: str) -> DataFrame:
+    """The priced, matched part of each paired sale."""
     return cost_basis.matched_portion(paired_sales(spark, root))
 
 
 def residual_quantity(spark: SparkSession, root: str) -> DataFrame:
+    """Zero-cost row for the quantity a paired sale's purchase does not cover."""
     return cost_basis.residual_quantity(paired_sales(spark, root))
 
 
 def sales_without_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """Unpaired sales at zero cost with their stored profit."""
     return cost_basis.sales_without_purchase(paired_sales(spark, root))
 
 
 def classify_term(spark: SparkSession, root: str, max_short_days: int = LEDGER_MAX_SHORT_DAYS) -> DataFrame:
+    """Holding days and ST/LT label of each matched portion."""
     return cost_basis.classify_term(paired_sales(spark, root), max_short_days)
 
 
 def resolve_unmatched(spark: SparkSession, root: str, max_short_days: int = LEDGER_MAX_SHORT_DAYS) -> DataFrame:
+    """Every unmatched sale priced as one or two rows."""
     return cost_basis.resolve_unmatched(paired_sales(spark, root), max_short_days)
 
 
 def manual_purchase_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per sale month: sales fully, partly or not paired with a purchase."""
     return cost_basis.manual_purchase_coverage(paired_sales(spark, root))
 
 
 def unpaired_sales_aging(spark: SparkSession, root: str) -> DataFrame:
+    """Per client, unmatched sales still without a usable purchase."""
     return cost_basis.unpaired_sales_aging(paired_sales(spark, root), _t(spark, root).client_master)
 
 
 # --- ledger --------------------------------------------------------------------------------------
 
 def daily_gains(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Short- and long-term profit of matched lots per client and sale day."""
     return ledger.daily_gains(_t(spark, root).profit_lots, start, end)
 
 
 def same_day_setoff(spark: SparkSession, root: str) -> DataFrame:
+    """Nets a day's short-term loss against its long-term gain. Over the daily gains of every lot."""
     return ledger.same_day_setoff(daily_gains(spark, root))
 
 
 def add_unmatched_gains(spark: SparkSession, root: str) -> DataFrame:
+    """Daily gains after adding recovered profit from unmatched sales. Over the daily gains of every
+    lot and every priced unmatched sale."""
     resolved = resolve_unmatched(spark, root, LEDGER_MAX_SHORT_DAYS)
     return ledger.add_unmatched_gains(daily_gains(spark, root), resolved)
 
@@ -92,15 +106,20 @@ def carry_forward(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rate_card(spark: SparkSession, root: str) -> DataFrame:
+    """The four total withholding rates of each fiscal year."""
     return ledger.rate_card(_t(spark, root).tax_rates)
 
 
 def apply_rates(spark: SparkSession, root: str, fiscal_year: str = DEFAULT_FISCAL_YEAR) -> DataFrame:
+    """Recomputes each stored row's tax and rate per term from its adjusted gains. Fiscal year
+    2023-2024 unless given."""
     t = _t(spark, root)
     return ledger.apply_rates(t.daily_tax_summary, t.tax_rates, fiscal_year)
 
 
 def reverse_tax(spark: SparkSession, root: str, fiscal_year: str = DEFAULT_FISCAL_YEAR) -> DataFrame:
+    """Per stored row, the short-term tax after reversals, and the long-term tax. Fiscal year
+    2023-2024 unless given."""
     t = _t(spark, root)
     return ledger.reverse_tax(t.daily_tax_summary, t.tax_rates, fiscal_year)
 
@@ -127,6 +146,8 @@ def tax_ledger(spark: SparkSession, root: str, to_date=None, fiscal_year: str |
 
 
 def journal_entries(spark: SparkSession, root: str, day=None, single_posting: bool = False) -> DataFrame:
+    """Journal postings of posting day `day` from ledger rows; exact repeated ledger rows count
+    once. The day defaults to the stored ledger's last day."""
     t = _t(spark, root)
     stored = t.daily_tax_summary
     day = day or defaults.latest(stored, "sale_date")
@@ -140,52 +161,68 @@ def _trade_day(t: Tables, day):
 
 
 def selling_clients(spark: SparkSession, root: str, day=None) -> DataFrame:
+    """Distinct withheld clients with at least one sell trade on `day`. The day defaults to the
+    trade book's last day."""
     t = _t(spark, root)
     return clients.selling_clients(t.trade_book, t.client_master, _trade_day(t, day))
 
 
 def sold_securities(spark: SparkSession, root: str, day=None, client_id=None) -> DataFrame:
+    """Distinct client and security pairs sold by withheld clients on `day`. The day defaults to the
+    trade book's last day."""
     t = _t(spark, root)
     return clients.sold_securities(t.trade_book, t.client_master, _trade_day(t, day), client_id)
 
 
 def client_contacts(spark: SparkSession, root: str, client_id=None) -> DataFrame:
+    """Statement mailing details per client with a known branch."""
     t = _t(spark, root)
     return clients.client_contacts(t.client_master, t.branches, client_id)
 
 
 def statement_dispatch_list(spark: SparkSession, root: str, day=None) -> DataFrame:
+    """Selling withheld clients of `day` with the details to mail their statements. The day defaults
+    to the trade book's last day."""
     t = _t(spark, root)
     return clients.statement_dispatch_list(t.trade_book, t.client_master, t.branches, _trade_day(t, day))
 
 
 def unmatched_sales_notice(spark: SparkSession, root: str, day=None) -> DataFrame:
+    """A day's unmatched sales with branch, branch email and client code, for mailing to branches.
+    Sales of unknown clients or branches are left out. The day defaults to the last unmatched sale
+    day."""
     t = _t(spark, root)
     u = t.unmatched_sales
     return clients.unmatched_sales_notice(u, t.client_master, t.branches, day or defaults.latest(u, "sale_date"))
 
 
 def missing_postings(spark: SparkSession, root: str, day=None) -> DataFrame:
+    """Selling withheld clients of `day` with no stored ledger row for it. The day defaults to the
+    trade book's last day."""
     t = _t(spark, root)
     return clients.missing_postings(t.trade_book, t.client_master, t.daily_tax_summary, _trade_day(t, day))
 
 
 def client_master_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Clients whose master record lacks an email, PAN, birth date or branch."""
     t = _t(spark, root)
     return clients.client_master_quality(t.client_master, t.branches)
 
 
 def lot_trade_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Each matched lot with the product and series code of its sale's trades."""
     t = _t(spark, root)
     return trades.lot_trade_attributes(t.profit_lots, t.trade_book)
 
 
 def trade_lot_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Matched lots whose sale has no sell trade on its day."""
     t = _t(spark, root)
     return trades.trade_lot_reconciliation(t.profit_lots, t.trade_book)
 
 
 def daily_client_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per client and day, counts of lots, unmatched sales and sell trades."""
     t = _t(spark, root)
     return trades.daily_client_activity(t.profit_lots, t.unmatched_sales, t.trade_book)
 
@@ -193,6 +230,8 @@ def daily_client_activity(spark: SparkSession, root: str) -> DataFrame:
 # --- reports -----------------------------------------------------------------------------------------
 
 def daily_transactions_report(spark: SparkSession, root: str, day=None, client_id=None) -> DataFrame:
+    """A day's lots plus its raw unmatched sales per client, with client details and product. Manual
+    purchases are ignored; identical rows appear once. The day defaults to the last lot sale day."""
     t = _t(spark, root)
     lots = t.profit_lots
     day = day or defaults.latest(lots, "sale_date")
@@ -217,12 +256,17 @@ def transaction_detail_report(spark: SparkSession, root: str, start=None, end=No
 
 
 def quarterly_statement(spark: SparkSession, root: str, day=None, client_id=None) -> DataFrame:
+    """Three rows per client for the calendar quarter of `day`, one per month. The day defaults to
+    the stored ledger's last day."""
     t = _t(spark, root)
     stored = t.daily_tax_summary
     return reports.quarterly_statement(stored, day or defaults.latest(stored, "sale_date"), client_id)
 
 
 def returns_report(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Each client's last stored rows of each month in range, kept when a term's adjusted gain is
+    positive. The last day is picked before the gain test, so a month ending on a loss drops out.
+    The range defaults to the stored ledger's whole span."""
     t = _t(spark, root)
     stored = t.daily_tax_summary
     start = start or defaults.earliest(stored, "sale_date")
@@ -231,95 +275,126 @@ def returns_report(spark: SparkSession, root: str, start=None, end=None) -> Data
 
 
 def monthly_summary(spark: SparkSession, root: str, fiscal_year: str = DEFAULT_FISCAL_YEAR) -> DataFrame:
+    """Monthly roll-up per client with each term's tax split into base, surcharge and cess. The band
+    is that of the month's summed set-off gain. Rows without a sale date belong to no month and are
+    left out. Fiscal year 2023-2024 unless given."""
     t = _t(spark, root)
     return reports.monthly_summary(t.daily_tax_summary, t.tax_rates, fiscal_year)
 
 
 def lot_row_tax(spark: SparkSession, root: str, fiscal_year: str = DEFAULT_FISCAL_YEAR) -> DataFrame:
+    """Per matched lot, the detail report's rate and unrounded tax. Fiscal year 2023-2024 unless
+    given."""
     t = _t(spark, root)
     return reports.lot_row_tax(t.profit_lots, t.tax_rates, fiscal_year)
 
 
 def top_withholding_clients(spark: SparkSession, root: str, k: int = 10, start=None, end=None) -> DataFrame:
+    """The k clients with the most net tax withheld over a date range. k is 10 and the range every
+    day unless given."""
     return reports.top_withholding_clients(_t(spark, root).daily_tax_summary, k, start, end)
 
 
 def quarterly_withholding_certificate(spark: SparkSession, root: str) -> DataFrame:
+    """Per client and calendar quarter, what a withholding certificate states: the client's PAN and
+    name, the quarter's set-off gains per term and the tax withheld per term and in total. Exact
+    repeated ledger rows count once; quarters where the net tax withheld is zero issue no
+    certificate."""
     t = _t(spark, root)
     return reports.quarterly_withholding_certificate(t.daily_tax_summary, t.client_master)
 
 
 def branch_withholding_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per branch and month, the tax withheld from the branch's clients, the refunds among it and
+    the number of clients taxed, for branch statements and reconciliation. The branch is the
+    client's location, trimmed and upper-cased (null when the client is unknown). Exact repeated
+    ledger rows count once; a row's net tax is st_tax + lt_tax, a null term counting 0."""
     t = _t(spark, root)
     return reports.branch_withholding_summary(t.daily_tax_summary, t.client_master)
 
 
 def quarter_end_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Each client's closing balances on its last ledger day of each quarter."""
     return reports.quarter_end_balances(_t(spark, root).daily_tax_summary)
 
 
 def upper_band_days(spark: SparkSession, root: str) -> DataFrame:
+    """Stored days whose adjusted gain in either term takes the higher band."""
     return reports.upper_band_days(_t(spark, root).daily_tax_summary)
 
 
 # --- audits ------------------------------------------------------------------------------------------
 
 def client_quarter_gains(spark: SparkSession, root: str) -> DataFrame:
+    """Per client and quarter: lot profit by term, lot count and sale days."""
     return audits.client_quarter_gains(_t(spark, root).profit_lots)
 
 
 def lot_profit_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Lots whose stored profit differs from proceeds less cost and expenses."""
     return audits.lot_profit_audit(_t(spark, root).profit_lots)
 
 
 def expense_component_check(spark: SparkSession, root: str) -> DataFrame:
+    """Lots whose buy or sell expense differs from the sum of its charges."""
     return audits.expense_component_check(_t(spark, root).profit_lots)
 
 
 def security_isin_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Securities recorded with more than one ISIN across the four tables."""
     t = _t(spark, root)
     return audits.security_isin_conflicts(t.profit_lots, t.unmatched_sales, t.manual_purchases, t.trade_book)
 
 
 def holding_period_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Count and profit of lots by term and holding-period band."""
     return audits.holding_period_profile(_t(spark, root).profit_lots)
 
 
 def inactive_lots_in_gains(spark: SparkSession, root: str) -> DataFrame:
+    """Client-days whose gains include lots flagged inactive."""
     return audits.inactive_lots_in_gains(_t(spark, root).profit_lots)
 
 
 def repeated_unmatched_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """Unmatched sales whose content was loaded more than once."""
     return audits.repeated_unmatched_uploads(_t(spark, root).unmatched_sales)
 
 
 def ledger_duplicate_days(spark: SparkSession, root: str) -> DataFrame:
+    """Client-days stored more than once, with whether the copies agree."""
     return audits.ledger_duplicate_days(_t(spark, root).daily_tax_summary)
 
 
 def ledger_continuity_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Stored days whose opening differs from the previous day's closing in the same month."""
     return audits.ledger_continuity_breaks(_t(spark, root).daily_tax_summary)
 
 
 def journal_ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Client-days where posted journal amounts differ from the ledger's tax."""
     t = _t(spark, root)
     return audits.journal_ledger_reconciliation(t.journal_book, t.daily_tax_summary)
 
 
 def repeated_journal_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Journal postings recorded more than once for the same client, day, amount and description."""
     return audits.repeated_journal_postings(_t(spark, root).journal_book)
 
 
 def journal_refunds_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, the count and total of refund postings."""
     return audits.journal_refunds_by_month(_t(spark, root).journal_book)
 
 
 def unmatched_only_days(spark: SparkSession, root: str) -> DataFrame:
+    """Client-days with unmatched sales but no matched lot."""
     t = _t(spark, root)
     return audits.unmatched_only_days(t.profit_lots, t.unmatched_sales)
 
 
 def branch_unmatched_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per branch and sale day: count, value and clients of unmatched sales."""
     t = _t(spark, root)
     return audits.branch_unmatched_summary(t.unmatched_sales, t.client_master)
 
@@ -343,26 +418,34 @@ def replay_scope(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
 # --- approximate dashboards ------------------------------------------------------------------------
 
 def approx_daily_sellers(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct selling clients per trade day (HLL sketches)."""
     return approx.approx_daily_sellers(_t(spark, root).trade_book)
 
 
 def approx_holding_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile holding days per term."""
     return approx.approx_holding_quantiles(_t(spark, root).profit_lots)
 
 
 def approx_top_sold_securities(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The k securities with the largest sold quantity."""
     return approx.approx_top_sold_securities(_t(spark, root).trade_book, k)
 
 
 # --- intake and upkeep, as lazily computed new contents -----------------------------------------------
 
 def lots_intake(spark: SparkSession, root: str) -> DataFrame:
+    """Matched lots with canonical terms and normalised securities. The checked rows only;
+    jobs.lots_intake also stores them."""
     return intake.lots_intake(_t(spark, root).profit_lots).select(
         "trans_id", "client_id", "term", "sale_date", "security", "profit", "reject_reason"
     )
 
 
 def unmatched_intake(spark: SparkSession, root: str) -> DataFrame:
+    """Unmatched sales with normalised securities; rows without client or sale date are rejected.
+    Sales with a non-positive value or quantity are accepted and later priced as unpaired. The
+    checked rows only; jobs.unmatched_intake also stores them."""
     return intake.unmatched_intake(_t(spark, root).unmatched_sales).select(
         "trans_id", "client_id", "sale_date", "security", "qty", "sell_value", "profit", "other_charges",
         "reject_reason",
@@ -370,6 +453,8 @@ def unmatched_intake(spark: SparkSession, root: str) -> DataFrame:
 
 
 def manual_purchase_intake(spark: SparkSession, root: str) -> DataFrame:
+    """Hand-entered purchases with the client id read as a number and a reject reason (see
+    `manual_reject_reason`). The checked rows only; jobs.manual_purchase_intake also stores them."""
     return intake.manual_purchase_intake(_t(spark, root).manual_purchases).select(
         "trans_id", "client_id", "entered_at", "purchase_date", "security", "isin", "qty", "value", "buy_expense",
         "reject_reason",
@@ -377,6 +462,9 @@ def manual_purchase_intake(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trade_book_intake(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct trades with normalised side, security and product and their calendar day. Rejected:
+    no client, or a side other than S or B. The checked rows only; jobs.trade_book_intake also
+    stores them."""
     return intake.trade_book_intake(_t(spark, root).trade_book).select(
         "trade_no", "client_id", "trade_day", "security", "side", "qty", "rate", "product", "series_code",
         "reject_reason",
