@@ -164,7 +164,8 @@ def lot_row_tax(lots: DataFrame, rates: DataFrame, fiscal_year: str = DEFAULT_FI
 
 
 def top_withholding_clients(ledger: DataFrame, k: int = 10, start=None, end=None) -> DataFrame:
-    """The k clients with the most net tax withheld over a date range.
+    """The k clients with the most net tax withheld over a date range; rows
+    without a client id belong to no client and are left out.
 
     The top k are taken with a per-partition top-k and a merge; only those k
     rows are numbered.
@@ -174,7 +175,7 @@ def top_withholding_clients(ledger: DataFrame, k: int = 10, start=None, end=None
         rows = rows.filter(F.col("sale_date") >= dates.as_date(start))
     if end is not None:
         rows = rows.filter(F.col("sale_date") <= dates.as_date(end))
-    net = rows.distinct().groupBy("client_id").agg(
+    net = rows.filter(F.col("client_id").isNotNull()).distinct().groupBy("client_id").agg(
         money.money(F.sum(F.coalesce("st_tax", F.lit(0)) + F.coalesce("lt_tax", F.lit(0)))).alias("net_tax")
     )
     top = net.orderBy(F.desc("net_tax"), F.asc_nulls_first("client_id")).limit(k)
@@ -470,7 +471,7 @@ FROM (
 
 TOP_WITHHOLDING_CLIENTS_SQL = """
 WITH n AS (SELECT client_id, CAST(sum(coalesce(st_tax, 0) + coalesce(lt_tax, 0)) AS DECIMAL(18,2)) AS net_tax
-           FROM (SELECT DISTINCT * FROM daily_tax_summary) GROUP BY 1)
+           FROM (SELECT DISTINCT * FROM daily_tax_summary WHERE client_id IS NOT NULL) GROUP BY 1)
 SELECT CAST(row_number() OVER (ORDER BY net_tax DESC, client_id ASC NULLS FIRST) AS INTEGER) AS position,
        client_id, net_tax
 FROM n ORDER BY position LIMIT 10
