@@ -158,22 +158,29 @@ def streaming_ledger_updates(spark: SparkSession, root: str, store_base: str | N
     def recompute(batch: DataFrame, batch_id: int) -> None:
         ensure_checkpoint_dir(spark)
         keys = batch.distinct().checkpoint()
-        bounds = keys.agg(F.min("quarter_start").alias("a"), F.max("quarter_start").alias("b")).first()
-        if bounds["a"] is None:
+        # The quarters touched are bounded by the calendar; their date ranges
+        # reach the Parquet scans, so a batch of late rows for one old quarter
+        # reads that quarter only.
+        quarters = sorted(r[0] for r in keys.select("quarter_start").distinct().collect())
+        if not quarters:
             return
-        first, last_q = bounds["a"], bounds["b"]
-        last = dates.quarter_end(F.lit(last_q))
-        last_day = spark.range(1).select(last.alias("d")).first()["d"]
-        lt = t.profit_lots
-        lots = lt.join(keys, (lt["client_id"] == keys["client_id"])
-                       & (dates.quarter_start(lt["sale_date"]) == keys["quarter_start"]), "left_semi")
-        u = t.unmatched_sales
-        sales = u.join(keys, (u["client_id"] == keys["client_id"])
-                       & (dates.quarter_start(u["sale_date"]) == keys["quarter_start"]), "left_semi")
-        rows = ledger.tax_ledger(lots, sales, t.manual_purchases, t.period_locks, t.tax_rates, last_day,
-                                 fiscal_year, start=first)
+        months = sorted({m for q in quarters for m in _quarter_months(str(q))})
+
+        def in_quarters(c):
+            cond = F.lit(False)
+            for q in quarters:
+                cond = cond | c.between(F.lit(str(q)).cast("date"), dates.quarter_end(F.lit(str(q)).cast("date")))
+            return cond
+
+        def touched_rows(df: DataFrame) -> DataFrame:
+            d = df.filter(in_quarters(F.col("sale_date")))
+            return d.join(keys, (d["client_id"] == keys["client_id"])
+                          & (dates.quarter_start(d["sale_date"]) == keys["quarter_start"]), "left_semi")
+
+        last_day = spark.range(1).select(dates.quarter_end(F.lit(str(quarters[-1])).cast("date")).alias("d")).first()["d"]
+        rows = ledger.tax_ledger(touched_rows(t.profit_lots), touched_rows(t.unmatched_sales), t.manual_purchases,
+                                 t.period_locks, t.tax_rates, last_day, fiscal_year, start=quarters[0])
         fresh = _as_stored_ledger(rows)
-        months = sorted({m for q in _months_of(keys, "quarter_start") for m in _quarter_months(q)})
         old = store.read(LEDGER, months)
         kept = old.withColumn("quarter_start", dates.quarter_start("sale_date")).join(
             keys, ["client_id", "quarter_start"], "left_anti").drop("quarter_start")
