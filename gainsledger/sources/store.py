@@ -196,7 +196,10 @@ class TableStore:
                 rows = ch.rows.withColumn(PART, F.date_format(F.col(ch.month_column), fmt))
                 if ch.months is not None:
                     rows = rows.filter(F.col(PART).isin(*ch.months))
-                rows = rows.repartitionByRange(F.col(PART), *[F.col(c) for c in ch.spread])
+                order = [F.col(PART), *[F.col(c) for c in ch.spread]]
+                # Sorted within each file by the spread columns, so Parquet
+                # row-group statistics let a reader skip to one client.
+                rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
                 rows.write.mode("errorifexists").partitionBy(PART).parquet(root)
                 for d in self._list_dirs(root):
                     part = os.path.basename(d).split("=", 1)[1]
