@@ -80,3 +80,37 @@ def test_replayed_batch_is_not_added_twice(spark, sf, scratch):
     if os.path.exists(crc):
         os.remove(crc)
     assert rows(feeds.streaming_daily_gains(spark, sf, store_base=scratch)) == first
+
+
+def _split_feed(spark, sf, scratch, table, id_column):
+    # A feed folder that first holds half of a table and later receives the rest.
+    feed = os.path.join(scratch, "feed")
+    for name in ("client_master", "branches"):
+        getattr(Tables(spark, sf), name).write.parquet(table_path(feed, name))
+    rows_ = getattr(Tables(spark, sf), table)
+    early, late = rows_.filter(F.col(id_column) % 2 == 0), rows_.filter(F.col(id_column) % 2 == 1)
+    early.write.parquet(table_path(feed, table))
+    return feed, late
+
+
+def test_notices_after_a_late_file_cover_every_sale_once(spark, sf, scratch):
+    feed, late = _split_feed(spark, sf, scratch, "unmatched_sales", "trans_id")
+    base = os.path.join(scratch, "job")
+    feeds.streaming_unmatched_notices(spark, feed, store_base=base)
+    late.write.mode("append").parquet(table_path(feed, "unmatched_sales"))
+    out = feeds.streaming_unmatched_notices(spark, feed, store_base=base)
+    t = Tables(spark, sf)
+    want = clients.route_to_branch(t.unmatched_sales, t.client_master, t.branches).select(
+        "trans_id", "client_id", "sale_date", "security", "location", "branch_email", "client_code")
+    assert rows(out) == rows(want)
+
+
+def test_sellers_after_a_late_file_add_only_missing_rows(spark, sf, scratch):
+    feed, late = _split_feed(spark, sf, scratch, "trade_book", "trade_no")
+    base = os.path.join(scratch, "job")
+    feeds.streaming_selling_clients(spark, feed, store_base=base)
+    late.write.mode("append").parquet(table_path(feed, "trade_book"))
+    out = feeds.streaming_selling_clients(spark, feed, store_base=base)
+    whole = feeds.streaming_selling_clients(spark, sf, store_base=os.path.join(scratch, "whole"))
+    assert rows(out) == rows(whole)
+    assert out.count() == out.distinct().count()
