@@ -238,6 +238,8 @@ def carry_forward(setoff: DataFrame) -> DataFrame:
     return folded.select("client_id", F.inline("rows"))
 
 
+# The rate master's term and band labels, trimmed and upper-cased: the lower
+# band holds gains up to 50,00,000 (5,000,000) on the day, the upper band more.
 RATE_KEYS = {
     "st_low": ("SHORT TERM", "<= 50,00,000"),
     "st_high": ("SHORT TERM", "> 50,00,000"),
