@@ -189,6 +189,31 @@ def journal_ledger_reconciliation(journal: DataFrame, ledger: DataFrame) -> Data
     )
 
 
+def ledger_drift(stored: DataFrame, computed: DataFrame) -> DataFrame:
+    """Client-days where the stored ledger no longer agrees with a fresh
+    computation of the ledger from today's inputs.
+
+    Each distinct stored version of a client-day is compared with the
+    computed row on st_tax, lt_tax, adjusted_st and adjusted_lt (nulls equal
+    to nulls). status is 'differs', 'not_computed' (stored but no computed
+    row: the day lost its lots, or the row has no client or date) or
+    'not_stored' (computed but never posted).
+    """
+    vals = ["st_tax", "lt_tax", "adjusted_st", "adjusted_lt"]
+    s = stored.distinct().select("client_id", "sale_date", *[F.col(v).cast(MONEY).alias(f"stored_{v}") for v in vals],
+                                 F.lit(True).alias("_s"))
+    c = computed.select("client_id", "sale_date", *[F.col(v).cast(MONEY).alias(f"computed_{v}") for v in vals],
+                        F.lit(True).alias("_c"))
+    j = s.join(c, ["client_id", "sale_date"], "full")
+    same = F.lit(True)
+    for v in vals:
+        same = same & F.col(f"stored_{v}").eqNullSafe(F.col(f"computed_{v}"))
+    status = (F.when(F.col("_c").isNull(), F.lit("not_computed")).when(F.col("_s").isNull(), F.lit("not_stored"))
+              .when(~same, F.lit("differs")))
+    return j.withColumn("status", status).filter(F.col("status").isNotNull()).select(
+        "client_id", "sale_date", *[f"stored_{v}" for v in vals], *[f"computed_{v}" for v in vals], "status")
+
+
 def repeated_journal_postings(journal: DataFrame) -> DataFrame:
     """Journal postings recorded more than once for the same client, day,
     amount and description."""
@@ -429,3 +454,26 @@ m AS (
 SELECT client_id, q AS quarter_start, list_sort(list(DISTINCT src)) AS sources
 FROM m WHERE client_id IS NOT NULL AND q IS NOT NULL GROUP BY 1, 2
 """
+
+
+def _ledger_drift_sql() -> str:
+    from gainsledger.operators.ledger import TAX_LEDGER_SQL
+
+    vals = ["st_tax", "lt_tax", "adjusted_st", "adjusted_lt"]
+    sv = ", ".join(f"CAST({v} AS DECIMAL(18,2)) AS stored_{v}" for v in vals)
+    cv = ", ".join(f"CAST({v} AS DECIMAL(18,2)) AS computed_{v}" for v in vals)
+    same = " AND ".join(f"s.stored_{v} IS NOT DISTINCT FROM c.computed_{v}" for v in vals)
+    return f"""
+WITH s AS (SELECT client_id, sale_date, {sv}, true AS _s FROM (SELECT DISTINCT * FROM daily_tax_summary)),
+c AS (SELECT client_id, sale_date, {cv}, true AS _c FROM ({TAX_LEDGER_SQL})),
+j AS (
+  SELECT coalesce(s.client_id, c.client_id) AS client_id, coalesce(s.sale_date, c.sale_date) AS sale_date,
+         {", ".join(f"s.stored_{v}" for v in vals)}, {", ".join(f"c.computed_{v}" for v in vals)},
+         CASE WHEN c._c IS NULL THEN 'not_computed' WHEN s._s IS NULL THEN 'not_stored'
+              WHEN NOT ({same}) THEN 'differs' END AS status
+  FROM s FULL OUTER JOIN c ON s.client_id = c.client_id AND s.sale_date = c.sale_date)
+SELECT * FROM j WHERE status IS NOT NULL
+"""
+
+
+LEDGER_DRIFT_SQL = _ledger_drift_sql()

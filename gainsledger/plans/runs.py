@@ -377,6 +377,13 @@ def journal_ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return audits.journal_ledger_reconciliation(t.journal_book, t.daily_tax_summary)
 
 
+def ledger_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Client-days where the stored ledger differs from the ledger recomputed
+    from today's inputs over the whole span, each day at its own fiscal
+    year's rates."""
+    return audits.ledger_drift(_t(spark, root).daily_tax_summary, tax_ledger(spark, root))
+
+
 def repeated_journal_postings(spark: SparkSession, root: str) -> DataFrame:
     """Journal postings recorded more than once for the same client, day, amount and description."""
     return audits.repeated_journal_postings(_t(spark, root).journal_book)
