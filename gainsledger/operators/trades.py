@@ -64,7 +64,8 @@ def trade_lot_reconciliation(lots: DataFrame, trades: DataFrame) -> DataFrame:
     l = lots.filter(F.col("client_id").isNotNull() & F.col("sale_date").isNotNull()).select(
         "trans_id", "client_id", "sale_date", "security", codes.code("security").alias("_security")
     )
-    return l.join(sell_trade_days(trades), ["client_id", "_security", "sale_date"], "left_anti").drop("_security")
+    missing = l.join(sell_trade_days(trades), ["client_id", "_security", "sale_date"], "left_anti")
+    return missing.select("trans_id", "client_id", "sale_date", "security")
 
 
 def daily_client_activity(lots: DataFrame, unmatched: DataFrame, trades: DataFrame) -> DataFrame:
