@@ -68,10 +68,11 @@ class Tables:
         raise AttributeError(name)
 
 
-def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """Reads one withholding table as a stream of its files, with its declared
     columns. New files dropped into the table's folder arrive as new
-    micro-batches; each file is read once, tracked by the query's checkpoint.
+    micro-batches of up to `files_per_batch` files; each file is read once,
+    tracked by the query's checkpoint.
     A table stored as a single file is streamed from its parent folder with a
     file-name filter."""
     declared = SCHEMAS[name]
