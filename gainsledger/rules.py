@@ -38,5 +38,3 @@ class Rules:
     respect_locks: bool = False
     exact_unit_price: bool = False
 
-
-LEDGER_RULES = Rules()
