@@ -121,13 +121,23 @@ def _post_journal(store: TableStore, postings: DataFrame, months: list[str]) ->
 def _day_ledger(spark: SparkSession, t: Tables, day, fiscal_year: str, client_id=None,
                 unmatched: DataFrame | None = None, manual: DataFrame | None = None) -> DataFrame:
     """The computed ledger rows of `day`, written to the checkpoint folder so
-    the ledger and the journal postings reuse them without recomputing."""
+    the ledger and the journal postings reuse them without recomputing.
+
+    A day's ledger row exists only for a client with a lot that day, and
+    depends only on that client's quarter, so the quarter is replayed for
+    those clients alone: the lots and sales are semi-joined to the day's
+    clients before anything is aggregated.
+    """
     _checked_rates(t, fiscal_year)
+    lots = t.profit_lots
+    sales = unmatched if unmatched is not None else t.unmatched_sales
+    d = dates.as_date(day)
+    day_clients = lots.filter((F.col("sale_date") == d) & F.col("client_id").isNotNull()).select("client_id").distinct()
     rows = ledger.tax_ledger(
-        t.profit_lots, unmatched if unmatched is not None else t.unmatched_sales,
+        lots.join(day_clients, "client_id", "left_semi"), sales.join(day_clients, "client_id", "left_semi"),
         manual if manual is not None else t.manual_purchases, t.period_locks, t.tax_rates,
         day, fiscal_year, client_id,
-    ).filter(F.col("sale_date") == dates.as_date(day))
+    ).filter(F.col("sale_date") == d)
     ensure_checkpoint_dir(spark)
     return _as_stored_ledger(rows).checkpoint()
 
