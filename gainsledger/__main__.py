@@ -54,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown query {args.query}; see `python -m gainsledger list`")
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"gainsledger {args.query}").getOrCreate()
+    spark = SparkSession.builder.appName(f"gainsledger {args.query}").config("spark.ui.enabled", "false").getOrCreate()
     params = {k: int(v) if v.lstrip("-").isdigit() else v for k, v in (p.split("=", 1) for p in args.param)}
     df = queries[args.query](spark, args.folder, **params)
     if args.out:

@@ -19,6 +19,7 @@ def frame(spark, schema, rows):
     return spark.createDataFrame([{n: r.get(n) for n in names} for r in rows], schema)
 
 
+# A client made up for the test.
 CLIENTS = [{"client_id": 5, "name": "A", "client_type": "NROCM", "location": "BR01  ", "trade_code": "T5 "}]
 
 
