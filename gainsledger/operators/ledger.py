@@ -298,7 +298,8 @@ def with_rates(df: DataFrame, rates: DataFrame, fiscal_year: str | None = DEFAUL
     own `date_column`, and a year whose rate keys repeat is rejected whole:
     its four rates are null, so no tax is computed from it. The card holds one
     row per fiscal year, a size bounded by the calendar rather than the data,
-    so it is broadcast; a year without rates leaves them null.
+    so it is broadcast; a year without rates leaves them null. With a given
+    year the card is one row, joined to every row as a broadcast scalar.
     """
     card = rate_card(rates)
     if fiscal_year is None:

@@ -168,7 +168,7 @@ def top_withholding_clients(ledger: DataFrame, k: int = 10, start=None, end=None
     without a client id belong to no client and are left out.
 
     The top k are taken with a per-partition top-k and a merge; only those k
-    rows are numbered.
+    rows are gathered and numbered.
     """
     rows = ledger
     if start is not None:
@@ -179,8 +179,12 @@ def top_withholding_clients(ledger: DataFrame, k: int = 10, start=None, end=None
         money.money(F.sum(F.coalesce("st_tax", F.lit(0)) + F.coalesce("lt_tax", F.lit(0)))).alias("net_tax")
     )
     top = net.orderBy(F.desc("net_tax"), F.asc_nulls_first("client_id")).limit(k)
-    w = Window.orderBy(F.desc("net_tax"), F.asc_nulls_first("client_id"))
-    return top.select(F.row_number().over(w).alias("position"), "client_id", "net_tax")
+    # The k rows are numbered inside one array: a bounded set, ranked without
+    # a window over the whole result.
+    entries = F.struct((-F.col("net_tax")).alias("o"), F.col("client_id").alias("c"), F.col("net_tax").alias("n"))
+    ranked = top.agg(F.array_sort(F.collect_list(entries)).alias("a")).select(F.posexplode("a"))
+    return ranked.select((F.col("pos") + 1).cast("int").alias("position"), F.col("col.c").alias("client_id"),
+                         F.col("col.n").alias("net_tax"))
 
 
 def quarterly_withholding_certificate(ledger: DataFrame, clients: DataFrame) -> DataFrame:

@@ -54,3 +54,16 @@ def test_scans_read_only_needed_columns(spark, sf):
     plan = _plan(runs.daily_gains(spark, sf))
     schema = plan.split("ReadSchema:")[1].split("\n")[0]
     assert "description" not in schema and "euser" not in schema
+
+
+def test_no_query_gathers_its_rows_in_one_task(spark, sf):
+    import inspect
+
+    for name, fn in inspect.getmembers(runs, inspect.isfunction):
+        if fn.__module__ != runs.__name__ or name.startswith("_"):
+            continue
+        plan = _plan(fn(spark, sf))
+        assert "CartesianProduct" not in plan and "PythonUDF" not in plan, name
+        # Only the new lock id, a maximum over the small lock table, is global.
+        if name != "set_period_lock":
+            assert "SinglePartition" not in plan, name
