@@ -115,3 +115,21 @@ def test_post_day_replaces_by_client_and_day(spark, sf, scratch):
     assert sorted(map(tuple, out.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
     again = jobs.post_day_ledger(spark, sf, day=day, store_base=scratch)
     assert again.count() == out.count()
+
+
+def test_lock_run_locks_matched_rows_and_leaves_the_rest(spark, sf, scratch):
+    from gainsledger.functions import codes
+    from gainsledger.sources.tables import Tables
+
+    journal_in = Tables(spark, sf).journal_book
+    day = journal_in.select(F.max("trans_sale_date")).first()[0].date()
+    requests = journal_in.filter(F.to_date("trans_sale_date") == day).select(
+        codes.id_from_text("client").alias("client_id"), F.lit(day).alias("day")).distinct()
+    status = jobs.journal_lock_run(spark, sf, requests, store_base=scratch)
+    assert status.filter(F.col("status") == 1).count() == requests.count()
+    after = TableStore(spark, scratch).read("journal_book")
+    joined = journal_in.alias("a").join(after.alias("b"), "trans_id")
+    assert joined.count() == journal_in.count()
+    on_day = F.to_date(F.col("a.trans_sale_date")) == day
+    assert joined.filter(on_day & ~F.col("b.lock").eqNullSafe(F.lit(1))).count() == 0
+    assert joined.filter(~on_day & ~F.col("a.lock").eqNullSafe(F.col("b.lock"))).count() == 0
