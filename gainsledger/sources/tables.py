@@ -88,3 +88,14 @@ def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int
     else:
         df = reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in declared.fields])
+
+
+def register_views(spark: SparkSession, root: str, prefix: str = "") -> list[str]:
+    """Registers every withholding table under `root` as a temporary view
+    named `<prefix><table>`, with its declared columns, so analysts can query
+    them with `spark.sql`. Returns the view names."""
+    names = []
+    for name in SCHEMAS:
+        read_table(spark, root, name).createOrReplaceTempView(prefix + name)
+        names.append(prefix + name)
+    return names

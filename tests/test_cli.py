@@ -1,4 +1,5 @@
-"""The command line lists every query and runs one."""
+"""The command line lists every query and runs one; the tables can be
+queried with SQL."""
 
 from __future__ import annotations
 
@@ -18,3 +19,12 @@ def test_list_and_run(spark, sf, capsys, tmp_path):
     out = tmp_path / "rates"
     assert main(["run", "rate_card", sf, "--out", str(out)]) == 0
     assert spark.read.parquet(str(out)).count() > 0
+
+
+def test_tables_as_sql_views(spark, sf):
+    from gainsledger.sources.tables import register_views
+
+    views = register_views(spark, sf, prefix="t_")
+    assert "t_profit_lots" in views
+    n = spark.sql("SELECT count(*) FROM t_profit_lots WHERE sale_date IS NOT NULL").first()[0]
+    assert n > 0
