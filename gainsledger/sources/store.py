@@ -43,6 +43,13 @@ PART = "_part"
 NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 WHOLE = "*"
 
+# Write tasks are sized from the optimizer's estimate of the rows' size, so a
+# large table is split into many tasks and files whatever the session's
+# shuffle partition count; files are also capped in rows.
+TARGET_TASK_BYTES = 256 * 1024 * 1024
+MAX_WRITE_TASKS = 100_000
+MAX_RECORDS_PER_FILE = 5_000_000
+
 
 def new_version() -> str:
     """A version id that sorts by creation time and never repeats."""
@@ -108,6 +115,17 @@ class TableStore:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
+    def _write_tasks(self, df: DataFrame) -> int:
+        """The number of write tasks: the session's shuffle partition count,
+        or more when the optimizer estimates more than TARGET_TASK_BYTES per
+        task."""
+        base = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        try:
+            size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+        except Exception:
+            size = 0
+        return max(base, min(MAX_WRITE_TASKS, -(-size // TARGET_TASK_BYTES)))
+
     def _list_dirs(self, path: str) -> list[str]:
         fs, p = self._fs(path)
         if not fs.exists(p):
@@ -189,7 +207,7 @@ class TableStore:
                     for m in ch.months:
                         entries.pop(f"{name}|{m}", None)
                 if ch.month_column is None:
-                    ch.rows.write.mode("errorifexists").parquet(root)
+                    ch.rows.write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(root)
                     entries[f"{name}|{WHOLE}"] = root
                     continue
                 fmt = "yyyy-MM-dd" if ch.grain == "day" else "yyyy-MM"
@@ -199,8 +217,9 @@ class TableStore:
                 order = [F.col(PART), *[F.col(c) for c in ch.spread]]
                 # Sorted within each file by the spread columns, so Parquet
                 # row-group statistics let a reader skip to one client.
-                rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-                rows.write.mode("errorifexists").partitionBy(PART).parquet(root)
+                rows = rows.repartitionByRange(self._write_tasks(rows), *order).sortWithinPartitions(*order)
+                rows.write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(
+                    PART).parquet(root)
                 for d in self._list_dirs(root):
                     part = os.path.basename(d).split("=", 1)[1]
                     entries[f"{name}|{part}"] = d
