@@ -167,12 +167,17 @@ class TableStore:
         return self._manifest()[1]
 
     def has(self, name: str) -> bool:
-        return name in self.current()
+        """Whether the table was ever published here, even if it is now empty."""
+        return name in self.current() or f"table:{name}" in self.marks()
 
     def read(self, name: str, months: list[str] | None = None, schema: T.StructType | None = None) -> DataFrame | None:
-        """The current rows of a table, or of some of its months only."""
+        """The current rows of a table, or of some of its months only. A table
+        never published is None; a published table with no rows left is
+        empty when `schema` is given."""
         parts = self.current().get(name)
         if parts is None:
+            if schema is not None and self.has(name):
+                return self.spark.createDataFrame([], schema)
             return None
         folders = sorted(f for p, f in parts.items() if months is None or p in months or p == WHOLE)
         if not folders:
@@ -201,6 +206,7 @@ class TableStore:
             for name, ch in changes.items():
                 root = f"{self.base}/{name}/v={version}"
                 new_marks.update(ch.marks)
+                new_marks[f"table:{name}"] = "published"
                 if ch.months is None:
                     entries = {k: v for k, v in entries.items() if not k.startswith(name + "|")}
                 else:

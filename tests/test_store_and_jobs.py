@@ -145,3 +145,17 @@ def test_write_tasks_grow_with_the_estimated_size(spark, sf, scratch, monkeypatc
     assert store._write_tasks(lots) == base
     monkeypatch.setattr(store_module, "TARGET_TASK_BYTES", 10_000)
     assert store._write_tasks(lots) > base
+
+
+def test_an_emptied_table_stays_empty(spark, scratch):
+    from pyspark.sql import types as T
+
+    store = TableStore(spark, scratch)
+    rows = spark.createDataFrame([(1, dt.date(2023, 1, 5))], "id int, d date")
+    store.publish({"t": Change(rows, "d")})
+    store.publish({"t": Change(rows.limit(0), "d", ["2023-01"])})
+    schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("d", T.DateType())])
+    again = TableStore(spark, scratch)
+    assert again.has("t") and again.read("t", schema=schema).count() == 0
+    again.seed("t", rows, "d")
+    assert again.read("t", schema=schema).count() == 0
