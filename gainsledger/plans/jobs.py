@@ -163,7 +163,7 @@ def daily_withholding_run(spark: SparkSession, root: str, day=None, fiscal_year:
         if store.publish({LEDGER: ledger_change, JOURNAL: _post_journal(store, postings, months)},
                          marks={mark: "done"}) != 1:
             raise RuntimeError(f"posting {day} failed; the stored tables are unchanged") from store.last_error
-    return store.read(LEDGER, [month_key(day)]).filter(F.col("sale_date") == dates.as_date(day))
+    return store.read(LEDGER, [month_key(day)], schemas.STORED_LEDGER).filter(F.col("sale_date") == dates.as_date(day))
 
 
 def post_day_ledger(spark: SparkSession, root: str, day=None, fiscal_year: str | None = None,
@@ -181,7 +181,7 @@ def post_day_ledger(spark: SparkSession, root: str, day=None, fiscal_year: str |
     change = upsert(store, LEDGER, rows, ["client_id", "sale_date"], col, [month_key(day)], spread)
     if store.publish({LEDGER: change}) != 1:
         raise RuntimeError(f"posting {day} failed; the stored ledger is unchanged") from store.last_error
-    return store.read(LEDGER)
+    return store.read(LEDGER, schema=schemas.STORED_LEDGER)
 
 
 def quarters(first: dt.date, last: dt.date) -> list[dt.date]:
@@ -301,7 +301,7 @@ def recompute_after_manual_entry(spark: SparkSession, root: str, client_id=None,
     store = _store(spark, "recompute_after_manual_entry", store_base)
     _seed(store, t, LEDGER, JOURNAL, UNMATCHED, MANUAL)
     changes: dict[str, Change] = {}
-    manual = store.read(MANUAL)
+    manual = store.read(MANUAL, schema=schemas.MANUAL_PURCHASES)
     if new_purchases is not None:
         # New entries are stamped, then checked: a purchase that cannot price
         # a sale goes to quarantine with its reason instead of the table.
@@ -322,7 +322,7 @@ def recompute_after_manual_entry(spark: SparkSession, root: str, client_id=None,
         return F.lit(True) if client_id is None else c == F.lit(client_id)
 
     end_months, span_months = [month_key(end)], month_keys(start, end)
-    stored_u = store.read(UNMATCHED)
+    stored_u = store.read(UNMATCHED, schema=schemas.UNMATCHED_SALES)
     in_range = F.coalesce(scope(F.col("client_id")) & F.col("sale_date").between(s, e), F.lit(False))
     reloaded = stored_u.filter(~in_range).unionByName(feed.filter(in_range))
     col, spread = LAYOUT[UNMATCHED]
@@ -347,7 +347,8 @@ def recompute_after_manual_entry(spark: SparkSession, root: str, client_id=None,
     changes[JOURNAL] = Change(j_purged.unionByName(fresh), col, end_months, spread=spread)
     if store.publish(changes) != 1:
         raise RuntimeError("recomputation failed; the stored tables are unchanged") from store.last_error
-    return store.read(LEDGER, end_months).filter((F.col("sale_date") == e) & scope(F.col("client_id")))
+    return store.read(LEDGER, end_months, schemas.STORED_LEDGER).filter(
+        (F.col("sale_date") == e) & scope(F.col("client_id")))
 
 
 def journal_lock_run(spark: SparkSession, root: str, requests: DataFrame, store_base: str | None = None) -> DataFrame:
@@ -385,10 +386,10 @@ def set_period_lock(spark: SparkSession, root: str, year: int | None = None, mon
         year, month = d.year, d.month
     store = _store(spark, "set_period_lock", store_base)
     _seed(store, t, LOCKS)
-    new = upkeep.set_period_lock(store.read(LOCKS), year, month)
+    new = upkeep.set_period_lock(store.read(LOCKS, schema=schemas.PERIOD_LOCKS), year, month)
     if store.publish({LOCKS: Change(new)}) != 1:
         raise RuntimeError("the lock table is unchanged") from store.last_error
-    return store.read(LOCKS)
+    return store.read(LOCKS, schema=schemas.PERIOD_LOCKS)
 
 
 def _intake(spark: SparkSession, store: TableStore, name: str, checked: DataFrame, columns: list[str]) -> DataFrame:
@@ -402,8 +403,8 @@ def _intake(spark: SparkSession, store: TableStore, name: str, checked: DataFram
     changes = {name: Change(accepted, col, spread=spread, grain=grain), f"quarantine_{name}": Change(rejected)}
     if store.publish(changes) != 1:
         raise RuntimeError(f"intake of {name} failed; nothing was published") from store.last_error
-    back = store.read(name).withColumn("reject_reason", F.lit(None).cast("string"))
-    return back.unionByName(store.read(f"quarantine_{name}")).select(*columns)
+    back = store.read(name, schema=accepted.schema).withColumn("reject_reason", F.lit(None).cast("string"))
+    return back.unionByName(store.read(f"quarantine_{name}", schema=rejected.schema)).select(*columns)
 
 
 def lots_intake(spark: SparkSession, root: str, store_base: str | None = None) -> DataFrame:

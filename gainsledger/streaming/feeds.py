@@ -30,6 +30,7 @@ from gainsledger.functions import codes, dates, money
 from gainsledger.operators import clients, ledger
 from gainsledger.plans.jobs import LAYOUT, LEDGER, _as_stored_ledger, _seed
 from gainsledger.sources.store import Change, TableStore, ensure_checkpoint_dir, month_of, scratch_folder
+from gainsledger.sources.schemas import STORED_LEDGER
 from gainsledger.sources.tables import Tables, stream_table
 
 
@@ -181,7 +182,7 @@ def streaming_ledger_updates(spark: SparkSession, root: str, store_base: str | N
         rows = ledger.tax_ledger(touched_rows(t.profit_lots), touched_rows(t.unmatched_sales), t.manual_purchases,
                                  t.period_locks, t.tax_rates, last_day, fiscal_year, start=quarters[0])
         fresh = _as_stored_ledger(rows)
-        old = store.read(LEDGER, months)
+        old = store.read(LEDGER, months, STORED_LEDGER)
         kept = old.withColumn("quarter_start", dates.quarter_start("sale_date")).join(
             keys, ["client_id", "quarter_start"], "left_anti").drop("quarter_start")
         col, spread = LAYOUT[LEDGER]
@@ -190,7 +191,7 @@ def streaming_ledger_updates(spark: SparkSession, root: str, store_base: str | N
             raise RuntimeError(f"micro-batch {batch_id} was not published") from store.last_error
 
     _run(touched.writeStream.option("checkpointLocation", f"{base}/checkpoint").foreachBatch(recompute))
-    return store.read(LEDGER)
+    return store.read(LEDGER, schema=STORED_LEDGER)
 
 
 def _quarter_months(month: str) -> list[str]:
