@@ -25,8 +25,10 @@ def registry() -> dict:
     out = {}
     for module in (runs, jobs, feeds):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "root"]:
+            sig = inspect.signature(fn)
+            returns_frame = sig.return_annotation in ("DataFrame", "DataFrame | None")
+            if (fn.__module__ == module.__name__ and not name.startswith("_") and returns_frame
+                    and list(sig.parameters)[:2] == ["spark", "root"]):
                 out[name] = fn
     return out
 

@@ -211,6 +211,8 @@ def historical_ledger_backfill(spark: SparkSession, root: str, start=None, end=N
     first = dt.date.fromisoformat(str(start)) if start else defaults.earliest(lots, "sale_date")
     last = dt.date.fromisoformat(str(end)) if end else defaults.latest(lots, "sale_date")
     store = _store(spark, "historical_ledger_backfill", store_base)
+    if first == defaults.NO_DAY:
+        return spark.createDataFrame([], schemas.STORED_LEDGER)
     col, spread = LAYOUT[LEDGER]
     card = ledger.rate_card(t.tax_rates)
     repeated = {r["fiscal_year"] for r in card.filter("duplicate").select("fiscal_year").collect()}
@@ -378,15 +380,21 @@ def journal_lock_run(spark: SparkSession, root: str, requests: DataFrame, store_
 def set_period_lock(spark: SparkSession, root: str, year: int | None = None, month: int | None = None,
                     store_base: str | None = None) -> DataFrame:
     """Deactivates every period lock, adds one active lock for `year` and
-    `month` (by default the month of the last unmatched sale) and replaces
-    the lock table. Returns the new lock table."""
+    `month` (by default the month of the last unmatched sale; none when there
+    is no unmatched sale) and replaces the lock table. Returns the new lock
+    table."""
     t = Tables(spark, root)
     if year is None or month is None:
         d = defaults.latest(t.unmatched_sales, "sale_date")
-        year, month = d.year, d.month
+        year, month = (None, None) if d == defaults.NO_DAY else (d.year, d.month)
     store = _store(spark, "set_period_lock", store_base)
     _seed(store, t, LOCKS)
-    new = upkeep.set_period_lock(store.read(LOCKS, schema=schemas.PERIOD_LOCKS), year, month)
+    old = store.read(LOCKS, schema=schemas.PERIOD_LOCKS)
+    if year is None:
+        # No month to lock: every lock is deactivated and none is added.
+        new = old.withColumn("active", F.lit(0).cast("int"))
+    else:
+        new = upkeep.set_period_lock(old, year, month)
     if store.publish({LOCKS: Change(new)}) != 1:
         raise RuntimeError("the lock table is unchanged") from store.last_error
     return store.read(LOCKS, schema=schemas.PERIOD_LOCKS)

@@ -483,24 +483,12 @@ def set_period_lock(spark: SparkSession, root: str, year: int | None = None, mon
     t = _t(spark, root)
     if year is None or month is None:
         d = defaults.latest(t.unmatched_sales, "sale_date")
+        if d == defaults.NO_DAY:
+            return t.period_locks.withColumn("active", F.lit(0).cast("int"))
         year, month = d.year, d.month
     return upkeep.set_period_lock(t.period_locks, year, month)
 
 
-def journal_lock_run(spark: SparkSession, root: str, requests: DataFrame | None = None) -> DataFrame:
-    """Status per request; by default the client-days of the stored ledger's
-    last day are the processed requests."""
-    t = _t(spark, root)
-    if requests is None:
-        stored = t.daily_tax_summary
-        day = defaults.latest(stored, "sale_date")
-        requests = stored.filter(F.col("sale_date") == F.lit(day)).select(
-            "client_id", F.col("sale_date").alias("day")
-        ).filter(F.col("client_id").isNotNull())
-    _, status = upkeep.lock_journal(t.journal_book, requests)
-    return status
-
-
 def purge_for_recompute(spark: SparkSession, root: str, start=None, end=None, client_id=None) -> DataFrame:
     """The rows a purge removes; by default every client's rows of the
     ledger's last day and unmatched sales from that day's quarter start."""
