@@ -43,11 +43,8 @@ PART = "_part"
 NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 WHOLE = "*"
 
-# Write tasks are sized from the optimizer's estimate of the rows' size, so a
-# large table is split into many tasks and files whatever the session's
-# shuffle partition count; files are also capped in rows.
-TARGET_TASK_BYTES = 256 * 1024 * 1024
-MAX_WRITE_TASKS = 100_000
+# Files are capped in rows; their size otherwise follows adaptive
+# execution's advisory partition size (see `publish`).
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
@@ -85,9 +82,8 @@ class Change:
     the date column that partitions the table (None: one unpartitioned
     folder). `months` lists the partitions replaced: None replaces the whole
     table; a list replaces those months only, and a listed month without rows
-    becomes empty. `spread` names columns that, after the month, order the
-    rows into write tasks, so a large month is split over several tasks while
-    most tasks write a single month. `grain` is "month", or "day" for tables
+    becomes empty. `spread` names the columns that order the rows inside each
+    written file, after the month. `grain` is "month", or "day" for tables
     read one day at a time.
     """
 
@@ -115,17 +111,6 @@ class TableStore:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
-    def _write_tasks(self, df: DataFrame) -> int:
-        """The number of write tasks: the session's shuffle partition count,
-        or more when the optimizer estimates more than TARGET_TASK_BYTES per
-        task."""
-        base = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        try:
-            size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-        except Exception:
-            size = 0
-        return max(base, min(MAX_WRITE_TASKS, -(-size // TARGET_TASK_BYTES)))
-
     def _list_dirs(self, path: str) -> list[str]:
         fs, p = self._fs(path)
         if not fs.exists(p):
@@ -220,10 +205,13 @@ class TableStore:
                 rows = ch.rows.withColumn(PART, F.date_format(F.col(ch.month_column), fmt))
                 if ch.months is not None:
                     rows = rows.filter(F.col(PART).isin(*ch.months))
+                # Rebalanced by partition: adaptive execution splits a large
+                # month over several tasks and merges small ones, so files come
+                # out near the advisory size whatever the data. Each file is
+                # sorted by the spread columns, so Parquet row-group statistics
+                # let a reader skip to one client.
                 order = [F.col(PART), *[F.col(c) for c in ch.spread]]
-                # Sorted within each file by the spread columns, so Parquet
-                # row-group statistics let a reader skip to one client.
-                rows = rows.repartitionByRange(self._write_tasks(rows), *order).sortWithinPartitions(*order)
+                rows = rows.hint("rebalance", PART).sortWithinPartitions(*order)
                 rows.write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(
                     PART).parquet(root)
                 for d in self._list_dirs(root):

@@ -135,18 +135,6 @@ def test_lock_run_locks_matched_rows_and_leaves_the_rest(spark, sf, scratch):
     assert joined.filter(~on_day & ~F.col("a.lock").eqNullSafe(F.col("b.lock"))).count() == 0
 
 
-def test_write_tasks_grow_with_the_estimated_size(spark, sf, scratch, monkeypatch):
-    from gainsledger.sources import store as store_module
-    from gainsledger.sources.tables import Tables
-
-    store = TableStore(spark, scratch)
-    lots = Tables(spark, sf).profit_lots
-    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    assert store._write_tasks(lots) == base
-    monkeypatch.setattr(store_module, "TARGET_TASK_BYTES", 10_000)
-    assert store._write_tasks(lots) > base
-
-
 def test_an_emptied_table_stays_empty(spark, scratch):
     from pyspark.sql import types as T
 
