@@ -196,16 +196,21 @@ def quarters(first: dt.date, last: dt.date) -> list[dt.date]:
     return out
 
 
+def _quarter_last(q: dt.date) -> dt.date:
+    return dt.date(q.year + (q.month + 3 > 12), (q.month + 2) % 12 + 1, 1) - dt.timedelta(days=1)
+
+
 def historical_ledger_backfill(spark: SparkSession, root: str, start=None, end=None, fiscal_year: str | None = None,
-                               store_base: str | None = None) -> DataFrame:
+                               store_base: str | None = None, quarters_per_job: int = 1) -> DataFrame:
     """Rebuilds the stored ledger for every client and day from `start` to
     `end` (by default the whole span of the lots), one calendar quarter at a
-    time. Each finished quarter is published with a mark, so a restarted run
-    resumes after the last finished quarter. Each quarter uses the rates of
-    its own fiscal year unless `fiscal_year` is given. A quarter whose
-    fiscal year repeats a rate key is not computed: it is marked rejected and
-    retried by the next run, after the rates are corrected. Returns the
-    stored ledger."""
+    time, or `quarters_per_job` pending quarters per Spark job for long
+    backfills. Each finished quarter is published with a mark, so a
+    restarted run resumes after the last finished quarter. Each quarter uses
+    the rates of its own fiscal year unless `fiscal_year` is given. A quarter
+    whose fiscal year repeats a rate key is not computed: it is marked
+    rejected and retried by the next run, after the rates are corrected.
+    Returns the stored ledger."""
     t = Tables(spark, root)
     lots = t.profit_lots
     first = dt.date.fromisoformat(str(start)) if start else defaults.earliest(lots, "sale_date")
@@ -216,22 +221,33 @@ def historical_ledger_backfill(spark: SparkSession, root: str, start=None, end=N
     col, spread = LAYOUT[LEDGER]
     card = ledger.rate_card(t.tax_rates)
     repeated = {r["fiscal_year"] for r in card.filter("duplicate").select("fiscal_year").collect()}
+    pending = []
     for q in quarters(first, last):
-        mark = f"backfill:{q}"
-        if store.marks().get(mark) == "done":
+        if store.marks().get(f"backfill:{q}") == "done":
             continue
-        q_last = min(dt.date(q.year + (q.month + 3 > 12), (q.month + 2) % 12 + 1, 1) - dt.timedelta(days=1), last)
-        q_first = max(q, first)
         fy = fiscal_year or fiscal_year_of(q)
         if fy in repeated:
-            store.publish({}, marks={mark: f"rejected: fiscal year {fy} repeats a rate key"})
+            store.publish({}, marks={f"backfill:{q}": f"rejected: fiscal year {fy} repeats a rate key"})
             continue
-        rows = ledger.tax_ledger(lots, t.unmatched_sales, t.manual_purchases, t.period_locks, t.tax_rates,
-                                 q_last, fy, start=q).filter(F.col("sale_date") >= dates.as_date(q_first))
-        change = Change(_as_stored_ledger(rows), col, month_keys(q_first, q_last), spread=spread)
-        if store.publish({LEDGER: change}, marks={mark: "done"}) != 1:
+        pending.append(q)
+    step = max(1, quarters_per_job)
+    for i in range(0, len(pending), step):
+        group = pending[i:i + step]
+        g_last = min(_quarter_last(group[-1]), last)
+        # Only the group's quarters are read, each replayed from its own first
+        # day; rows are kept from `first` on.
+        read, keep = F.lit(False), F.lit(False)
+        for q in group:
+            q_end = dates.as_date(min(_quarter_last(q), last))
+            read = read | F.col("sale_date").between(dates.as_date(q), q_end)
+            keep = keep | F.col("sale_date").between(dates.as_date(max(q, first)), q_end)
+        rows = ledger.tax_ledger(lots.filter(read), t.unmatched_sales.filter(read), t.manual_purchases,
+                                 t.period_locks, t.tax_rates, g_last, fiscal_year, start=group[0]).filter(keep)
+        months = sorted({m for q in group for m in month_keys(max(q, first), min(_quarter_last(q), last))})
+        change = Change(_as_stored_ledger(rows), col, months, spread=spread)
+        if store.publish({LEDGER: change}, marks={f"backfill:{q}": "done" for q in group}) != 1:
             raise RuntimeError(
-                f"backfill of the quarter from {q} failed; earlier quarters stay published") from store.last_error
+                f"backfill from {group[0]} failed; earlier quarters stay published") from store.last_error
     out = store.read(LEDGER)
     if out is None:
         return spark.createDataFrame([], schemas.STORED_LEDGER)

@@ -147,3 +147,16 @@ def test_an_emptied_table_stays_empty(spark, scratch):
     assert again.has("t") and again.read("t", schema=schema).count() == 0
     again.seed("t", rows, "d")
     assert again.read("t", schema=schema).count() == 0
+
+
+def test_backfill_in_groups_of_quarters_matches_one_at_a_time(spark, sf, scratch):
+    import os
+
+    one = jobs.historical_ledger_backfill(spark, sf, start="2023-02-15", end="2024-02-10",
+                                          store_base=os.path.join(scratch, "one"))
+    four = jobs.historical_ledger_backfill(spark, sf, start="2023-02-15", end="2024-02-10",
+                                           store_base=os.path.join(scratch, "four"), quarters_per_job=4)
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, four.collect()))
+    want = runs.tax_ledger(spark, sf, to_date="2024-02-10", start="2023-01-01", fiscal_year=None).filter(
+        F.col("sale_date") >= "2023-02-15")
+    assert sorted(map(tuple, four.collect())) == sorted(map(tuple, want.collect()))
