@@ -1,8 +1,9 @@
 """Loading upstream feeds: schema checks, code normalisation and quarantine.
 
 Each intake returns every input row with a `reject_reason` (null when the
-row is accepted). `write_intake` then stores accepted rows, partitioned for
-the date filters the jobs apply, and rejected rows in a quarantine table.
+row is accepted). The intake jobs in `gainsledger.plans.jobs` then store
+accepted rows, partitioned for the date filters the jobs apply, and rejected
+rows in a quarantine table.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gainsledger.functions import codes, dates
-from gainsledger.sources.store import TableStore
 
 
 def lots_intake(lots: DataFrame) -> DataFrame:
@@ -78,19 +78,6 @@ def trade_book_intake(trades: DataFrame) -> DataFrame:
     )
 
 
-def write_intake(store: TableStore, name: str, checked: DataFrame, partition_column: str | None = None,
-                 partition_expr=None) -> int:
-    """Publishes accepted rows as `name` and rejected rows as
-    `quarantine_<name>`, together. Accepted rows are partitioned by
-    `partition_column` (computed from `partition_expr` when given)."""
-    accepted = checked.filter(F.col("reject_reason").isNull()).drop("reject_reason")
-    if partition_column and partition_expr is not None:
-        accepted = accepted.withColumn(partition_column, partition_expr)
-    rejected = checked.filter(F.col("reject_reason").isNotNull())
-    parts = {name: [partition_column]} if partition_column else {}
-    return store.publish({name: accepted, f"quarantine_{name}": rejected}, partition_by=parts)
-
-
 # DuckDB statements of every intake row with its reject reason, over the
 # tables as views under their own names.
 
