@@ -7,7 +7,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from gainsledger.operators import cost_basis, ledger
 from gainsledger.sources import schemas
