@@ -24,5 +24,7 @@ def empty(spark, data_dir, tmp_path_factory):
 @pytest.mark.parametrize("name", sorted(registry()))
 def test_empty_tables_give_empty_results(spark, empty, name):
     if name == "journal_lock_run":
-        pytest.skip("needs requests")
+        requests = spark.createDataFrame([], "client_id bigint, day date")
+        assert registry()[name](spark, empty, requests).count() == 0
+        return
     assert registry()[name](spark, empty).count() == 0
