@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Pre-tokens whose ids a task remembers; beyond this many it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 
 _WORD, _STEP, _SPREAD = 1 << 64, 0x9E3779B97F4B, 0xD6E8FEB86659FD93
 
