@@ -121,20 +121,21 @@ def _describe(documents: DataFrame, depth: int, runs: int, least: float) -> Data
     return documents.select("doc_id", "text").mapInArrow(describe, "doc_id long, set long, sketch binary, paths array<long>")
 
 
-def _compare(members: DataFrame, least: float, count: bool) -> DataFrame:
-    """Compares the members (node, sketch) of each `key` with one another, in blocks.
+def _compare(members: DataFrame, sketches: DataFrame, least: float, count: bool) -> DataFrame:
+    """Compares the members (key, node) of each key with one another by their sketches, in blocks.
 
     Gives per node and block pair the smallest similar node, or the number of
     similar nodes: a row for each member, not for each pair. Groups are cut
     into blocks of bounded size and each pair of blocks is a unit of its own,
-    so that no task holds a whole group.
+    so that no task holds a whole group. Sketches join only where a key has
+    members to compare.
     """
     sizes = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     total = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
     cut = members.join(sizes, "key").withColumn("blocks", total).withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     paired = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     unit = F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))
-    units = paired.select(unit.alias("unit"), "own", (F.col("own") == F.col("other")).alias("inner"), "node", "sketch")
+    units = paired.select(unit.alias("unit"), "own", (F.col("own") == F.col("other")).alias("inner"), "node").join(sketches, "node")
     parts = max(1, math.ceil(sizes.agg(F.sum(F.col("n") * total)).first()[0] or 0) // SHARD_ROWS)
 
     def compare(table: pa.Table) -> pa.Table:
@@ -176,10 +177,10 @@ def near_duplicate_classes(documents: DataFrame, least: float = SIMILARITY, reca
     nodes = described.groupBy("set").agg(F.min("doc_id").alias("node"), F.count("*").alias("members"))
     # One document stands for all with its set, whose sketch and paths are the same.
     sets = described.join(nodes, (described["set"] == nodes["set"]) & (described["doc_id"] == nodes["node"])).select("node", "sketch", "paths").dropDuplicates(["node"])
-    links = _compare(sets.select(F.explode("paths").alias("key"), "node", "sketch").dropDuplicates(["key", "node"]), least, count=False)
+    sketches = sets.select("node", "sketch")
+    links = _compare(sets.select("node", F.explode(F.array_distinct("paths")).alias("key")), sketches, least, count=False)
     classes = components(links.select(F.col("node").alias("a"), F.col("found").alias("b"))).checkpoint()
-    grouped = sets.select("node", "sketch").join(classes, "node").select(F.col("component").alias("key"), "node", "sketch")
-    counts = _compare(grouped, least, count=True).groupBy("node").agg(F.sum("found").alias("n_links"))
+    counts = _compare(classes.select("node", F.col("component").alias("key")), sketches, least, count=True).groupBy("node").agg(F.sum("found").alias("n_links"))
     known = nodes.join(classes, "node", "left").join(counts, "node", "left")
     of_set = known.select("set", F.coalesce("component", "node").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), (F.col("members") - 1).alias("n_copies"))
     worded = described.select("doc_id", "set").join(of_set, "set").drop("set")

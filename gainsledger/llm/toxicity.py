@@ -33,7 +33,7 @@ SECOND_PERSON = "you your yours du dein dich ihr tu toi vous votre tú usted tus
 PATTERNS = ("insult after a second-person word", "two or more different insults", "one word in a hundred is an insult")
 
 #: Labelled documents that the label model and the classifier are fitted on, at most.
-LABELLED_DOCUMENTS = 20_000
+LABELLED_DOCUMENTS = 8_000
 BUCKET_BITS = 20
 #: Lengths in bytes of the word beginnings that count as features beside whole words.
 BEGINNINGS = (4, 6)
