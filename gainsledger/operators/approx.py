@@ -20,9 +20,12 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_daily_sellers(trades: DataFrame) -> DataFrame:
-    """Approximate distinct selling clients per trade day (HLL sketches)."""
+    """Approximate distinct selling clients per trade day (HLL sketches).
+
+    Trades are first reduced to distinct client-days, so that the sketches,
+    which sort their input, see one row for each."""
     sells = trades.filter(codes.is_sell("buy_sell") & F.col("trade_date").isNotNull())
-    return sells.groupBy(dates.day_of("trade_date").alias("trade_day")).agg(
+    return sells.select(dates.day_of("trade_date").alias("trade_day"), "client_id").distinct().groupBy("trade_day").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(F.col("client_id"), SELLERS_LG_K)).alias("sellers")
     )
 

@@ -7,6 +7,9 @@ large share of the rows still spreads over many small groups.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,8 +72,8 @@ def expense_component_check(lots: DataFrame) -> DataFrame:
 def security_isin_conflicts(lots: DataFrame, unmatched: DataFrame, manual: DataFrame, trades: DataFrame) -> DataFrame:
     """Securities recorded with more than one ISIN across the four tables.
 
-    The distinct ISIN set is built with a map-side combined aggregate, so a
-    security with many rows never gathers them in one task.
+    Rows are first counted per security and ISIN, so that the sets of ISINs
+    are built from one row for each pair.
     """
     def pairs(df: DataFrame) -> DataFrame:
         return df.select(codes.code("security").alias("security"), F.trim("isin").alias("isin"))
@@ -79,8 +82,9 @@ def security_isin_conflicts(lots: DataFrame, unmatched: DataFrame, manual: DataF
     valid = allp.filter(
         F.col("security").isNotNull() & (F.col("security") != "") & F.col("isin").isNotNull() & (F.col("isin") != "")
     )
-    g = valid.groupBy("security").agg(
-        F.array_sort(F.collect_set("isin")).alias("isins"), F.count(F.lit(1)).alias("row_count")
+    counted = valid.groupBy("security", "isin").agg(F.count(F.lit(1)).alias("_n"))
+    g = counted.groupBy("security").agg(
+        F.array_sort(F.collect_list("isin")).alias("isins"), F.sum("_n").cast("long").alias("row_count")
     )
     return g.filter(F.size("isins") >= 2)
 
@@ -119,12 +123,18 @@ UNMATCHED_CONTENT = ("client_id", "sale_date", "isin", "qty", "sell_value", "pro
 
 
 def repeated_unmatched_uploads(unmatched: DataFrame) -> DataFrame:
-    """Unmatched sales whose content was loaded more than once."""
-    g = unmatched.groupBy(*UNMATCHED_CONTENT, codes.code("security").alias("_security")).agg(
+    """Unmatched sales whose content was loaded more than once.
+
+    Copies are counted first; ids are gathered for repeated content only."""
+    keyed = unmatched.withColumn("_security", codes.code("security"))
+    keys = [*UNMATCHED_CONTENT, "_security"]
+    repeated = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2).select(
+        *[F.col(k).alias(f"{k}_") for k in keys])
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"{k}_")) for k in keys))
+    return keyed.join(repeated, same, "left_semi").groupBy(*keys).agg(
         F.min("trans_id").alias("first_id"), F.count(F.lit(1)).alias("copies"),
         F.array_sort(F.collect_list("trans_id")).alias("ids"),
-    )
-    return g.filter(F.col("copies") >= 2).select("first_id", "copies", "ids")
+    ).select("first_id", "copies", "ids")
 
 
 def ledger_duplicate_days(ledger: DataFrame) -> DataFrame:
@@ -243,7 +253,7 @@ def unmatched_only_days(lots: DataFrame, unmatched: DataFrame) -> DataFrame:
         .groupBy("client_id", "sale_date")
         .agg(F.count(F.lit(1)).alias("sales"), _sum0(F.col("sell_value")).cast("long").alias("sell_value"))
     )
-    return u.join(lots.select("client_id", "sale_date"), ["client_id", "sale_date"], "left_anti")
+    return u.join(lots.select("client_id", "sale_date").distinct(), ["client_id", "sale_date"], "left_anti")
 
 
 def branch_unmatched_summary(unmatched: DataFrame, clients: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from gainsledger.functions import codes, dates, money
 from gainsledger.functions.money import MONEY, RATE, money as as_money, zero
-from gainsledger.rules import DEFAULT_FISCAL_YEAR
+from gainsledger.rules import DEFAULT_FISCAL_YEAR, LEDGER_MAX_SHORT_DAYS
 
 LEDGER_COLUMNS = [
     "client_id", "sale_date", "st_profit", "lt_profit", "setoff_st", "setoff_lt", "profit",
@@ -121,12 +121,6 @@ def _let(values: dict[str, Column], body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(bound, body), 1)
 
 
-_DAY = T.StructType([
-    T.StructField("sale_date", T.DateType()), T.StructField("month", T.IntegerType()),
-    T.StructField("st_profit", MONEY), T.StructField("lt_profit", MONEY),
-    T.StructField("setoff_st", MONEY), T.StructField("setoff_lt", MONEY), T.StructField("profit", MONEY),
-])
-
 _BALANCES = [
     "opening_st", "opening_lt", "adjusted_st", "adjusted_lt", "closing_st", "closing_lt", "taxable_gain",
 ]
@@ -390,6 +384,7 @@ def tax_ledger(
     client_id=None,
     start=None,
     exact_unit_price: bool = False,
+    max_short_days: int = LEDGER_MAX_SHORT_DAYS,
 ) -> DataFrame:
     """The full withholding ledger from quarter start to `to_date`.
 
@@ -405,8 +400,11 @@ def tax_ledger(
     sales = unmatched.filter(_in_range(F.col("sale_date"), first, last))
     if client_id is not None:
         sales = sales.filter(F.col("client_id") == F.lit(client_id))
-    resolved = cost_basis.resolve_unmatched(cost_basis.earliest_purchase(sales, manual, period_locks),
-                                            exact_unit_price=exact_unit_price)
+    # A sale is priced by purchases entered in its own quarter only.
+    entered = manual.filter((F.col("entered_at") >= dates.midnight(dates.as_date(first)))
+                            & (F.col("entered_at") < dates.midnight(F.date_add(dates.quarter_end(dates.as_date(last)), 1))))
+    resolved = cost_basis.resolve_unmatched(cost_basis.earliest_purchase(sales, entered, period_locks),
+                                            max_short_days, exact_unit_price=exact_unit_price)
     gains = add_unmatched_gains(daily, resolved).drop("recovered_st", "recovered_lt")
     balances = carry_forward(same_day_setoff(gains))
     return ledger_taxes(balances, rates, fiscal_year)

@@ -143,15 +143,16 @@ def monthly_summary(ledger: DataFrame, rates: DataFrame, fiscal_year: str = DEFA
     )
 
 
-def row_tax(kind: Column, profit: Column) -> dict[str, Column]:
+def row_tax(kind: Column, profit: Column, scale: int = 6) -> dict[str, Column]:
     """A row's own rate and unrounded tax, the band chosen from its profit
-    alone (rate columns must be attached). Unknown terms give nulls."""
+    alone (rate columns must be attached). Unknown terms give nulls. `scale`
+    is the profit's decimals and four more: two of the rate, two of the percent."""
     low_band = profit <= money.BAND_LIMIT
     pct = (
         F.when(kind == "ST", F.when(low_band, F.col("st_low")).otherwise(F.col("st_high")))
         .when(kind == "LT", F.when(low_band, F.col("lt_low")).otherwise(F.col("lt_high")))
     ).cast(RATE)
-    amount = (profit * pct / 100).cast(T.DecimalType(38, 6))
+    amount = (profit * pct * F.lit("0.01").cast(T.DecimalType(3, 2))).cast(T.DecimalType(38, scale))
     return {"tax_pct": pct, "tax_amount": F.when(pct.isNotNull(), amount)}
 
 
@@ -293,7 +294,7 @@ def daily_transactions_report(lots: DataFrame, unmatched: DataFrame, clients: Da
         F.col("qty").alias("sale_qty"), F.col("sell_value").cast(T.DecimalType(15, 2)).alias("sale_value"),
         "isin", "security",
     )
-    rows = trade_ops.with_trade_attributes(lot_rows.unionByName(sale_rows), trades)
+    rows = trade_ops.with_trade_attributes(lot_rows.unionByName(sale_rows), trade_ops.trades_between(trades, d, d))
     out = _with_client(rows, clients).select(
         "client_name", "trade_code", "client_code", "client_id", "buy_qty", "buy_value", "buy_date", "sale_date",
         "trans_id", "term_code", "sale_qty", "sale_value", "isin", "security", "product",
@@ -333,9 +334,9 @@ def transaction_detail_report(lots: DataFrame, resolved: DataFrame, clients: Dat
         "isin", "security", "holding_days", "profit",
         F.col("buy_expense"), F.col("sale_expense").alias("sell_expense"),
     )
-    rows = trade_ops.with_trade_attributes(lot_rows.unionByName(priced), trades)
+    rows = trade_ops.with_trade_attributes(lot_rows.unionByName(priced), trade_ops.trades_between(trades, s, e))
     rated = ledger_ops.with_rates(_with_client(rows, clients, ("pan",)), rates, fiscal_year)
-    t = row_tax(F.col("_kind"), F.col("profit"))
+    t = row_tax(F.col("_kind"), F.col("profit"), scale=7)
     out = rated.select(
         "client_name", "trade_code", "client_code", "client_id", "pan", "buy_qty", "buy_value", "buy_date",
         "sale_date", "trans_id", "term_code", "sale_qty", "sale_value", "isin", "security", "product",
@@ -577,7 +578,7 @@ k AS (
   FROM j LEFT JOIN card ON card.fy = CAST(j.fy_start AS VARCHAR) || '-' || CAST(j.fy_start + 1 AS VARCHAR))
 SELECT DISTINCT client_name, trade_code, client_code, client_id, pan, buy_qty, buy_value, buy_date, sale_date,
        trans_id, term_code, sale_qty, sale_value, isin, security, product, series_code, holding_days, profit,
-       buy_expense, sell_expense, tax_pct, CAST(profit * tax_pct * 0.01 AS DECIMAL(38,6)) AS tax_amount
+       buy_expense, sell_expense, tax_pct, CAST(profit * tax_pct * 0.01 AS DECIMAL(38,7)) AS tax_amount
 FROM k
 """
 

@@ -8,7 +8,7 @@ shrinks before it is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gainsledger.functions import codes, dates
@@ -18,10 +18,11 @@ def trade_attributes(trades: DataFrame) -> DataFrame:
     """Greatest product and series code per client, security and trade time.
 
     Both are compared trimmed and upper-cased and chosen independently; nulls
-    are skipped.
+    are skipped. Only trades stamped at midnight count, since no other can
+    match a sale day.
     """
     return (
-        trades.filter(F.col("client_id").isNotNull() & F.col("trade_date").isNotNull())
+        trades.filter(F.col("client_id").isNotNull() & (F.col("trade_date") == dates.midnight(dates.day_of("trade_date"))))
         .groupBy("client_id", codes.code("security").alias("_security"), F.col("trade_date").alias("_trade_time"))
         .agg(
             F.max(codes.code("product")).alias("product"),
@@ -42,6 +43,11 @@ def with_trade_attributes(rows: DataFrame, trades: DataFrame) -> DataFrame:
     return keyed.join(attrs, ["client_id", "_security", "_trade_time"], "left").drop("_security", "_trade_time")
 
 
+def trades_between(trades: DataFrame, start: Column, end: Column) -> DataFrame:
+    """Trades stamped from the midnight of `start` to that of `end`; the filter reaches the scan."""
+    return trades.filter(F.col("trade_date").between(dates.midnight(start), dates.midnight(end)))
+
+
 def lot_trade_attributes(lots: DataFrame, trades: DataFrame) -> DataFrame:
     """Each matched lot with the product and series code of its sale's trades."""
     base = lots.select("trans_id", "client_id", "sale_date", "security")

@@ -1,4 +1,4 @@
-"""Maintenance of the stored tables: posting a day, locking journal rows,
+"""Maintenance of the stored tables: locking journal rows,
 purging before a recomputation, period locks and manual purchase entry.
 
 Each operator returns the new contents of the tables it changes; the jobs in
@@ -14,18 +14,8 @@ from pyspark.sql import types as T
 from gainsledger.functions import codes, dates
 
 
-def post_day(stored: DataFrame, computed: DataFrame, day, keys: tuple[str, ...] = ("client_id", "sale_date"),
-             day_column: str = "sale_date") -> DataFrame:
-    """Upserts one day's computed rows into a stored table.
-
-    Stored rows sharing a key with the day's computed rows are replaced, so a
-    rerun of the same day never duplicates; other stored rows stay as they
-    are. Only the computed rows of `day` are posted.
-    """
-    new = computed.filter(F.col(day_column) == dates.as_date(day))
-    new = new.select(*[F.col(c).cast(stored.schema[c].dataType) for c in stored.columns])
-    kept = stored.join(new.select(*keys).distinct(), list(keys), "left_anti")
-    return kept.unionByName(new)
+#: Given as a client id, stands for every client.
+ALL_CLIENTS = "all clients"
 
 
 def lock_journal(journal: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -45,9 +35,9 @@ def lock_journal(journal: DataFrame, requests: DataFrame) -> tuple[DataFrame, Da
         *[F.when(F.col("_hit"), F.lit(1)).otherwise(F.col("lock")).cast("int").alias("lock") if c == "lock" else F.col(c)
           for c in journal.columns]
     )
-    counts = keyed.select(F.col("_cid").alias("client_id"), dates.day_of("trans_sale_date").alias("day")).join(
-        req, ["client_id", "day"], "left_semi"
-    ).groupBy("client_id", "day").agg(F.count(F.lit(1)).alias("matched_rows"))
+    counts = keyed.join(rk, ["_cid", "trans_sale_date"], "left_semi").groupBy(
+        F.col("_cid").alias("client_id"), dates.day_of("trans_sale_date").alias("day")
+    ).agg(F.count(F.lit(1)).alias("matched_rows"))
     status = req.join(counts, ["client_id", "day"], "left").select(
         "client_id", "day", F.coalesce("matched_rows", F.lit(0)).cast("long").alias("matched_rows"),
         F.when(F.col("matched_rows") > 0, 1).otherwise(0).cast("int").alias("status"),

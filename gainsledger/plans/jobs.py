@@ -30,6 +30,7 @@ from gainsledger.sources.tables import Tables
 
 LEDGER = "daily_tax_summary"
 JOURNAL = "journal_book"
+ALL_CLIENTS = upkeep.ALL_CLIENTS
 UNMATCHED = "unmatched_sales"
 MANUAL = "manual_purchases"
 LOCKS = "period_locks"
@@ -66,7 +67,41 @@ def _seed(store: TableStore, t: Tables, *names: str) -> None:
         rows = getattr(t, name)
         if name in _WIDENED:
             rows = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in _WIDENED[name].fields])
-        store.seed(name, rows, col, spread)
+        if not store.has(name):
+            store.seed(name, rows, col, spread)
+            if name == MANUAL:
+                store.publish({}, marks={_batch_mark(rows): "loaded"})
+
+
+def _batch_mark(purchases: DataFrame) -> str:
+    """Names a purchase feed by its content, so that a store takes it in once."""
+    row = purchases.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*purchases.columns).cast("decimal(20,0)")).alias("h")).first()
+    return f"purchases:{row['n']}:{row['h'] or 0}"
+
+
+def known_purchases(store: TableStore, t: Tables) -> DataFrame:
+    """Hand-entered purchases of the feed and of the store, which holds those
+    entered or taken in since. One may be in both: only the earliest purchase
+    prices a sale, so a repeat changes nothing."""
+    stored, feed = store.read(MANUAL, schema=schemas.MANUAL_PURCHASES), t.manual_purchases
+    return feed if stored is None else feed.unionByName(_as_purchases(stored))
+
+
+def known_locks(store: TableStore, t: Tables) -> DataFrame:
+    """The period locks last set through the store, or else those of the feed."""
+    stored = store.read(LOCKS, schema=schemas.PERIOD_LOCKS)
+    return t.period_locks if stored is None else stored
+
+
+def _as_purchases(rows: DataFrame) -> DataFrame:
+    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.MANUAL_PURCHASES.fields])
+
+
+def _scope(client_id):
+    """None for all clients, which must be asked for by name."""
+    if client_id is None:
+        raise ValueError("give a client_id, or ALL_CLIENTS for every client")
+    return None if client_id == ALL_CLIENTS else client_id
 
 
 def fiscal_year_of(d: dt.date) -> str:
@@ -99,14 +134,15 @@ def _as_stored_ledger(rows: DataFrame) -> DataFrame:
     return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.STORED_LEDGER.fields])
 
 
-def _post_journal(store: TableStore, postings: DataFrame, months: list[str]) -> Change:
-    """Replaces the unlocked journal rows of the posted client-days with the
-    new postings. A client-day that already holds a locked posting was
+def _post_journal(store: TableStore, postings: DataFrame, ledger_rows: DataFrame, months: list[str]) -> Change:
+    """Replaces the unlocked journal rows of the recomputed client-days with
+    the new postings; a client-day that no longer owes tax loses its old ones.
+    A client-day that already holds a locked posting was
     processed and keeps its rows; no new posting is added to it."""
     old = store.read(JOURNAL, months, schemas.STORED_JOURNAL)
     new = journal_book_rows(postings)
     keyed_old = old.withColumn("_cid", codes.id_from_text("client"))
-    posted = new.select(codes.id_from_text("client").alias("_cid"), "trans_sale_date").distinct()
+    posted = ledger_rows.select(F.col("client_id").alias("_cid"), dates.midnight("sale_date").alias("trans_sale_date")).distinct()
     locked = keyed_old.filter(F.col("lock") == 1).select("_cid", "trans_sale_date").distinct()
     kept = keyed_old.join(
         posted.join(locked, ["_cid", "trans_sale_date"], "left_anti"), ["_cid", "trans_sale_date"], "left_anti"
@@ -118,7 +154,7 @@ def _post_journal(store: TableStore, postings: DataFrame, months: list[str]) ->
     return Change(kept.unionByName(fresh), col, months, spread=spread)
 
 
-def _day_ledger(spark: SparkSession, t: Tables, day, fiscal_year: str, client_id=None,
+def _day_ledger(spark: SparkSession, store: TableStore, t: Tables, day, fiscal_year: str, rules: Rules, client_id=None,
                 unmatched: DataFrame | None = None, manual: DataFrame | None = None) -> DataFrame:
     """The computed ledger rows of `day`, written to the checkpoint folder so
     the ledger and the journal postings reuse them without recomputing.
@@ -135,8 +171,8 @@ def _day_ledger(spark: SparkSession, t: Tables, day, fiscal_year: str, client_id
     day_clients = lots.filter((F.col("sale_date") == d) & F.col("client_id").isNotNull()).select("client_id").distinct()
     rows = ledger.tax_ledger(
         lots.join(day_clients, "client_id", "left_semi"), sales.join(day_clients, "client_id", "left_semi"),
-        manual if manual is not None else t.manual_purchases, t.period_locks, t.tax_rates,
-        day, fiscal_year, client_id,
+        manual if manual is not None else known_purchases(store, t), known_locks(store, t), t.tax_rates,
+        day, fiscal_year, client_id, exact_unit_price=rules.exact_unit_price, max_short_days=rules.max_short_days,
     ).filter(F.col("sale_date") == d)
     ensure_checkpoint_dir(spark)
     return _as_stored_ledger(rows).checkpoint()
@@ -147,27 +183,25 @@ def daily_withholding_run(spark: SparkSession, root: str, day=None, fiscal_year:
     """Nightly job: computes every client's quarter-to-date ledger up to
     `day` (by default the last sale day of the lots), then posts that day's
     ledger rows and journal postings together. Returns the day's posted
-    ledger rows. Rerunning a posted day changes nothing."""
+    ledger rows. A rerun posts the day anew, with late lots, purchases and
+    locks, and adds nothing twice."""
     t = Tables(spark, root)
     day = day or defaults.latest(t.profit_lots, "sale_date")
     fiscal_year = fiscal_year or fiscal_year_of(dt.date.fromisoformat(str(day)))
     store = _store(spark, "daily_withholding_run", store_base)
     _seed(store, t, LEDGER, JOURNAL)
-    mark = f"posted:{day}"
-    if store.marks().get(mark) != "done":
-        rows = _day_ledger(spark, t, day, fiscal_year)
-        months = [month_key(day)]
-        col, spread = LAYOUT[LEDGER]
-        ledger_change = upsert(store, LEDGER, rows, ["client_id", "sale_date"], col, months, spread)
-        postings = journal.postings(rows, t.client_master, rules.single_posting)
-        if store.publish({LEDGER: ledger_change, JOURNAL: _post_journal(store, postings, months)},
-                         marks={mark: "done"}) != 1:
-            raise RuntimeError(f"posting {day} failed; the stored tables are unchanged") from store.last_error
+    rows = _day_ledger(spark, store, t, day, fiscal_year, rules)
+    months = [month_key(day)]
+    col, spread = LAYOUT[LEDGER]
+    ledger_change = upsert(store, LEDGER, rows, ["client_id", "sale_date"], col, months, spread)
+    postings = journal.postings(rows, t.client_master, rules.single_posting)
+    if store.publish({LEDGER: ledger_change, JOURNAL: _post_journal(store, postings, rows, months)}) != 1:
+        raise RuntimeError(f"posting {day} failed; the stored tables are unchanged") from store.last_error
     return store.read(LEDGER, [month_key(day)], schemas.STORED_LEDGER).filter(F.col("sale_date") == dates.as_date(day))
 
 
 def post_day_ledger(spark: SparkSession, root: str, day=None, fiscal_year: str | None = None,
-                    store_base: str | None = None) -> DataFrame:
+                    store_base: str | None = None, rules: Rules = Rules()) -> DataFrame:
     """Upserts the computed ledger rows of `day` (by default the last sale
     day of the lots) into the stored ledger, replacing by client and day, and
     returns the stored ledger."""
@@ -176,7 +210,7 @@ def post_day_ledger(spark: SparkSession, root: str, day=None, fiscal_year: str |
     fiscal_year = fiscal_year or fiscal_year_of(dt.date.fromisoformat(str(day)))
     store = _store(spark, "post_day_ledger", store_base)
     _seed(store, t, LEDGER)
-    rows = _day_ledger(spark, t, day, fiscal_year)
+    rows = _day_ledger(spark, store, t, day, fiscal_year, rules)
     col, spread = LAYOUT[LEDGER]
     change = upsert(store, LEDGER, rows, ["client_id", "sale_date"], col, [month_key(day)], spread)
     if store.publish({LEDGER: change}) != 1:
@@ -200,13 +234,29 @@ def _quarter_last(q: dt.date) -> dt.date:
     return dt.date(q.year + (q.month + 3 > 12), (q.month + 2) % 12 + 1, 1) - dt.timedelta(days=1)
 
 
+def _covered(q: dt.date, first: dt.date, last: dt.date) -> tuple[str, str]:
+    """The days of the quarter from `q` that a backfill from `first` to `last` computes."""
+    return str(max(q, first)), str(min(_quarter_last(q), last))
+
+
+def _mark(store: TableStore, q: dt.date, first: dt.date, last: dt.date) -> str:
+    """The covered days together with those covered before, if the two leave no gap."""
+    start, end = _covered(q, first, last)
+    before = store.marks().get(f"backfill:{q}", "").split("..")
+    if len(before) == 2 and start <= str(dt.date.fromisoformat(before[1]) + dt.timedelta(days=1)) and before[0] <= end:
+        start, end = min(start, before[0]), max(end, before[1])
+    return f"{start}..{end}"
+
+
 def historical_ledger_backfill(spark: SparkSession, root: str, start=None, end=None, fiscal_year: str | None = None,
-                               store_base: str | None = None, quarters_per_job: int = 1) -> DataFrame:
+                               store_base: str | None = None, quarters_per_job: int = 1,
+                               rules: Rules = Rules()) -> DataFrame:
     """Rebuilds the stored ledger for every client and day from `start` to
     `end` (by default the whole span of the lots), one calendar quarter at a
     time, or `quarters_per_job` pending quarters per Spark job for long
-    backfills. Each finished quarter is published with a mark, so a
-    restarted run resumes after the last finished quarter. Each quarter uses
+    backfills. Each quarter is published with a mark naming the days it
+    covers, so a restarted run skips the quarters that need no further day.
+    Stored rows of other days stay as they are. Each quarter uses
     the rates of its own fiscal year unless `fiscal_year` is given. A quarter
     whose fiscal year repeats a rate key is not computed: it is marked
     rejected and retried by the next run, after the rates are corrected.
@@ -223,7 +273,8 @@ def historical_ledger_backfill(spark: SparkSession, root: str, start=None, end=N
     repeated = {r["fiscal_year"] for r in card.filter("duplicate").select("fiscal_year").collect()}
     pending = []
     for q in quarters(first, last):
-        if store.marks().get(f"backfill:{q}") == "done":
+        wanted, covered = _covered(q, first, last), store.marks().get(f"backfill:{q}", "").split("..")
+        if len(covered) == 2 and covered[0] <= wanted[0] and wanted[1] <= covered[1]:
             continue
         fy = fiscal_year or fiscal_year_of(q)
         if fy in repeated:
@@ -241,11 +292,14 @@ def historical_ledger_backfill(spark: SparkSession, root: str, start=None, end=N
             q_end = dates.as_date(min(_quarter_last(q), last))
             read = read | F.col("sale_date").between(dates.as_date(q), q_end)
             keep = keep | F.col("sale_date").between(dates.as_date(max(q, first)), q_end)
-        rows = ledger.tax_ledger(lots.filter(read), t.unmatched_sales.filter(read), t.manual_purchases,
-                                 t.period_locks, t.tax_rates, g_last, fiscal_year, start=group[0]).filter(keep)
+        rows = ledger.tax_ledger(lots.filter(read), t.unmatched_sales.filter(read), known_purchases(store, t),
+                                 known_locks(store, t), t.tax_rates, g_last, fiscal_year, start=group[0],
+                                 exact_unit_price=rules.exact_unit_price, max_short_days=rules.max_short_days).filter(keep)
         months = sorted({m for q in group for m in month_keys(max(q, first), min(_quarter_last(q), last))})
-        change = Change(_as_stored_ledger(rows), col, months, spread=spread)
-        if store.publish({LEDGER: change}, marks={f"backfill:{q}": "done" for q in group}) != 1:
+        old = store.read(LEDGER, months)
+        rows = _as_stored_ledger(rows)
+        change = Change(rows if old is None else old.filter(~keep).unionByName(rows), col, months, spread=spread)
+        if store.publish({LEDGER: change}, marks={f"backfill:{q}": _mark(store, q, first, last) for q in group}) != 1:
             raise RuntimeError(
                 f"backfill from {group[0]} failed; earlier quarters stay published") from store.last_error
     out = store.read(LEDGER)
@@ -256,7 +310,7 @@ def historical_ledger_backfill(spark: SparkSession, root: str, start=None, end=N
 
 def purge_for_recompute(spark: SparkSession, root: str, start=None, end=None, client_id=None,
                         store_base: str | None = None, rules: Rules = Rules()) -> DataFrame:
-    """Removes a client's (or, with client_id None, every client's) ledger
+    """Removes a client's (or, given ALL_CLIENTS, every client's) ledger
     and journal rows of `end` and unmatched sales from `start` to `end`, and
     publishes the three reduced tables together. By default `end` is the
     stored ledger's last day and `start` its quarter start. Returns the
@@ -268,10 +322,16 @@ def purge_for_recompute(spark: SparkSession, root: str, start=None, end=None, cl
     return removed
 
 
+def purge_all_clients(spark: SparkSession, root: str, start=None, end=None, store_base: str | None = None) -> DataFrame:
+    """The purge of `purge_for_recompute` for every client."""
+    return purge_for_recompute(spark, root, start, end, ALL_CLIENTS, store_base)
+
+
 def purge_and_publish(spark: SparkSession, root: str, start=None, end=None, client_id=None,
                       store_base: str | None = None, rules: Rules = Rules()) -> tuple[int, DataFrame]:
     """The purge of `purge_for_recompute`, reporting success 1 or failure 0
     with the removed rows."""
+    client_id = _scope(client_id)
     t = Tables(spark, root)
     end = end or defaults.latest(t.daily_tax_summary, "sale_date")
     start = start or defaults.quarter_start(dt.date.fromisoformat(str(end)))
@@ -308,9 +368,10 @@ def recompute_after_manual_entry(spark: SparkSession, root: str, client_id=None,
     the client's posted rows of `end` and unmatched sales from `start` to
     `end`, reloads those sales from the upstream feed, recomputes the ledger
     to `end` and posts its rows and journal postings. The purge, the reload
-    and the postings are published together. client_id None means every
+    and the postings are published together. ALL_CLIENTS means every
     client; `end` defaults to the last unmatched sale day and `start` to its
     quarter start. Returns the recomputed ledger rows of `end`."""
+    client_id = _scope(client_id)
     t = Tables(spark, root)
     feed = t.unmatched_sales
     end = end or defaults.latest(feed, "sale_date")
@@ -319,7 +380,7 @@ def recompute_after_manual_entry(spark: SparkSession, root: str, client_id=None,
     store = _store(spark, "recompute_after_manual_entry", store_base)
     _seed(store, t, LEDGER, JOURNAL, UNMATCHED, MANUAL)
     changes: dict[str, Change] = {}
-    manual = store.read(MANUAL, schema=schemas.MANUAL_PURCHASES)
+    manual = known_purchases(store, t)
     if new_purchases is not None:
         # New entries are stamped, then checked: a purchase that cannot price
         # a sale goes to quarantine with its reason instead of the table.
@@ -328,11 +389,8 @@ def recompute_after_manual_entry(spark: SparkSession, root: str, client_id=None,
         stamped = stamped.withColumn("reject_reason", intake.manual_reject_reason()).checkpoint()
         accepted = stamped.filter(F.col("reject_reason").isNull()).drop("reject_reason")
         manual = manual.unionByName(accepted)
-        col, spread = LAYOUT[MANUAL]
-        changes[MANUAL] = Change(manual, col, [month_key(entered_at)], spread=spread)
-        rejected = stamped.filter(F.col("reject_reason").isNotNull())
-        old_q = store.read(f"quarantine_{MANUAL}")
-        changes[f"quarantine_{MANUAL}"] = Change(rejected if old_q is None else old_q.unionByName(rejected))
+        changes |= _added_purchases(store, accepted, stamped.filter(F.col("reject_reason").isNotNull()),
+                                    [month_key(entered_at)])
 
     s, e = dates.as_date(start), dates.as_date(end)
 
@@ -344,9 +402,10 @@ def recompute_after_manual_entry(spark: SparkSession, root: str, client_id=None,
     in_range = F.coalesce(scope(F.col("client_id")) & F.col("sale_date").between(s, e), F.lit(False))
     reloaded = stored_u.filter(~in_range).unionByName(feed.filter(in_range))
     col, spread = LAYOUT[UNMATCHED]
-    changes[UNMATCHED] = Change(reloaded, col, span_months, spread=spread)
+    in_span = month_of(F.col(col)).isin(*span_months)
+    changes[UNMATCHED] = Change(reloaded.filter(in_span), col, span_months, spread=spread)
 
-    rows = _day_ledger(spark, t, end, fiscal_year, client_id, unmatched=reloaded, manual=manual)
+    rows = _day_ledger(spark, store, t, end, fiscal_year, rules, client_id, unmatched=reloaded, manual=manual)
     old_l = store.read(LEDGER, end_months, schemas.STORED_LEDGER)
     old_j = store.read(JOURNAL, end_months, schemas.STORED_JOURNAL)
     l_purged, j_purged, _, _ = upkeep.purge_for_recompute(
@@ -369,6 +428,48 @@ def recompute_after_manual_entry(spark: SparkSession, root: str, client_id=None,
         (F.col("sale_date") == e) & scope(F.col("client_id")))
 
 
+def recompute_all_clients(spark: SparkSession, root: str, start=None, end=None, store_base: str | None = None) -> DataFrame:
+    """The recomputation of `recompute_after_manual_entry` for every client."""
+    return recompute_after_manual_entry(spark, root, ALL_CLIENTS, start, end, store_base=store_base)
+
+
+def _added_purchases(store: TableStore, accepted: DataFrame, rejected: DataFrame, months: list[str]) -> dict[str, Change]:
+    """Appends accepted purchases, entered in the given months, and quarantines the others."""
+    col, spread = LAYOUT[MANUAL]
+    old, old_q = store.read(MANUAL, months, schemas.MANUAL_PURCHASES), store.read(f"quarantine_{MANUAL}")
+    accepted = _as_purchases(accepted)
+    return {
+        MANUAL: Change(accepted if old is None else _as_purchases(old).unionByName(accepted), col, months, spread=spread),
+        f"quarantine_{MANUAL}": Change(rejected if old_q is None else old_q.unionByName(rejected)),
+    }
+
+
+def enter_manual_purchase(spark: SparkSession, root: str, purchases: DataFrame, entered_at,
+                          store_base: str | None = None) -> DataFrame:
+    """Records purchases that staff enter for unmatched sales, without
+    recomputing anything; the next ledger run on the store uses them.
+
+    `purchases` holds client_id, security, isin, amount, purchase_date, qty
+    and buy_expense. Each gets an id above all existing ones. A purchase that
+    the intake would reject is quarantined with its reason. Returns the
+    purchase table afterwards."""
+    t = Tables(spark, root)
+    store = _store(spark, "enter_manual_purchase", store_base)
+    _seed(store, t, MANUAL)
+    stored = store.read(MANUAL, schema=schemas.MANUAL_PURCHASES)
+    last_id = stored.agg(F.coalesce(F.max("trans_id"), F.lit(0)).alias("id")).first()["id"]
+    new = purchases.withColumnRenamed("amount", "value").withColumn("trans_id", F.monotonically_increasing_id() + last_id + 1)
+    ensure_checkpoint_dir(spark)
+    stamped = upkeep.add_manual_purchases(stored.limit(0), new, entered_at)
+    stamped = stamped.withColumn("reject_reason", intake.manual_reject_reason()).checkpoint()
+    changes = _added_purchases(store, stamped.filter(F.col("reject_reason").isNull()).drop("reject_reason"),
+                               stamped.filter(F.col("reject_reason").isNotNull()), [month_key(entered_at)])
+    if store.publish(changes) != 1:
+        raise RuntimeError("the purchases were not recorded") from store.last_error
+    return store.read(MANUAL, schema=schemas.MANUAL_PURCHASES).select(
+        "trans_id", "client_id", "entered_at", "purchase_date", "security", "isin", "qty", "value", "buy_expense")
+
+
 def journal_lock_run(spark: SparkSession, root: str, requests: DataFrame, store_base: str | None = None) -> DataFrame:
     """Locks the journal postings of processed client-days and rewrites the
     journal with them; returns one status row per distinct request.
@@ -452,12 +553,20 @@ def unmatched_intake(spark: SparkSession, root: str, store_base: str | None = No
 
 def manual_purchase_intake(spark: SparkSession, root: str, store_base: str | None = None) -> DataFrame:
     """Validates hand-entered purchases, appends accepted ones to the
-    purchase table and quarantines the rest."""
-    t = Tables(spark, root)
-    checked = intake.manual_purchase_intake(t.manual_purchases)
-    return _intake(spark, _store(spark, "manual_purchase_intake", store_base), MANUAL, checked,
-                   ["trans_id", "client_id", "entered_at", "purchase_date", "security", "isin", "qty", "value",
-                    "buy_expense", "reject_reason"])
+    purchase table and quarantines the rest. A feed that the store has taken
+    in before adds nothing. Returns the feed's rows with their reject
+    reason."""
+    feed = Tables(spark, root).manual_purchases
+    store, mark = _store(spark, "manual_purchase_intake", store_base), _batch_mark(feed)
+    checked = intake.manual_purchase_intake(feed)
+    if mark not in store.marks():
+        accepted = checked.filter(F.col("reject_reason").isNull()).drop("reject_reason")
+        entered = accepted.select(month_of(F.col("entered_at")).alias("m")).distinct().collect()  # bounded by the calendar
+        changes = _added_purchases(store, accepted, checked.filter(F.col("reject_reason").isNotNull()), sorted(r["m"] for r in entered))
+        if store.publish(changes, marks={mark: "loaded"}) != 1:
+            raise RuntimeError("intake of purchases failed; nothing was published") from store.last_error
+    return checked.select("trans_id", "client_id", "entered_at", "purchase_date", "security", "isin", "qty", "value",
+                          "buy_expense", "reject_reason")
 
 
 def trade_book_intake(spark: SparkSession, root: str, store_base: str | None = None) -> DataFrame:

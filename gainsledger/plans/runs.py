@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from gainsledger.operators import approx, audits, clients, cost_basis, journal, ledger, reports, trades, upkeep
 from gainsledger.plans import defaults
 from gainsledger.rules import DEFAULT_FISCAL_YEAR, LEDGER_MAX_SHORT_DAYS, REPORT_MAX_SHORT_DAYS
-from gainsledger.sources import intake
 from gainsledger.sources.tables import Tables
 
 
@@ -244,8 +243,10 @@ def transaction_detail_report(spark: SparkSession, root: str, start=None, end=No
     row at the rates of its own fiscal year."""
     t = _t(spark, root)
     lots = t.profit_lots
-    start = start or defaults.earliest(lots, "sale_date")
-    end = end or defaults.latest(lots, "sale_date")
+    if start is None or end is None:
+        both = lots.select("sale_date").unionByName(t.unmatched_sales.select("sale_date"))
+        first, last = defaults.span(both, "sale_date")
+        start, end = start or first, end or last
     sales = t.unmatched_sales.filter(F.col("sale_date").between(F.lit(str(start)).cast("date"),
                                                                 F.lit(str(end)).cast("date")))
     resolved = cost_basis.resolve_unmatched(
@@ -407,10 +408,16 @@ def branch_unmatched_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def locked_rows_at_risk(spark: SparkSession, root: str, end=None, client_id=None) -> DataFrame:
-    """By default every client's locked postings on the journal's last day."""
+    """Locked postings that a purge of `end` (by default the journal's last day) would delete: a client's,
+    or every client's if `client_id` is ALL_CLIENTS; one of the two must be given."""
     j = _t(spark, root).journal_book
     end = end or defaults.latest(j, "trans_sale_date")
-    return audits.locked_rows_at_risk(j, end, client_id, all_clients=client_id is None)
+    return audits.locked_rows_at_risk(j, end, client_id, all_clients=client_id == upkeep.ALL_CLIENTS)
+
+
+def all_locked_rows_at_risk(spark: SparkSession, root: str, end=None) -> DataFrame:
+    """Every client's locked postings that a purge of `end` would delete."""
+    return locked_rows_at_risk(spark, root, end, upkeep.ALL_CLIENTS)
 
 
 def replay_scope(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
@@ -437,76 +444,3 @@ def approx_holding_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_top_sold_securities(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The k securities with the largest sold quantity."""
     return approx.approx_top_sold_securities(_t(spark, root).trade_book, k)
-
-
-# --- intake and upkeep, as lazily computed new contents -----------------------------------------------
-
-def lots_intake(spark: SparkSession, root: str) -> DataFrame:
-    """Matched lots with canonical terms and normalised securities. The checked rows only;
-    jobs.lots_intake also stores them."""
-    return intake.lots_intake(_t(spark, root).profit_lots).select(
-        "trans_id", "client_id", "term", "sale_date", "security", "profit", "reject_reason"
-    )
-
-
-def unmatched_intake(spark: SparkSession, root: str) -> DataFrame:
-    """Unmatched sales with normalised securities; rows without client or sale date are rejected.
-    Sales with a non-positive value or quantity are accepted and later priced as unpaired. The
-    checked rows only; jobs.unmatched_intake also stores them."""
-    return intake.unmatched_intake(_t(spark, root).unmatched_sales).select(
-        "trans_id", "client_id", "sale_date", "security", "qty", "sell_value", "profit", "other_charges",
-        "reject_reason",
-    )
-
-
-def manual_purchase_intake(spark: SparkSession, root: str) -> DataFrame:
-    """Hand-entered purchases with the client id read as a number and a reject reason (see
-    `manual_reject_reason`). The checked rows only; jobs.manual_purchase_intake also stores them."""
-    return intake.manual_purchase_intake(_t(spark, root).manual_purchases).select(
-        "trans_id", "client_id", "entered_at", "purchase_date", "security", "isin", "qty", "value", "buy_expense",
-        "reject_reason",
-    )
-
-
-def trade_book_intake(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct trades with normalised side, security and product and their calendar day. Rejected:
-    no client, or a side other than S or B. The checked rows only; jobs.trade_book_intake also
-    stores them."""
-    return intake.trade_book_intake(_t(spark, root).trade_book).select(
-        "trade_no", "client_id", "trade_day", "security", "side", "qty", "rate", "product", "series_code",
-        "reject_reason",
-    )
-
-
-def set_period_lock(spark: SparkSession, root: str, year: int | None = None, month: int | None = None) -> DataFrame:
-    """By default locks the month of the latest unmatched sale."""
-    t = _t(spark, root)
-    if year is None or month is None:
-        d = defaults.latest(t.unmatched_sales, "sale_date")
-        if d == defaults.NO_DAY:
-            return t.period_locks.withColumn("active", F.lit(0).cast("int"))
-        year, month = d.year, d.month
-    return upkeep.set_period_lock(t.period_locks, year, month)
-
-
-def purge_for_recompute(spark: SparkSession, root: str, start=None, end=None, client_id=None) -> DataFrame:
-    """The rows a purge removes; by default every client's rows of the
-    ledger's last day and unmatched sales from that day's quarter start."""
-    t = _t(spark, root)
-    stored = t.daily_tax_summary
-    end = end or defaults.latest(stored, "sale_date")
-    start = start or defaults.quarter_start(end)
-    *_, removed = upkeep.purge_for_recompute(stored, t.journal_book, t.unmatched_sales, start, end,
-                                             client_id, all_clients=client_id is None)
-    return removed
-
-
-def post_day_ledger(spark: SparkSession, root: str, day=None, fiscal_year: str = DEFAULT_FISCAL_YEAR) -> DataFrame:
-    """The stored ledger after upserting the computed rows of `day` (by
-    default the last lot day), replacing by client and day."""
-    t = _t(spark, root)
-    lots = t.profit_lots
-    day = day or defaults.latest(lots, "sale_date")
-    computed = ledger.tax_ledger(lots, t.unmatched_sales, t.manual_purchases, t.period_locks, t.tax_rates, day,
-                                 fiscal_year)
-    return upkeep.post_day(t.daily_tax_summary, computed, day)

@@ -102,6 +102,7 @@ class TableStore:
         self.spark = spark
         self.base = base.rstrip("/")
         self._seen: tuple[dict[str, str], dict[str, str]] | None = None
+        self._seen_at: str | None = None
         self.last_error: Exception | None = None
 
     # --- file system ---------------------------------------------------------------------------
@@ -124,20 +125,27 @@ class TableStore:
 
     def _manifest(self) -> tuple[dict[str, str], dict[str, str]]:
         """The newest manifest, read once per store object and refreshed by
-        its own publications (one job writes a store at a time)."""
+        its own publications; `publish` fails if another job has published
+        since."""
         if self._seen is None:
-            self._seen = self._read_manifest()
+            self._seen_at = self._newest()
+            self._seen = self._read_manifest(self._seen_at)
         return self._seen
 
-    def _read_manifest(self) -> tuple[dict[str, str], dict[str, str]]:
-        versions = sorted(d for d in self._list_dirs(self._manifest_dir()) if os.path.basename(d).startswith("v="))
-        for d in reversed(versions):
-            fs, p = self._fs(f"{d}/_SUCCESS")
-            if not fs.exists(p):
-                continue
-            row = self.spark.read.schema(_MANIFEST).json(d).first()
-            return dict(row["tables"] or {}), dict(row["marks"] or {})
-        return {}, {}
+    def _newest(self) -> str | None:
+        """The version of the newest complete manifest."""
+        versions = {os.path.basename(d) for d in self._list_dirs(self._manifest_dir())}
+        for v in sorted((v for v in versions if v.startswith("v=")), reverse=True):
+            fs, p = self._fs(f"{self._manifest_dir()}/{v}/_SUCCESS")
+            if fs.exists(p):
+                return v
+        return None
+
+    def _read_manifest(self, version: str | None) -> tuple[dict[str, str], dict[str, str]]:
+        if version is None:
+            return {}, {}
+        row = self.spark.read.schema(_MANIFEST).json(f"{self._manifest_dir()}/{version}").first()
+        return dict(row["tables"] or {}), dict(row["marks"] or {})
 
     def current(self) -> dict[str, dict[str, str]]:
         """Table name to {partition: folder}, as of the newest manifest."""
@@ -164,7 +172,8 @@ class TableStore:
             if schema is not None and self.has(name):
                 return self.spark.createDataFrame([], schema)
             return None
-        folders = sorted(f for p, f in parts.items() if months is None or p in months or p == WHOLE)
+        # A table stored by day has partitions named <month>-<day>.
+        folders = sorted(f for p, f in parts.items() if months is None or p[:7] in months or p == WHOLE)
         if not folders:
             if schema is None:
                 any_folder = next(iter(parts.values()), None)
@@ -181,7 +190,8 @@ class TableStore:
 
         Returns 1 when the change is published and 0 when any write failed,
         in which case nothing of it is visible and `last_error` holds the
-        cause.
+        cause. Rows outside the months that a change lists make it fail, as
+        does a manifest published by another job since this store read one.
         """
         version = version or new_version()
         entries, old_marks = self._manifest()
@@ -195,8 +205,9 @@ class TableStore:
                 if ch.months is None:
                     entries = {k: v for k, v in entries.items() if not k.startswith(name + "|")}
                 else:
-                    for m in ch.months:
-                        entries.pop(f"{name}|{m}", None)
+                    replaced = [k for k in entries if k.startswith(name + "|") and k[len(name) + 1:][:7] in ch.months]
+                    for k in replaced:
+                        entries.pop(k)
                 if ch.month_column is None:
                     ch.rows.write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(root)
                     entries[f"{name}|{WHOLE}"] = root
@@ -204,7 +215,10 @@ class TableStore:
                 fmt = "yyyy-MM-dd" if ch.grain == "day" else "yyyy-MM"
                 rows = ch.rows.withColumn(PART, F.date_format(F.col(ch.month_column), fmt))
                 if ch.months is not None:
-                    rows = rows.filter(F.col(PART).isin(*ch.months))
+                    month = month_of(F.col(ch.month_column))
+                    outside = F.concat(F.lit(f"{name}: row outside the replaced months, in "), F.coalesce(month, F.lit("none")))
+                    rows = rows.withColumn(PART, F.when(month.isin(*ch.months), F.col(PART)).otherwise(
+                        F.raise_error(outside).cast("string")))
                 # Rebalanced by partition: adaptive execution splits a large
                 # month over several tasks and merges small ones, so files come
                 # out near the advisory size whatever the data. Each file is
@@ -217,13 +231,15 @@ class TableStore:
                 for d in self._list_dirs(root):
                     part = os.path.basename(d).split("=", 1)[1]
                     entries[f"{name}|{part}"] = d
+            if self._newest() != self._seen_at:
+                raise RuntimeError(f"{self.base}: another job has published since this one read the tables")
             manifest = self.spark.createDataFrame([(version, entries, new_marks)], _MANIFEST)
             manifest.coalesce(1).write.mode("errorifexists").json(f"{self._manifest_dir()}/v={version}")
         except Exception as err:
             self.last_error = err
             return 0
         self.last_error = None
-        self._seen = (entries, new_marks)
+        self._seen, self._seen_at = (entries, new_marks), f"v={version}"
         return 1
 
     def seed(self, name: str, rows: DataFrame, month_column: str | None, spread: list[str] | None = None) -> None:

@@ -56,11 +56,11 @@ def test_backfill_resumes_after_finished_quarters(spark, sf, scratch):
 
 
 def test_purge_then_recompute_restores_the_day(spark, sf, scratch):
-    out = jobs.recompute_after_manual_entry(spark, sf, store_base=scratch)
+    out = jobs.recompute_all_clients(spark, sf, store_base=scratch)
     day = out.first()["sale_date"]
     store = TableStore(spark, scratch)
     assert store.read("daily_tax_summary").filter(F.col("sale_date") == day).count() == out.count()
-    again = jobs.recompute_after_manual_entry(spark, sf, store_base=scratch)
+    again = jobs.recompute_all_clients(spark, sf, store_base=scratch)
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, again.collect()))
 
 
