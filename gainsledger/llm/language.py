@@ -114,6 +114,8 @@ def fit(documents: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE) -> Lan
         for language, buckets, shares in zip(rows["lang"], rows["buckets"], rows["shares"])
         if len(buckets.values)
     ]
+    if not samples:
+        return LanguageModel([], np.zeros((1 << BUCKET_BITS, 0), np.float32), np.zeros(0), 1.0)
     return train(samples, languages)
 
 
