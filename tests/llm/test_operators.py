@@ -17,7 +17,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from gainsledger.llm import components, language, mixing, near_duplicates, neighbours, personal_data, quality, repeated_passages, secret_scan, tokens, toxicity
+from gainsledger.llm import components, language, mixing, near_duplicates, neighbours, personal_data, quality, repeated_passages, secret_scan, suffix_order, tokens, toxicity
 
 WORDS = "river stone green window paper quiet market engine garden letter silver bridge morning travel simple corner".split()
 
@@ -95,6 +95,22 @@ def test_passages_equal_a_plain_scan(spark, empty):
     assert [bytes(r.kept) for r in repeated_passages.remove_repeated_passages(documents(spark, texts)).orderBy("doc_id").collect()] == expected
 
 
+def test_documents_without_an_id_keep_repeated_passages(spark):
+    docs = spark.createDataFrame([(None, prose(7)), (1, prose(7)), (None, prose(7)), (1, prose(7)), (2, prose(7))], "doc_id long, text string")
+    found = repeated_passages.remove_repeated_passages(docs).collect()
+    assert sorted((r.doc_id or 0, len(r.kept) > 0) for r in found) == [(0, True), (0, True), (1, True), (1, True), (2, False)]
+
+
+def test_suffixes_are_in_order():
+    pick = random.Random(4)
+    for _ in range(2000):
+        letters = b"abc"[: pick.randrange(1, 4)]
+        texts = [bytes(pick.choices(letters, k=pick.randrange(12))) for _ in range(pick.randrange(6))]
+        suffixes = [text[i:] for text in texts for i in range(len(text))]
+        order = suffix_order.suffix_order(texts).tolist()
+        assert sorted(order) == list(range(len(suffixes))) and [suffixes[i] for i in order] == sorted(suffixes)
+
+
 def test_neighbours_of_clustered_vectors(spark):
     random_ = np.random.default_rng(5)
     vectors = (random_.normal(size=(20, 16))[random_.integers(0, 20, 3000)] * 2 + random_.normal(size=(3000, 16))).astype(np.float32)
