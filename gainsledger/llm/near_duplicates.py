@@ -78,6 +78,17 @@ def similar(left: np.ndarray, right: np.ndarray, least: float) -> np.ndarray:
     return same - chance >= least * either - 1e-9
 
 
+def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Joins the trees of rows linked in pairs; `root` holds for each row the first row of its tree."""
+    root = root.copy()
+    while len(apart := np.flatnonzero(root[left] != root[right])):
+        left, right = left[apart], right[apart]
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def chosen_paths(sets: list[np.ndarray], depth: int, runs: int, least: float) -> tuple[np.ndarray, np.ndarray]:
     """The ends of the paths that each set follows in all runs, and the set each belongs to."""
     sizes = np.array([len(s) for s in sets], np.int64)
@@ -124,8 +135,9 @@ def _describe(documents: DataFrame, depth: int, runs: int, least: float) -> Data
 def _compare(members: DataFrame, sketches: DataFrame, least: float, count: bool) -> DataFrame:
     """Compares the members (key, node) of each key with one another by their sketches, in blocks.
 
-    Gives per node and block pair the smallest similar node, or the number of
-    similar nodes: a row for each member, not for each pair. Groups are cut
+    Gives per node and block pair the smallest node it is linked to there,
+    directly or through others, or the number of similar nodes: a row for each
+    member, not for each pair. Groups are cut
     into blocks of bounded size and each pair of blocks is a unit of its own,
     so that no task holds a whole group. Sketches join only where a key has
     members to compare.
@@ -142,18 +154,20 @@ def _compare(members: DataFrame, sketches: DataFrame, least: float, count: bool)
         order = np.lexsort((table["node"].to_numpy(), table["unit"].to_numpy()))
         unit, node, own, inner = (table[c].to_numpy()[order] for c in ("unit", "node", "own", "inner"))
         marks = np.stack([np.frombuffer(table["sketch"][i].as_py(), np.uint8) for i in order.tolist()])
-        found = np.zeros(len(node), np.int64) if count else node.copy()
+        found, root = np.zeros(len(node), np.int64), np.arange(len(node))
         apart = 1
         while len(left := np.flatnonzero(unit[apart:] == unit[:-apart])):
             left = left[inner[left] | (own[left] != own[left + apart])]
             for some in np.array_split(left, len(left) // 4096 + 1):
+                some = some if count else some[root[some] != root[some + apart]]
                 some = some[similar(marks[some], marks[some + apart], least)]
                 if count:
                     found[some] += 1
                     found[some + apart] += 1
                 else:
-                    found[some + apart] = np.minimum(found[some + apart], node[some])
+                    root = unite(root, some, some + apart)
             apart += 1
+        found = found if count else node[root]
         kept = found > 0 if count else found < node
         return pa.table({"node": node[kept], "found": found[kept]})
 

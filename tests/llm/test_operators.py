@@ -171,6 +171,14 @@ def test_near_duplicates_share_a_class(spark):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_copies_that_resemble_only_a_later_original_share_its_class(spark):
+    words = prose(1, 400).split()
+    copies = [" ".join(words[:at] + [f"other{at + i}" for i in range(30)] + words[at + 30 :]) for at in range(0, 400, 50)]
+    docs = documents(spark, [*copies, " ".join(words)])
+    found = {r.doc_id: (r.class_id, r.n_links) for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert found == {i: (0, 1) for i in range(8)} | {8: (0, 8)}
+
+
 def test_components_follow_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(50)] + [(101, 100)], "a long, b long")
     found = {r.node: r.component for r in components.components(links).collect()}
