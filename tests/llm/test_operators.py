@@ -179,6 +179,17 @@ def test_copies_that_resemble_only_a_later_original_share_its_class(spark):
     assert found == {i: (0, 1) for i in range(8)} | {8: (0, 8)}
 
 
+def test_pairs_at_the_threshold_are_linked_and_those_just_below_are_not(spark):
+    texts = []
+    for seed in range(0, 60, 6):
+        words = [prose(seed + i, 49).split() for i in range(6)]
+        pairs = [(words[0][:8], words[0][:9]), (words[1][:20], words[1][:24]), (words[2], [*words[2][:24], "other", *words[2][25:]])]
+        pairs += [(words[3][:7], words[3][:8]), (words[4][:19], words[4][:23]), (words[5][1:], [*words[5][1:24], "other", *words[5][25:]])]
+        texts += [" ".join(text) for pair in pairs for text in pair]
+    found = near_duplicates.near_duplicate_classes(documents(spark, texts), recall=0.999999).collect()
+    assert {r.doc_id: (r.class_id, r.n_links) for r in found} == {i: (i - i % 2, 1) if i % 12 < 6 else (i, 0) for i in range(120)}
+
+
 def test_components_follow_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(50)] + [(101, 100)], "a long, b long")
     found = {r.node: r.component for r in components.components(links).collect()}
