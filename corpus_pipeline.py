@@ -24,10 +24,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each class of near-duplicates, the one with the smallest id; one row for each id."""
-    classes = near_duplicates.near_duplicate_classes(docs.select("doc_id", "text"))
-    first = classes.where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document of each class of near-duplicates, the one with the smallest id; rows repeated whole are kept once.
+
+    Rows without an id, and rows with different texts that share one, are
+    documents of their own.
+    """
+    keyed = docs.withColumn("row_key", F.xxhash64(*docs.columns, *(F.col(c).isNull() for c in docs.columns)))
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    classes = near_duplicates.near_duplicate_classes(keyed.select(row.alias("doc_id"), "text"))
+    first = classes.where("doc_id.row_key = class_id.row_key").select("doc_id.row_key").distinct()
+    return keyed.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).drop("row_key")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -23,3 +23,12 @@ def test_stages_in_order(spark, scratch):
     assert masked.columns == docs.columns and masked.where("doc_id = 83").first().text == "mail me: [EMAIL]"
     result = corpus_pipeline.run(spark, scratch)
     assert "token_ids" in result.columns and 40 < result.count() < 130
+
+
+def test_documents_with_missing_or_shared_ids_are_kept(spark, scratch):
+    # Made-up documents: (id, seed of the text, end of the text).
+    rows = [(None, 1, ""), (None, 2, ""), (None, 2, " end"), (7, 3, ""), (7, 4, ""), (8, 4, " end"), (9, 1, " end"), (9, 5, ""), (9, 5, "")]
+    docs = spark.createDataFrame([(i, prose(seed) + end, "s") for i, seed, end in rows], "doc_id long, text string, source string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, scratch).collect()
+    assert sorted(r.text.removesuffix(" end") for r in kept) == sorted(prose(seed) for seed in range(1, 6))
+    assert sorted(r.doc_id for r in kept if r.doc_id) == [7, 7, 9, 9] and all(r.source == "s" for r in kept)
