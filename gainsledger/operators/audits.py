@@ -21,6 +21,10 @@ def _sum0(c: Column) -> Column:
     return F.coalesce(F.sum(c), F.lit(0))
 
 
+def _or0(name: str) -> Column:
+    return F.coalesce(F.col(name), F.lit(0))
+
+
 def client_quarter_gains(lots: DataFrame) -> DataFrame:
     """Per client and quarter: lot profit by term, lot count and sale days."""
     kind = codes.term_kind("term")
@@ -224,6 +228,20 @@ def ledger_drift(stored: DataFrame, computed: DataFrame) -> DataFrame:
         "client_id", "sale_date", *[f"stored_{v}" for v in vals], *[f"computed_{v}" for v in vals], "status")
 
 
+def ledger_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Client-days whose withheld tax differs between two states of the stored
+    ledger, with both taxes; one is null if that state has no such day. Exactly
+    repeated rows count once, and a null tax counts 0."""
+    def tax(rows: DataFrame, name: str) -> DataFrame:
+        known = rows.distinct().filter(F.col("client_id").isNotNull() & F.col("sale_date").isNotNull())
+        return known.groupBy("client_id", "sale_date").agg(
+            money.money(F.sum(_or0("st_tax") + _or0("lt_tax"))).alias(name))
+
+    both = tax(old, "old_tax").join(tax(new, "new_tax"), ["client_id", "sale_date"], "full")
+    return both.filter(~F.col("old_tax").eqNullSafe(F.col("new_tax"))).withColumn(
+        "change", money.money(_or0("new_tax") - _or0("old_tax")))
+
+
 def repeated_journal_postings(journal: DataFrame) -> DataFrame:
     """Journal postings recorded more than once for the same client, day,
     amount and description."""

@@ -192,7 +192,7 @@ def _matched_values(p: DataFrame, exact_unit_price: bool = False) -> dict[str, C
     dec0 = T.DecimalType(38, 0)
     proceeds3 = F.when(full, V.cast(money.MONEY3)).otherwise(money.ratio(q.cast(dec0) * V, Q, 3))
     if exact_unit_price:
-        cost = money.ratio(m.cast(dec0) * v, q, 2).cast(money.MONEY)
+        cost = money.ratio(m.cast(dec0) * v, q, 3).cast(money.MONEY3)
     else:
         cost = (m.cast(dec0) * money.int_div(v, q.cast("long"))).cast(money.MONEY)
     sale_expense = F.when(full, X).otherwise(money.ratio(q * X, Q, 3)).cast(money.MONEY3)
@@ -201,7 +201,7 @@ def _matched_values(p: DataFrame, exact_unit_price: bool = False) -> dict[str, C
     return {
         "qty": m.cast("int"),
         "proceeds": money.r2(proceeds3).cast(money.MONEY),
-        "cost": cost,
+        "cost": money.r2(cost).cast(money.MONEY),
         "sale_expense": sale_expense,
         "buy_expense": buy_expense,
         "profit": profit,
@@ -213,13 +213,13 @@ def _residual_values(p: DataFrame, exact_unit_price: bool = False) -> dict[str,
     Q, V, X = F.col("qty"), F.col("sell_value"), F.col("other_charges")
     r = Q - F.col("purchase_qty")
     if exact_unit_price:
-        proceeds = money.ratio(r.cast(T.DecimalType(38, 0)) * V, Q, 2).cast(money.MONEY)
+        proceeds = money.ratio(r.cast(T.DecimalType(38, 0)) * V, Q, 3).cast(money.MONEY3)
     else:
         proceeds = (r.cast("long") * money.int_div(V, Q.cast("long"))).cast(money.MONEY)
     sale_expense = money.ratio(r * X, Q, 3).cast(money.MONEY3)
     return {
         "qty": r.cast("int"),
-        "proceeds": proceeds,
+        "proceeds": money.r2(proceeds).cast(money.MONEY),
         "sale_expense": sale_expense,
         "profit": (proceeds - sale_expense).cast(money.MONEY3),
     }

@@ -98,19 +98,20 @@ def add_unmatched_gains(daily: DataFrame, resolved: DataFrame) -> DataFrame:
     )
 
 
-def same_day_setoff(daily: DataFrame) -> DataFrame:
-    """Nets a day's short-term loss against its long-term gain.
+def offset_loss(st: Column, lt: Column) -> tuple[Column, Column]:
+    """Both terms' gains after a short-term loss is netted against a long-term
+    gain. A long-term loss never reduces a short-term gain."""
+    cross = (st < 0) & (lt > 0)
+    return (as_money(F.when(cross, F.least(st + lt, zero())).otherwise(st)),
+            as_money(F.when(cross, F.greatest(st + lt, zero())).otherwise(lt)))
 
-    A long-term loss never reduces a short-term gain.
-    """
-    S, L = F.col("st_profit"), F.col("lt_profit")
-    net = S + L
-    cross = (S < 0) & (L > 0)
+
+def same_day_setoff(daily: DataFrame) -> DataFrame:
+    """Nets a day's short-term loss against its long-term gain."""
+    st, lt = offset_loss(F.col("st_profit"), F.col("lt_profit"))
     return daily.select(
-        "client_id", "sale_date", "st_profit", "lt_profit",
-        as_money(F.when(cross, F.least(net, zero())).otherwise(S)).alias("setoff_st"),
-        as_money(F.when(cross, F.greatest(net, zero())).otherwise(L)).alias("setoff_lt"),
-        as_money(net).alias("profit"),
+        "client_id", "sale_date", "st_profit", "lt_profit", st.alias("setoff_st"), lt.alias("setoff_lt"),
+        as_money(F.col("st_profit") + F.col("lt_profit")).alias("profit"),
     )
 
 
@@ -479,7 +480,7 @@ FROM tax_rates GROUP BY 1
 """
 
 
-def _tax_sql(g: str, low: str, high: str) -> str:
+def tax_sql(g: str, low: str, high: str) -> str:
     rate = f"(CASE WHEN {g} > 5000000 THEN {high} ELSE {low} END)"
     return f"CAST(CASE WHEN {g} > 0 THEN round({g} * {rate} * 0.01, 2) ELSE 0 END AS DECIMAL(18,2))"
 
@@ -494,7 +495,7 @@ APPLY_RATES_SQL = f"""
 WITH {_CARD_2023}
 SELECT client_id, sale_date, CAST(adjusted_st AS DECIMAL(18,2)) AS adjusted_st,
        CAST(adjusted_lt AS DECIMAL(18,2)) AS adjusted_lt,
-       {_tax_sql('adjusted_st', 'st_low', 'st_high')} AS st_tax, {_tax_sql('adjusted_lt', 'lt_low', 'lt_high')} AS lt_tax,
+       {tax_sql('adjusted_st', 'st_low', 'st_high')} AS st_tax, {tax_sql('adjusted_lt', 'lt_low', 'lt_high')} AS lt_tax,
        {_pct_sql('adjusted_st', 'st_low', 'st_high')} AS st_tax_pct, {_pct_sql('adjusted_lt', 'lt_low', 'lt_high')} AS lt_tax_pct
 FROM daily_tax_summary LEFT JOIN card ON true
 """
@@ -502,15 +503,15 @@ FROM daily_tax_summary LEFT JOIN card ON true
 REVERSE_TAX_SQL = f"""
 WITH {_CARD_2023},
 t AS (
-  SELECT d.*, card.*, {_tax_sql('adjusted_st', 'st_low', 'st_high')} AS st0,
-         {_tax_sql('adjusted_lt', 'lt_low', 'lt_high')} AS lt0
+  SELECT d.*, card.*, {tax_sql('adjusted_st', 'st_low', 'st_high')} AS st0,
+         {tax_sql('adjusted_lt', 'lt_low', 'lt_high')} AS lt0
   FROM daily_tax_summary d LEFT JOIN card ON true),
 a AS (
   SELECT *, CASE WHEN opening_lt > 0 AND setoff_lt < 0
-                 THEN -abs({_tax_sql('opening_lt', 'lt_low', 'lt_high')} - st0) ELSE st0 END AS st1
+                 THEN -abs({tax_sql('opening_lt', 'lt_low', 'lt_high')} - st0) ELSE st0 END AS st1
   FROM t)
 SELECT client_id, sale_date,
-       CAST(CASE WHEN opening_st > 0 AND setoff_st < 0 THEN st1 - {_tax_sql('opening_st', 'st_low', 'st_high')}
+       CAST(CASE WHEN opening_st > 0 AND setoff_st < 0 THEN st1 - {tax_sql('opening_st', 'st_low', 'st_high')}
                  ELSE st1 END AS DECIMAL(18,2)) AS st_tax,
        lt0 AS lt_tax
 FROM a
@@ -602,15 +603,15 @@ WITH c AS ({CARRY_FORWARD_SQL}),
 card AS (SELECT fiscal_year AS fy, {kept} FROM ({RATE_CARD_SQL})),
 j AS (SELECT c.*, card.st_low, card.st_high, card.lt_low, card.lt_high FROM c LEFT JOIN card ON card.fy = {fy}),
 t AS (
-  SELECT *, {_tax_sql('adjusted_st', 'st_low', 'st_high')} AS st0, {_tax_sql('adjusted_lt', 'lt_low', 'lt_high')} AS lt0
+  SELECT *, {tax_sql('adjusted_st', 'st_low', 'st_high')} AS st0, {tax_sql('adjusted_lt', 'lt_low', 'lt_high')} AS lt0
   FROM j),
 a AS (
   SELECT *, CASE WHEN opening_lt > 0 AND setoff_lt < 0
-                 THEN -abs({_tax_sql('opening_lt', 'lt_low', 'lt_high')} - st0) ELSE st0 END AS st1
+                 THEN -abs({tax_sql('opening_lt', 'lt_low', 'lt_high')} - st0) ELSE st0 END AS st1
   FROM t)
 SELECT client_id, sale_date, st_profit, lt_profit, setoff_st, setoff_lt, profit, opening_st, opening_lt,
        adjusted_st, adjusted_lt, closing_st, closing_lt, taxable_gain,
-       CAST(CASE WHEN opening_st > 0 AND setoff_st < 0 THEN st1 - {_tax_sql('opening_st', 'st_low', 'st_high')}
+       CAST(CASE WHEN opening_st > 0 AND setoff_st < 0 THEN st1 - {tax_sql('opening_st', 'st_low', 'st_high')}
                  ELSE st1 END AS DECIMAL(18,2)) AS st_tax,
        lt0 AS lt_tax,
        CAST({_pct_sql('adjusted_st', 'st_low', 'st_high')} AS DECIMAL(18,2)) AS st_tax_pct,

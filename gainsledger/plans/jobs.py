@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gainsledger.functions import codes, dates
-from gainsledger.operators import journal, ledger, upkeep
+from gainsledger.operators import audits, journal, ledger, upkeep
 from gainsledger.plans import defaults
 from gainsledger.rules import Rules
 from gainsledger.sources import intake, schemas
@@ -154,27 +154,34 @@ def _post_journal(store: TableStore, postings: DataFrame, ledger_rows: DataFrame
     return Change(kept.unionByName(fresh), col, months, spread=spread)
 
 
-def _day_ledger(spark: SparkSession, store: TableStore, t: Tables, day, fiscal_year: str, rules: Rules, client_id=None,
+def _day_ledger(store: TableStore, t: Tables, day, fiscal_year: str, rules: Rules, client_id=None,
                 unmatched: DataFrame | None = None, manual: DataFrame | None = None) -> DataFrame:
     """The computed ledger rows of `day`, written to the checkpoint folder so
     the ledger and the journal postings reuse them without recomputing.
+    """
+    return _ledger_between(store, t, day, day, fiscal_year, rules, known_locks(store, t), client_id, unmatched, manual)
+
 
-    A day's ledger row exists only for a client with a lot that day, and
+def _ledger_between(store: TableStore, t: Tables, first, last, fiscal_year: str, rules: Rules, locks: DataFrame, client_id=None,
+                    unmatched: DataFrame | None = None, manual: DataFrame | None = None) -> DataFrame:
+    """The computed ledger rows from `first` to `last`, days of one quarter.
+
+    A ledger row exists only for a client with a lot on its day, and
     depends only on that client's quarter, so the quarter is replayed for
-    those clients alone: the lots and sales are semi-joined to the day's
+    those clients alone: the lots and sales are semi-joined to the days'
     clients before anything is aggregated.
     """
     _checked_rates(t, fiscal_year)
     lots = t.profit_lots
     sales = unmatched if unmatched is not None else t.unmatched_sales
-    d = dates.as_date(day)
-    day_clients = lots.filter((F.col("sale_date") == d) & F.col("client_id").isNotNull()).select("client_id").distinct()
+    wanted = F.col("sale_date").between(dates.as_date(first), dates.as_date(last))
+    sellers = lots.filter(wanted & F.col("client_id").isNotNull()).select("client_id").distinct()
     rows = ledger.tax_ledger(
-        lots.join(day_clients, "client_id", "left_semi"), sales.join(day_clients, "client_id", "left_semi"),
-        manual if manual is not None else known_purchases(store, t), known_locks(store, t), t.tax_rates,
-        day, fiscal_year, client_id, exact_unit_price=rules.exact_unit_price, max_short_days=rules.max_short_days,
-    ).filter(F.col("sale_date") == d)
-    ensure_checkpoint_dir(spark)
+        lots.join(sellers, "client_id", "left_semi"), sales.join(sellers, "client_id", "left_semi"),
+        manual if manual is not None else known_purchases(store, t), locks, t.tax_rates,
+        last, fiscal_year, client_id, exact_unit_price=rules.exact_unit_price, max_short_days=rules.max_short_days,
+    ).filter(wanted)
+    ensure_checkpoint_dir(store.spark)
     return _as_stored_ledger(rows).checkpoint()
 
 
@@ -190,12 +197,13 @@ def daily_withholding_run(spark: SparkSession, root: str, day=None, fiscal_year:
     fiscal_year = fiscal_year or fiscal_year_of(dt.date.fromisoformat(str(day)))
     store = _store(spark, "daily_withholding_run", store_base)
     _seed(store, t, LEDGER, JOURNAL)
-    rows = _day_ledger(spark, store, t, day, fiscal_year, rules)
+    rows = _day_ledger(store, t, day, fiscal_year, rules)
     months = [month_key(day)]
     col, spread = LAYOUT[LEDGER]
     ledger_change = upsert(store, LEDGER, rows, ["client_id", "sale_date"], col, months, spread)
     postings = journal.postings(rows, t.client_master, rules.single_posting)
-    if store.publish({LEDGER: ledger_change, JOURNAL: _post_journal(store, postings, rows, months)}) != 1:
+    changes = {LEDGER: ledger_change, JOURNAL: _post_journal(store, postings, rows, months)}
+    if store.publish(changes, label=f"daily run of {day}") != 1:
         raise RuntimeError(f"posting {day} failed; the stored tables are unchanged") from store.last_error
     return store.read(LEDGER, [month_key(day)], schemas.STORED_LEDGER).filter(F.col("sale_date") == dates.as_date(day))
 
@@ -210,7 +218,7 @@ def post_day_ledger(spark: SparkSession, root: str, day=None, fiscal_year: str |
     fiscal_year = fiscal_year or fiscal_year_of(dt.date.fromisoformat(str(day)))
     store = _store(spark, "post_day_ledger", store_base)
     _seed(store, t, LEDGER)
-    rows = _day_ledger(spark, store, t, day, fiscal_year, rules)
+    rows = _day_ledger(store, t, day, fiscal_year, rules)
     col, spread = LAYOUT[LEDGER]
     change = upsert(store, LEDGER, rows, ["client_id", "sale_date"], col, [month_key(day)], spread)
     if store.publish({LEDGER: change}) != 1:
@@ -260,7 +268,7 @@ def historical_ledger_backfill(spark: SparkSession, root: str, start=None, end=N
     the rates of its own fiscal year unless `fiscal_year` is given. A quarter
     whose fiscal year repeats a rate key is not computed: it is marked
     rejected and retried by the next run, after the rates are corrected.
-    Returns the stored ledger."""
+    Returns the rebuilt rows from `start` to `end`."""
     t = Tables(spark, root)
     lots = t.profit_lots
     first = dt.date.fromisoformat(str(start)) if start else defaults.earliest(lots, "sale_date")
@@ -271,7 +279,7 @@ def historical_ledger_backfill(spark: SparkSession, root: str, start=None, end=N
     col, spread = LAYOUT[LEDGER]
     card = ledger.rate_card(t.tax_rates)
     repeated = {r["fiscal_year"] for r in card.filter("duplicate").select("fiscal_year").collect()}
-    pending = []
+    pending, rejected = [], []
     for q in quarters(first, last):
         wanted, covered = _covered(q, first, last), store.marks().get(f"backfill:{q}", "").split("..")
         if len(covered) == 2 and covered[0] <= wanted[0] and wanted[1] <= covered[1]:
@@ -279,6 +287,7 @@ def historical_ledger_backfill(spark: SparkSession, root: str, start=None, end=N
         fy = fiscal_year or fiscal_year_of(q)
         if fy in repeated:
             store.publish({}, marks={f"backfill:{q}": f"rejected: fiscal year {fy} repeats a rate key"})
+            rejected.append(str(q))
             continue
         pending.append(q)
     step = max(1, quarters_per_job)
@@ -302,10 +311,11 @@ def historical_ledger_backfill(spark: SparkSession, root: str, start=None, end=N
         if store.publish({LEDGER: change}, marks={f"backfill:{q}": _mark(store, q, first, last) for q in group}) != 1:
             raise RuntimeError(
                 f"backfill from {group[0]} failed; earlier quarters stay published") from store.last_error
-    out = store.read(LEDGER)
+    out = store.read(LEDGER, month_keys(first, last))
     if out is None:
         return spark.createDataFrame([], schemas.STORED_LEDGER)
-    return out
+    rebuilt = F.col("sale_date").between(dates.as_date(first), dates.as_date(last))
+    return out.filter(rebuilt & ~dates.quarter_start("sale_date").cast("string").isin(rejected))
 
 
 def purge_for_recompute(spark: SparkSession, root: str, start=None, end=None, client_id=None,
@@ -405,7 +415,7 @@ def recompute_after_manual_entry(spark: SparkSession, root: str, client_id=None,
     in_span = month_of(F.col(col)).isin(*span_months)
     changes[UNMATCHED] = Change(reloaded.filter(in_span), col, span_months, spread=spread)
 
-    rows = _day_ledger(spark, store, t, end, fiscal_year, rules, client_id, unmatched=reloaded, manual=manual)
+    rows = _day_ledger(store, t, end, fiscal_year, rules, client_id, unmatched=reloaded, manual=manual)
     old_l = store.read(LEDGER, end_months, schemas.STORED_LEDGER)
     old_j = store.read(JOURNAL, end_months, schemas.STORED_JOURNAL)
     l_purged, j_purged, _, _ = upkeep.purge_for_recompute(
@@ -517,6 +527,68 @@ def set_period_lock(spark: SparkSession, root: str, year: int | None = None, mon
     return store.read(LOCKS, schema=schemas.PERIOD_LOCKS)
 
 
+def month_close_run(spark: SparkSession, root: str, year: int | None = None, month: int | None = None,
+                    store_base: str | None = None, rules: Rules = Rules()) -> DataFrame:
+    """Closes a month, by default that of the last sale day of the lots.
+
+    The month is locked for purchase entry, so that its unmatched sales are
+    priced against purchases entered in the month itself, and its ledger is
+    computed under that lock. The ledger rows replace the stored ones of their
+    client and day. Their client-days' journal rows are posted anew, unless
+    one was locked before, and then locked. Locks, ledger and journal are
+    published together. Closing the month again changes no ledger or journal
+    row; a fiscal year that repeats a rate key raises `DuplicateRates` and
+    changes nothing. Returns the month's ledger rows.
+    """
+    t = Tables(spark, root)
+    if year is None or month is None:
+        latest = defaults.latest(t.profit_lots, "sale_date")
+        if latest == defaults.NO_DAY:
+            return spark.createDataFrame([], schemas.STORED_LEDGER)
+        year, month = latest.year, latest.month
+    first = dt.date(year, month, 1)
+    last = dt.date(year + month // 12, month % 12 + 1, 1) - dt.timedelta(days=1)
+    _checked_rates(t, fiscal_year_of(first))
+    store = _store(spark, "month_close_run", store_base)
+    _seed(store, t, LEDGER, JOURNAL, LOCKS)
+    locks = upkeep.set_period_lock(known_locks(store, t), year, month)
+    rows = _ledger_between(store, t, first, last, fiscal_year_of(first), rules, locks)
+    months = [month_key(first)]
+    col, spread = LAYOUT[LEDGER]
+    postings = _post_journal(store, journal.postings(rows, t.client_master, rules.single_posting), rows, months)
+    postings.rows, _ = upkeep.lock_journal(postings.rows, rows.select("client_id", F.col("sale_date").alias("day")))
+    changes = {LOCKS: Change(locks), LEDGER: upsert(store, LEDGER, rows, ["client_id", "sale_date"], col, months, spread), JOURNAL: postings}
+    if store.publish(changes, label=f"close of {months[0]}") != 1:
+        raise RuntimeError(f"closing {months[0]} failed; the stored tables are unchanged") from store.last_error
+    return rows
+
+
+def ledger_as_of(spark: SparkSession, root: str, earlier: int | None = None, later: int | None = None,
+                 store_base: str | None = None) -> DataFrame:
+    """Client-days whose withheld tax differs between two publications of the
+    stored ledger, with old and new tax, so that corrections can be audited.
+
+    Publications are numbered; `TableStore.publication` gives the number a
+    job left. By default the ledger as delivered is compared with that of the
+    last day's nightly run, which is made if the store has none. Months that
+    both publications share are not read. `TableStore(spark, base, number)`
+    reads every table as a publication left it.
+    """
+    store = _store(spark, "ledger_as_of", store_base)
+    if later is None:
+        t = Tables(spark, root)
+        day = defaults.latest(t.profit_lots, "sale_date")
+        if f"publication:daily run of {day}" not in store.marks():
+            daily_withholding_run(spark, root, day, store_base=store.base)
+            store = TableStore(spark, store.base)
+        later = int(store.marks()[f"publication:daily run of {day}"])
+    if earlier is None:
+        earlier = int(store.marks()[f"publication:{LEDGER} delivered"])
+    old, new = TableStore(spark, store.base, earlier), TableStore(spark, store.base, later)
+    return audits.ledger_changes(old.read_unless_shared(LEDGER, new, schemas.STORED_LEDGER),
+                                 new.read_unless_shared(LEDGER, old, schemas.STORED_LEDGER))
+
+
 def _intake(spark: SparkSession, store: TableStore, name: str, checked: DataFrame, columns: list[str]) -> DataFrame:
     """Publishes accepted rows as `name`, partitioned by month, and rejected
     rows as `quarantine_<name>`, together; returns every row read back with

@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gainsledger.operators import approx, audits, clients, cost_basis, journal, ledger, reports, trades, upkeep
+from gainsledger.operators import (
+    approx, audits, clients, cost_basis, families, holdings, journal, ledger, reports, settlement, trades, upkeep,
+)
 from gainsledger.plans import defaults
 from gainsledger.rules import DEFAULT_FISCAL_YEAR, LEDGER_MAX_SHORT_DAYS, REPORT_MAX_SHORT_DAYS
+from gainsledger.sources import intake
 from gainsledger.sources.tables import Tables
 
 
@@ -153,6 +156,65 @@ def journal_entries(spark: SparkSession, root: str, day=None, single_posting: bo
     return journal.journal_entries(stored, t.client_master, day, single_posting)
 
 
+def _whole_ledger(t: Tables, **rules) -> DataFrame:
+    """The ledger of every quarter, each day at its own fiscal year's rates."""
+    first, last = defaults.span(t.profit_lots, "sale_date")
+    return ledger.tax_ledger(t.profit_lots, t.unmatched_sales, t.manual_purchases, t.period_locks, t.tax_rates,
+                             last, None, start=first, **rules)
+
+
+def annual_withholding_settlement(spark: SparkSession, root: str) -> DataFrame:
+    """Per client and fiscal year, the tax due on the whole year's gains
+    against the tax withheld day by day, to settle before filing."""
+    t = _t(spark, root)
+    return settlement.annual_withholding_settlement(_whole_ledger(t), t.tax_rates)
+
+
+def pricing_rule_impact(spark: SparkSession, root: str, exact_unit_price: bool = True,
+                        max_short_days: int = REPORT_MAX_SHORT_DAYS) -> DataFrame:
+    """Per client and quarter, how withheld tax changes when unmatched sales
+    are priced by exact unit prices and the report's holding threshold."""
+    t = _t(spark, root)
+    return settlement.pricing_rule_impact(
+        _whole_ledger(t), _whole_ledger(t, exact_unit_price=exact_unit_price, max_short_days=max_short_days))
+
+
+# --- shares held -------------------------------------------------------------------------------------
+
+def fifo_purchase_matching(spark: SparkSession, root: str) -> DataFrame:
+    """Each client's sell trades paired with the oldest shares held: the matched
+    lots and unmatched sales of a broker who has only a trade book."""
+    return holdings.fifo_purchase_matching(_t(spark, root).trade_book)
+
+
+def trade_book_ledger(spark: SparkSession, root: str,
+                      max_short_days: int = holdings.LISTED_MAX_SHORT_DAYS) -> DataFrame:
+    """The withholding ledger from the trade book alone, with sales matched
+    first in, first out. Shares held longer than `max_short_days` are
+    long-term; each day takes the rates of its own fiscal year."""
+    t = _t(spark, root)
+    gains = holdings.trade_book_gains(holdings.fifo_purchase_matching(t.trade_book), max_short_days)
+    rows = ledger.ledger_taxes(ledger.carry_forward(ledger.same_day_setoff(gains)), t.tax_rates, None)
+    return rows.select(*[F.col(c).cast(holdings.VALUE).alias(c) if c in ledger.LEDGER_COLUMNS[2:16] else F.col(c)
+                         for c in rows.columns])
+
+
+def holding_valuation(spark: SparkSession, root: str) -> DataFrame:
+    """Market value of the shares each client holds at each month's end, at the
+    last known trade price, to foresee gains that will be taxed."""
+    trades = _t(spark, root).trade_book
+    return holdings.holding_valuation(trades, defaults.latest(holdings.counted_trades(trades), "trade_date"))
+
+
+def purchase_price_outliers(spark: SparkSession, root: str, max_deviation: int = 50) -> DataFrame:
+    """Hand-entered purchases whose unit cost lies more than `max_deviation`
+    per cent off the market price at the time, since a mistyped cost changes
+    the tax directly."""
+    t = _t(spark, root)
+    accepted = intake.manual_purchase_intake(t.manual_purchases).filter(F.col("reject_reason").isNull())
+    return holdings.purchase_price_outliers(accepted, t.trade_book, max_deviation)
+
+
 # --- clients and trades ----------------------------------------------------------------------------
 
 def _trade_day(t: Tables, day):
@@ -314,6 +376,19 @@ def branch_withholding_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.branch_withholding_summary(t.daily_tax_summary, t.client_master)
 
 
+def withholding_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Withheld tax and taxed clients by branch, month and term, with subtotals
+    at every level, to reconcile branch figures with the whole."""
+    t = _t(spark, root)
+    return settlement.withholding_rollup(t.daily_tax_summary, t.client_master)
+
+
+def client_families(spark: SparkSession, root: str, max_sharers: int = 10) -> DataFrame:
+    """Groups of clients connected by a shared PAN or email, however long the
+    chain. A value of more than `max_sharers` clients links nobody."""
+    return families.client_families(_t(spark, root).client_master, max_sharers)
+
+
 def quarter_end_balances(spark: SparkSession, root: str) -> DataFrame:
     """Each client's closing balances on its last ledger day of each quarter."""
     return reports.quarter_end_balances(_t(spark, root).daily_tax_summary)

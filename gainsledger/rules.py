@@ -29,8 +29,8 @@ class Rules:
         postings; by default they are deleted.
     exact_unit_price: the cost of a priced sale uses the whole-rupee unit
         cost (purchase value integer-divided by quantity), and the uncovered
-        remainder the whole-rupee unit price. True prices both exactly,
-        rounded to paise.
+        remainder the whole-rupee unit price. True prices both exactly, to a
+        tenth of a paisa.
     """
 
     max_short_days: int = LEDGER_MAX_SHORT_DAYS

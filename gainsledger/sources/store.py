@@ -9,6 +9,10 @@ through the newest manifest, so a change is seen whole or not at all. A run
 that stops half-way leaves orphan folders that no manifest names, and the
 previous state stays current.
 
+Manifests are numbered, and each number can be taken once: of two jobs that
+change the same state, the second fails. Earlier manifests and their folders
+stay, so the tables can be read as any publication left them.
+
 Tables are partitioned by the month of a date column. A change may replace
 a table whole or only the months it touches, so posting one day rewrites one
 month of the ledger, not the whole ledger. Manifests also carry marks, small
@@ -22,6 +26,7 @@ object store.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import os
 import tempfile
 import uuid
@@ -31,12 +36,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_MANIFEST = T.StructType([
-    T.StructField("version", T.StringType()),
-    T.StructField("tables", T.MapType(T.StringType(), T.StringType())),
-    T.StructField("marks", T.MapType(T.StringType(), T.StringType())),
-])
-
 # Partition folders are named <PART>=<yyyy-MM>; rows whose date is null go to
 # Spark's default partition name.
 PART = "_part"
@@ -96,13 +95,18 @@ class Change:
 
 
 class TableStore:
-    """Tables under one base folder, published together through manifests."""
+    """Tables under one base folder, published together through manifests.
+
+    Given a `publication`, the store is read as that publication left it and
+    cannot be changed.
+    """
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, publication: int | None = None):
         self.spark = spark
         self.base = base.rstrip("/")
+        self._fixed = publication
         self._seen: tuple[dict[str, str], dict[str, str]] | None = None
-        self._seen_at: str | None = None
+        self._seen_at = 0
         self.last_error: Exception | None = None
 
     # --- file system ---------------------------------------------------------------------------
@@ -120,32 +124,54 @@ class TableStore:
 
     # --- manifests -----------------------------------------------------------------------------
 
-    def _manifest_dir(self) -> str:
-        return f"{self.base}/_manifests"
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.base}/_manifests/{number:012d}.json"
 
     def _manifest(self) -> tuple[dict[str, str], dict[str, str]]:
         """The newest manifest, read once per store object and refreshed by
-        its own publications; `publish` fails if another job has published
-        since."""
+        its own publications."""
         if self._seen is None:
-            self._seen_at = self._newest()
+            self._seen_at = self._newest() if self._fixed is None else self._fixed
             self._seen = self._read_manifest(self._seen_at)
         return self._seen
 
-    def _newest(self) -> str | None:
-        """The version of the newest complete manifest."""
-        versions = {os.path.basename(d) for d in self._list_dirs(self._manifest_dir())}
-        for v in sorted((v for v in versions if v.startswith("v=")), reverse=True):
-            fs, p = self._fs(f"{self._manifest_dir()}/{v}/_SUCCESS")
-            if fs.exists(p):
-                return v
-        return None
-
-    def _read_manifest(self, version: str | None) -> tuple[dict[str, str], dict[str, str]]:
-        if version is None:
+    def _newest(self) -> int:
+        """The number of the newest manifest, 0 before the first."""
+        fs, p = self._fs(f"{self.base}/_manifests")
+        names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+        return max((int(n[:12]) for n in names if n.endswith(".json") and n[:12].isdigit()), default=0)
+
+    def _read_manifest(self, number: int) -> tuple[dict[str, str], dict[str, str]]:
+        if number == 0:
             return {}, {}
-        row = self.spark.read.schema(_MANIFEST).json(f"{self._manifest_dir()}/{version}").first()
-        return dict(row["tables"] or {}), dict(row["marks"] or {})
+        found = json.loads(self.spark.read.text(self._manifest_path(number), wholetext=True).first()["value"])
+        return found["tables"], found["marks"]
+
+    def _commit(self, number: int, tables: dict[str, str], marks: dict[str, str]) -> None:
+        """Writes a manifest under a name of its own, then gives it its number.
+        The second step fails if another job has taken the number."""
+        fs, final = self._fs(self._manifest_path(number))
+        _, draft = self._fs(f"{self.base}/_manifests/draft-{uuid.uuid4().hex}")
+        out = fs.create(draft, False)
+        out.write(json.dumps({"tables": tables, "marks": marks}).encode())
+        out.close()
+        sc = self.spark.sparkContext
+        try:
+            if fs.getUri().getScheme() == "file":  # Hadoop's local rename may replace a file; a link never does
+                os.link(draft.toUri().getPath(), final.toUri().getPath())
+            else:
+                hadoop = sc._jvm.org.apache.hadoop.fs
+                plain = sc._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+                hadoop.FileContext.getFileContext(fs.getUri(), sc._jsc.hadoopConfiguration()).rename(draft, final, plain)
+        finally:
+            if fs.exists(draft):
+                fs.delete(draft, False)
+
+    @property
+    def publication(self) -> int:
+        """The number of the publication that this store object reads."""
+        self._manifest()
+        return self._seen_at
 
     def current(self) -> dict[str, dict[str, str]]:
         """Table name to {partition: folder}, as of the newest manifest."""
@@ -174,6 +200,15 @@ class TableStore:
             return None
         # A table stored by day has partitions named <month>-<day>.
         folders = sorted(f for p, f in parts.items() if months is None or p[:7] in months or p == WHOLE)
+        return self._read_folders(parts, folders, schema)
+
+    def read_unless_shared(self, name: str, other: TableStore, schema: T.StructType) -> DataFrame:
+        """The rows of a table outside the partitions that `other`, another
+        publication of the same store, holds unchanged."""
+        parts, known = self.current().get(name, {}), set(other.current().get(name, {}).values())
+        return self._read_folders(parts, sorted(f for f in parts.values() if f not in known), schema)
+
+    def _read_folders(self, parts: dict[str, str], folders: list[str], schema: T.StructType | None) -> DataFrame | None:
         if not folders:
             if schema is None:
                 any_folder = next(iter(parts.values()), None)
@@ -185,18 +220,23 @@ class TableStore:
 
     # --- writes --------------------------------------------------------------------------------
 
-    def publish(self, changes: dict[str, Change], version: str | None = None, marks: dict[str, str] | None = None) -> int:
+    def publish(self, changes: dict[str, Change], version: str | None = None, marks: dict[str, str] | None = None,
+                label: str | None = None) -> int:
         """Writes every change, then one manifest naming all current folders.
+        The mark `publication:<label>` then names its number.
 
         Returns 1 when the change is published and 0 when any write failed,
         in which case nothing of it is visible and `last_error` holds the
         cause. Rows outside the months that a change lists make it fail, as
         does a manifest published by another job since this store read one.
         """
+        if self._fixed is not None:
+            raise ValueError("an earlier publication cannot be changed")
         version = version or new_version()
         entries, old_marks = self._manifest()
+        number = self._seen_at + 1
         entries = dict(entries)
-        new_marks = {**old_marks, **(marks or {})}
+        new_marks = {**old_marks, **(marks or {}), **({f"publication:{label}": str(number)} if label else {})}
         try:
             for name, ch in changes.items():
                 root = f"{self.base}/{name}/v={version}"
@@ -233,19 +273,18 @@ class TableStore:
                     entries[f"{name}|{part}"] = d
             if self._newest() != self._seen_at:
                 raise RuntimeError(f"{self.base}: another job has published since this one read the tables")
-            manifest = self.spark.createDataFrame([(version, entries, new_marks)], _MANIFEST)
-            manifest.coalesce(1).write.mode("errorifexists").json(f"{self._manifest_dir()}/v={version}")
+            self._commit(number, entries, new_marks)
         except Exception as err:
             self.last_error = err
             return 0
         self.last_error = None
-        self._seen, self._seen_at = (entries, new_marks), f"v={version}"
+        self._seen, self._seen_at = (entries, new_marks), number
         return 1
 
     def seed(self, name: str, rows: DataFrame, month_column: str | None, spread: list[str] | None = None) -> None:
         """Loads a table into the store once, when it holds no version yet."""
         if not self.has(name):
-            if self.publish({name: Change(rows, month_column, spread=list(spread or []))}) != 1:
+            if self.publish({name: Change(rows, month_column, spread=list(spread or []))}, label=f"{name} delivered") != 1:
                 raise RuntimeError(f"could not seed table {name}")
 
 

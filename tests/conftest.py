@@ -53,3 +53,22 @@ def odd(data_dir) -> str:
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="gainsledger-test-")
+
+
+@pytest.fixture()
+def tables(spark, scratch):
+    """Writes the tables to a new folder, those not given without rows."""
+
+    def write(**rows: list[dict]) -> str:
+        folder = tempfile.mkdtemp(dir=scratch)
+        from gainsledger.sources.schemas import SCHEMAS
+        from tests.made_up import RATES
+
+        for name, schema in SCHEMAS.items():
+            given = {"tax_rates": RATES, "client_master": [{"client_id": 7, "client_type": "NROCM", "location": "A", "trade_code": "T"}]} | rows
+            text = spark.createDataFrame([tuple(None if r.get(f.name) is None else str(r[f.name]) for f in schema) for r in given.get(name, [])],
+                                         ", ".join(f"`{f.name}` string" for f in schema))
+            text.select(*[text[f"`{f.name}`"].cast(f.dataType).alias(f.name) for f in schema]).write.parquet(f"{folder}/{name}.parquet")
+        return folder
+
+    return write

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from gainsledger.functions import codes, dates
+from gainsledger.operators.upkeep import ALL_CLIENTS
 from gainsledger.plans import runs
 from gainsledger.sources.tables import Tables
 
@@ -62,7 +63,7 @@ def test_no_query_gathers_its_rows_in_one_task(spark, sf):
     for name, fn in inspect.getmembers(runs, inspect.isfunction):
         if fn.__module__ != runs.__name__ or name.startswith("_"):
             continue
-        plan = _plan(fn(spark, sf))
+        plan = _plan(fn(spark, sf, client_id=ALL_CLIENTS) if name == "locked_rows_at_risk" else fn(spark, sf))
         assert "CartesianProduct" not in plan and "PythonUDF" not in plan, name
         # Only the new lock id, a maximum over the small lock table, is global.
         if name != "set_period_lock":

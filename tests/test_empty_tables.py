@@ -8,6 +8,7 @@ import os
 import pytest
 
 from gainsledger.__main__ import registry
+from gainsledger.operators.upkeep import ALL_CLIENTS
 from gainsledger.sources.schemas import SCHEMAS
 from gainsledger.sources.tables import table_path
 
@@ -21,10 +22,18 @@ def empty(spark, data_dir, tmp_path_factory):
     return folder
 
 
+def required(spark, name: str) -> dict:
+    """Arguments that a query asks for."""
+    if name == "journal_lock_run":
+        return {"requests": spark.createDataFrame([], "client_id bigint, day date")}
+    if name == "enter_manual_purchase":
+        columns = "client_id string, security string, isin string, amount decimal(15,2), purchase_date date, qty int, buy_expense decimal(15,2)"
+        return {"purchases": spark.createDataFrame([], columns), "entered_at": "2024-02-05 10:00:00"}
+    if name in ("locked_rows_at_risk", "purge_for_recompute", "recompute_after_manual_entry"):
+        return {"client_id": ALL_CLIENTS}
+    return {}
+
+
 @pytest.mark.parametrize("name", sorted(registry()))
 def test_empty_tables_give_empty_results(spark, empty, name):
-    if name == "journal_lock_run":
-        requests = spark.createDataFrame([], "client_id bigint, day date")
-        assert registry()[name](spark, empty, requests).count() == 0
-        return
-    assert registry()[name](spark, empty).count() == 0
+    assert registry()[name](spark, empty, **required(spark, name)).count() == 0

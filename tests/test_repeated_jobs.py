@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import tempfile
 
 import pytest
 
@@ -11,44 +10,16 @@ from gainsledger.operators import trades
 from gainsledger.plans import jobs, runs
 from gainsledger.sources.schemas import SCHEMAS
 from gainsledger.sources.store import Change, TableStore
-
-RATES = [
-    {"term": term, "band": band, "fiscal_year": year, "total_tax_rate": rate}
-    for year in ("2023-2024", "2024-2025")
-    for term, band, rate in (("Short Term", "<= 50,00,000", "15.00"), ("Short Term", "> 50,00,000", "17.00"),
-                             ("Long Term", "<= 50,00,000", "10.00"), ("Long Term", "> 50,00,000", "12.00"))
-]
-
-
-def lot(i: int, day: str, profit: str, client: int = 7) -> dict:
-    return {"trans_id": i, "client_id": client, "term": "Short Term", "security": "ABC", "sale_date": day, "profit": profit, "sale_qty": 1}
-
-
-@pytest.fixture()
-def tables(spark, scratch):
-    """Writes the tables to a new folder, those not given without rows."""
-
-    def write(**rows: list[dict]) -> str:
-        folder = tempfile.mkdtemp(dir=scratch)
-        for name, schema in SCHEMAS.items():
-            given = {"tax_rates": RATES, "client_master": [{"client_id": 7, "client_type": "NROCM", "location": "A", "trade_code": "T"}]} | rows
-            text = spark.createDataFrame([tuple(None if r.get(f.name) is None else str(r[f.name]) for f in schema) for r in given.get(name, [])],
-                                         ", ".join(f"`{f.name}` string" for f in schema))
-            text.select(*[text[f"`{f.name}`"].cast(f.dataType).alias(f.name) for f in schema]).write.parquet(f"{folder}/{name}.parquet")
-        return folder
-
-    return write
-
-
-def taxes(ledger) -> dict:
-    return {(r.client_id, str(r.sale_date)): float(r.st_tax) for r in ledger.collect()}
+from tests.made_up import lot, taxes
 
 
 def test_backfill_keeps_other_days_and_resumes_inside_a_quarter(spark, tables, scratch):
     folder = tables(profit_lots=[lot(1, "2024-02-05", "1000"), lot(2, "2024-02-15", "2000"), lot(3, "2024-03-20", "3000")])
     whole = {(7, "2024-02-05"): 150.0, (7, "2024-02-15"): 300.0, (7, "2024-03-20"): 450.0}
     jobs.historical_ledger_backfill(spark, folder, "2024-02-01", "2024-03-31", store_base=f"{scratch}/a")
-    assert taxes(jobs.historical_ledger_backfill(spark, folder, "2024-02-14", "2024-02-16", store_base=f"{scratch}/a")) == whole
+    again = jobs.historical_ledger_backfill(spark, folder, "2024-02-14", "2024-02-16", store_base=f"{scratch}/a")
+    assert taxes(again) == {(7, "2024-02-15"): 300.0}
+    assert taxes(TableStore(spark, f"{scratch}/a").read("daily_tax_summary")) == whole
     first = jobs.historical_ledger_backfill(spark, folder, "2024-01-01", "2024-02-10", store_base=f"{scratch}/b")
     assert taxes(first) == {(7, "2024-02-05"): 150.0}
     assert taxes(jobs.historical_ledger_backfill(spark, folder, "2024-01-01", "2024-03-31", store_base=f"{scratch}/b")) == whole
