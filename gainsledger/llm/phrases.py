@@ -2,15 +2,16 @@
 
 Phrases grow by relational steps. An occurrence relation holds, for one length,
 where each phrase starts, sorted by piece and position; it is stored, a block of
-documents to a row. A step keeps the occurrences of frequent phrases, joins
-each with the one that starts a word later in the same piece, and counts the
-groups of the longer phrases that come out.
+documents to a row. A step counts the groups of equal phrases, keeps the
+occurrences of frequent ones, and joins each with the one that starts a word
+later in the same piece, which gives the relation of the next length.
 
 Positions leave a gap between pieces, so that neighbours in the sorted relation
 one position apart are neighbours in a piece, and both sides of the join lie in
-the same row. Which phrases are frequent is known from sums over the whole
-corpus. Tasks are told by a table of bits with a bounded size; a phrase that it
-lets through wrongly costs work and is dropped when its own group is counted.
+the same row. Groups are first counted by the phrases' hashes over the whole
+corpus. A table of bits with a bounded size tells tasks which may be frequent;
+only those are written out and counted exactly, so one that is let through
+wrongly costs work and is then dropped.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gainsledger.llm import arrow_text as at
@@ -35,7 +37,7 @@ TOP = 2000
 #: Bytes of text in one row of the stored relations, and rows read at a time.
 BLOCK_BYTES = 2 << 20
 BLOCKS_AT_ONCE = 4
-#: Bits of the table of frequent phrases: 16 for each phrase, up to 16 MB.
+#: Bits of the table of frequent phrases: 16 for each phrase, 16 MB at most.
 MOST_BITS = 1 << 27
 
 _SPACES, _BREAKS = b" \t", b".,;:!?\n\x0b\x0c\r"
@@ -44,13 +46,38 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _IS_BREAK = np.isin(np.arange(256), list(_BREAKS))
 
-_COUNTED = "lang string, phrases array<string>, counts array<long>"
-_WORDS = "place binary, word binary, words array<string>"
-_RELATION = f"{_COUNTED}, start binary, phrase binary, {_WORDS}"
+_RELATION = "lang string, words array<string>, place binary, word binary, start binary"
 
 
-def _ints(values: np.ndarray) -> bytes:
-    return values.astype(np.int32).tobytes()
+def _steps(positions: np.ndarray) -> bytes:
+    """Rising positions as the steps between them, which compress well."""
+    return np.diff(positions, prepend=0).astype(np.int32).tobytes()
+
+
+class Occurrences:
+    """A row of an occurrence relation: the block's words with their positions, and where its phrases start."""
+
+    def __init__(self, row: pa.RecordBatch, length: int):
+        self.words = row.column("words").flatten()
+        self.place, self.start = (np.cumsum(np.frombuffer(row.column(c)[0].as_py(), np.int32)) for c in ("place", "start"))
+        word = np.frombuffer(row.column("word")[0].as_py(), np.int32)
+        data, offsets = at.utf8(self.words)
+        hashes = at.words(data, offsets, _CODES).hashes
+        #: Numbers of each phrase's words, and one hash of them all.
+        self.phrases = word[np.searchsorted(self.place, self.start)[:, None] + np.arange(length)]
+        self.keys = np.zeros(len(self.start), np.uint64)
+        for k in range(length):
+            self.keys = at.mix(self.keys + hashes[self.phrases[:, k]])
+
+    def maybe_frequent(self, bits: np.ndarray) -> np.ndarray:
+        slot = (self.keys % np.uint64(len(bits) * 64)).astype(np.int64)
+        return bits[slot >> 6] >> (slot & 63) & 1 > 0
+
+
+def _rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[pa.RecordBatch, Occurrences]]:
+    for batch in batches:
+        for i in range(len(batch)):
+            yield batch.slice(i, 1), Occurrences(batch.slice(i, 1), length)
 
 
 def word_occurrences(documents: DataFrame) -> DataFrame:
@@ -67,70 +94,66 @@ def word_occurrences(documents: DataFrame) -> DataFrame:
                         continue
                     piece = np.cumsum(_IS_BREAK[data])[found.starts] + found.texts
                     place = np.arange(len(piece)) + np.concatenate([[0], np.cumsum(piece[1:] != piece[:-1])])
-                    _, first, word, counts = np.unique(found.hashes, return_index=True, return_inverse=True, return_counts=True)
+                    _, first, word = np.unique(found.hashes, return_index=True, return_inverse=True)
                     whole = data.tobytes()
-                    words = [whole[a:b] for a, b in zip(found.starts[first].tolist(), found.ends[first].tolist())]
-                    words = pa.array([pa.array(words, pa.binary()).cast(pa.string()).to_pylist()], pa.list_(pa.string()))
+                    words = pa.array([whole[a:b] for a, b in zip(found.starts[first].tolist(), found.ends[first].tolist())], pa.binary())
+                    words = pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words.cast(pa.string()))
+                    place = pa.array([_steps(place)])
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang]), words, pa.array([counts]), pa.array([_ints(place)]), pa.array([_ints(word)])],
-                        ["lang", "phrases", "counts", "place", "word"],
-                    )
+                        [pa.array([lang]), words, place, pa.array([word.astype(np.int32).tobytes()]), place], ["lang", "words", "place", "word", "start"])
+
+    return documents.select("lang", "text").mapInArrow(read, _RELATION)
 
-    return documents.select("lang", "text").mapInArrow(read, f"{_COUNTED}, place binary, word binary")
 
+def hashed_counts(relation: DataFrame, length: int) -> DataFrame:
+    """Occurrences of the phrases with each hash: key, f."""
 
-def frequent_bits(groups: DataFrame) -> np.ndarray:
-    """A table of bits in which every phrase of the groups has its bit set. Its size is bounded, whatever their number."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, row in _rows(batches, length):
+            keys, counts = np.unique(row.keys, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "f"])
+
+    return relation.mapInArrow(count, "key long, f long").groupBy("key").agg(F.sum("f").alias("f"))
+
+
+def frequent_bits(keys: DataFrame) -> np.ndarray:
+    """A table of bits in which every key has its bit set. Its size is bounded, whatever their number."""
     bits = 1 << 16
-    while bits < min(16 * groups.count(), MOST_BITS):
+    while bits < min(16 * keys.count(), MOST_BITS):
         bits *= 2
-    slot = F.pmod(_key("lang", "phrase"), F.lit(bits))
-    words = groups.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("at")).agg(
+    slot = F.col("key").bitwiseAND(bits - 1)
+    words = keys.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("at")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toArrow()
     table = np.zeros(bits // 64, np.int64)
     table[words["at"].to_numpy()] = words["bits"].to_numpy()
     return table
 
 
-def _key(lang: Column | str, phrase: Column | str) -> Column:
-    return F.xxhash64(lang, phrase)
+def group_counts(relation: DataFrame, length: int, bits: Broadcast) -> DataFrame:
+    """Occurrences `f` of every phrase that may be frequent: lang, phrase, f."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for source, row in _rows(batches, length):
+            kept = np.flatnonzero(row.maybe_frequent(bits.value))
+            _, first, counts = np.unique(row.keys[kept], return_index=True, return_counts=True)
+            words = [row.words.take(pa.array(row.phrases[kept[first], k])) for k in range(length)]
+            lang = pa.array([source.column("lang")[0].as_py()] * len(first), pa.string())
+            yield pa.RecordBatch.from_arrays([lang, pc.binary_join_element_wise(*words, " "), pa.array(counts)], ["lang", "phrase", "f"])
 
+    return relation.mapInArrow(count, "lang string, phrase string, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
 
-def extend(relation: DataFrame, length: int, frequent: np.ndarray) -> DataFrame:
-    """The occurrence relation of phrases one word longer than `length`, made of frequent phrases only."""
-    shared = relation.sparkSession.sparkContext.broadcast(frequent)
+
+def extend(relation: DataFrame, length: int, bits: Broadcast) -> DataFrame:
+    """The occurrence relation of phrases one word longer than `length`, made of phrases that may be frequent."""
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared.value
-        for batch in batches:
-            for i in range(len(batch)):
-                row = batch.slice(i, 1)
-                start, phrase, place, word = (np.frombuffer(row.column(c)[0].as_py(), np.int32) for c in ("start", "phrase", "place", "word"))
-                slot = row.column("keys").flatten().to_numpy() % (len(table) * 64)
-                kept = (table[slot >> 6] >> (slot & 63) & 1).astype(bool)[phrase]
-                start, phrase = start[kept], phrase[kept]
-                next_to = np.flatnonzero(start[1:] == start[:-1] + 1)
-                start, phrase = start[next_to], phrase[next_to]
-                if not len(start):
-                    continue
-                phrases, words = row.column("phrases").flatten(), row.column("words").flatten()
-                last = word[np.searchsorted(place, start + length)].astype(np.int64)
-                group, longer, counts = np.unique(phrase * np.int64(len(words)) + last, return_inverse=True, return_counts=True)
-                texts = pc.binary_join_element_wise(phrases.take(pa.array(group // len(words))), words.take(pa.array(group % len(words))), " ")
-                yield pa.RecordBatch.from_arrays(
-                    [row.column("lang"), pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), texts), pa.array([counts]),
-                     pa.array([_ints(start)]), pa.array([_ints(longer)]), row.column("place"), row.column("word"), row.column("words")],
-                    ["lang", "phrases", "counts", "start", "phrase", "place", "word", "words"],
-                )
-
-    keyed = relation.withColumn("keys", F.expr("transform(phrases, p -> xxhash64(lang, p))"))
-    return keyed.mapInArrow(join, _RELATION)
-
-
-def group_counts(relation: DataFrame) -> DataFrame:
-    """Occurrences `f` of every phrase of a relation: lang, phrase, f."""
-    one = relation.select("lang", F.inline(F.arrays_zip(F.col("phrases").alias("phrase"), F.col("counts").alias("f"))))
-    return one.groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
+        for source, row in _rows(batches, length):
+            start = row.start[row.maybe_frequent(bits.value)]
+            longer = start[:-1][start[1:] == start[:-1] + 1]
+            if len(longer):
+                yield pa.RecordBatch.from_arrays([*source.columns[:4], pa.array([_steps(longer)])], source.schema.names)
+
+    return relation.mapInArrow(join, _RELATION)
 
 
 def frequent_phrases(documents: DataFrame, longest: int = LONGEST, min_count: int = MIN_COUNT) -> tuple[DataFrame, DataFrame]:
@@ -145,17 +168,15 @@ def frequent_phrases(documents: DataFrame, longest: int = LONGEST, min_count: in
 
     small = {"compression": "zstd", "parquet.block.row.count.limit": BLOCKS_AT_ONCE}
     relation = stored(word_occurrences(documents), "occurrences-1", **small)
-    totals = relation.groupBy("lang").agg(F.sum(F.expr("aggregate(counts, 0L, (n, c) -> n + c)")).alias("n"))
-    relation = relation.withColumns({"start": F.col("place"), "phrase": F.col("word"), "words": F.col("phrases")})
+    totals = relation.groupBy("lang").agg(F.sum(F.octet_length("word") / 4).cast("long").alias("n"))
     found = None
     for length in range(1, longest + 1):
-        groups = stored(group_counts(relation).where(F.col("f") >= min_count).withColumn("length", F.lit(length)), f"groups-{length}")
+        keys = stored(hashed_counts(relation, length).where(F.col("f") >= min_count), f"keys-{length}")
+        bits = spark.sparkContext.broadcast(frequent_bits(keys))
+        groups = stored(group_counts(relation, length, bits).where(F.col("f") >= min_count).withColumn("length", F.lit(length)), f"groups-{length}")
         found = groups if found is None else found.unionByName(groups)
         if length < longest:
-            longer = extend(relation, length, frequent_bits(groups))
-            if length + 1 == longest:  # the last relation is only counted
-                longer = longer.select("lang", "phrases", "counts")
-            relation = stored(longer, f"occurrences-{length + 1}", **small)
+            relation = stored(extend(relation, length, bits), f"occurrences-{length + 1}", **small)
     return found, totals
 
 
