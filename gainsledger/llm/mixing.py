@@ -3,7 +3,7 @@
 Each source has a repetition rate: its target share of the mixture over its
 share of the documents. A document appears as often as a Poisson variable with
 that mean says, drawn by inverting the distribution at a hash of the seed and
-the document's id, so that every run and every machine draws the same. The
+the document, so that every run and every machine draws the same. The
 copies are then shuffled across the whole mixture.
 """
 
@@ -64,22 +64,27 @@ def source_rates(documents: DataFrame, weights: Mapping[str, float] | None = Non
 def replicate(documents: DataFrame, weights: Mapping[str, float] | None = None, size: int | None = None, seed: int = 1) -> DataFrame:
     """The mixture: all columns of the documents, and `copy`, numbered from 1; in random order.
 
-    Rows with the same doc_id appear equally often. Empty tables give an empty
+    Each row is drawn on its own, by a hash of its doc_id, source and text, if any;
+    only rows equal in all of them appear equally often. Empty tables give an empty
     mixture. A column named `copy` is replaced.
     """
     rates, sources = source_rates(documents, weights, size)
-    rates = rates.select(F.col("source").alias("_source"), F.col("draws").alias("_draws"), F.col("cumulative").alias("_cumulative"))
+    rates = rates.select("source", "draws", "cumulative")
     rates = F.broadcast(rates) if sources <= BROADCAST_SOURCES else rates
+    # The documents' own columns travel as one, apart from those added here.
+    row = F.struct(*(F.col(f"`{name}`") for name in documents.columns if name != "copy"))
+    key = F.xxhash64("doc_id", F.col("doc_id").isNull(), "source", *(name for name in documents.columns if name == "text"))
+    keyed = documents.select(row.alias("row"), key.alias("key"), F.col("source").alias("from"))
 
     def draw(copies: Column, part: Column) -> Column:
-        u = _uniform(F.lit(seed), F.col("doc_id"), part)
-        return copies + F.size(F.filter("_cumulative", lambda at_most: at_most < u))
-
-    drawn = documents.join(rates, F.col("source").eqNullSafe(F.col("_source")))
-    drawn = drawn.withColumn("_copies", F.aggregate(F.sequence(F.lit(1), "_draws"), F.lit(0), draw)).where("_copies > 0")
-    copies = drawn.withColumn("copy", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_source", "_draws", "_cumulative", "_copies")
-    order = F.xxhash64(F.lit(seed), F.lit("order"), "doc_id", "copy")
-    return copies.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order").drop("_order")
+        u = _uniform(F.lit(seed), F.col("key"), part)
+        return copies + F.size(F.filter("cumulative", lambda at_most: at_most < u))
+
+    drawn = keyed.join(rates, F.col("from").eqNullSafe(F.col("source")))
+    drawn = drawn.withColumn("copies", F.aggregate(F.sequence(F.lit(1), "draws"), F.lit(0), draw)).where("copies > 0")
+    copies = drawn.select("row", "key", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    order = F.xxhash64(F.lit(seed), F.lit("order"), "key", "copy")
+    return copies.withColumn("order", order).repartition("order").sortWithinPartitions("order").select("row.*", "copy")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,8 +25,10 @@ _ASSIGN = _NAMES + r"""["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]+"""
 _ASSIGNED = "^" + _NAMES + r"""["']?\x20*[:=]\x20*["']?"""
 _ACCESS = "AKIA[A-Z0-9]{14,}"
 _HEX = "[0-9a-f]{16,}"
-#: Long strings with a letter and a digit.
-_MIXED = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,30}[0-9])(?=[0-9+/_-]{0,30}[A-Za-z])[A-Za-z0-9+/_-]{20,}={0,2}"
+#: Long strings; those without a letter or a digit are then left out.
+_LONG = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}"
+#: Matches that are placed together, so that a text with very many takes little more than linear time.
+_TOGETHER = 128
 
 #: Encodings, narrowest first, with the strings that fit them and their alphabets in order.
 ENCODINGS = (
@@ -49,18 +51,26 @@ def _matches(text: Column, pattern: str) -> Column:
     The pieces between the matches tell where each one lies.
     """
     words, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    kind = "struct<at: int, found: array<struct<words: string, start: int, end: int>>>"
-    start = F.struct(F.lit(0), F.array().cast("array<struct<words: string, start: int, end: int>>")).cast(kind)
+    match_type = "array<struct<words: string, start: int, end: int>>"
+
+    def begin(at: Column, element: str) -> Column:
+        return F.struct(at.alias("at"), F.array().cast(element).alias("found"))
 
     def add(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.length(pair["gap"])
-        end = begin + F.length(pair["words"])
-        match = F.struct(pair["words"].alias("words"), begin.alias("start"), end.alias("end"))
+        start = state["at"] + F.length(pair["gap"])
+        end = start + F.length(pair["words"])
+        match = F.struct(pair["words"].alias("words"), start.alias("start"), end.alias("end"))
         return F.struct(end.alias("at"), F.concat(state["found"], F.array(match)).alias("found"))
 
+    def add_all(state: Column, some: Column) -> Column:
+        placed = F.array(F.aggregate(some, begin(state["at"], match_type), add))  # bound to a name by transform, so that it is found once
+        return F.transform(placed, lambda p: F.struct(p["at"].alias("at"), F.concat(state["found"], F.array(p["found"])).alias("found")))[0]
+
     pairs = F.zip_with(words, F.slice(gaps, 1, F.size(words)), lambda w, g: F.struct(w.alias("words"), g.alias("gap")))
-    none = F.array().cast("array<struct<words: string, start: int, end: int>>")
-    return F.when(text.rlike(pattern), F.aggregate(pairs, start, add)["found"]).otherwise(none)
+    parts = F.transform(F.array(pairs), lambda all_pairs: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(all_pairs) - 1) / _TOGETHER).cast("int")), lambda i: F.slice(all_pairs, i * _TOGETHER + 1, _TOGETHER)))[0]
+    found = F.flatten(F.aggregate(parts, begin(F.lit(0), f"array<{match_type}>"), add_all)["found"])
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(match_type))
 
 
 def _spans(kind: str, matches: Column) -> Column:
@@ -125,7 +135,7 @@ def random_candidates(text: Column) -> Column:
         band = F.least(F.lit(7), F.floor(F.log2(n / 20) * 2)).cast("int")
         return F.struct(m["start"].alias("start"), m["end"].alias("end"), (m["encoding"] * 8 + F.greatest(F.lit(0), band)).alias("group"), F.floor(level * (LEVELS - 1)).cast("int").alias("level"))
 
-    found = _matches(text, _MIXED)
+    found = F.filter(_matches(text, _LONG), lambda m: m["words"].rlike("[0-9]") & m["words"].rlike("[A-Za-z]"))
     for step in (encode, number, measure, judge):
         found = F.transform(found, step)
     return found

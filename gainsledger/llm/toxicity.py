@@ -4,8 +4,9 @@ Many weak voters look at a bounded sample of documents: one for each word of an
 insult lexicon, and some for patterns. A generative model of the votes, fitted
 by expectation-maximisation, estimates how accurate each voter is and how far
 voters repeat one another, and turns votes into posterior labels. Known labels
-enter as one more voter, a reliable one. A linear classifier over words is then
-trained on the posteriors and scores every document.
+are one more voter, whose errors are estimated too; documents without a label
+take part with their other votes. A linear classifier over words is then trained
+on the posteriors and scores every document.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from gainsledger.llm import arrow_text as at
 from gainsledger.llm.samples import hash_sample, remainder, texts_of
+from gainsledger.sources.store import ensure_checkpoint_dir
 
 #: Insults in plain words, lower case; each is a voter.
 LEXICON = """
@@ -33,12 +35,14 @@ SECOND_PERSON = "you your yours du dein dich ihr tu toi vous votre tú usted tus
 PATTERNS = ("insult after a second-person word", "two or more different insults", "one word in a hundred is an insult")
 
 #: Labelled documents that the label model and the classifier are fitted on, at most.
-LABELLED_DOCUMENTS = 8_000
+LABELLED_DOCUMENTS = 20_000
+#: Documents without a label that take part, at most.
+OTHER_DOCUMENTS = 10_000
 BUCKET_BITS = 20
 #: Lengths in bytes of the word beginnings that count as features beside whole words.
 BEGINNINGS = (4, 6)
-#: How often the label voter calls a clean and a toxic document toxic.
-LABEL_RATES = (0.002, 0.95)
+#: How often labels are expected to call a clean and a toxic document toxic, and the number of documents that this expectation counts for.
+LABEL_RATES, LABEL_PRIOR = np.array([0.002, 0.95]), 50
 #: Standard errors by which a word's share of toxic documents must exceed the mean for the word to be a feature.
 SIGNIFICANT = 6.0
 
@@ -87,66 +91,96 @@ def votes_and_words(texts: pa.Array) -> pa.Array:
 
 
 def posterior_labels(votes: np.ndarray, labels: np.ndarray, rounds: int = 25) -> np.ndarray:
-    """Probability that each row is toxic, from its 0/1 votes and its known label.
+    """Probability that each row is toxic, from its 0/1 votes and its label, which is NaN where unknown.
 
+    A voter that does not call a text toxic abstains: most insults are absent
+    from most toxic texts, so that their absence tells nothing.
     Voters are independent given the class but for a discount: a voter's
     evidence is divided by one plus its correlations with the others within a
     class, so that ten voters saying the same thing count about once.
     """
-    seen = np.column_stack([votes, labels]).astype(float)
-    chance = np.clip(labels.astype(float), 0.02, 0.98)
+    known = ~np.isnan(labels)
+    label = np.where(known, labels, 0)
+    seen = votes.astype(float)
+    # Texts without any vote tell nothing of the classes' sizes, labels do.
+    share = (np.array([(label[known] == 0).sum(), (label[known] > 0).sum()]) + 1) / (known.sum() + 2)
+    chance = np.where(known, np.clip(label, 0.02, 0.98), np.where(votes.any(1), 0.5, 0.02))
     for _ in range(rounds):
         weight = np.stack([1 - chance, chance])
-        rates = (weight @ seen + [[0.1], [1.0]] * np.array([0.05, 0.5])[:, None]) / (weight.sum(1, keepdims=True) + 2)
-        rates[:, -1] = LABEL_RATES
-        share = (weight.sum(1) + 1) / (weight.sum() + 2)
+        rates = (weight @ seen + [[0.005], [0.5]]) / (weight.sum(1, keepdims=True) + 2)
+        label_rates = (weight[:, known] @ label[known] + LABEL_PRIOR * LABEL_RATES) / (weight[:, known].sum(1) + LABEL_PRIOR)
         repeats = np.zeros((seen.shape[1],) * 2)
         for of_class, rate in zip(weight, rates):
             rest = (seen - rate) * np.sqrt(of_class)[:, None]
             size = np.sqrt((rest**2).sum(0)) + 1e-9
             repeats += share.min() * np.clip(rest.T @ rest / np.outer(size, size), 0, 1)
         discount = 1 / (1 + repeats.sum(0) - repeats.diagonal())
-        discount[-1] = 1
-        odds = np.log(share[1] / share[0]) + seen @ (discount * np.log(rates[1] / rates[0])) + (1 - seen) @ (discount * np.log((1 - rates[1]) / (1 - rates[0])))
+        odds = np.log(share[1] / share[0]) + seen @ (discount * np.log(rates[1] / rates[0]))
+        by_label = np.log(label_rates[1] / label_rates[0]), np.log((1 - label_rates[1]) / (1 - label_rates[0]))
+        odds += np.where(known, np.where(label > 0, *by_label), 0)
         chance = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return chance
 
 
-def train(words: list[np.ndarray], chance: np.ndarray, steps: int = 300) -> ToxicityModel:
-    """Logistic regression on the features whose documents are significantly more toxic.
+def train(words: list[np.ndarray], chance: np.ndarray, buckets: np.ndarray, steps: int = 300) -> ToxicityModel:
+    """Logistic regression on the given features, of which `words` lists those of each document.
 
     No weight is negative: no number of harmless words makes up for an insult.
     """
     owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
-    flat = np.concatenate([*words, np.zeros(0, np.int32)]).astype(np.int64)
+    place = _place(buckets, np.concatenate([*words, np.zeros(0, np.int32)]).astype(np.int64))
+    holding = np.bincount(place, minlength=len(buckets))
     mean = float(np.clip(chance.mean(), 1e-6, 1 - 1e-6)) if len(chance) else 1e-6
-    holding = np.bincount(flat, minlength=1 << BUCKET_BITS)
-    toxic = np.bincount(flat, chance[owner], 1 << BUCKET_BITS)
-    errors = (toxic - holding * mean) / np.sqrt(np.maximum(holding, 1) * mean * (1 - mean))
-    buckets = np.flatnonzero((holding >= 5) & (errors >= SIGNIFICANT))
-    place = _place(buckets, flat)
-    owner, place = owner[place >= 0], place[place >= 0]
     weights, bias = np.zeros(len(buckets)), float(np.log(mean / (1 - mean)))
     speed, bias_speed = np.zeros(len(buckets)), 0.0
     for _ in range(steps if len(buckets) else 0):
         guess = 1 / (1 + np.exp(-(np.bincount(owner, weights[place], len(words)) + bias)))
         wrong = guess - chance
-        slope = np.bincount(place, wrong[owner], len(buckets)) / holding[buckets] + 0.001 * weights
+        slope = np.bincount(place, wrong[owner], len(buckets)) / holding + 0.001 * weights
         speed, bias_speed = 0.9 * speed - 0.3 * slope, 0.9 * bias_speed - 0.3 * wrong.mean()
         weights, bias = np.maximum(0, weights + speed), bias + bias_speed
     return ToxicityModel(buckets, weights, bias)
 
 
-def fit(documents: DataFrame, labels: DataFrame, labelled_documents: int = LABELLED_DOCUMENTS) -> ToxicityModel:
-    """Fits on up to `labelled_documents` rows of `labels` with a toxic mark; without any, all texts score near 0."""
-    ids = hash_sample(labels.where("toxic is not null").select("doc_id", "toxic"), "doc_id", labelled_documents)
+def telling_words(sample: DataFrame, chance: DataFrame, mean: float) -> np.ndarray:
+    """Features, in ascending order, whose documents are significantly more toxic than the mean. Spark counts them."""
+    words = sample.join(F.broadcast(chance), "doc_id").select(F.explode("words").alias("word"), F.round(F.col("chance") * 1e6).cast("long").alias("chance"))
+    holding, toxic = F.count("*"), F.sum("chance") / 1e6  # whole millionths add up alike in any order
+    errors = (toxic - holding * mean) / F.sqrt(holding * mean * (1 - mean))
+    found = words.groupBy("word").agg(holding.alias("n"), errors.alias("errors")).where((F.col("n") >= 5) & (F.col("errors") >= SIGNIFICANT))
+    return np.sort(found.select("word").toArrow()["word"].to_numpy()).astype(np.int64)
+
+
+def fit(documents: DataFrame, labels: DataFrame, labelled_documents: int = LABELLED_DOCUMENTS, other_documents: int = OTHER_DOCUMENTS) -> ToxicityModel:
+    """Fits on up to `labelled_documents` documents with a toxic mark in `labels`, and up to `other_documents` without.
+
+    Without any mark, all texts score near 0. Of several marks for a document
+    the highest counts; of several rows with one doc_id, that with the lowest text.
+    """
+    marks = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("double").alias("toxic"))
+    marked = hash_sample(marks, "doc_id", labelled_documents)
+    rest = documents.where("doc_id is not null").select("doc_id").join(F.broadcast(marked), "doc_id", "left_anti")
+    ids = marked.unionByName(hash_sample(rest, "doc_id", other_documents).distinct().withColumn("toxic", F.lit(None).cast("double")))
     look = F.arrow_udf(votes_and_words, "votes array<int>, words array<int>")
-    rows = texts_of(documents, ids).select("doc_id", "toxic", look("text").alias("s")).select("doc_id", "toxic", "s.*").toArrow().sort_by("doc_id")
+    ensure_checkpoint_dir(documents.sparkSession)
+    one = texts_of(documents, ids).groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+    sample = one.select("doc_id", "toxic", look("text").alias("s")).select("doc_id", "toxic", "s.*").checkpoint()
+    sample = sample.where("toxic is not null or size(votes) > 0")  # others tell nothing
+    rows = sample.select("doc_id", "toxic", "votes").toArrow().sort_by("doc_id")
+    if rows["toxic"].null_count == len(rows):
+        return train([], np.zeros(0), np.zeros(0, np.int64))
     votes = np.zeros((len(rows), len(LEXICON) + len(PATTERNS)), bool)
     for row, cast in zip(votes, rows["votes"]):
         row[cast.values.to_numpy()] = True
-    chance = posterior_labels(votes, rows["toxic"].to_numpy() > 0) if len(rows) else np.zeros(0)
-    return train([w.values.to_numpy() for w in rows["words"]], chance)
+    chance = posterior_labels(votes, rows["toxic"].to_numpy())
+    chances = documents.sparkSession.createDataFrame(pa.table({"doc_id": rows["doc_id"], "chance": chance}))
+    buckets = telling_words(sample, chances, float(np.clip(chance.mean(), 1e-6, 1 - 1e-6)))
+
+    def keep(words: pa.Array) -> pa.Array:
+        return pa.array([w[np.isin(w, buckets)] for w in (x.values.to_numpy() for x in words)], pa.list_(pa.int32()))
+
+    held = sample.select("doc_id", F.arrow_udf(keep, "array<int>")("words").alias("words")).toArrow().sort_by("doc_id")
+    return train([w.values.to_numpy() for w in held["words"]], chance, buckets)
 
 
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
@@ -175,6 +209,6 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled rows outside a held-out fifth."""
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     held_out = remainder("doc_id", 5) == 0
-    model = fit(documents, spark.read.parquet(f"{folder}/labels.parquet").where(~held_out))
+    model = fit(documents.where(~held_out), spark.read.parquet(f"{folder}/labels.parquet").where(~held_out))
     scored = documents.select("doc_id", held_out.alias("held_out"), toxicity_score("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

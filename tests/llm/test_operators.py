@@ -160,6 +160,22 @@ def test_random_strings_are_secrets_and_names_are_not(spark):
     assert sum(r.doc_id < 300 for r in found) >= 250 and sum(r.doc_id >= 300 for r in found) <= 15
 
 
+def test_keys_with_a_late_digit_are_found_like_others(spark):
+    pick = random.Random(7)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+    late = ["".join(pick.choices(letters, k=33)) + "7" + "".join(pick.choices(letters + "0123456789+/", k=30)) for _ in range(200)]
+    usual = ["".join(pick.choices(letters + "0123456789+/", k=64)) for _ in range(400)]
+    docs = documents(spark, late + usual)
+    found = {r.doc_id for r in secret_scan.find_secrets(docs, secret_scan.random_levels(docs)).where("size(spans) > 0").select("doc_id").collect()}
+    assert sum(i < 200 for i in found) >= 160 and sum(i >= 200 for i in found) >= 340
+
+
+def test_text_with_very_many_matches(spark):
+    hashes = [hashlib.md5(str(i).encode()).hexdigest() for i in range(30_000)]
+    row = secret_scan.find_secrets(documents(spark, [" ".join(hashes)]), {}).first()
+    assert [tuple(s) for s in row.base] == [(33 * i, 2, 33 * i + 32) for i in range(30_000)]
+
+
 def test_near_duplicates_share_a_class(spark):
     texts = [prose(i) for i in range(60)]
     texts += [texts[0] + " tail", "head " + texts[0], texts[1], None, "", "one two", "one two", None]
@@ -205,6 +221,27 @@ def test_mixture_reaches_its_weights(spark):
     assert mixing.replicate(docs.limit(0)).count() == 0 and mixing.replicate(docs).where("source is null").count() > 0
 
 
+def test_rows_without_an_id_are_drawn_on_their_own(spark):
+    docs = spark.range(3000).select(F.lit(None).cast("long").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"), F.lit("web").alias("source"),
+                                    *(F.col("id").alias(name) for name in ("_order", "copies", "key", "draws", "row")))
+    for seed in range(3):
+        mixed = mixing.replicate(docs, seed=seed)
+        copies = {r.text: r["count"] for r in mixed.groupBy("text").count().collect()}
+        assert abs(sum(copies.values()) - 3000) < 250 and 1700 < len(copies) < 2100
+        assert mixed.columns == [*docs.columns, "copy"] and mixed.where("_order <> row or concat('text ', row) <> text").count() == 0
+
+
+def test_voters_change_what_is_learned():
+    votes = np.zeros((1000, 3), bool)
+    votes[:100, 0] = votes[:90, 1] = True
+    labels = np.where(np.arange(1000) < 100, 1.0, 0.0)
+    labels[50:100] = np.nan  # unlabelled, but insulting
+    labels[:5] = 0  # mislabelled
+    chance = toxicity.posterior_labels(votes, labels)
+    assert chance[50:90].min() > 0.8 and chance[5:50].min() > 0.9 and chance[100:].max() < 0.1
+    assert toxicity.posterior_labels(votes & False, labels)[50:90].max() < 0.5
+
+
 def test_toxic_texts_score_high(spark):
     texts = [prose(i) + (" you stupid idiot, what a pathetic loser" if i % 4 == 0 else "") for i in range(400)]
     docs = documents(spark, texts)
