@@ -35,7 +35,7 @@ COVERED_PERCENT = 50
 TOP = 2000
 
 #: Bytes of text in one row of the stored relations, and rows read at a time.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 BLOCKS_AT_ONCE = 4
 #: Bits of the table of frequent phrases: 16 for each phrase, 16 MB at most.
 MOST_BITS = 1 << 27
@@ -59,7 +59,8 @@ class Occurrences:
 
     def __init__(self, row: pa.RecordBatch, length: int):
         self.words = row.column("words").flatten()
-        self.place, self.start = (np.cumsum(np.frombuffer(row.column(c)[0].as_py(), np.int32)) for c in ("place", "start"))
+        self.place = np.cumsum(np.frombuffer(row.column("place")[0].as_py(), np.int32))
+        self.start = self.place if length == 1 else np.cumsum(np.frombuffer(row.column("start")[0].as_py(), np.int32))
         word = np.frombuffer(row.column("word")[0].as_py(), np.int32)
         data, offsets = at.utf8(self.words)
         hashes = at.words(data, offsets, _CODES).hashes
@@ -81,7 +82,7 @@ def _rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[pa.R
 
 
 def word_occurrences(documents: DataFrame) -> DataFrame:
-    """The occurrence relation of single words; a null language is `und`."""
+    """The occurrence relation of single words, which start at their own places; a null language is `und`."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,9 +99,9 @@ def word_occurrences(documents: DataFrame) -> DataFrame:
                     whole = data.tobytes()
                     words = pa.array([whole[a:b] for a, b in zip(found.starts[first].tolist(), found.ends[first].tolist())], pa.binary())
                     words = pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words.cast(pa.string()))
-                    place = pa.array([_steps(place)])
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang]), words, place, pa.array([word.astype(np.int32).tobytes()]), place], ["lang", "words", "place", "word", "start"])
+                        [pa.array([lang]), words, pa.array([_steps(place)]), pa.array([word.astype(np.int32).tobytes()]), pa.nulls(1, pa.binary())],
+                        ["lang", "words", "place", "word", "start"])
 
     return documents.select("lang", "text").mapInArrow(read, _RELATION)
 
