@@ -157,19 +157,34 @@ def extend(relation: DataFrame, length: int, bits: Broadcast) -> DataFrame:
     return relation.mapInArrow(join, _RELATION)
 
 
+def _session_for_blocks(spark: SparkSession) -> SparkSession:
+    """A session with the same settings that hands tasks a few rows at a time, since one row here holds many documents."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BLOCKS_AT_ONCE))
+    return session
+
+
 def frequent_phrases(documents: DataFrame, longest: int = LONGEST, min_count: int = MIN_COUNT) -> tuple[DataFrame, DataFrame]:
     """All phrases of up to `longest` words with at least `min_count` occurrences
     (lang, phrase, f, length), and the number of words of each language (lang, n)."""
     spark = documents.sparkSession
     folder = scratch_folder(spark, "phrases")
 
-    def stored(rows: DataFrame, name: str, **options) -> DataFrame:
-        rows.write.options(**options).parquet(f"{folder}/{name}")
+    blocks = _session_for_blocks(spark)
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    small = {"compression": "zstd", "parquet.block.row.count.limit": BLOCKS_AT_ONCE}
-    relation = stored(word_occurrences(documents), "occurrences-1", **small)
-    totals = relation.groupBy("lang").agg(F.sum(F.octet_length("word") / 4).cast("long").alias("n"))
+    def stored_relation(rows: DataFrame, length: int) -> DataFrame:
+        rows.write.options(**{"compression": "zstd", "parquet.block.row.count.limit": BLOCKS_AT_ONCE}).parquet(f"{folder}/occurrences-{length}")
+        return blocks.read.parquet(f"{folder}/occurrences-{length}")
+
+    relation = stored_relation(word_occurrences(documents), 1)
+    totals = spark.read.parquet(f"{folder}/occurrences-1").groupBy("lang").agg(F.sum(F.octet_length("word") / 4).cast("long").alias("n"))
     found = None
     for length in range(1, longest + 1):
         keys = stored(hashed_counts(relation, length).where(F.col("f") >= min_count), f"keys-{length}")
@@ -177,7 +192,7 @@ def frequent_phrases(documents: DataFrame, longest: int = LONGEST, min_count: in
         groups = stored(group_counts(relation, length, bits).where(F.col("f") >= min_count).withColumn("length", F.lit(length)), f"groups-{length}")
         found = groups if found is None else found.unionByName(groups)
         if length < longest:
-            relation = stored(extend(relation, length, bits), f"occurrences-{length + 1}", **small)
+            relation = stored_relation(extend(relation, length, bits), length + 1)
     return found, totals
 
 
