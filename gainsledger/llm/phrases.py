@@ -6,10 +6,10 @@ documents to a row. A step counts the groups of equal phrases, keeps the
 occurrences of frequent ones, and joins each with the one that starts a word
 later in the same piece, which gives the relation of the next length.
 
-Positions leave a gap between pieces, so that neighbours in the sorted relation
-one position apart are neighbours in a piece, and both sides of the join lie in
-the same row. Groups are first counted by the phrases' hashes over the whole
-corpus. A table of bits with a bounded size tells tasks which may be frequent;
+A row lists its block's words in order, with one bit for each that begins a piece
+and one for each where a phrase starts. Both sides of the join lie in the same
+row, and a row stays smaller than its text, since tasks get many rows at a time.
+Groups are first counted by the phrases' hashes over the whole corpus. A table of bits with a bounded size tells tasks which may be frequent;
 only those are written out and counted exactly, so one that is let through
 wrongly costs work and is then dropped.
 """
@@ -34,8 +34,8 @@ MIN_COUNT = 10
 COVERED_PERCENT = 50
 TOP = 2000
 
-#: Bytes of text in one row of the stored relations, and rows read at a time.
-BLOCK_BYTES = 1 << 20
+#: Bytes of text in one row of the stored relations, and rows in a row group.
+BLOCK_BYTES = 1 << 19
 BLOCKS_AT_ONCE = 4
 #: Bits of the table of frequent phrases: 16 for each phrase, 16 MB at most.
 MOST_BITS = 1 << 27
@@ -46,29 +46,37 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _IS_BREAK = np.isin(np.arange(256), list(_BREAKS))
 
-_RELATION = "lang string, words array<string>, place binary, word binary, start binary"
+_RELATION = "lang string, size int, words array<string>, word binary, piece binary, start binary"
 
 
-def _steps(positions: np.ndarray) -> bytes:
-    """Rising positions as the steps between them, which compress well."""
-    return np.diff(positions, prepend=0).astype(np.int32).tobytes()
+def _bits(flags: np.ndarray) -> pa.Array:
+    return pa.array([np.packbits(flags).tobytes()])
+
+
+def _number_type(words: int) -> type:
+    """The smallest type that numbers so many different words."""
+    return np.uint16 if words <= 1 << 16 else np.uint32
 
 
 class Occurrences:
-    """A row of an occurrence relation: the block's words with their positions, and where its phrases start."""
+    """A row of an occurrence relation: the block's words in order, and where its phrases start."""
 
     def __init__(self, row: pa.RecordBatch, length: int):
+        self.size = row.column("size")[0].as_py()
         self.words = row.column("words").flatten()
-        self.place = np.cumsum(np.frombuffer(row.column("place")[0].as_py(), np.int32))
-        self.start = self.place if length == 1 else np.cumsum(np.frombuffer(row.column("start")[0].as_py(), np.int32))
-        word = np.frombuffer(row.column("word")[0].as_py(), np.int32)
+        self.piece = self._flags(row, "piece")
+        self.start = np.arange(self.size) if length == 1 else np.flatnonzero(self._flags(row, "start"))
+        word = np.frombuffer(row.column("word")[0].as_buffer(), _number_type(len(self.words)))
         data, offsets = at.utf8(self.words)
         hashes = at.words(data, offsets, _CODES).hashes
         #: Numbers of each phrase's words, and one hash of them all.
-        self.phrases = word[np.searchsorted(self.place, self.start)[:, None] + np.arange(length)]
+        self.phrases = [word[self.start + k] for k in range(length)]
         self.keys = np.zeros(len(self.start), np.uint64)
-        for k in range(length):
-            self.keys = at.mix(self.keys + hashes[self.phrases[:, k]])
+        for numbers in self.phrases:
+            self.keys = at.mix(self.keys + hashes[numbers])
+
+    def _flags(self, row: pa.RecordBatch, name: str) -> np.ndarray:
+        return np.unpackbits(np.frombuffer(row.column(name)[0].as_buffer(), np.uint8), count=self.size).view(bool)
 
     def maybe_frequent(self, bits: np.ndarray) -> np.ndarray:
         slot = (self.keys % np.uint64(len(bits) * 64)).astype(np.int64)
@@ -93,15 +101,15 @@ def word_occurrences(documents: DataFrame) -> DataFrame:
                     found = at.words(data, offsets, _CODES)
                     if not len(found.hashes):
                         continue
-                    piece = np.cumsum(_IS_BREAK[data])[found.starts] + found.texts
-                    place = np.arange(len(piece)) + np.concatenate([[0], np.cumsum(piece[1:] != piece[:-1])])
+                    piece = np.cumsum(_IS_BREAK[data], dtype=np.int32)[found.starts] + found.texts
                     _, first, word = np.unique(found.hashes, return_index=True, return_inverse=True)
                     whole = data.tobytes()
                     words = pa.array([whole[a:b] for a, b in zip(found.starts[first].tolist(), found.ends[first].tolist())], pa.binary())
+                    word = pa.array([word.astype(_number_type(len(words))).tobytes()])
                     words = pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words.cast(pa.string()))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang]), words, pa.array([_steps(place)]), pa.array([word.astype(np.int32).tobytes()]), pa.nulls(1, pa.binary())],
-                        ["lang", "words", "place", "word", "start"])
+                        [pa.array([lang]), pa.array([len(piece)], pa.int32()), words, word, _bits(np.diff(piece, prepend=-1) != 0), pa.nulls(1, pa.binary())],
+                        ["lang", "size", "words", "word", "piece", "start"])
 
     return documents.select("lang", "text").mapInArrow(read, _RELATION)
 
@@ -137,7 +145,7 @@ def group_counts(relation: DataFrame, length: int, bits: Broadcast) -> DataFrame
         for source, row in _rows(batches, length):
             kept = np.flatnonzero(row.maybe_frequent(bits.value))
             _, first, counts = np.unique(row.keys[kept], return_index=True, return_counts=True)
-            words = [row.words.take(pa.array(row.phrases[kept[first], k])) for k in range(length)]
+            words = [row.words.take(pa.array(row.phrases[k][kept[first]])) for k in range(length)]
             lang = pa.array([source.column("lang")[0].as_py()] * len(first), pa.string())
             yield pa.RecordBatch.from_arrays([lang, pc.binary_join_element_wise(*words, " "), pa.array(counts)], ["lang", "phrase", "f"])
 
@@ -149,10 +157,12 @@ def extend(relation: DataFrame, length: int, bits: Broadcast) -> DataFrame:
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for source, row in _rows(batches, length):
-            start = row.start[row.maybe_frequent(bits.value)]
-            longer = start[:-1][start[1:] == start[:-1] + 1]
-            if len(longer):
-                yield pa.RecordBatch.from_arrays([*source.columns[:4], pa.array([_steps(longer)])], source.schema.names)
+            start = np.zeros(row.size + 1, bool)
+            start[row.start[row.maybe_frequent(bits.value)]] = True
+            longer = start[:-1] & start[1:]
+            longer[:-1] &= ~row.piece[1:]
+            if longer.any():
+                yield pa.RecordBatch.from_arrays([*source.columns[:5], _bits(longer)], source.schema.names)
 
     return relation.mapInArrow(join, _RELATION)
 
@@ -169,7 +179,7 @@ def frequent_phrases(documents: DataFrame, longest: int = LONGEST, min_count: in
 
     small = {"compression": "zstd", "parquet.block.row.count.limit": BLOCKS_AT_ONCE}
     relation = stored(word_occurrences(documents), "occurrences-1", **small)
-    totals = relation.groupBy("lang").agg(F.sum(F.octet_length("word") / 4).cast("long").alias("n"))
+    totals = relation.groupBy("lang").agg(F.sum("size").alias("n"))
     found = None
     for length in range(1, longest + 1):
         keys = stored(hashed_counts(relation, length).where(F.col("f") >= min_count), f"keys-{length}")
