@@ -39,6 +39,8 @@ BLOCK_BYTES = 1 << 19
 BLOCKS_AT_ONCE = 4
 #: Bits of the table of frequent phrases: 16 for each phrase, 16 MB at most.
 MOST_BITS = 1 << 27
+#: First counts go by 40 bits of a phrase's hash, which take less room in a shuffle; the table of bits uses fewer still.
+_SHORT = np.uint64((1 << 40) - 1)
 
 _SPACES, _BREAKS = b" \t", b".,;:!?\n\x0b\x0c\r"
 _CODES = at.byte_codes(_SPACES + _BREAKS)
@@ -115,11 +117,11 @@ def word_occurrences(documents: DataFrame) -> DataFrame:
 
 
 def hashed_counts(relation: DataFrame, length: int) -> DataFrame:
-    """Occurrences of the phrases with each hash: key, f."""
+    """Occurrences of the phrases with each short hash: key, f."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, row in _rows(batches, length):
-            keys, counts = np.unique(row.keys, return_counts=True)
+            keys, counts = np.unique(row.keys & _SHORT, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "f"])
 
     return relation.mapInArrow(count, "key long, f long").groupBy("key").agg(F.sum("f").alias("f"))
