@@ -15,7 +15,7 @@ import argparse
 import inspect
 import sys
 
-from gainsledger.plans import jobs, runs
+from gainsledger.plans import corrections, jobs, runs
 from gainsledger.streaming import alerts, feeds
 
 
@@ -23,7 +23,7 @@ def registry() -> dict:
     """Every public query function of the runs, jobs and streams, by name;
     a job replaces the run of the same name, since it also stores its result."""
     out = {}
-    for module in (runs, jobs, feeds, alerts):
+    for module in (runs, jobs, corrections, feeds, alerts):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             sig = inspect.signature(fn)
             returns_frame = sig.return_annotation in ("DataFrame", "DataFrame | None")

@@ -34,6 +34,8 @@ ALL_CLIENTS = upkeep.ALL_CLIENTS
 UNMATCHED = "unmatched_sales"
 MANUAL = "manual_purchases"
 LOCKS = "period_locks"
+LOTS = "profit_lots"
+WITHDRAWN = "withdrawn_lots"
 
 # How each stored table is partitioned (by the month of a date column) and
 # ordered into write tasks.
@@ -42,7 +44,7 @@ LAYOUT = {
     JOURNAL: ("trans_sale_date", ["client"]),
     UNMATCHED: ("sale_date", ["client_id", "trans_id"]),
     MANUAL: ("entered_at", ["client_id", "trans_id"]),
-    "profit_lots": ("sale_date", ["client_id", "trans_id"]),
+    LOTS: ("sale_date", ["client_id", "trans_id"]),
     "trade_book": ("trade_day", ["client_id", "trade_no"]),
 }
 
@@ -87,6 +89,12 @@ def known_purchases(store: TableStore, t: Tables) -> DataFrame:
     return feed if stored is None else feed.unionByName(_as_purchases(stored))
 
 
+def known_lots(store: TableStore, t: Tables) -> DataFrame:
+    """The feed's lots without those withdrawn through the store as loaded twice."""
+    withdrawn = store.read(WITHDRAWN)
+    return t.profit_lots if withdrawn is None else t.profit_lots.join(withdrawn.select("trans_id"), "trans_id", "left_anti")
+
+
 def known_locks(store: TableStore, t: Tables) -> DataFrame:
     """The period locks last set through the store, or else those of the feed."""
     stored = store.read(LOCKS, schema=schemas.PERIOD_LOCKS)
@@ -172,7 +180,7 @@ def _ledger_between(store: TableStore, t: Tables, first, last, fiscal_year: str,
     clients before anything is aggregated.
     """
     _checked_rates(t, fiscal_year)
-    lots = t.profit_lots
+    lots = known_lots(store, t)
     sales = unmatched if unmatched is not None else t.unmatched_sales
     wanted = F.col("sale_date").between(dates.as_date(first), dates.as_date(last))
     sellers = lots.filter(wanted & F.col("client_id").isNotNull()).select("client_id").distinct()
@@ -301,7 +309,7 @@ def historical_ledger_backfill(spark: SparkSession, root: str, start=None, end=N
             q_end = dates.as_date(min(_quarter_last(q), last))
             read = read | F.col("sale_date").between(dates.as_date(q), q_end)
             keep = keep | F.col("sale_date").between(dates.as_date(max(q, first)), q_end)
-        rows = ledger.tax_ledger(lots.filter(read), t.unmatched_sales.filter(read), known_purchases(store, t),
+        rows = ledger.tax_ledger(known_lots(store, t).filter(read), t.unmatched_sales.filter(read), known_purchases(store, t),
                                  known_locks(store, t), t.tax_rates, g_last, fiscal_year, start=group[0],
                                  exact_unit_price=rules.exact_unit_price, max_short_days=rules.max_short_days).filter(keep)
         months = sorted({m for q in group for m in month_keys(max(q, first), min(_quarter_last(q), last))})

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from gainsledger.functions import codes, dates, money
 from gainsledger.operators import clients, ledger
-from gainsledger.plans.jobs import LAYOUT, LEDGER, _as_stored_ledger, _seed, known_locks, known_purchases
+from gainsledger.plans.jobs import LAYOUT, LEDGER, _as_stored_ledger, _seed, known_locks, known_lots, known_purchases
 from gainsledger.sources.store import Change, TableStore, ensure_checkpoint_dir, month_of, scratch_folder
 from gainsledger.sources.schemas import STORED_LEDGER
 from gainsledger.sources.tables import Tables, stream_table
@@ -179,7 +179,7 @@ def streaming_ledger_updates(spark: SparkSession, root: str, store_base: str | N
                           & (dates.quarter_start(d["sale_date"]) == keys["quarter_start"]), "left_semi")
 
         last_day = spark.range(1).select(dates.quarter_end(F.lit(str(quarters[-1])).cast("date")).alias("d")).first()["d"]
-        rows = ledger.tax_ledger(touched_rows(t.profit_lots), touched_rows(t.unmatched_sales), known_purchases(store, t),
+        rows = ledger.tax_ledger(touched_rows(known_lots(store, t)), touched_rows(t.unmatched_sales), known_purchases(store, t),
                                  known_locks(store, t), t.tax_rates, last_day, fiscal_year, start=quarters[0])
         fresh = _as_stored_ledger(rows)
         old = store.read(LEDGER, months, STORED_LEDGER)
