@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gainsledger.llm import arrow_text as at
+from gainsledger.llm.intermediate import stored
 from gainsledger.sources.store import scratch_folder
 
 LONGEST = 3
@@ -175,21 +176,17 @@ def frequent_phrases(documents: DataFrame, longest: int = LONGEST, min_count: in
     spark = documents.sparkSession
     folder = scratch_folder(spark, "phrases")
 
-    def stored(rows: DataFrame, name: str, **options) -> DataFrame:
-        rows.write.options(**options).parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
     small = {"compression": "zstd", "parquet.block.row.count.limit": BLOCKS_AT_ONCE}
-    relation = stored(word_occurrences(documents), "occurrences-1", **small)
+    relation = stored(word_occurrences(documents), f"{folder}/occurrences-1", **small)
     totals = relation.groupBy("lang").agg(F.sum("size").alias("n"))
     found = None
     for length in range(1, longest + 1):
-        keys = stored(hashed_counts(relation, length).where(F.col("f") >= min_count), f"keys-{length}")
+        keys = stored(hashed_counts(relation, length).where(F.col("f") >= min_count), f"{folder}/keys-{length}")
         bits = spark.sparkContext.broadcast(frequent_bits(keys))
-        groups = stored(group_counts(relation, length, bits).where(F.col("f") >= min_count).withColumn("length", F.lit(length)), f"groups-{length}")
+        groups = stored(group_counts(relation, length, bits).where(F.col("f") >= min_count).withColumn("length", F.lit(length)), f"{folder}/groups-{length}")
         found = groups if found is None else found.unionByName(groups)
         if length < longest:
-            relation = stored(extend(relation, length, bits), f"occurrences-{length + 1}", **small)
+            relation = stored(extend(relation, length, bits), f"{folder}/occurrences-{length + 1}", **small)
     return found, totals
 
 
