@@ -42,6 +42,8 @@ BLOCKS_AT_ONCE = 4
 MOST_BITS = 1 << 27
 #: First counts go by 40 bits of a phrase's hash, which take less room in a shuffle; the table of bits uses fewer still.
 _SHORT = np.uint64((1 << 40) - 1)
+#: They take a third of all hashes at a time, since most phrases are rare and fill the executors' disks until they are counted.
+PASSES = 3
 
 _SPACES, _BREAKS = b" \t", b".,;:!?\n\x0b\x0c\r"
 _CODES = at.byte_codes(_SPACES + _BREAKS)
@@ -117,12 +119,13 @@ def word_occurrences(documents: DataFrame) -> DataFrame:
     return documents.select("lang", "text").mapInArrow(read, _RELATION)
 
 
-def hashed_counts(relation: DataFrame, length: int) -> DataFrame:
-    """Occurrences of the phrases with each short hash: key, f."""
+def hashed_counts(relation: DataFrame, length: int, turn: int) -> DataFrame:
+    """Occurrences of the phrases with each short hash whose turn it is: key, f."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, row in _rows(batches, length):
-            keys, counts = np.unique(row.keys & _SHORT, return_counts=True)
+            keys = row.keys & _SHORT
+            keys, counts = np.unique(keys[keys % np.uint64(PASSES) == turn], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "f"])
 
     return relation.mapInArrow(count, "key long, f long").groupBy("key").agg(F.sum("f").alias("f"))
@@ -181,7 +184,9 @@ def frequent_phrases(documents: DataFrame, longest: int = LONGEST, min_count: in
     totals = relation.groupBy("lang").agg(F.sum("size").alias("n"))
     found = None
     for length in range(1, longest + 1):
-        keys = stored(hashed_counts(relation, length).where(F.col("f") >= min_count), f"{folder}/keys-{length}")
+        for turn in range(PASSES):
+            stored(hashed_counts(relation, length, turn).where(F.col("f") >= min_count), f"{folder}/keys-{length}/turn={turn}")
+        keys = spark.read.parquet(f"{folder}/keys-{length}")
         bits = spark.sparkContext.broadcast(frequent_bits(keys))
         groups = stored(group_counts(relation, length, bits).where(F.col("f") >= min_count).withColumn("length", F.lit(length)), f"{folder}/groups-{length}")
         found = groups if found is None else found.unionByName(groups)
