@@ -18,14 +18,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gainsledger.llm import arrow_text as at
-from gainsledger.llm.samples import hash_sample, remainder, texts_of
+from gainsledger.llm.intermediate import stored
+from gainsledger.sources.store import scratch_folder
 
 #: Hash buckets of the n-gram counts.
 BUCKET_BITS = 18
-#: Trusted documents that the target multinomial is counted over, at most.
-TRUSTED_DOCUMENTS = 20_000
 #: Share of the trusted documents that may fall below the cut.
 TRUSTED_LOSS = 0.002
+#: The cut is a multiple of 1 / CUT_STEPS, a power of two.
+CUT_STEPS = 1024
 
 _CODES = at.byte_codes(at.WHITE_SPACE)
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -57,7 +58,8 @@ def bucket_counts(documents: DataFrame, text: str = "text") -> np.ndarray:
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], ["bucket", "n"])
 
-    summed = documents.select(text).mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    summed = documents.select(text).mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    summed = stored(summed, f"{scratch_folder(documents.sparkSession, 'quality')}/counts").toArrow()
     counts = np.zeros(1 << BUCKET_BITS, np.int64)
     counts[summed["bucket"].to_numpy()] = summed["n"].to_numpy()
     return counts
@@ -114,24 +116,58 @@ def text_statistics(texts: Column | str, ratios: np.ndarray | None = None) -> Co
     return measure(texts)
 
 
-def fit_target(documents: DataFrame, labels: DataFrame, trusted_documents: int = TRUSTED_DOCUMENTS, trusted_loss: float = TRUSTED_LOSS) -> TargetModel:
+def ratio_among_others(texts: Column | str, target: np.ndarray, background: np.ndarray) -> Column:
+    """The mean ratio of each counted text if it had not been counted; null without words."""
+
+    @F.arrow_udf("double")
+    def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        weight, total = len(target), target.sum()
+        for batch in batches:
+            ratios = [np.zeros(0)]
+            for data, offsets in at.blocks(batch):
+                buckets, owner = _buckets(at.words(data, offsets, _CODES))
+                size = np.bincount(owner, minlength=len(offsets) - 1)
+                own, n = np.unique(owner << BUCKET_BITS | buckets, return_counts=True)
+                owner, buckets = own >> BUCKET_BITS, own & weight - 1
+                # A text that was not counted may have more of an n-gram than all counted ones.
+                others, others_total = np.maximum(0, target[buckets] - n), np.maximum(0, total - size)
+                ratio = _ratios(others, others_total[owner], background[buckets], weight)
+                ratios.append(np.bincount(owner, n * ratio, len(size)) / np.where(size, size, np.nan))
+            yield pa.array(np.concatenate(ratios), from_pandas=True)
+
+    return measure(texts)
+
+
+def _ratios(target: np.ndarray, total: np.ndarray | int, background: np.ndarray, weight: int) -> np.ndarray:
+    """Log-likelihood ratios. The corpus's own shares smooth the target's, so that n-grams it lacks count little."""
+    return np.log((target + weight * background) / (total + weight) / background)
+
+
+def highest_cut(ratios: DataFrame, loss: float) -> float:
+    """The highest cut that leaves at most a share `loss` of the `ratio` values, one or more, below it."""
+    steps = ratios.groupBy(F.floor(F.col("ratio") * CUT_STEPS).alias("step")).agg(F.count("*").alias("n")).toArrow().sort_by("step")
+    n = steps["n"].to_numpy()
+    below = np.cumsum(n) - n
+    return float(steps["step"].to_numpy()[below <= loss * n.sum()][-1] / CUT_STEPS)
+
+
+def fit_target(documents: DataFrame, labels: DataFrame, trusted_loss: float = TRUSTED_LOSS) -> TargetModel:
     """The model of the documents that `labels` marks with quality 1, against all documents.
 
-    A quarter of them is not counted but sets the cut, since counted documents
-    score higher than others like them.
+    Counted documents score higher than others like them. So the cut is set by
+    what each of them would score if only the others had been counted.
     Without such documents every ratio is 0 and every document passes.
     """
-    ids = hash_sample(labels.where("quality = 1").select("doc_id"), "doc_id", trusted_documents)
-    trusted, unseen = texts_of(documents, ids), remainder("doc_id", 4) == 0
-    target, raw = bucket_counts(trusted.where(~unseen)), bucket_counts(documents)
+    trusted = labels.where("quality = 1").select("doc_id").distinct()
+    # A hash join, since texts are costly to sort.
+    counted = documents.join(trusted.hint("shuffle_hash"), "doc_id", "left_semi")
+    target, raw = bucket_counts(counted), bucket_counts(documents)
     if not target.any():
         return TargetModel(np.zeros(len(raw)), 0.0)
-    # The corpus's own shares smooth the target's, so that n-grams the sample lacks count little.
     background = (raw + 1) / (raw + 1).sum()
-    weight = len(raw)
-    ratios = np.log((target + weight * background) / (target.sum() + weight) / background)
-    scores = trusted.where(unseen).select(text_statistics("text", ratios).alias("s")).where("s.n_words > 0").select("s.ratio").toArrow()["ratio"].to_numpy()
-    return TargetModel(ratios, float(np.quantile(scores, trusted_loss)) if len(scores) else 0.0)
+    # Scored before the join, so that ratios and not texts are shuffled.
+    scores = documents.select("doc_id", ratio_among_others("text", target, background).alias("ratio")).join(trusted, "doc_id")
+    return TargetModel(_ratios(target, target.sum(), background, len(raw)), highest_cut(scores.where("ratio is not null"), trusted_loss))
 
 
 def apply_rules(documents: DataFrame, model: TargetModel, text: str = "text") -> DataFrame:

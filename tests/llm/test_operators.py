@@ -78,6 +78,24 @@ def test_quality_keeps_texts_like_the_trusted_ones(spark):
     assert quality.apply_rules(docs, unlabelled).where("kept").count() == 140
 
 
+def test_quality_counts_every_trusted_document(spark):
+    docs = spark.range(21_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("word"), "id").alias("text"))
+    model = quality.fit_target(docs, docs.select("doc_id", F.lit(1).alias("quality")))
+    assert quality.apply_rules(docs, model).where("ratio <= 0").count() == 0
+
+
+def test_every_trusted_document_helps_to_set_the_cut(spark):
+    docs = documents(spark, [*(prose(i) for i in range(8)), None, "", prose(3) + " again"]).cache()
+    labels = docs.where("doc_id not in (1, 5)").select("doc_id", F.lit(1).alias("quality")).cache()
+    alone = []
+    for i in (0, 2, 3, 4, 6, 7, 10):
+        others = quality.fit_target(docs, labels.where(F.col("doc_id") != i))
+        alone.append(quality.apply_rules(docs.where(F.col("doc_id") == i), others).first().ratio)
+    for loss, rank in ((0.0, 0), (0.3, 2)):
+        cut = quality.fit_target(docs, labels.unionByName(labels), trusted_loss=loss).cut
+        assert cut == pytest.approx(np.floor(sorted(alone)[rank] * 1024) / 1024)
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_passages_equal_a_plain_scan(spark, empty):
     shared = prose(7, 20)
