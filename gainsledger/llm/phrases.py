@@ -1,17 +1,21 @@
 """Phrases whose words occur together more often than apart.
 
 Phrases grow by relational steps. An occurrence relation holds, for one length,
-where each phrase starts, sorted by piece and position; it is stored, a block of
-documents to a row. A step counts the groups of equal phrases, keeps the
-occurrences of frequent ones, and joins each with the one that starts a word
-later in the same piece, which gives the relation of the next length.
-
-A row lists its block's words in order, with one bit for each that begins a piece
-and one for each where a phrase starts. Both sides of the join lie in the same
-row, and a row stays smaller than its text, since tasks get many rows at a time.
-Groups are first counted by the phrases' hashes over the whole corpus. A table of bits with a bounded size tells tasks which may be frequent;
-only those are written out and counted exactly, so one that is let through
-wrongly costs work and is then dropped.
+where each phrase starts, sorted by piece and position. A step counts the groups
+of equal phrases, keeps the occurrences of frequent ones, and joins each with the
+one that starts a word later in the same piece, which gives the relation of the
+next length.
+
+Only the relation of single words is stored, a block of documents to a row. Both
+sides of each join lie in the same row, so tasks derive the longer relations from
+it as they read, which takes less time and disk than storing the words again.
+A row lists its block's words in order, with one bit for each that begins a
+piece, and stays smaller than its text, since tasks get many rows at a time.
+
+Groups are first counted by the phrases' hashes over the whole corpus. A table of
+bits with a bounded size for each length tells tasks which may be frequent; only
+those are written out and counted exactly, so one that is let through wrongly
+costs work and is then dropped.
 """
 
 from __future__ import annotations
@@ -51,11 +55,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _IS_BREAK = np.isin(np.arange(256), list(_BREAKS))
 
-_RELATION = "lang string, size int, words array<string>, word binary, piece binary, start binary"
-
-
-def _bits(flags: np.ndarray) -> pa.Array:
-    return pa.array([np.packbits(flags).tobytes()])
+#: `words` holds the block's different words, with spaces between; `word` the number of each word in order.
+_RELATION = "lang string, size int, words binary, word binary, piece binary"
 
 
 def _number_type(words: int) -> type:
@@ -64,38 +65,51 @@ def _number_type(words: int) -> type:
 
 
 class Occurrences:
-    """A row of an occurrence relation: the block's words in order, and where its phrases start."""
-
-    def __init__(self, row: pa.RecordBatch, length: int):
-        self.size = row.column("size")[0].as_py()
-        self.words = row.column("words").flatten()
-        self.piece = self._flags(row, "piece")
-        self.start = np.arange(self.size) if length == 1 else np.flatnonzero(self._flags(row, "start"))
-        word = np.frombuffer(row.column("word")[0].as_buffer(), _number_type(len(self.words)))
-        data, offsets = at.utf8(self.words)
-        hashes = at.words(data, offsets, _CODES).hashes
-        #: Numbers of each phrase's words, and one hash of them all.
-        self.phrases = [word[self.start + k] for k in range(length)]
-        self.keys = np.zeros(len(self.start), np.uint64)
-        for numbers in self.phrases:
-            self.keys = at.mix(self.keys + hashes[numbers])
-
-    def _flags(self, row: pa.RecordBatch, name: str) -> np.ndarray:
-        return np.unpackbits(np.frombuffer(row.column(name)[0].as_buffer(), np.uint8), count=self.size).view(bool)
+    """A block's part of an occurrence relation: where its phrases start, and one hash of each."""
+
+    def __init__(self, row: pa.RecordBatch):
+        self.lang, size = row.column("lang")[0].as_py(), row.column("size")[0].as_py()
+        self._text = np.frombuffer(row.column("words")[0].as_buffer(), np.uint8)
+        self._words = at.words(self._text, np.array([0, len(self._text)]), _CODES)
+        self._word = np.frombuffer(row.column("word")[0].as_buffer(), _number_type(len(self._words.hashes)))
+        self._piece = np.unpackbits(np.frombuffer(row.column("piece")[0].as_buffer(), np.uint8), count=size).view(bool)
+        self.length, self.start = 1, np.arange(size)
+        self.keys = at.mix(self._words.hashes)[self._word]
 
     def maybe_frequent(self, bits: np.ndarray) -> np.ndarray:
-        slot = (self.keys % np.uint64(len(bits) * 64)).astype(np.int64)
+        slot = (self.keys & np.uint64(len(bits) * 64 - 1)).astype(np.int64)
         return bits[slot >> 6] >> (slot & 63) & 1 > 0
 
-
-def _rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[pa.RecordBatch, Occurrences]]:
+    def extend(self, bits: np.ndarray) -> None:
+        """Joins phrases that may be frequent with those that start a word later, which makes them one word longer."""
+        start = np.zeros(len(self._word) + 1, bool)
+        start[self.start[self.maybe_frequent(bits)]] = True
+        longer = start[:-1] & start[1:]
+        longer[:-1] &= ~self._piece[1:]
+        kept = longer[self.start]
+        self.start = self.start[kept]
+        self.keys = at.mix(self.keys[kept] + self._words.hashes[self._word[self.start + self.length]])
+        self.length += 1
+
+    def phrases(self, at_starts: np.ndarray) -> pa.Array:
+        """The phrases that begin at these places, words joined by spaces."""
+        ends = np.concatenate([[0], np.cumsum(self._words.ends - self._words.starts)]).astype(np.int32)
+        words = pa.Array.from_buffers(pa.string(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(self._text[self._text != 32])])
+        return pc.binary_join_element_wise(*(words.take(pa.array(self._word[at_starts + k])) for k in range(self.length)), " ")
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], shorter: list[Broadcast]) -> Iterator[Occurrences]:
+    """Each row's occurrences of phrases one word longer than those that `shorter` has tables for, from single words up."""
     for batch in batches:
         for i in range(len(batch)):
-            yield batch.slice(i, 1), Occurrences(batch.slice(i, 1), length)
+            block = Occurrences(batch.slice(i, 1))
+            for bits in shorter:
+                block.extend(bits.value)
+            yield block
 
 
 def word_occurrences(documents: DataFrame) -> DataFrame:
-    """The occurrence relation of single words, which start at their own places; a null language is `und`."""
+    """The occurrence relation of single words; a null language is `und`."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,22 +123,22 @@ def word_occurrences(documents: DataFrame) -> DataFrame:
                     piece = np.cumsum(_IS_BREAK[data], dtype=np.int32)[found.starts] + found.texts
                     _, first, word = np.unique(found.hashes, return_index=True, return_inverse=True)
                     whole = data.tobytes()
-                    words = pa.array([whole[a:b] for a, b in zip(found.starts[first].tolist(), found.ends[first].tolist())], pa.binary())
-                    word = pa.array([word.astype(_number_type(len(words))).tobytes()])
-                    words = pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words.cast(pa.string()))
+                    words = b" ".join([whole[a:b] for a, b in zip(found.starts[first].tolist(), found.ends[first].tolist())])
+                    word = word.astype(_number_type(len(first))).tobytes()
+                    starts_piece = np.packbits(np.diff(piece, prepend=-1) != 0).tobytes()
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang]), pa.array([len(piece)], pa.int32()), words, word, _bits(np.diff(piece, prepend=-1) != 0), pa.nulls(1, pa.binary())],
-                        ["lang", "size", "words", "word", "piece", "start"])
+                        [pa.array([lang]), pa.array([len(piece)], pa.int32()), pa.array([words]), pa.array([word]), pa.array([starts_piece])],
+                        ["lang", "size", "words", "word", "piece"])
 
     return documents.select("lang", "text").mapInArrow(read, _RELATION)
 
 
-def hashed_counts(relation: DataFrame, length: int, turn: int) -> DataFrame:
+def hashed_counts(relation: DataFrame, shorter: list[Broadcast], turn: int) -> DataFrame:
     """Occurrences of the phrases with each short hash whose turn it is: key, f."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, row in _rows(batches, length):
-            keys = row.keys & _SHORT
+        for block in _blocks(batches, shorter):
+            keys = block.keys & _SHORT
             keys, counts = np.unique(keys[keys % np.uint64(PASSES) == turn], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "f"])
 
@@ -144,35 +158,19 @@ def frequent_bits(keys: DataFrame) -> np.ndarray:
     return table
 
 
-def group_counts(relation: DataFrame, length: int, bits: Broadcast) -> DataFrame:
+def group_counts(relation: DataFrame, shorter: list[Broadcast], bits: Broadcast) -> DataFrame:
     """Occurrences `f` of every phrase that may be frequent: lang, phrase, f."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for source, row in _rows(batches, length):
-            kept = np.flatnonzero(row.maybe_frequent(bits.value))
-            _, first, counts = np.unique(row.keys[kept], return_index=True, return_counts=True)
-            words = [row.words.take(pa.array(row.phrases[k][kept[first]])) for k in range(length)]
-            lang = pa.array([source.column("lang")[0].as_py()] * len(first), pa.string())
-            yield pa.RecordBatch.from_arrays([lang, pc.binary_join_element_wise(*words, " "), pa.array(counts)], ["lang", "phrase", "f"])
+        for block in _blocks(batches, shorter):
+            kept = np.flatnonzero(block.maybe_frequent(bits.value))
+            _, first, counts = np.unique(block.keys[kept], return_index=True, return_counts=True)
+            lang = pa.array([block.lang] * len(first), pa.string())
+            yield pa.RecordBatch.from_arrays([lang, block.phrases(block.start[kept[first]]), pa.array(counts)], ["lang", "phrase", "f"])
 
     return relation.mapInArrow(count, "lang string, phrase string, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
 
 
-def extend(relation: DataFrame, length: int, bits: Broadcast) -> DataFrame:
-    """The occurrence relation of phrases one word longer than `length`, made of phrases that may be frequent."""
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for source, row in _rows(batches, length):
-            start = np.zeros(row.size + 1, bool)
-            start[row.start[row.maybe_frequent(bits.value)]] = True
-            longer = start[:-1] & start[1:]
-            longer[:-1] &= ~row.piece[1:]
-            if longer.any():
-                yield pa.RecordBatch.from_arrays([*source.columns[:5], _bits(longer)], source.schema.names)
-
-    return relation.mapInArrow(join, _RELATION)
-
-
 def frequent_phrases(documents: DataFrame, longest: int = LONGEST, min_count: int = MIN_COUNT) -> tuple[DataFrame, DataFrame]:
     """All phrases of up to `longest` words with at least `min_count` occurrences
     (lang, phrase, f, length), and the number of words of each language (lang, n)."""
@@ -180,18 +178,17 @@ def frequent_phrases(documents: DataFrame, longest: int = LONGEST, min_count: in
     folder = scratch_folder(spark, "phrases")
 
     small = {"compression": "zstd", "parquet.block.row.count.limit": BLOCKS_AT_ONCE}
-    relation = stored(word_occurrences(documents), f"{folder}/occurrences-1", **small)
+    relation = stored(word_occurrences(documents), f"{folder}/occurrences", **small)
     totals = relation.groupBy("lang").agg(F.sum("size").alias("n"))
-    found = None
+    found, shorter = None, []
     for length in range(1, longest + 1):
         for turn in range(PASSES):
-            stored(hashed_counts(relation, length, turn).where(F.col("f") >= min_count), f"{folder}/keys-{length}/turn={turn}")
+            stored(hashed_counts(relation, shorter, turn).where(F.col("f") >= min_count), f"{folder}/keys-{length}/turn={turn}")
         keys = spark.read.parquet(f"{folder}/keys-{length}")
         bits = spark.sparkContext.broadcast(frequent_bits(keys))
-        groups = stored(group_counts(relation, length, bits).where(F.col("f") >= min_count).withColumn("length", F.lit(length)), f"{folder}/groups-{length}")
+        groups = stored(group_counts(relation, shorter, bits).where(F.col("f") >= min_count).withColumn("length", F.lit(length)), f"{folder}/groups-{length}")
         found = groups if found is None else found.unionByName(groups)
-        if length < longest:
-            relation = stored(extend(relation, length, bits), f"{folder}/occurrences-{length + 1}", **small)
+        shorter = [*shorter, bits]
     return found, totals
 
 

@@ -105,6 +105,15 @@ def test_phrases_equal_a_plain_count(spark, monkeypatch, block, bits):
     assert sorted(map(tuple, found.collect())) == strongest(rows, 12, 60)
 
 
+def test_phrases_store_the_words_once(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(phrases, "scratch_folder", lambda spark, purpose: f"{tmp_path}/{purpose}")
+    rng = random.Random(5)
+    rows = [("en", " ".join(f"new york city {rng.getrandbits(64):x}" for _ in range(500))) for _ in range(40)]
+    assert phrases.collocations(spark.createDataFrame(rows, "lang string, text string")).first().phrase == "new york city"
+    sizes = [sum(f.stat().st_size for f in folder.rglob("*.parquet")) for folder in (tmp_path / "phrases").iterdir()]
+    assert sum(sizes) < 1.5 * max(sizes)
+
+
 def hardest(rows: list[tuple]) -> list[tuple]:
     ids, labels = np.array([r[0] for r in rows]), np.array([r[2] for r in rows])
     whole = np.floor(np.array([r[1] for r in rows]) * 256).astype(np.int64)
